@@ -107,8 +107,7 @@ def field_drift(bronze: DataFrame) -> DataFrame:
     is_total = F.col("field_name").isNull()
     total = F.max(F.when(is_total, F.col("row_count"))).over(Window.partitionBy("resource_type"))
     return (
-        bronze.where(is_valid_json(raw_json))
-        .withColumn("field_name", F.explode(fields))
+        bronze.withColumn("field_name", F.explode(F.when(is_valid_json(raw_json), fields)))
         .groupBy("resource_type", "field_name", "batch_id")
         .count()
         .groupBy("resource_type", "field_name")

@@ -17,7 +17,7 @@ MID_MONTH_RUN = Clock.at("2024-12-16T00:00:00+00:00")
 def ingest_bundles_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed bundles; returns the stored resources with their top-level keys."""
     store = Store.scratch(spark)
-    ingest(store, Extract(spark, data_dir).read("bundle_files"), EXTRACT_CLOCK)
+    ingest(store, Extract(spark, data_dir).bundle_files(), EXTRACT_CLOCK)
     top_keys = F.array_join(F.sort_array(F.array_distinct(F.json_object_keys("raw_json"))), ",")
     return store.bronze().select(
         "resource_type",
@@ -36,7 +36,7 @@ def ingest_new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
     The second run is left unrecorded after its write, as a stop would leave it, and is then
     restarted and run once more, which must add nothing.
     """
-    files = Extract(spark, data_dir).read("bundle_files")
+    files = Extract(spark, data_dir).bundle_files()
     job = IncrementalIngest(Store.scratch(spark))
     job.run(files.where(F.col("modified_at") < MID_MONTH_RUN.stamp), MID_MONTH_RUN)
     job.load(files, job.claim(files, EXTRACT_CLOCK))
@@ -48,13 +48,13 @@ def ingest_new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bundle_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the files that ingestion skips; returns their paths, reasons and sizes."""
-    files = Extract(spark, data_dir).read("bundle_files")
+    files = Extract(spark, data_dir).bundle_files()
     return quarantine_files(Store.scratch(spark), files).drop("content")
 
 
 def bundle_entry_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle entries per resource type, showing what ingestion keeps and what it drops."""
-    return bundles.entry_census(Extract(spark, data_dir).read("bundle_files"))
+    return bundles.entry_census(Extract(spark, data_dir).bundle_files())
 
 
 def validate_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:

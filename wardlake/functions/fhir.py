@@ -1,12 +1,13 @@
-"""Reading values out of FHIR resources that are held as variants.
+"""Reading values out of parsed FHIR resources.
 
-Paths are written as in the FHIR specification, such as `reasonCode[0].coding[0].code`. A path
-that is missing, holds JSON null or has another shape than expected gives null, and leaves the
-resource's other values untouched.
+A resource is a struct whose single values are variants, so that each keeps its JSON type. Paths
+are written as in the FHIR specification, such as `reasonCode[0].coding[0].code`. A path that is
+missing, holds JSON null or has another shape than expected gives null.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -19,45 +20,55 @@ CORE_TYPES = ("Patient", "Condition", "Observation", "MedicationRequest", "Encou
 OTHER_TYPES = ("DiagnosticReport", "AllergyIntolerance", "Immunization", "CarePlan")
 INGESTED_TYPES = CORE_TYPES + OTHER_TYPES
 
+# FHIR's shared data types, cut down to the parts that the silver tables use.
+CONCEPT = "struct<coding array<struct<system string, code variant, display variant>>>"
+CONCEPT_TEXT = "struct<text variant>"
+REFERENCE = "struct<reference variant>"
+PERIOD = "struct<start variant, end variant>"
+QUANTITY = "struct<value variant, unit variant>"
+
 _LINK_PREFIX = "urn:uuid:"
 _DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-def _get(node: Column, path: str, data_type: str) -> Column:
-    return F.try_variant_get(node, f"$.{path}", data_type)
+def at(node: Column, path: str) -> Column:
+    for step in re.findall(r"\w+", path):
+        node = F.get(node, int(step)) if step.isdigit() else node[step]
+    return node
 
 
 def printed(node: Column, path: str) -> Column:
     """Whatever is at the path, as text; objects and lists are printed as JSON."""
-    return _get(node, path, "string")
+    return at(node, path).try_cast("string")
 
 
-def text(node: Column, path: str) -> Column:
+def text(node: Column, path: str = "") -> Column:
     """The single value at the path, as text; null for an object or a list."""
-    value = printed(node, path)
+    value = at(node, path)
     # Only real strings cast to binary, which tells the text "[sic]" from a list.
-    is_string = _get(node, path, "binary").isNotNull()
-    return F.when(~F.substring(value, 1, 1).isin("{", "[") | is_string, value)
+    string = value.try_cast("binary").cast("string")
+    other = value.try_cast("string")
+    return F.coalesce(string, F.when(other.rlike(r"^[^{\[]"), other))
 
 
 def words(node: Column, path: str) -> Column:
     """The list of texts at the path, joined by spaces."""
-    return F.array_join(_get(node, path, "array<string>"), " ")
+    return F.array_join(F.transform(at(node, path), lambda word: text(word)), " ")
 
 
 def flag(node: Column, path: str) -> Column:
     """JSON true or false; texts and numbers are not read as booleans."""
-    value = _get(node, path, "variant")
+    value = at(node, path)
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
-def number(node: Column, path: str) -> Column:
+def number(node: Column, path: str = "") -> Column:
     """A JSON number, or text that holds just a decimal number; "7,2" and "<0.5" give null."""
     value = printed(node, path)
     return F.when(value.rlike(_DECIMAL), value.try_cast("double"))
 
 
-def instant(node: Column, path: str) -> Column:
+def instant(node: Column, path: str = "") -> Column:
     return iso_instant(printed(node, path))
 
 
@@ -76,25 +87,18 @@ def link(node: Column, path: str) -> Column:
     return F.coalesce(target, F.lit(""))
 
 
-def elements(node: Column, path: str) -> Column:
-    return _get(node, path, "array<variant>")
-
-
 def first_where(node: Column, path: str, matches: Callable[[Column], Column]) -> Column:
     """The first element of the list at the path that matches."""
-    return F.get(F.filter(elements(node, path), matches), 0)
+    return F.get(F.filter(at(node, path), matches), 0)
 
 
 def coding_in(node: Column, concept: str, system: str) -> Column:
     """The concept's first coding whose system contains the lower-case word `system`."""
     return first_where(
-        node,
-        f"{concept}.coding",
-        lambda coding: F.lower(printed(coding, "system")).contains(system),
+        node, f"{concept}.coding", lambda coding: F.lower(coding["system"]).contains(system)
     )
 
 
 def preferred_coding(node: Column, concept: str, system: str) -> Column:
     """Like `coding_in`, falling back to the concept's first coding in any system."""
-    fallback = _get(node, f"{concept}.coding[0]", "variant")
-    return F.coalesce(coding_in(node, concept, system), fallback)
+    return F.coalesce(coding_in(node, concept, system), at(node, f"{concept}.coding[0]"))

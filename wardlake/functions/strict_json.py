@@ -7,10 +7,13 @@ place only if the text is exactly one JSON value, and the check costs no second
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _END_MARK = "wardlake:end-of-text"
+_END_OBJECT = f'{{"_end":"{_END_MARK}"}}'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -29,19 +32,13 @@ def is_valid_json(text: Column) -> Column:
     return F.get(values, 1).eqNullSafe(_END_MARK)
 
 
-def _first_if_marked(values: Column, mark_of) -> Column:
-    # Passing the list through a lambda names it, so that it is parsed once and looked at twice.
-    return F.transform(
-        F.array(values),
-        lambda pair: F.when(mark_of(F.get(pair, 1)) == _END_MARK, F.get(pair, 0)),
-    )[0]
+def _using(costly: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(costly)`. Passing the value through a lambda computes it once, however often used."""
+    return F.transform(F.array(costly), body)[0]
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null."""
-    values = F.from_json(_followed_by(text, f'"{_END_MARK}"'), "array<variant>", _STRICT)
-    parsed = _first_if_marked(values, lambda mark: mark.try_cast("string"))
-    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), parsed)
+def _first_if_marked(pair: Column) -> Column:
+    return F.when(F.get(pair, 1)["_end"] == _END_MARK, F.get(pair, 0))
 
 
 def parse_fields(text: Column, fields: str) -> Column:
@@ -50,9 +47,28 @@ def parse_fields(text: Column, fields: str) -> Column:
     Spark forgives a fault inside a listed field by leaving that field null, so confirm with
     `is_valid_json` where one comes back null.
     """
-    marked = _followed_by(text, f'{{"_end":"{_END_MARK}"}}')
-    values = F.from_json(marked, f"array<struct<{fields}, _end string>>", _STRICT)
-    return _first_if_marked(values, lambda mark: mark["_end"])
+    schema = f"array<struct<{fields}, _end string>>"
+    return _using(F.from_json(_followed_by(text, _END_OBJECT), schema, _STRICT), _first_if_marked)
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """The nested `fields` (DDL) of text that is exactly one JSON object, as a struct, else null.
+
+    A part that has another shape than declared is null, and leaves the other parts untouched.
+    Parsing by schema skips what is not asked for, but can lose its place after such a part. Only
+    the documents in which it meets a fault are therefore read again, whole, as a variant.
+    """
+    pair, schema = _followed_by(text, _END_OBJECT), f"array<struct<{fields}, _end string>>"
+    by_schema = F.from_json(
+        F.concat(F.lit('{"pair":'), pair, F.lit("}")),
+        f"pair {schema}, fault string",
+        {**_STRICT, "columnNameOfCorruptRecord": "fault"},
+    )
+    by_variant = F.try_variant_get(F.try_parse_json(pair), "$", schema)
+    parsed = _using(
+        by_schema, lambda read: F.when(read["fault"].isNull(), read["pair"]).otherwise(by_variant)
+    )
+    return _using(parsed, _first_if_marked)
 
 
 def without_private_keys(text: Column) -> Column:

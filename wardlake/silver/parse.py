@@ -1,7 +1,7 @@
 """The mapping from FHIR resources to the columns of the silver tables.
 
-Each parser takes bronze rows, in a batch or a stream, and picks out its own resource type. Every
-document is parsed once, in the JVM, and only `current_patients` needs a shuffle.
+Each parser takes bronze rows, in a batch or a stream, and picks out its own resource type. The
+documents are parsed in the JVM, and only `current_patients` needs a shuffle.
 """
 
 from __future__ import annotations
@@ -18,18 +18,11 @@ from wardlake.functions.fhir import instant, link, number, text
 from wardlake.functions.times import iso_instant
 from wardlake.operators.latest import latest_per_key
 from wardlake.operators.projection import named
+from wardlake.silver import shapes
 from wardlake.silver.resources import by_type, usable_resources
 
 LINEAGE = ("ingestion_timestamp", "batch_id")
 
-# Where the types without a table of their own keep their main concept and their time.
-_OTHER_PATHS = {
-    "DiagnosticReport": ("code", "effectiveDateTime"),
-    "AllergyIntolerance": ("code", "recordedDate"),
-    "Immunization": ("vaccineCode", "occurrenceDateTime"),
-    "CarePlan": ("category[0]", "created"),
-}
-
 
 def _coded(system: str) -> dict[str, Column]:
     """Code and display of the coding that was picked into the column `system`."""
@@ -51,7 +44,7 @@ def patient_versions(bronze: DataFrame) -> DataFrame:
         return fhir.first_where(patient, path, lambda it: fhir.printed(it, field).contains(word))
 
     picked = {
-        "name": fhir.first_where(patient, "name", lambda it: fhir.printed(it, "use") == "official"),
+        "name": fhir.first_where(patient, "name", lambda it: it["use"] == "official"),
         "race": first_containing("extension", "url", "race"),
         "ethnicity": first_containing("extension", "url", "ethnicity"),
         "record_number": first_containing("identifier", "type", "MR"),
@@ -79,7 +72,7 @@ def patient_versions(bronze: DataFrame) -> DataFrame:
         multiple_birth=fhir.flag(patient, "multipleBirthBoolean"),
     )
     return (
-        usable_resources(bronze, "Patient")
+        usable_resources(bronze, shapes.PATIENT, "Patient")
         .withColumns(picked)
         .select("patient_id", *columns, "ingestion_timestamp", "source_file", "batch_id")
     )
@@ -115,7 +108,8 @@ def conditions(bronze: DataFrame) -> DataFrame:
         **_coded("icd10"),
         category=text(condition, "category[0].coding[0].display"),
     )
-    return usable_resources(bronze, "Condition").withColumns(picked).select(*columns, *LINEAGE)
+    rows = usable_resources(bronze, shapes.CONDITION, "Condition")
+    return rows.withColumns(picked).select(*columns, *LINEAGE)
 
 
 def encounters(bronze: DataFrame) -> DataFrame:
@@ -133,7 +127,7 @@ def encounters(bronze: DataFrame) -> DataFrame:
         **_reason(visit),
         discharge_disposition=text(visit, "hospitalization.dischargeDisposition.coding[0].display"),
     )
-    return usable_resources(bronze, "Encounter").select(*columns, *LINEAGE)
+    return usable_resources(bronze, shapes.ENCOUNTER, "Encounter").select(*columns, *LINEAGE)
 
 
 def medications(bronze: DataFrame, as_of: date) -> DataFrame:
@@ -154,7 +148,7 @@ def medications(bronze: DataFrame, as_of: date) -> DataFrame:
         **_reason(request),
     }
     return (
-        usable_resources(bronze, "MedicationRequest")
+        usable_resources(bronze, shapes.MEDICATION_REQUEST, "MedicationRequest")
         .withColumn("rxnorm", fhir.coding_in(request, "medicationCodeableConcept", "rxnorm"))
         .withColumns(columns)
         .select(*columns, is_chronic_prescription(as_of).alias("is_chronic"), *LINEAGE)
@@ -167,14 +161,15 @@ def observations(bronze: DataFrame, carried: Sequence[str] = LINEAGE) -> DataFra
     A normal range is kept only if each side that it states is a number.
     """
     result = F.col("resource")
+    limits = fhir.at(result, "referenceRange[0]")
     picked = {
         "loinc": fhir.preferred_coding(result, "code", "loinc"),
-        "low": number(result, "referenceRange[0].low.value"),
-        "high": number(result, "referenceRange[0].high.value"),
+        "low": number(F.try_variant_get(limits["low"], "$.value", "variant")),
+        "high": number(F.try_variant_get(limits["high"], "$.value", "variant")),
     }
 
     def is_readable(side: str) -> Column:
-        return F.col(side).isNotNull() | ~fhir.is_filled(result, f"referenceRange[0].{side}")
+        return F.col(side).isNotNull() | ~fhir.is_filled(limits, side)
 
     range_is_readable = is_readable("low") & is_readable("high")
     columns = named(
@@ -193,15 +188,16 @@ def observations(bronze: DataFrame, carried: Sequence[str] = LINEAGE) -> DataFra
         reference_range_low=F.when(range_is_readable, F.col("low")),
         reference_range_high=F.when(range_is_readable, F.col("high")),
     )
-    return usable_resources(bronze, "Observation").withColumns(picked).select(*columns, *carried)
+    rows = usable_resources(bronze, shapes.OBSERVATION, "Observation")
+    return rows.withColumns(picked).select(*columns, *carried)
 
 
 def observation_parts(bronze: DataFrame) -> DataFrame:
     """One row per component of an observation, such as the two values of a blood pressure."""
     result, part = F.col("resource"), F.col("part")
     return (
-        usable_resources(bronze, "Observation")
-        .withColumn("parts", fhir.elements(result, "component"))
+        usable_resources(bronze, shapes.OBSERVATION_PARTS, "Observation")
+        .withColumn("parts", result["component"])
         .select(
             *named(
                 observation_id=text(result, "id"),
@@ -250,24 +246,31 @@ def procedures(bronze: DataFrame) -> DataFrame:
         body_site=text(procedure, "bodySite[0].coding[0].display"),
         outcome=text(procedure, "outcome.coding[0].display"),
     )
-    return usable_resources(bronze, "Procedure").withColumns(picked).select(*columns, *LINEAGE)
+    rows = usable_resources(bronze, shapes.PROCEDURE, "Procedure")
+    return rows.withColumns(picked).select(*columns, *LINEAGE)
 
 
 def other_records(bronze: DataFrame) -> DataFrame:
     """Reports, allergies, immunizations and care plans, reduced to the columns they share."""
     record = F.col("resource")
-
-    def concept(part: str) -> Column:
-        paths = {name: f"{path}.coding[0].{part}" for name, (path, _) in _OTHER_PATHS.items()}
-        return by_type({name: text(record, path) for name, path in paths.items()})
-
-    time = by_type({name: fhir.printed(record, path) for name, (_, path) in _OTHER_PATHS.items()})
+    first_category = F.try_variant_get(record["category"], "$[0]", fhir.CONCEPT)
+    concept_and_time = {
+        "DiagnosticReport": (record["code"], record["effectiveDateTime"]),
+        "AllergyIntolerance": (record["code"], record["recordedDate"]),
+        "Immunization": (record["vaccineCode"], record["occurrenceDateTime"]),
+        "CarePlan": (first_category, record["created"]),
+    }
+    picked = {
+        "concept": by_type({name: concept for name, (concept, _) in concept_and_time.items()}),
+        "time": by_type({name: time for name, (_, time) in concept_and_time.items()}),
+    }
     columns = named(
         record_id=text(record, "id"),
         patient_id=F.col("patient_id"),
         encounter_id=link(record, "encounter"),
-        concept_code=concept("code"),
-        concept_display=concept("display"),
-        event_datetime=iso_instant(time),
+        concept_code=text(F.col("concept"), "coding[0].code"),
+        concept_display=text(F.col("concept"), "coding[0].display"),
+        event_datetime=instant(F.col("time")),
     )
-    return usable_resources(bronze, *fhir.OTHER_TYPES).select("resource_type", *columns, "batch_id")
+    rows = usable_resources(bronze, shapes.OTHER_RECORD, *fhir.OTHER_TYPES)
+    return rows.withColumns(picked).select("resource_type", *columns, "batch_id")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions import fhir, strict_json
+from wardlake.functions.fhir import REFERENCE
 from wardlake.operators.projection import with_column_once
 
 # These types link to their patient under `patient`; the others do so under `subject`.
 _LINKED_AS_PATIENT = ("AllergyIntolerance", "Immunization")
+_IDS = f"id variant, subject {REFERENCE}, patient {REFERENCE}, encounter {REFERENCE}"
 
 
 def _patient_id(resource: Column, resource_type: str) -> Column:
@@ -26,24 +30,27 @@ def by_type(choices: dict[str, Column]) -> Column:
     )
 
 
-def parse_resources(bronze: DataFrame, *resource_types: str) -> DataFrame:
-    """Rows of these types with their parsed `resource` and `patient_id`; either may be null."""
+def parse_resources(bronze: DataFrame, types: Sequence[str], fields: str = "") -> DataFrame:
+    """Rows of these types with their parsed `resource` and `patient_id`; either may be null.
+
+    The resource holds its id, its links to patient and visit, and the given `fields` (DDL).
+    """
     strict_json.allow_repeated_keys(bronze.sparkSession)
-    rows = bronze.where(F.col("resource_type").isin(*resource_types))
-    rows = with_column_once(rows, "resource", strict_json.parse_object(F.col("raw_json")))
-    ids = {name: _patient_id(F.col("resource"), name) for name in resource_types}
+    resource = strict_json.parse_object(F.col("raw_json"), f"{_IDS}, {fields}" if fields else _IDS)
+    rows = with_column_once(bronze.where(F.col("resource_type").isin(*types)), "resource", resource)
+    ids = {name: _patient_id(F.col("resource"), name) for name in types}
     return with_column_once(rows, "patient_id", by_type(ids))
 
 
-def usable_resources(bronze: DataFrame, *resource_types: str) -> DataFrame:
-    return parse_resources(bronze, *resource_types).where(F.col("patient_id").isNotNull())
+def usable_resources(bronze: DataFrame, fields: str, *types: str) -> DataFrame:
+    return parse_resources(bronze, types, fields).where(F.col("patient_id").isNotNull())
 
 
 def rejected_resources(bronze: DataFrame) -> DataFrame:
     """The core rows that `usable_resources` leaves out, with the reason and their lineage."""
     reason = F.when(F.col("resource").isNull(), "not_json_object").otherwise("no_patient_id")
     return (
-        parse_resources(bronze, *fhir.CORE_TYPES)
+        parse_resources(bronze, fhir.CORE_TYPES)
         .where(F.col("patient_id").isNull())
         .withColumn("reason", reason)
         .select("resource_type", "resource_id", "reason", "raw_json", "source_file", "batch_id")
