@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wardlake.clock import Clock
 from wardlake.functions.values import is_blank
-from wardlake.operators.latest import latest_per_key
+from wardlake.operators.latest import latest_per_key, mark_repeats
 from wardlake.silver import parse
 from wardlake.silver.load import stamped
+from wardlake.sources.scratch import materialize
 from wardlake.sources.store import Store
 from wardlake.sources.table import MAX_CHANGE_SETS
 
@@ -42,11 +43,12 @@ def merge_encounters(store: Store, bronze: DataFrame, clock: Clock) -> DataFrame
     """Leave one row per visit, the last ingested; returns the `merge_action` of the rows written.
 
     On a tie the stored row stays. Rows without an id cannot be matched, and move to the table
-    `silver.encounter_without_id`. Visits that are stored once and not amended are not written.
+    `silver.encounter_without_id`. Visits that are stored once and not amended are neither
+    shuffled nor written.
     """
     table = store.table("silver", "encounter")
     table.compact(MAX_CHANGE_SETS)
-    incoming = stamped(parse.encounters(bronze), "encounter", clock)
+    incoming = materialize(stamped(parse.encounters(bronze), "encounter", clock))
     stored = table.read_or_empty(incoming.schema)
     no_id = is_blank("encounter_id")
 
@@ -56,16 +58,17 @@ def merge_encounters(store: Store, bronze: DataFrame, clock: Clock) -> DataFrame
     if not stored.where(no_id).isEmpty():
         side_table.append(stored.where(no_id), f"{clock.batch_id}-stored")
 
+    is_stored, stored_rows = F.col("_is_stored"), F.col("_stored_rows")
     versions = stored.withColumn("_is_stored", F.lit(True)).unionByName(
-        incoming.withColumn("_is_stored", F.lit(False))
+        incoming.withColumn("_is_stored", F.lit(False)), allowMissingColumns=True
     )
+    marked = mark_repeats(versions, "encounter_id", "_repeats")
     winners = latest_per_key(
-        versions,
+        marked.where(F.col("_repeats") | ~is_stored | no_id).drop("_repeats"),
         ["encounter_id"],
         ["ingestion_timestamp", "_is_stored"],
         _stored_rows=F.count_if("_is_stored"),
     )
-    is_stored, stored_rows = F.col("_is_stored"), F.col("_stored_rows")
     changed = F.when(no_id, stored_rows > 0).otherwise(~is_stored | (stored_rows > 1))
     action = F.when(is_stored, KEPT).when(stored_rows > 0, UPDATED).otherwise(INSERTED)
     written = table.upsert(winners.where(changed).withColumn("_action", action), no_id)
@@ -80,15 +83,18 @@ def latest_versions(rows: DataFrame, id_column: str) -> DataFrame:
     """
     earlier = F.col("version_count") if "version_count" in rows.columns else F.lit(None)
     weighted = rows.withColumn("_versions", F.coalesce(earlier, F.lit(1)).cast("bigint"))
-    weighted = weighted.drop("version_count")
-    matched = latest_per_key(
-        weighted.where(~is_blank(id_column)),
-        [id_column],
-        ["ingestion_timestamp"],
-        version_count=F.sum("_versions"),
+    marked = mark_repeats(weighted.drop("version_count"), id_column, "_repeats")
+    competes = F.col("_repeats") & ~is_blank(id_column)
+    winners = latest_per_key(
+        marked.where(competes), [id_column], ["ingestion_timestamp"], _total=F.sum("_versions")
+    )
+    return (
+        winners.withColumn("_versions", F.col("_total"))
+        .drop("_total")
+        .unionByName(marked.where(~competes))
+        .drop("_repeats")
+        .withColumnRenamed("_versions", "version_count")
     )
-    unmatched = weighted.where(is_blank(id_column)).withColumnRenamed("_versions", "version_count")
-    return matched.drop("_versions").unionByName(unmatched)
 
 
 def deduplicate(store: Store, entity: str) -> DataFrame:
