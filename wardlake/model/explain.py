@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.model.features import FEATURES
 from wardlake.model.forest import Forest
 from wardlake.model.scoring import SCORE, map_features, score, with_score
+from wardlake.model.shapley import Explainer
 from wardlake.operators.projection import named
 from wardlake.sources.store import Store
 
@@ -32,9 +33,9 @@ def _top_factors() -> Column:
     return F.array_join(F.transform(strongest, _name), ", ").alias("top_risk_factors")
 
 
-def _explained(matrix: DataFrame, forest: Forest) -> DataFrame:
+def _explained(matrix: DataFrame, explainer: Explainer) -> DataFrame:
     """Replace the features by the lists `values` and `contributions`."""
-    lists = {"values": lambda inputs: inputs, "contributions": forest.contributions}
+    lists = {"values": lambda inputs: inputs, "contributions": explainer.contributions}
     return map_features(matrix, per_feature=lists)
 
 
@@ -49,7 +50,7 @@ def _feature_at(position: Column) -> list[Column]:
 def risk_factors(matrix: DataFrame, forest: Forest) -> DataFrame:
     """Every patient's score, and the three features that move it most, up or down."""
     explained = map_features(
-        matrix, {"margin": forest.margins}, {"contributions": forest.contributions}
+        matrix, {"margin": forest.margins}, {"contributions": Explainer(forest).contributions}
     )
     return with_score(explained).select("patient_id", SCORE, _top_factors())
 
@@ -60,13 +61,14 @@ def publish_risk_factors(store: Store, matrix: DataFrame, forest: Forest) -> Dat
 
 def contributions(matrix: DataFrame, forest: Forest) -> DataFrame:
     """One row per patient and feature, with its value and its share of the margin."""
+    explainer = Explainer(forest)
     return (
-        _explained(matrix, forest)
+        _explained(matrix, explainer)
         .withColumn("position", F.explode(F.lit(list(range(len(FEATURES))))))
         .select(
             "patient_id",
             *_feature_at(F.col("position")),
-            F.lit(forest.base_value).alias("base_value"),
+            F.lit(explainer.base_value).alias("base_value"),
         )
     )
 
@@ -77,8 +79,9 @@ def feature_importance(matrix: DataFrame, forest: Forest) -> DataFrame:
         F.coalesce(F.avg(F.abs(F.col("contributions")[position])), F.lit(0.0))
         for position in range(len(FEATURES))
     )
+    lists = {"contributions": Explainer(forest).contributions}
     return (
-        map_features(matrix.select(*FEATURES), per_feature={"contributions": forest.contributions})
+        map_features(matrix.select(*FEATURES), per_feature=lists)
         .agg(F.array(*means).alias("means"))
         .select("means", F.posexplode(_by_size(F.col("means"))).alias("place", "position"))
         .select(
@@ -92,24 +95,26 @@ def feature_importance(matrix: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _riskiest(matrix: DataFrame, forest: Forest, count: int) -> DataFrame:
-    """The patients with the highest margins, ranked. All are scored, but only these explained."""
+    """The patients with the highest margins, ranked, with their features."""
     order = [F.desc("margin"), F.asc("patient_id")]
     top = score(matrix, forest, keep_features=True).orderBy(*order).limit(count)
-    ranked = top.withColumn("risk_rank", F.row_number().over(Window.orderBy(*order)))
-    return _explained(ranked, forest)
+    return top.withColumn("risk_rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def riskiest_patients(matrix: DataFrame, forest: Forest, count: int = TOP_PATIENTS) -> DataFrame:
-    return _riskiest(matrix, forest, count).select("risk_rank", "patient_id", SCORE, _top_factors())
+    """The riskiest patients and their main factors. All are scored, but only these explained."""
+    explained = _explained(_riskiest(matrix, forest, count), Explainer(forest))
+    return explained.select("risk_rank", "patient_id", SCORE, _top_factors())
 
 
 def waterfall(matrix: DataFrame, forest: Forest) -> DataFrame:
     """The steps from the model's base value to the margin of the riskiest patient."""
     so_far = Window.partitionBy("patient_id").orderBy("step_no")
+    explainer = Explainer(forest)
     return (
-        _riskiest(matrix, forest, 1)
+        _explained(_riskiest(matrix, forest, 1), explainer)
         .select("*", F.posexplode(_by_size(F.col("contributions"))).alias("place", "position"))
         .withColumn("step_no", F.col("place") + 1)
         .select("step_no", "patient_id", SCORE, *_feature_at(F.col("position")))
-        .withColumn("running_margin", F.sum("contribution").over(so_far) + forest.base_value)
+        .withColumn("running_margin", F.sum("contribution").over(so_far) + explainer.base_value)
     )

@@ -1,13 +1,9 @@
-"""Boosted trees as lookup tables, for scoring and explaining a batch of rows inside a task.
-
-A branch is a path from a root to a node with two leaves. What its leaves add to a row's margin,
-and to each feature's Shapley value, depends only on which way the row goes at the branch's few
-splits. Both are worked out once for every such pattern, and rows merely look them up.
-"""
+"""Boosted trees in the form in which a task applies them to a batch of patients."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,102 +11,49 @@ from pyspark.sql import Row
 
 from wardlake.model.features import FEATURES
 
-# 256 MB of doubles. 300 trees of depth 5 need a twentieth of it at most.
-MAX_TABLE_CELLS = 2**25
-
-
-class _Step(NamedTuple):
-    feature: int
-    threshold: float
-    goes_right: bool
-    cover_share: float
-
-
-def _leaves(tree: Row, node: int = 0, path: tuple[_Step, ...] = ()) -> Iterator[tuple]:
-    """Each leaf's path and value. A leaf comes just before a branch that passes its parent."""
-    left, right = tree.left_child[node], tree.right_child[node]
-    if left < 0:
-        yield path, tree.leaf_value[node]
-        return
-    feature, threshold = FEATURES.index(tree.split_feature[node]), tree.threshold[node]
-    for child in sorted((left, right), key=lambda child: tree.left_child[child] >= 0):
-        step = _Step(feature, threshold, child == right, tree.cover[child] / tree.cover[node])
-        yield from _leaves(tree, child, (*path, step))
-
-
-def _leaf_tables(paths: Sequence[tuple[_Step, ...]], depth: int) -> tuple[np.ndarray, ...]:
-    """For leaves of value 1: the mean, and per pattern the margin and the Shapley values.
-
-    A leaf's worth is a product with one factor per feature: 1 or 0 if the feature is `known`, by
-    whether the row follows the path, or else its `share` of the cover. The Shapley values of such
-    a product are integrals of polynomials (Owen, 1972), which Gauss quadrature gives exactly.
-    """
-    goes_right = (np.arange(2**depth) >> np.arange(depth)[:, None]) & 1
-    follows = np.stack([1 - goes_right, goes_right], axis=1)
-    known, share = np.ones((len(paths), depth, 2**depth)), np.ones((len(paths), depth, 1))
-    for leaf, path in enumerate(paths):
-        features = [step.feature for step in path]
-        for level, step in enumerate(path):
-            first_use = features.index(step.feature)
-            known[leaf, first_use] *= follows[level, int(step.goes_right)]
-            share[leaf, first_use] *= step.cover_share
-
-    others = np.zeros_like(known)
-    for point, weight in zip(*np.polynomial.legendre.leggauss((depth + 1) // 2)):
-        factors = share + (known - share) * (point + 1) / 2
-        others += weight / 2 * factors.prod(axis=1, keepdims=True) / factors
-    return share.prod(axis=(1, 2)), known.prod(axis=1), (known - share) * others
+# A feature's position among the model's inputs, and the least value that goes right.
+Split = tuple[int, float]
+SplitTest = Callable[[Split], np.ndarray]
+
+
+class Tree(NamedTuple):
+    """Position i of each list describes node i, and node 0 is the root. A leaf has no split."""
+
+    splits: list[Split | None]
+    children: list[tuple[int, int]]
+    values: np.ndarray
+    covers: list[float]
+
+    @classmethod
+    def from_row(cls, row: Row) -> Tree:
+        splits = [
+            (FEATURES.index(feature), threshold) if left >= 0 else None
+            for left, feature, threshold in zip(row.left_child, row.split_feature, row.threshold)
+        ]
+        children = list(zip(row.left_child, row.right_child))
+        return cls(splits, children, np.array(row.leaf_value), row.cover)
+
+    def reached_leaf(self, goes_right: SplitTest, node: int = 0) -> np.ndarray:
+        if self.splits[node] is None:
+            return np.int32(node)
+        left, right = (self.reached_leaf(goes_right, child) for child in self.children[node])
+        return left + goes_right(self.splits[node]) * (right - left)
 
 
 class Forest:
-    """Trees in the layout of `schemas.MODEL_TREES`. Inputs have one row per feature."""
-
-    def __init__(self, trees: Sequence[Row]):
-        if not trees:
-            raise ValueError("the model has no trees")
-        paths, values = zip(*(leaf for tree in trees for leaf in _leaves(tree)))
-        depth = max(1, *map(len, paths))
-        if len(paths) * depth * 2**depth > MAX_TABLE_CELLS:
-            raise ValueError(f"{len(paths)} leaves at depths up to {depth} are too many to explain")
-
-        self._branches: list[list[tuple[int, float]]] = []
-        starts = []
-        for leaf, path in enumerate(paths):
-            splits = [(step.feature, step.threshold) for step in path]
-            if starts and splits[: len(self._branches[-1])] == self._branches[-1]:
-                self._branches[-1] = splits
-            else:
-                starts.append(leaf)
-                self._branches.append(splits)
-
-        values = np.array(values)
-        means, margins, shapley = _leaf_tables(paths, depth)
-        self.base_value = float(means @ values)
-        self._margins = np.add.reduceat(margins * values[:, None], starts)
-        self._shapley = np.add.reduceat(shapley * values[:, None, None], starts)
-
-    def _patterns(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        goes_right = {
-            (feature, threshold): (inputs[feature] >= threshold).view(np.uint8)
-            for feature, threshold in {split for branch in self._branches for split in branch}
-        }
-        for branch in self._branches:
-            pattern = np.zeros(inputs.shape[1], np.min_scalar_type(2 ** len(branch) - 1))
-            for split in reversed(branch):
-                pattern += pattern + goes_right[split]
-            yield pattern.astype(np.intp)
+    """The trees of rows in the layout of `schemas.MODEL_TREES`."""
+
+    def __init__(self, rows: Sequence[Row]):
+        self.trees = [Tree.from_row(row) for row in rows]
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
-        """The log-odds of each patient."""
-        total = np.zeros(inputs.shape[1])
-        for table, pattern in zip(self._margins, self._patterns(inputs)):
-            total += table.take(pattern)
+        """The log-odds of each patient. `inputs` has a row per feature and a column per patient."""
+        total, goes_right = np.zeros(inputs.shape[1]), split_test(inputs)
+        for tree in self.trees:
+            total += tree.values.take(tree.reached_leaf(goes_right))
         return total
 
-    def contributions(self, inputs: np.ndarray) -> np.ndarray:
-        """Exact Shapley values, shaped like the inputs; with `base_value` they sum to the margin."""
-        total = np.zeros(inputs.shape)
-        for branch, tables, pattern in zip(self._branches, self._shapley, self._patterns(inputs)):
-            for (feature, _), table in zip(branch, tables):
-                total[feature] += table.take(pattern)
-        return total
+
+def split_test(inputs: np.ndarray) -> SplitTest:
+    """A function that marks with 1 the patients who go right at a split. Many nodes share one."""
+    return cache(lambda split: (inputs[split[0]] >= split[1]).view(np.uint8))

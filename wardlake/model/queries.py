@@ -1,4 +1,4 @@
-"""The model jobs, run on an extract's cohort and, where no training is asked for, its saved trees."""
+"""The model jobs, run on an extract's cohort. Those that do not train use its saved trees."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matrix(spark: SparkSession, data_dir: str, *carried: Column | str) -> DataFrame:
-    cohort = _cohort(spark, data_dir)
+    cohort = Extract(spark, data_dir).spread("cohort_features", _cohort(spark, data_dir))
     return Encoding.fit(cohort).apply(cohort, *carried)
 
 
