@@ -79,7 +79,7 @@ class Catalog:
         return self.spark.table(self.name(layer, table))
 
     def describe(self, layer: str, table: str) -> DataFrame:
-        """One row with the table's owner, its analyst grant and its size, as the catalog has them."""
+        """One row with the table's owner, analyst grant and size, as the catalog has them."""
         name = self.name(layer, table)
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
         return self.spark.table(name).agg(
@@ -120,11 +120,24 @@ class Catalog:
     def _create_table(self, layer: str, table: str, folder: Folder, schema: StructType) -> None:
         name, catalog = self.name(layer, table), self.spark.catalog
         self._create_schema(layer)
+        if catalog.tableExists(name):
+            if self._location(name) != folder.uri:
+                raise ValueError(f"the name {name} is taken by a table outside this store")
+            # An overwrite may have changed the columns. Dropping an external table keeps its files.
+            if self.spark.table(name).schema != schema:
+                self.spark.sql(f"DROP TABLE {name}")
         if not catalog.tableExists(name):
             catalog.createTable(name, folder.uri, "parquet", schema, **READ_OPTIONS)
         self.spark.sql(f"ALTER TABLE {name} SET {_grants(reader_groups(layer, table))}")
         catalog.refreshTable(name)
 
+    def _location(self, name: str) -> str | None:
+        """The folder that the name points to, if it is an external table."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        details = {label: value for label, value, _ in described}
+        is_external = details.get("Type") == "EXTERNAL"
+        return Folder(self.spark, details["Location"]).uri if is_external else None
+
 
 def _grants(readers: list[str]) -> str:
     return f"TBLPROPERTIES ('owner_group' = '{OWNERS}', 'reader_groups' = '{','.join(readers)}')"

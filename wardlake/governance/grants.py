@@ -7,7 +7,9 @@ themselves is the job of the file system's permissions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.governance.audit import READ, WRITE, AuditLog
@@ -35,6 +37,18 @@ def reader_groups(layer: str, table: str) -> list[str]:
     return [ANALYSTS] if layer == "gold" and table in ANALYST_TABLES else []
 
 
+def policy(spark: SparkSession) -> DataFrame:
+    """The grants as rows, for reviews. A null table name stands for all tables of the layer."""
+    grants = [(OWNERS, "OWN", layer, None) for layer in LAYERS]
+    grants += [(ANALYSTS, READ, "gold", table) for table in ANALYST_TABLES]
+    return _text_rows(spark, ("group_name", "privilege", "schema_name", "table_name"), grants)
+
+
+def _text_rows(spark: SparkSession, columns: Sequence[str], rows: Sequence[tuple]) -> DataFrame:
+    schema = ", ".join(f"{name} string" for name in columns)
+    return literal_rows(spark, (dict(zip(columns, row)) for row in rows), schema)
+
+
 def decide(requests: DataFrame, members: DataFrame) -> DataFrame:
     """Add `granted_to`: the group through which each request is allowed, or null if it is not.
 
@@ -109,11 +123,7 @@ class GuardedStore:
         self._store.table(layer, table).overwrite(rows)
 
     def _authorise(self, action: str, layer: str, table: str) -> str:
-        request = literal_rows(
-            self._store.spark,
-            [dict(zip(_REQUEST, (self._user, action, layer, table)))],
-            ", ".join(f"{name} string" for name in _REQUEST),
-        )
+        request = _text_rows(self._store.spark, _REQUEST, [(self._user, action, layer, table)])
         group = decide(request, self._members).first()["granted_to"]
         outcome = f"granted to {group}" if group else "refused"
         self._audit.record_one(self._user, action, layer, table.lower(), notes=outcome)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.projection import named
 from wardlake.sources.extract import Source
 from wardlake.sources.store import Store
 
@@ -31,6 +32,9 @@ PERSONAL_COLUMNS: Rules = {
     "medication": {"prescriber_id": Treatment.HASH},
 }
 
+# Shorter values, such as initials, turn up inside other texts by chance.
+MIN_LEAK_LENGTH = 3
+
 
 def mask(rows: DataFrame, table: str, rules: Rules = PERSONAL_COLUMNS, salt: str = "") -> DataFrame:
     """The rows with the table's personal columns hashed or dropped.
@@ -49,6 +53,40 @@ def mask(rows: DataFrame, table: str, rules: Rules = PERSONAL_COLUMNS, salt: str
     return rows.withColumns(hashes).drop(*dropped)
 
 
-def publish_masked(store: Store, source: Source, entity: str) -> DataFrame:
+def publish_masked(store: Store, source: Source, entity: str, salt: str = "") -> DataFrame:
     """Overwrite `silver.<entity>_masked`, leaving the table itself as it is."""
-    return store.table("silver", f"{entity}_masked").overwrite(mask(source.silver(entity), entity))
+    masked = mask(source.silver(entity, as_stored=True), entity, salt=salt)
+    return store.table("silver", f"{entity}_masked").overwrite(masked)
+
+
+def leaks(rows: DataFrame, table: str, rules: Rules = PERSONAL_COLUMNS) -> DataFrame:
+    """How often a text column that masking leaves alone repeats a personal value of its row.
+
+    The value must stand between characters that are neither letters nor digits, in any case.
+    File names are the usual culprit, since senders name bundles after their patient.
+    """
+    personal = [name for name in rows.columns if name in rules[table]]
+    released = [name for name, kind in rows.dtypes if kind == "string" and name not in personal]
+
+    def as_words(name: str) -> Column:
+        words = F.trim(F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]+", " "))
+        return F.concat(F.lit(" "), words, F.lit(" ")).alias(name)
+
+    def finding(value: str, column: str) -> Column:
+        shows = (F.length(F.trim(value)) >= MIN_LEAK_LENGTH) & F.contains(column, value)
+        return F.struct(
+            *named(
+                personal_column=F.lit(value),
+                released_column=F.lit(column),
+                leaking_rows=F.count_if(shows),
+                leaking_share=F.try_divide(F.count_if(shows), F.count("*")),
+            )
+        )
+
+    findings = F.array(*(finding(value, column) for value in personal for column in released))
+    return (
+        rows.select(*map(as_words, personal + released))
+        .agg(findings.alias("findings"))
+        .select(F.inline("findings"))
+        .where(F.col("leaking_rows") > 0)
+    )

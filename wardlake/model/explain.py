@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.model.features import FEATURES
+from wardlake.model.features import FEATURES, as_long_values, value_band
 from wardlake.model.forest import Forest
 from wardlake.model.scoring import SCORE, map_features, score, with_score
 from wardlake.model.shapley import Explainer
@@ -73,6 +73,29 @@ def contributions(matrix: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+def contributions_by_value(matrix: DataFrame, forest: Forest) -> DataFrame:
+    """How each feature's contribution varies over the deciles of its value.
+
+    This is a beeswarm chart boiled down to ten rows per feature at most, whatever the cohort.
+    """
+    band = value_band(as_long_values(matrix, FEATURES))
+    return (
+        contributions(matrix, forest)
+        .withColumnsRenamed({"feature_name": "group", "feature_value": "value"})
+        .groupBy(*named(feature_name=F.col("group"), value_band=band))
+        .agg(
+            *named(
+                patient_count=F.count("*"),
+                lowest_value=F.min("value"),
+                highest_value=F.max("value"),
+                mean_contribution=F.avg("contribution"),
+                lowest_contribution=F.min("contribution"),
+                highest_contribution=F.max("contribution"),
+            )
+        )
+    )
+
+
 def feature_importance(matrix: DataFrame, forest: Forest) -> DataFrame:
     """The features, ranked by their mean absolute contribution over all patients."""
     means = (

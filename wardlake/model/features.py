@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,14 +83,27 @@ class Encoding:
         )
 
 
+def as_long_values(cohort: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """One row per patient and feature: the feature's name as `group`, and its `value` or null."""
+    long = cohort.unpivot([], list(features), "group", "value")
+    return long.withColumn("value", nan_as_null("value"))
+
+
+def value_band(basis: DataFrame) -> Column:
+    """For long values, how many of their feature's distinct deciles in `basis` lie below them."""
+    deciles = quantile_neighbours(basis.dropna(), [tenth / 10 for tenth in range(1, 10)])
+    band = F.when(F.isnull("value"), F.lit(None).cast("int"))
+    for name, neighbours in deciles.items():
+        edges = F.lit(np.unique([lower for lower, _ in neighbours]))
+        below = F.filter(edges, lambda edge: edge < F.col("value"))
+        band = band.when(F.col("group") == name, F.size(below))
+    return band.otherwise(0)
+
+
 def _exact_medians(cohort: DataFrame) -> dict[str, float]:
-    values = (
-        cohort.unpivot([], list(NUMERIC_FEATURES), "group", "value")
-        .withColumn("value", F.col("value").cast("double"))
-        .dropna()
-    )
-    middles = quantile_neighbours(values, [0.5])
-    return {name: sum(middles[name][0]) / 2 if name in middles else 0.0 for name in NUMERIC_FEATURES}
+    middles = quantile_neighbours(as_long_values(cohort).dropna(), [0.5])
+    found = {name: (lower + upper) / 2 for name, [(lower, upper)] in middles.items()}
+    return dict.fromkeys(NUMERIC_FEATURES, 0.0) | found
 
 
 def _genders(cohort: DataFrame) -> list[str]:

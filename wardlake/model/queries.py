@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.model import explain, metrics, segments, split
+from wardlake.gold.publish import GoldPublisher
+from wardlake.model import drift, explain, metrics, segments, split
 from wardlake.model.baseline import Baseline
 from wardlake.model.features import LABEL, Encoding, estimate_medians, gender
 from wardlake.model.forest import Forest
-from wardlake.model.registry import Registry, Run, collect_trees
-from wardlake.model.scoring import SCORE, score, with_verdict
-from wardlake.model.training import Trainer
+from wardlake.model.registry import collect_trees
+from wardlake.model.scoring import SCORE, publish_scores, score, with_verdict
+from wardlake.model.training import Trainer, record_evaluation
 from wardlake.operators.projection import named
 from wardlake.session import run_in_parallel
 from wardlake.sources.extract import EXTRACT_CLOCK, Extract
-from wardlake.sources.literal import literal_rows
 from wardlake.sources.store import Store
 
 
@@ -94,16 +94,12 @@ def logistic_readmission_baseline(spark: SparkSession, data_dir: str) -> DataFra
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's margin, score and verdict, written to `gold.cohort_scores`."""
-    return Store.scratch(spark).table("gold", "cohort_scores").overwrite(_verdicts(spark, data_dir))
+    return publish_scores(Store.scratch(spark), _verdicts(spark, data_dir))
 
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's figures on the cohort, which are also added to the run record."""
-    evaluation = metrics.evaluate(_verdicts(spark, data_dir))
-    figures = evaluation.first().asDict()
-    run = Run("evaluate", figures, set_sizes={"evaluated": figures["patient_count"]})
-    Registry(Store.scratch(spark)).record(EXTRACT_CLOCK, run)
-    return literal_rows(spark, [figures], evaluation.schema)
+    return record_evaluation(Store.scratch(spark), _verdicts(spark, data_dir), EXTRACT_CLOCK)
 
 
 def per_class_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +107,11 @@ def per_class_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.class_report(_verdicts(spark, data_dir))
 
 
+def decision_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worklist size, precision and recall of the saved model at thresholds from 0.05 to 0.95."""
+    return metrics.threshold_report(_verdicts(spark, data_dir))
+
+
 def risk_calibration_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted risk against observed readmissions, per gender and score band."""
     return metrics.calibration(_verdicts(spark, data_dir, gender().alias("gender")), "gender")
@@ -126,6 +127,11 @@ def patient_feature_contributions(spark: SparkSession, data_dir: str) -> DataFra
     return explain.contributions(*_matrix_and_forest(spark, data_dir))
 
 
+def contributions_by_feature_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature and decile of its value, how far and in which direction it moves the risk."""
+    return explain.contributions_by_value(*_matrix_and_forest(spark, data_dir))
+
+
 def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by their mean absolute contribution."""
     return explain.feature_importance(*_matrix_and_forest(spark, data_dir))
@@ -139,3 +145,9 @@ def highest_risk_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten riskiest patients and their main factors."""
     return explain.riskiest_patients(*_matrix_and_forest(spark, data_dir))
+
+
+def cohort_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features built from silver have moved from those of the model's cohort."""
+    publisher = GoldPublisher(Store.scratch(spark), Extract(spark, data_dir), EXTRACT_CLOCK)
+    return drift.feature_drift(_cohort(spark, data_dir), publisher.patient_features())

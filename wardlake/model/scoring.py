@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from wardlake.model.features import FEATURES, LABEL
 from wardlake.model.forest import Forest
 from wardlake.operators.projection import named
+from wardlake.sources.store import Store
 
 SCORE = "readmission_risk_score"
 DECISION_THRESHOLD = 0.5
@@ -71,3 +72,7 @@ def with_verdict(scored: DataFrame) -> DataFrame:
             actual_readmitted=F.col(LABEL).cast("int"),
         ),
     )
+
+
+def publish_scores(store: Store, verdicts: DataFrame) -> DataFrame:
+    return store.table("gold", "cohort_scores").overwrite(verdicts)

@@ -1,5 +1,6 @@
 """What the model queries return, where DuckDB SQL can state it. The tests compare the two."""
 
+from wardlake.gold.sql import PATIENT_FEATURES
 from wardlake.model.features import FEATURES, NUMERIC_FEATURES
 
 _FLAGS = {
@@ -117,3 +118,48 @@ SELECT patient_id, readmission_risk_score, {_GAPS} AS filled_features
 FROM ({SCORES}) JOIN cohort_features USING (patient_id)
 WHERE predicted_readmitted = 1
 """
+
+THRESHOLD_REPORT = f"""
+SELECT step / 20 AS threshold, count(*) FILTER (predicted_readmitted = 1) AS flagged_count,
+       {_class_figures(1)}
+FROM (
+    SELECT step, actual_readmitted, (20 * score >= step)::INTEGER AS predicted_readmitted
+    FROM (SELECT readmission_risk_score AS score, actual_readmitted, unnest(range(1, 20)) AS step
+          FROM ({SCORES})))
+GROUP BY step
+"""
+
+
+def _long_values(cohort: str, table: str) -> str:
+    return f"""
+    SELECT '{cohort}' AS cohort, * FROM (SELECT {_MEASURED} FROM {table})
+    UNPIVOT INCLUDE NULLS (value FOR feature_name IN ({", ".join(NUMERIC_FEATURES)}))"""
+
+
+FEATURE_DRIFT = f"""
+WITH measured AS (
+    {_long_values("baseline", "cohort_features")}
+    UNION ALL {_long_values("current", f"({PATIENT_FEATURES})")}),
+deciles AS (
+    SELECT feature_name,
+           list_distinct([sorted[1 + tenth * (len(sorted) - 1) // 10] FOR tenth IN range(1, 10)])
+               AS edges
+    FROM (SELECT feature_name, list(value ORDER BY value) AS sorted
+          FROM measured WHERE cohort = 'baseline' AND value IS NOT NULL GROUP BY feature_name)),
+bands AS (
+    SELECT feature_name,
+           if(value IS NULL, NULL, coalesce(len([1 FOR edge IN edges IF edge < value]), 0)) AS band,
+           count(*) FILTER (cohort = 'baseline') / (SELECT count(*) FROM cohort_features) AS was,
+           count(*) FILTER (cohort = 'current') / (SELECT count(*) FROM silver_patient) AS now
+    FROM measured LEFT JOIN deciles USING (feature_name)
+    GROUP BY 1, 2)
+SELECT feature_name,
+       sum(if(band IS NULL, was, 0)) AS baseline_missing_share,
+       sum(if(band IS NULL, now, 0)) AS current_missing_share,
+       sum((greatest(now, 1e-4) - greatest(was, 1e-4))
+           * ln(greatest(now, 1e-4) / greatest(was, 1e-4))) AS stability_index,
+       CASE WHEN stability_index >= 0.25 THEN 'major'
+            WHEN stability_index >= 0.1 THEN 'moderate' ELSE 'none' END AS shift
+FROM bands
+GROUP BY feature_name
+"""

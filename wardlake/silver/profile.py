@@ -1,4 +1,4 @@
-"""What lies in silver: tallies of a load, and records whose patient is unknown."""
+"""What lies in silver: tallies of a load, and records whose patient or visit is unknown."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.clinical import is_active_prescription, is_chronic_prescription
+from wardlake.functions.values import is_blank
 from wardlake.operators.projection import named, stack_by_name
 
 
@@ -61,3 +62,31 @@ def orphan_records(patients: DataFrame, clinical: Mapping[str, DataFrame]) -> Da
             )
         )
     )
+
+
+def encounter_links(encounters: DataFrame, clinical: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, how many rows link to a visit of their patient, another's, an unknown one or none.
+
+    Rows are counted per link first, and those without a link stay out of the joins.
+    """
+    link, no_link = ["encounter_id", "patient_id"], is_blank("encounter_id")
+    records = stack_by_name({name: rows.select(link) for name, rows in clinical.items()}, "table")
+    per_link = records.groupBy("table", *link).count()
+    visits = encounters.where(~no_link).select(link).distinct()
+    state = F.coalesce("own", "known", F.lit("unknown_encounter"))
+    linked = (
+        per_link.where(~no_link)
+        .join(visits.withColumn("own", F.lit("linked")), link, "left")
+        .join(
+            visits.select("encounter_id", F.lit("other_patient").alias("known")).distinct(),
+            "encounter_id",
+            "left",
+        )
+        .select("table", state.alias("state"), "count")
+    )
+    return (
+        linked.union(records.where(no_link).select("table", F.lit("no_link"), F.lit(1)))
+        .groupBy("table", "state")
+        .sum("count")
+        .toDF("table_name", "link_state", "row_count")
+    )

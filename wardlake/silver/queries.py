@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.silver import merge, parse, profile
 from wardlake.silver.load import LOAD_TIME, SilverLoader, quarantine_rows
 from wardlake.sources.extract import EXTRACT_CLOCK, Extract
-from wardlake.sources.schemas import CLINICAL_ENTITIES
+from wardlake.sources.schemas import CLINICAL_ENTITIES, VISIT_ENTITIES
 from wardlake.sources.store import Store
 
 
@@ -101,3 +101,10 @@ def orphan_clinical_records(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = Extract(spark, data_dir).silver
     clinical = {entity: silver(entity) for entity in CLINICAL_ENTITIES}
     return profile.orphan_records(silver("patient"), clinical)
+
+
+def encounter_link_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinical records by whether the visit that they name exists and is their patient's."""
+    silver = Extract(spark, data_dir).silver
+    clinical = {entity: silver(entity) for entity in VISIT_ENTITIES}
+    return profile.encounter_links(silver("encounter"), clinical)

@@ -273,3 +273,19 @@ ORPHAN_RECORDS = " UNION ALL ".join(
     GROUP BY patient_id"""
     for table in ("condition", "encounter", "medication", "observation", "procedure")
 )
+
+ENCOUNTER_LINKS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, link_state, count(*) AS row_count
+    FROM (
+        SELECT CASE
+            WHEN coalesce(encounter_id, '') = '' THEN 'no_link'
+            WHEN EXISTS (FROM silver_encounter AS visit
+                         WHERE visit.encounter_id = record.encounter_id
+                           AND visit.patient_id = record.patient_id) THEN 'linked'
+            WHEN encounter_id IN (SELECT encounter_id FROM silver_encounter) THEN 'other_patient'
+            ELSE 'unknown_encounter' END AS link_state
+        FROM silver_{table} AS record)
+    GROUP BY link_state"""
+    for table in ("condition", "medication", "observation", "procedure")
+)

@@ -47,6 +47,8 @@ SILVER = {
 
 ENTITIES = tuple(SILVER)
 CLINICAL_ENTITIES = tuple(entity for entity in ENTITIES if entity != "patient")
+# The records that are made during a visit, and link to it.
+VISIT_ENTITIES = tuple(entity for entity in CLINICAL_ENTITIES if entity != "encounter")
 
 COHORT_FEATURES = """
     patient_id string, age int, gender string, country string, active_condition_count bigint,
