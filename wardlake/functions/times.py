@@ -52,8 +52,12 @@ def utc_hour(instant: Column | str) -> Column:
 
 
 def utc_text(instant: Column, pattern: str) -> Column:
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch), pattern)
+    """Unlike `date_format`, the CSV writer takes a time zone of its own."""
+    return F.to_csv(F.struct(instant), {"timeZone": "UTC", "timestampFormat": pattern})
+
+
+def iso_text(instant: Column) -> Column:
+    return utc_text(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
 
 
 def month_label(day: Column | str) -> Column:

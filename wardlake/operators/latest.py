@@ -12,7 +12,7 @@ from wardlake.sources.scratch import materialize
 
 
 def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **aggregates: Column
 ) -> DataFrame:
     """One whole row per key, the greatest by `order`, plus any named aggregates of its group.
 

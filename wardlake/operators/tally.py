@@ -13,7 +13,7 @@ class Tally:
     def __init__(self) -> None:
         self._observations: list[Observation] = []
 
-    def watch(self, rows: DataFrame, **figures: Column) -> DataFrame:
+    def watch(self, rows: DataFrame, /, **figures: Column) -> DataFrame:
         observation = Observation()
         self._observations.append(observation)
         return rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))

@@ -15,7 +15,7 @@ from wardlake.sources.store import Store
 def run_bundles_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the landed bundles through all three layers; returns the stored feature table."""
     store = Store.scratch(spark)
-    refresh_tables(store, Extract(spark, data_dir).read("bundle_files"), EXTRACT_CLOCK)
+    refresh_tables(store, Extract(spark, data_dir).bundle_files(), EXTRACT_CLOCK)
     return store.gold("patient_features").drop(BUILD_TIME)
 
 

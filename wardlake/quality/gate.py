@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 WHOLE_TABLE = "*"
 
-_LOG_LEVELS = {PASS: logging.DEBUG, WARN: logging.WARNING, FAIL: logging.ERROR}
+_LOG_LEVELS = {PASS: logging.INFO, WARN: logging.WARNING, FAIL: logging.ERROR}
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,8 @@ def record(store: Store, layer: str, results: DataFrame) -> int:
     """Log a gate's results and keep them in `quality.<layer>`; returns how many checks failed."""
     lines = [row.asDict() for row in results.collect()]
     for line in lines:
-        log.log(_LOG_LEVELS[line["status"]], "%s gate: %s", layer, line)
+        finding = "{status} {check_name} {table_name}.{column_name}: {observed}".format(**line)
+        remark = f" ({line['remark']})" if line["remark"] else ""
+        log.log(_LOG_LEVELS[line["status"]], "%s gate: %s%s", layer, finding, remark)
     store.table("quality", layer).overwrite(literal_rows(store.spark, lines, results.schema))
     return sum(line["status"] == FAIL for line in lines)

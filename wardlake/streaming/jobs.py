@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.bronze import bundles
 from wardlake.functions.clinical import KEY_LABS, risk_flags
-from wardlake.functions.times import utc_hour, utc_month, utc_text
+from wardlake.functions.times import iso_text, utc_hour, utc_month, utc_text
 from wardlake.gold.labs import latest_key_labs
 from wardlake.gold.population import per_month_and_class
 from wardlake.governance.audit import DELETE, SENSITIVE_LAYERS, WRITE
@@ -33,7 +33,7 @@ def ingest_bundles(runner: Runner, files: DataFrame) -> StreamingQuery:
     now = F.current_timestamp()
     rows = bundles.bronze_rows(
         bundles.open_bundles(files),
-        ingestion_timestamp=utc_text(now, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"),
+        ingestion_timestamp=iso_text(now),
         batch_id=utc_text(now, "yyyyMMdd_HHmmss"),
     )
     return runner.start("bronze", rows, runner.store.append_bronze)
@@ -69,7 +69,9 @@ def encounter_volume(runner: Runner, encounters: DataFrame) -> StreamingQuery:
         "class_code",
         "encounter_id",
     ).drop("month")
-    both = rows.withColumn("is_new", F.lit(False)).union(new_visits.withColumn("is_new", F.lit(True)))
+    both = rows.withColumn("is_new", F.lit(False)).union(
+        new_visits.withColumn("is_new", F.lit(True))
+    )
     counts = per_month_and_class(
         both, encounter_count=F.count_if(~F.col("is_new")), distinct_encounters=F.count_if("is_new")
     )
