@@ -10,16 +10,24 @@ import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardlake.clock import Clock, parse_instant
 from wardlake.sources import schemas
 from wardlake.sources.extract import TABLES
+from wardlake.sources.folder import Folder
 from wardlake.sources.literal import literal_rows
 
 CLOCK = Clock.at("2025-01-01")
@@ -77,6 +85,46 @@ def landed(spark: SparkSession, contents: Mapping[str, str]) -> DataFrame:
     return literal_rows(spark, rows, schemas.BUNDLE_FILES)
 
 
+def write_rows(path: Path, rows: Iterable[Mapping], schema: str) -> None:
+    """Write one Parquet file; a column that a row leaves out is null."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    pq.write_table(pa.Table.from_pylist([{**LINEAGE, **row} for row in rows], fields), path)
+
+
+def write_extract(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """An extract with the given rows. The tables that are not named are empty."""
+    for name, schema in TABLES.items():
+        write_rows(folder / f"{name}.parquet", tables.get(name, ()), schema)
+    return str(folder)
+
+
+def read_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
+
+
+def land(folder: Path, contents: Mapping[str, str | bytes]) -> str:
+    """Put files into a landing folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+@contextmanager
+def stopped_before_note(name: str, after: int = 0):
+    """Expect the block to be killed just before it writes this note, once `after` have passed."""
+    write_note, seen = Folder.write_note, count()
+
+    def write_or_stop(folder: Folder, note: str, text: str = "") -> None:
+        if note == name and next(seen) >= after:
+            raise Stop(note)
+        write_note(folder, note, text)
+
+    with patch.object(Folder, "write_note", write_or_stop), pytest.raises(Stop):
+        yield
+
+
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times as UTC instants."""
     return rows.toArrow().to_pylist()
@@ -127,7 +175,8 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            # Parquet statistics leave NaN out, and DuckDB would conclude that there is none.
+            connection.sql(f"FROM read_parquet('{files}', can_have_nan = true)").create_view(name)
     return connection.sql(sql)
 
 
