@@ -12,11 +12,21 @@ from wardlake.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
 
+# Thousands of tiny jobs run fastest with small buffers and without the optimising compiler.
+SMALL_JOBS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.broadcast.blockSize": "128k",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "2g"}
-    session = build_session("local[4]", settings)
+    session = build_session("local[4]", SMALL_JOBS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

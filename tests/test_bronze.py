@@ -130,6 +130,8 @@ def test_batches_add_up_but_a_repeated_batch_does_not(spark, store):
     for clock in (CLOCK, LATER, LATER):
         ingest(store, landed(spark, {"a.json": PATIENT}), clock)
     assert values(store.bronze(), "batch_id") == [(CLOCK.batch_id,), (LATER.batch_id,)]
+    recent = store.bronze_since("Patient", LATER.batch_id)
+    assert (recent.count(), len(recent.inputFiles())) == (1, 1)
 
 
 @pytest.mark.parametrize("note, first_batch", [("claim.json", LATER), ("load.json", CLOCK)])

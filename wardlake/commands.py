@@ -11,7 +11,6 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardlake.bronze import ingest as ingestion
 from wardlake.bronze.bundles import entry_census
@@ -100,10 +99,9 @@ def silver(store: Store, clock: Clock, tables: Sequence[str], strict: bool) -> d
 
 def merge(store: Store, clock: Clock, since_batch: str) -> DataFrame:
     """Merge bronze patients and visits into their silver tables, without a rebuild."""
-    recent = F.col("batch_id") >= since_batch
     actions = {
-        "patient": merge_patients(store, store.bronze("Patient").where(recent), clock),
-        "encounter": merge_encounters(store, store.bronze("Encounter").where(recent), clock),
+        "patient": merge_patients(store, store.bronze_since("Patient", since_batch), clock),
+        "encounter": merge_encounters(store, store.bronze_since("Encounter", since_batch), clock),
     }
     return _count_by(actions, "merge_action")
 

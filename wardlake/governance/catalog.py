@@ -14,6 +14,7 @@ from wardlake.gold.patients import patient_summary
 from wardlake.gold.publish import GOLD_TABLES
 from wardlake.governance.grants import ANALYSTS, HIDDEN_FROM_ANALYSTS, LAYERS, OWNERS, reader_groups
 from wardlake.governance.masking import mask
+from wardlake.governance.tags import tagged_columns
 from wardlake.operators.projection import named, stack
 from wardlake.session import map_in_parallel
 from wardlake.sources.extract import Source
@@ -105,7 +106,7 @@ class Catalog:
         view = self.name(ANALYSTS, "patient_summary")
         self._create_schema(ANALYSTS)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {view} {_grants([ANALYSTS])}"
+            f"CREATE OR REPLACE VIEW {view} {_properties([ANALYSTS], [])}"
             f" AS SELECT * FROM {self.name('gold', table)}"
         )
         return self.spark.table(view)
@@ -128,7 +129,8 @@ class Catalog:
                 self.spark.sql(f"DROP TABLE {name}")
         if not catalog.tableExists(name):
             catalog.createTable(name, folder.uri, "parquet", schema, **READ_OPTIONS)
-        self.spark.sql(f"ALTER TABLE {name} SET {_grants(reader_groups(layer, table))}")
+        properties = _properties(reader_groups(layer, table), tagged_columns(schema))
+        self.spark.sql(f"ALTER TABLE {name} SET {properties}")
         catalog.refreshTable(name)
 
     def _location(self, name: str) -> str | None:
@@ -139,5 +141,7 @@ class Catalog:
         return Folder(self.spark, details["Location"]).uri if is_external else None
 
 
-def _grants(readers: list[str]) -> str:
-    return f"TBLPROPERTIES ('owner_group' = '{OWNERS}', 'reader_groups' = '{','.join(readers)}')"
+def _properties(readers: list[str], personal_columns: list[str]) -> str:
+    lists = {"owner_group": [OWNERS], "reader_groups": readers, "pii_columns": personal_columns}
+    pairs = (f"'{name}' = '{','.join(values)}'" for name, values in lists.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"

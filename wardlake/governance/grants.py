@@ -38,7 +38,7 @@ def reader_groups(layer: str, table: str) -> list[str]:
 
 
 def policy(spark: SparkSession) -> DataFrame:
-    """The grants as rows, for reviews. A null table name stands for all tables of the layer."""
+    """The grants as rows, for auditors. A null table name stands for all tables of the layer."""
     grants = [(OWNERS, "OWN", layer, None) for layer in LAYERS]
     grants += [(ANALYSTS, READ, "gold", table) for table in ANALYST_TABLES]
     return _text_rows(spark, ("group_name", "privilege", "schema_name", "table_name"), grants)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.projection import named
+from wardlake.operators.projection import named, row_count
 from wardlake.sources.extract import Source
 from wardlake.sources.store import Store
 
@@ -67,26 +67,25 @@ def leaks(rows: DataFrame, table: str, rules: Rules = PERSONAL_COLUMNS) -> DataF
     """
     personal = [name for name in rows.columns if name in rules[table]]
     released = [name for name, kind in rows.dtypes if kind == "string" and name not in personal]
-
-    def as_words(name: str) -> Column:
-        words = F.trim(F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]+", " "))
-        return F.concat(F.lit(" "), words, F.lit(" ")).alias(name)
-
-    def finding(value: str, column: str) -> Column:
-        shows = (F.length(F.trim(value)) >= MIN_LEAK_LENGTH) & F.contains(column, value)
-        return F.struct(
-            *named(
-                personal_column=F.lit(value),
-                released_column=F.lit(column),
-                leaking_rows=F.count_if(shows),
-                leaking_share=F.try_divide(F.count_if(shows), F.count("*")),
-            )
-        )
-
-    findings = F.array(*(finding(value, column) for value in personal for column in released))
+    value = F.col("personal.words")
+    showing = F.filter("released", lambda column: column["words"].contains(value))["name"]
     return (
-        rows.select(*map(as_words, personal + released))
-        .agg(findings.alias("findings"))
-        .select(F.inline("findings"))
-        .where(F.col("leaking_rows") > 0)
+        rows.select(*named(personal=_as_words(personal), released=_as_words(released)))
+        .withColumn("personal", F.explode("personal"))
+        .where(F.length(F.trim(value)) >= MIN_LEAK_LENGTH)
+        .select(*named(personal_column=F.col("personal.name"), released_column=F.explode(showing)))
+        .groupBy("personal_column", "released_column")
+        .agg(*named(leaking_rows=F.count("*")))
+        .withColumn("leaking_share", F.col("leaking_rows") / row_count(rows))
     )
+
+
+def _as_words(columns: Sequence[str]) -> Column:
+    """Each column's `name`, and its lower-case `words` with a space on either side of each."""
+
+    def entry(name: str) -> Column:
+        padded = F.concat(F.lit(" "), F.lower(name), F.lit(" "))
+        words = F.regexp_replace(padded, r"[^\p{L}\p{M}\p{N}]+", " ")
+        return F.struct(*named(name=F.lit(name), words=words))
+
+    return F.array(*map(entry, columns))

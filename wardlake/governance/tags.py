@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from wardlake.governance.masking import PERSONAL_COLUMNS
 from wardlake.operators.projection import named
@@ -51,6 +51,11 @@ def annotate(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
+def tagged_columns(schema: StructType) -> list[str]:
+    """The names of the columns that are tagged as personal."""
+    return [field.name for field in schema if field.metadata.get("pii") == "true"]
+
+
 def describe_columns(rows: DataFrame) -> DataFrame:
     """One row per column, with its tags, its comment and the number of values that it holds."""
 

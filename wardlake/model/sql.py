@@ -94,11 +94,11 @@ SELECT * FROM classes
 UNION ALL
 SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM classes
 UNION ALL
-SELECT 'weighted avg', weighted_avg(precision, support), weighted_avg(recall, support),
-       weighted_avg(f1, support), sum(support)::BIGINT
+SELECT 'weighted avg', coalesce(sum(COLUMNS('precision|recall|f1') * support), 0)
+                           / greatest(sum(support), 1), sum(support)::BIGINT
 FROM classes
 UNION ALL
-SELECT 'accuracy', avg(hit), avg(hit), avg(hit), count(*)
+SELECT 'accuracy', coalesce(avg(hit), 0) AS accuracy, accuracy, accuracy, count(*)
 FROM (SELECT (predicted_readmitted = actual_readmitted)::INTEGER AS hit FROM scores)
 """
 

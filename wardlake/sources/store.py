@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from itertools import filterfalse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +79,19 @@ class Store:
             for folder in (self.root / "bronze").subfolders()
             if folder.name.startswith("type=")
         ]
+        return self._read_bronze(folders, as_stored)
+
+    def bronze_since(self, resource_type: str, batch_id: str) -> DataFrame:
+        """One type's rows from this batch on. The files of earlier batches are not even listed."""
+
+        def is_earlier(load: Folder) -> bool:
+            named = re.fullmatch(r"load=(\d{8}_\d{6})", load.name)
+            return bool(named) and named[1] < batch_id
+
+        loads = filterfalse(is_earlier, self.bronze_folder(resource_type).subfolders())
+        return self._read_bronze(loads, as_stored=False).where(F.col("batch_id") >= batch_id)
+
+    def _read_bronze(self, folders: Iterable[Folder], as_stored: bool) -> DataFrame:
         paths = [folder.path for folder in folders if folder.has_entries()]
         if not paths:
             return literal_rows(self.spark, [], schemas.BRONZE)

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.session import is_local
 from wardlake.sources.store import Store
 from wardlake.sources.table import MAX_CHANGE_SETS, Table
 
@@ -23,6 +24,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream keeps its first number of state partitions for good, while a cluster may still grow.
+_MIN_CLUSTER_PARTITIONS = 200
+
 # Takes a micro-batch, and a name for it that a replay repeats and no other batch has.
 Sink = Callable[[DataFrame, str], object]
 
@@ -47,7 +51,7 @@ class Runner:
             .trigger(**self._trigger)
             .foreachBatch(write)
         )
-        with _unless_configured(rows.sparkSession, _STATE_ON_DISK):
+        with _unless_configured(rows.sparkSession, _state_settings(rows.sparkSession)):
             return writer.start()
 
     def keep_current(self, name: str, aggregate: DataFrame) -> StreamingQuery:
@@ -62,6 +66,12 @@ def upsert(table: Table, changed: DataFrame) -> DataFrame:
     return table.upsert(changed)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open; a stream copies them when it starts."""
