@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +27,6 @@ _SAVED = """
     deviations array<double>"""
 
 
-def _standardised(means: list[float], deviations: list[float]) -> list[Column]:
-    return [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, mean, deviation in zip(FEATURES, means, deviations)
-    ]
-
-
 @dataclass(frozen=True)
 class Baseline:
     """Weights on standardised features, so that their sizes can be compared directly."""
@@ -45,26 +39,35 @@ class Baseline:
     @classmethod
     def fit(cls, matrix: DataFrame) -> Baseline:
         """Fit on prepared, labelled patients. With only one class, it predicts that class."""
-        rate, means, deviations = matrix.agg(
-            F.avg(F.col(LABEL).cast("double")),
-            F.array(*map(F.avg, FEATURES)),
-            F.array(*map(F.stddev_samp, FEATURES)),
-        ).first()
-        if rate in (None, 0, 1):
-            return cls(math.inf if rate else -math.inf, [0.0] * len(FEATURES), means, deviations)
-
-        features = array_to_vector(F.array(*_standardised(means, deviations)))
+        features = array_to_vector(F.array(*FEATURES))
         examples = matrix.select(*named(features=features, label=F.col(LABEL).cast("double")))
-        # Spark ML halves its penalty.
-        model = LogisticRegression(
-            regParam=2 * PENALTY, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-        ).fit(examples)
-        return cls(model.intercept, model.coefficients.toArray().tolist(), means, deviations)
+        (rate,) = examples.agg(F.avg("label")).first()
+        zeros = [0.0] * len(FEATURES)
+        if rate is None:
+            return cls(0.0, zeros, zeros, zeros)
+
+        summary = examples.agg(Summarizer.metrics("mean", "std").summary(F.col("features")))
+        means, deviations = (vector.toArray().tolist() for vector in summary.first()[0])
+        if rate in (0, 1):
+            return cls(math.inf if rate else -math.inf, zeros, means, deviations)
+
+        # Spark ML halves its penalty. It applies it to the weights of standardised features, but
+        # reports those of the features as given.
+        learner = LogisticRegression(regParam=2 * PENALTY, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+        model = learner.fit(examples)
+        slopes = model.coefficients.toArray()
+        intercept = model.intercept + float(slopes @ means)
+        return cls(intercept, (slopes * deviations).tolist(), means, deviations)
 
     def score(self) -> Column:
         """The risk of each row of a prepared matrix."""
-        terms = zip(_standardised(self.means, self.deviations), self.weights)
-        return probability(sum((value * weight for value, weight in terms), F.lit(self.intercept)))
+        fitted = zip(FEATURES, self.weights, self.means, self.deviations)
+        terms = (
+            (F.col(name) - mean) * (weight / deviation)
+            for name, weight, mean, deviation in fitted
+            if deviation
+        )
+        return probability(sum(terms, F.lit(self.intercept)))
 
     def save(self, store: Store) -> None:
         """Overwrite the one-row table `models.logistic_baseline`."""

@@ -24,7 +24,7 @@ def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matrix(spark: SparkSession, data_dir: str, *carried: Column | str) -> DataFrame:
-    cohort = Extract(spark, data_dir).spread("cohort_features", _cohort(spark, data_dir))
+    cohort = _cohort(spark, data_dir)
     return Encoding.fit(cohort).apply(cohort, *carried)
 
 
@@ -39,6 +39,11 @@ def _matrix_and_forest(
     return matrix, forest
 
 
+def _all_to_explain(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Forest]:
+    matrix, forest = _matrix_and_forest(spark, data_dir)
+    return Extract(spark, data_dir).spread("cohort_features", matrix), forest
+
+
 def _verdicts(spark: SparkSession, data_dir: str, *carried: Column | str) -> DataFrame:
     return with_verdict(score(*_matrix_and_forest(spark, data_dir, LABEL, *carried)))
 
@@ -119,22 +124,22 @@ def risk_calibration_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_patient_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's score and three main factors, written to `gold.patient_risk_factors`."""
-    return explain.publish_risk_factors(Store.scratch(spark), *_matrix_and_forest(spark, data_dir))
+    return explain.publish_risk_factors(Store.scratch(spark), *_all_to_explain(spark, data_dir))
 
 
 def patient_feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's exact Shapley value for every patient."""
-    return explain.contributions(*_matrix_and_forest(spark, data_dir))
+    return explain.contributions(*_all_to_explain(spark, data_dir))
 
 
 def contributions_by_feature_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature and decile of its value, how far and in which direction it moves the risk."""
-    return explain.contributions_by_value(*_matrix_and_forest(spark, data_dir))
+    return explain.contributions_by_value(*_all_to_explain(spark, data_dir))
 
 
 def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by their mean absolute contribution."""
-    return explain.feature_importance(*_matrix_and_forest(spark, data_dir))
+    return explain.feature_importance(*_all_to_explain(spark, data_dir))
 
 
 def highest_risk_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,21 +21,28 @@ MAX_TABLE_CELLS = 2**23
 
 class _Step(NamedTuple):
     split: Split
-    goes_right: bool
+    goes_right: int
     cover_share: float
 
 
 _Path = tuple[_Step, ...]
+_Leaf = tuple[_Path, float]
 
 
-def _leaves(tree: Tree, node: int = 0, path: _Path = ()) -> Iterator[tuple[_Path, float]]:
-    """Each leaf's path and value. A leaf comes just before the others below its parent."""
+class _Lookup(NamedTuple):
+    """Per feature, what some leaves add for each pattern. Bit i is the way taken at split i."""
+
+    splits: list[Split]
+    amounts: dict[int, np.ndarray]
+
+
+def _leaves(tree: Tree, node: int = 0, path: _Path = ()) -> Iterator[_Leaf]:
+    """Each leaf's path and value, from left to right."""
     if tree.splits[node] is None:
         yield path, tree.values[node]
         return
-    left, right = tree.children[node]
-    for child in sorted((left, right), key=lambda child: tree.splits[child] is not None):
-        step = _Step(tree.splits[node], child == right, tree.covers[child] / tree.covers[node])
+    for goes_right, child in enumerate(tree.children[node]):
+        step = _Step(tree.splits[node], goes_right, tree.covers[child] / tree.covers[node])
         yield from _leaves(tree, child, (*path, step))
 
 
@@ -54,7 +61,7 @@ def _unit_values(paths: Sequence[_Path], goes_right: np.ndarray) -> np.ndarray:
         features = [step.split[0] for step in path]
         for level, step in enumerate(path):
             first_use = features.index(features[level])
-            known[leaf, first_use] *= follows[level, int(step.goes_right)]
+            known[leaf, first_use] *= follows[level, step.goes_right]
             share[leaf, first_use] *= step.cover_share
 
     others = np.zeros_like(known)
@@ -64,6 +71,26 @@ def _unit_values(paths: Sequence[_Path], goes_right: np.ndarray) -> np.ndarray:
     return (known - share) * others
 
 
+def _lookups(leaves: Sequence[_Leaf], depth: int) -> list[_Lookup]:
+    """Tables for runs of neighbouring leaves that have at most `depth + 1` splits between them."""
+    own_patterns = (np.arange(2**depth) >> np.arange(depth)[:, None]) & 1
+    per_leaf = _unit_values([path for path, _ in leaves], own_patterns)
+    run_patterns = np.arange(2 ** (depth + 1))
+
+    lookups = [_Lookup([], {})]
+    for (path, value), tables in zip(leaves, per_leaf):
+        own = [step.split for step in path]
+        if len({*lookups[-1].splits, *own}) > depth + 1:
+            lookups.append(_Lookup([], {}))
+        splits, amounts = lookups[-1]
+        splits += [split for split in dict.fromkeys(own) if split not in splits]
+        bits = np.array([splits.index(split) for split in own])
+        own_pattern = 2 ** np.arange(len(own)) @ (run_patterns >> bits[:, None] & 1)
+        for (feature, _), table in zip(own, value * tables[:, own_pattern]):
+            amounts[feature] = amounts.get(feature, 0) + table
+    return lookups
+
+
 class Explainer:
     """With `base_value`, a patient's `contributions` add up to the forest's margin.
 
@@ -78,39 +105,21 @@ class Explainer:
         leaves = [(path, value) for path, value in leaves if path]
         depth = max((len(path) for path, _ in leaves), default=0)
         fits = 0 < len(leaves) * depth * 2**depth <= max_table_cells
-        self._branches = self._tabulate(leaves, depth) if fits else []
+        self._lookups = _lookups(leaves, depth) if fits else []
         self._untabulated = [] if fits else leaves
 
-    @staticmethod
-    def _tabulate(
-        leaves: Sequence[tuple[_Path, float]], depth: int
-    ) -> list[tuple[list[Split], np.ndarray]]:
-        """Splits and table of each branch: neighbouring leaves whose splits lie on one path."""
-        paths, values = zip(*leaves)
-        branches, starts = [], []
-        for leaf, path in enumerate(paths):
-            splits = [step.split for step in path]
-            if branches and splits[: len(branches[-1])] == branches[-1]:
-                branches[-1] = splits
-            else:
-                starts.append(leaf)
-                branches.append(splits)
-        patterns = (np.arange(2**depth) >> np.arange(depth)[:, None]) & 1
-        per_leaf = _unit_values(paths, patterns) * np.array(values)[:, None, None]
-        return list(zip(branches, np.add.reduceat(per_leaf, starts)))
-
     def contributions(self, inputs: np.ndarray) -> np.ndarray:
         """Shaped like `inputs`, which has a row per feature and a column per patient."""
         total, goes_right = np.zeros(inputs.shape), split_test(inputs)
-        for splits, tables in self._branches:
+        for splits, amounts in self._lookups:
             pattern = np.zeros(inputs.shape[1], np.min_scalar_type(2 ** len(splits) - 1))
             for split in reversed(splits):
                 pattern += pattern + goes_right(split)
             pattern = pattern.astype(np.intp)
-            for (feature, _), table in zip(splits, tables):
+            for feature, table in amounts.items():
                 total[feature] += table.take(pattern)
         for path, value in self._untabulated:
             taken = np.array([goes_right(step.split) for step in path])
-            for step, amounts in zip(path, _unit_values([path], taken)[0]):
-                total[step.split[0]] += value * amounts
+            for step, shares in zip(path, _unit_values([path], taken)[0]):
+                total[step.split[0]] += value * shares
         return total

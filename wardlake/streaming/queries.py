@@ -18,14 +18,13 @@ from wardlake.streaming.runner import Runner
 
 Job = Callable[[Runner, DataFrame], StreamingQuery]
 
-# The tables whose streams parse or score every row.
-_COSTLY_TABLES = ("bundle_files", "bronze_resources", "cohort_features")
+_PARSED_TABLES = ("bundle_files", "bronze_resources")
 
 
 def _drain(spark: SparkSession, data_dir: str, table: str, job: Job) -> Store:
     store, extract = Store.scratch(spark), Extract(spark, data_dir)
     rows = extract.stream(table)
-    if table in _COSTLY_TABLES:
+    if table in _PARSED_TABLES:
         rows = extract.spread(table, rows)
     job(Runner(store), rows).awaitTermination()
     return store
