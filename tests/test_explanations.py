@@ -77,8 +77,8 @@ def test_margins_and_contributions_equal_their_definitions(depth, table_cells):
 
 
 def test_equal_contributions_keep_the_order_of_the_features(spark):
-    nodes = [(1, 2, "bmi", 30.0, 0.0, 2.0), (-1, -1, "", 0.0, -1.0, 1.0), (-1, -1, "", 0.0, 1.0, 1.0)]
-    stump = Row(**dict(zip(NODE_FIELDS, zip(*nodes))))
+    leaves = [(-1, -1, "", 0.0, value, 1.0) for value in (-1.0, 1.0)]
+    stump = Row(**dict(zip(NODE_FIELDS, zip((1, 2, "bmi", 30.0, 0.0, 2.0), *leaves))))
     schema = ", ".join(["patient_id string", *(f"{name} double" for name in FEATURES)])
     matrix = literal_rows(spark, [dict.fromkeys(FEATURES, 0.0)], schema)
     found = explain.risk_factors(matrix, Forest([stump])).first()
@@ -126,7 +126,8 @@ def test_risk_factors_and_the_top_ten(spark, tiny_extract, contributions, margin
         assert row["top_risk_factors"] == ", ".join(factors)
         assert row["readmission_risk_score"] == pytest.approx(1 / (1 + math.exp(-margins[name])))
     top = records(queries.top_risk_patients(spark, tiny_extract).orderBy("risk_rank"))
-    assert top == [{"risk_rank": rank, **explained[name]} for rank, name in zip(range(1, 11), margins)]
+    ranked = [{"risk_rank": rank, **explained[name]} for rank, name in enumerate(margins, 1)]
+    assert top == ranked[:10]
 
 
 def test_the_waterfall_ends_at_the_highest_margin(spark, tiny_extract, contributions, margins):

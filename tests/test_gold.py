@@ -126,10 +126,11 @@ def crowded_extract(tmp_path_factory) -> str:
 
     def record(**fields) -> dict:
         patient = "p0" if chance.random() < 1 / 3 else pick([*ids, "orphan"])
-        return {"patient_id": patient, "ingestion_timestamp": pick(["2024-01", "2024-12"]), **fields}
+        ingested = pick(["2024-01", "2024-12"])
+        return {"patient_id": patient, "ingestion_timestamp": ingested, **fields}
 
     def moment():
-        return at("2023-11-20") + timedelta(days=chance.randrange(0, 150, 3), hours=pick([0, 9, 23]))
+        return at("2023-11-20") + timedelta(chance.randrange(0, 150, 3), hours=pick([0, 9, 23]))
 
     def sometimes(value):
         return None if chance.random() < 0.1 else value

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import CLOCK, at, by_key, records, silver, stay, stopped_before_note, values
+from tests.support import CLOCK, at, records, silver, stay, stopped_before_note, values
 from wardlake.governance import audit, grants, identity, lineage, masking, queries, retention, tags
 from wardlake.governance.catalog import Catalog
 from wardlake.sources import schemas

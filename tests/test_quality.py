@@ -1,7 +1,5 @@
 """The gates pass clean tables, and name exactly what is wrong with others."""
 
-import logging
-
 from pyspark.sql import functions as F
 
 from tests.support import CLOCK, at, bronze, bronze_row, records, resource, silver, values
@@ -63,8 +61,7 @@ def test_silver_thresholds_are_inclusive_and_orphans_come_with_their_share(spark
     assert "10.00% of the table's rows" in [row["remark"] for row in records(results)]
 
 
-def test_gold_checks_scores_only_once_they_exist(spark, store, caplog):
-    caplog.set_level(logging.INFO, "wardlake")
+def test_gold_checks_scores_only_once_they_exist(spark, store):
     clean = spark.range(10).select(
         F.col("id").alias("patient_id"),
         (F.col("id") < 4).alias("readmitted_30d"),
@@ -72,8 +69,8 @@ def test_gold_checks_scores_only_once_they_exist(spark, store, caplog):
     )
     store.table("gold", "patient_summary").overwrite(clean)
     store.table("gold", "patient_features").overwrite(clean)
-    assert complaints(checks.gold_results(store)) == set()
-    assert "skipped score_range" in caplog.text
+    skip = ("SKIP", "score_range", "readmission_scores", None)
+    assert complaints(checks.gold_results(store)) == {skip}
 
     flawed = clean.union(clean).withColumns({"address": F.lit("x"), "readmitted_30d": F.lit(True)})
     store.table("gold", "patient_summary").overwrite(flawed)

@@ -54,7 +54,7 @@ def test_bundles_become_the_features_that_sql_derives(spark, extract, silver_of_
     assert_matches_sql(features, gold_sql.PATIENT_FEATURES, silver_of_the_bundles)
 
 
-def test_a_refresh_stopped_in_every_layer_ends_the_same(spark, store, extract, silver_of_the_bundles):
+def test_a_stop_in_every_layer_changes_nothing(spark, store, extract, silver_of_the_bundles):
     files = Extract(spark, extract).bundle_files()
     for step in ("bronze", "silver_patient", "gold"):
         with stopped_before_note(f"{step}.json"):
@@ -65,7 +65,8 @@ def test_a_refresh_stopped_in_every_layer_ends_the_same(spark, store, extract, s
     assert_matches_sql(features, gold_sql.PATIENT_FEATURES, silver_of_the_bundles)
     assert store.bronze().count() == sum(report["bronze"]["rows"].values())
     assert all(store.table("gold", name).exists() for name in GOLD_TABLES)
-    assert all(store.table("silver", f"{name}_masked").exists() for name in ("patient", "medication"))
+    for name in ("patient", "medication"):
+        assert store.table("silver", f"{name}_masked").read().count() == store.silver(name).count()
     for layer, failed in report["failed_checks"].items():
         assert store.table("quality", layer).read().where("status = 'FAIL'").count() == failed
     logged = values(AuditLog(store).read(), "action", "schema_name", "table_name")
@@ -82,9 +83,9 @@ def test_a_refresh_without_files_gives_empty_tables(spark, store):
 
 def test_a_resumed_model_refresh_does_not_train_again(spark, store, extract):
     source, settings = Extract(spark, extract), Settings(rounds=5)
-    with stopped_before_note("explain.json"):
+    with stopped_before_note("assess.json"):
         refresh_model(store, source, CLOCK, settings)
-    with patch.object(Trainer, "train", side_effect=AssertionError("trained again")):
+    with patch.object(Trainer, "fit", side_effect=AssertionError("trained again")):
         figures = refresh_model(store, source, CLOCK, settings)
 
     assert Registry(store).runs().count() == 1

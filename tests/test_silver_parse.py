@@ -170,7 +170,8 @@ def test_every_row_is_either_parsed_or_rejected(spark):
 
 def test_a_load_stamps_and_reports_its_rows(spark, store):
     items = [resource("Procedure", status=status) for status in ("done", "done", None)]
-    items += [resource("MedicationRequest", status="active", authoredOn=day) for day in ("2020", "")]
+    for day in ("2020", "2024-12"):
+        items.append(resource("MedicationRequest", status="active", authoredOn=day))
     store.append_bronze(bronze(spark, *items, {"resourceType": "Procedure"}), "one")
     loader = SilverLoader(store, store, CLOCK)
     by_status = [["done", 2], [None, 1]]

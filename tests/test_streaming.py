@@ -74,12 +74,17 @@ LIVE_TABLES = {
     ),
     "latest_labs": (jobs.latest_labs, "silver_observation", gold_sql.LATEST_LABS),
     alerts.ALERTS: (alerts.readmission_alerts, "silver_encounter", gold_sql.READMISSION_ALERTS),
-    "sensitive_access_hourly": (jobs.sensitive_access, "access_events", sql.SENSITIVE_ACCESS_HOURLY),
+    "sensitive_access_hourly": (
+        jobs.sensitive_access,
+        "access_events",
+        sql.SENSITIVE_ACCESS_HOURLY,
+    ),
 }
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_live_tables_end_with_the_batch_answer(store, extract, name):
+def test_live_tables_end_with_the_batch_answer(store, extract, name, monkeypatch):
+    monkeypatch.setattr("wardlake.sources.table.MAX_CHANGE_SETS", 2)
     job, table, expected = LIVE_TABLES[name]
     Feed(store, table).deliver_shuffled_with_a_stop(read_rows(extract, table), job)
     assert_matches_sql(store.table("live", name).read(), expected, extract)

@@ -90,11 +90,20 @@ def test_the_full_model_beats_counting_stays_and_can_be_loaded_again(store, coho
     assert scores.items() <= again.items()
     (run,) = records(Registry(store).runs())
     assert dict(run["set_sizes"]) == {"train": len(patients) - len(scores), "held_out": len(scores)}
-    assert dict(run["metrics"])["f1"] == report["f1"]
+    assert (run["model_version"], dict(run["metrics"])["f1"]) == (1, report["f1"])
+
+
+def test_medians_can_be_kept_clear_of_the_held_out_patients(store, cohort):
+    trained = Trainer(store, CLOCK, FEW_TREES, encode_on_training_rows=True).fit(cohort)
+    Trainer(store, CLOCK, FEW_TREES).fit(cohort)
+    of_training = Encoding.fit(split.with_held_out(cohort).where("NOT held_out"))
+    registry = Registry(store)
+    assert registry.load(READMISSION_MODEL, trained["version"]).encoding == of_training
+    assert registry.load(READMISSION_MODEL).encoding == Encoding.fit(cohort) != of_training
 
 
 def test_exported_trees_send_values_on_a_threshold_the_right_way(spark):
-    rows = made_up_cohort(spark, ({"age": index % 4, LABEL: index % 4 == 2} for index in range(400)))
+    rows = made_up_cohort(spark, [{"age": age, LABEL: age == 2} for age in range(4)] * 100)
     matrix = Encoding.fit(rows).apply(rows, LABEL)
     fit = fit_trees(matrix, FEW_TREES)
     assert (fit.patients, fit.positive_weight) == (400, 3.0)

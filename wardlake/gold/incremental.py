@@ -16,7 +16,6 @@ from wardlake.operators.projection import stack_by_name
 from wardlake.sources.progress import Progress
 from wardlake.sources.scratch import materialize
 from wardlake.sources.store import Store
-from wardlake.sources.table import MAX_CHANGE_SETS
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +42,7 @@ def refresh_summary(store: Store, silver: Mapping[str, DataFrame], clock: Clock)
         count = touched.count()
         log.info("new silver rows touch %d patients", count)
         if count:
-            table.compact(MAX_CHANGE_SETS)
+            table.compact_if_due()
             theirs = {
                 name: filter_by_keys(rows, touched, count, keep=True)
                 for name, rows in silver.items()

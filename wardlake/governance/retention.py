@@ -70,10 +70,14 @@ def _complete(store: Store, run: Progress, cut_off: datetime, clock: Clock, user
         table = store.table("silver", name)
         rows = table.read()
         before = run.once(f"count_{name}", rows.count)
-        remaining = filter_by_keys(rows, expired, plan["patients"], keep=False)
-        after = run.once(
-            f"purge_{name}", lambda: table.rewrite(remaining).count() if plan["patients"] else before
-        )
+
+        def remove() -> int:
+            if not plan["patients"]:
+                return before
+            remaining = filter_by_keys(rows, expired, plan["patients"], keep=False)
+            return table.rewrite(remaining).count()
+
+        after = run.once(f"purge_{name}", remove)
         return {
             "table_name": name,
             "rows_before": before,
@@ -84,9 +88,10 @@ def _complete(store: Store, run: Progress, cut_off: datetime, clock: Clock, user
     stored = [name for name in _TABLES if store.table("silver", name).exists()]
     lines = map_in_parallel(store.spark, purge_table, stored)
     notes = f"retention: last visit before {plan['cut_off']}"
+    deleted = {line["table_name"]: line["rows_deleted"] for line in lines}
     deletions = (
-        access_event(clock, user, DELETE, "silver", name, row_count=line["rows_deleted"], notes=notes)
-        for name, line in zip(stored, lines)
+        access_event(clock, user, DELETE, "silver", name, row_count=rows, notes=notes)
+        for name, rows in deleted.items()
     )
     AuditLog(store).record(deletions, f"{JOB}-{run.run_id}")
     run.finish()

@@ -25,7 +25,7 @@ MAX_TREES = 5_000
 
 _ENCODING = "encoding.json"
 _RUNS = """
-    run_time timestamp, run_name string, parameters map<string,string>,
+    run_time timestamp, run_name string, model_version int, parameters map<string,string>,
     set_sizes map<string,bigint>, features array<string>, metrics map<string,double>"""
 
 
@@ -53,43 +53,48 @@ class Run:
     metrics: Mapping[str, float | None]
     parameters: Mapping[str, Any] = field(default_factory=dict)
     set_sizes: Mapping[str, int] = field(default_factory=dict)
+    model_version: int | None = None
 
 
 class Registry:
-    """The store's `models` layer. Every save is a new version, and loading takes the newest."""
+    """The store's `models` layer. Every save is a new version, and older ones stay."""
 
     def __init__(self, store: Store):
         self.spark = store.spark
         self._root = store.root / "models"
         self._runs = store.table("models", "runs")
 
-    def save(self, name: str, trees: DataFrame, encoding: Encoding) -> None:
-        version = self._root / name / f"{len((self._root / name).subfolders()) + 1:06d}"
-        Table(version / "trees").overwrite(trees)
+    def save(self, name: str, trees: DataFrame, encoding: Encoding) -> int:
+        """Returns the number of the new version."""
+        version = max(self._begun(name), default=0) + 1
+        folder = self._folder(name, version)
+        Table(folder / "trees").overwrite(trees)
         # Written last: a version counts only once it has its encoding.
-        version.write_note(_ENCODING, json.dumps(asdict(encoding)))
+        folder.write_note(_ENCODING, json.dumps(asdict(encoding)))
+        return version
 
     def has(self, name: str) -> bool:
         return bool(self._versions(name))
 
-    def load(self, name: str) -> Model:
-        trees, encoding = self.read(name)
+    def load(self, name: str, version: int | None = None) -> Model:
+        trees, encoding = self.read(name, version)
         return Model(Forest(collect_trees(trees)), encoding)
 
-    def read(self, name: str) -> tuple[DataFrame, Encoding]:
-        """The newest version, in the form in which it was saved."""
+    def read(self, name: str, version: int | None = None) -> tuple[DataFrame, Encoding]:
+        """A version, by default the newest, in the form in which it was saved."""
         if not self.has(name):
             raise FileNotFoundError(f"no model named {name!r} has been saved in {self._root.path}")
-        version = self._versions(name)[-1]
-        encoding = Encoding(**json.loads(version.read_note(_ENCODING)))
-        return Table(version / "trees").read(MODEL_TREES), encoding
+        folder = self._folder(name, version or max(self._versions(name)))
+        encoding = Encoding(**json.loads(folder.read_note(_ENCODING)))
+        return Table(folder / "trees").read(MODEL_TREES), encoding
 
-    def record(self, clock: Clock, *runs: Run) -> None:
-        """Append the runs to the table `models.runs`."""
+    def record(self, clock: Clock, *runs: Run, load: str | None = None) -> None:
+        """Append the runs to the table `models.runs`; those of a named `load` only once."""
         lines = (
             {
                 "run_time": clock.now,
                 "run_name": run.name,
+                "model_version": run.model_version,
                 "parameters": {name: str(value) for name, value in run.parameters.items()},
                 "set_sizes": dict(run.set_sizes),
                 "features": FEATURES,
@@ -97,10 +102,16 @@ class Registry:
             }
             for run in runs
         )
-        self._runs.append(literal_rows(self.spark, lines, _RUNS))
+        self._runs.append(literal_rows(self.spark, lines, _RUNS), load)
 
     def runs(self) -> DataFrame:
         return self._runs.read_or_empty(_RUNS)
 
-    def _versions(self, name: str) -> list[Folder]:
-        return [folder for folder in (self._root / name).subfolders() if folder.has_note(_ENCODING)]
+    def _folder(self, name: str, version: int) -> Folder:
+        return self._root / name / f"{version:06d}"
+
+    def _begun(self, name: str) -> list[int]:
+        return [int(folder.name) for folder in (self._root / name).subfolders()]
+
+    def _versions(self, name: str) -> list[int]:
+        return [each for each in self._begun(name) if self._folder(name, each).has_note(_ENCODING)]

@@ -110,19 +110,18 @@ def refresh_model(
         publisher.patient_features()
         return publisher.reports
 
-    def train() -> dict:
-        return Trainer(store, clock, settings).train(store.gold("patient_features"))
-
     run.once("features", build_features)
-    figures = run.once("train", train)
-    run.once("explain", partial(explain_patients, store))
+    trainer, cohort = Trainer(store, clock, settings), store.gold("patient_features")
+    trained = run.once("fit", partial(trainer.fit, cohort))
+    figures = run.once("assess", partial(trainer.assess, cohort, trained))
+    run.once("explain", partial(explain_patients, store, trained["version"]))
     run.finish()
     return figures
 
 
-def explain_patients(store: Store) -> None:
-    """Overwrite `gold.patient_risk_factors` from the stored features and the saved model."""
-    model = Registry(store).load(READMISSION_MODEL)
+def explain_patients(store: Store, version: int | None = None) -> None:
+    """Overwrite `gold.patient_risk_factors` from the stored features and a saved model."""
+    model = Registry(store).load(READMISSION_MODEL, version)
     publish_risk_factors(store, model.encoding.apply(store.gold("patient_features")), model.forest)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -24,8 +23,6 @@ from wardlake.sources.literal import literal_rows
 from wardlake.sources.schemas import CLINICAL_ENTITIES
 from wardlake.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 MIN_BRONZE_ROWS = 100
 BRONZE_COLUMNS = ("raw_json", "resource_id", "ingestion_timestamp", "source_file", "batch_id")
 
@@ -178,21 +175,25 @@ def gold_results(store: Store) -> DataFrame:
     feature_checks = [
         *_patient_table_checks(features),
         *(Check("no_nulls", name, F.count_if(F.isnull(name))) for name in CRITICAL_FEATURES),
-        *(Check("no_negatives", name, F.count_if(F.col(name) < 0)) for name in NON_NEGATIVE_FEATURES),
     ]
-    results = [
-        run_checks("patient_summary", summary, summary_checks),
-        run_checks("patient_features", features, feature_checks),
+    feature_checks += [
+        Check("no_negatives", name, F.count_if(F.col(name) < 0)) for name in NON_NEGATIVE_FEATURES
     ]
+    return stack(
+        [
+            run_checks("patient_summary", summary, summary_checks),
+            run_checks("patient_features", features, feature_checks),
+            _score_results(store),
+        ]
+    )
 
-    scores, score = store.table("gold", "readmission_scores"), "readmission_risk_score"
-    if scores.exists():
-        outside = F.count("*") - F.count_if(F.col(score).between(0, 1))
-        checks = [Check("score_range", score, outside)]
-        results.append(run_checks("readmission_scores", scores.read(), checks))
-    else:
-        log.info("gold gate: skipped score_range, as there is no readmission_scores table")
-    return stack(results)
+
+def _score_results(store: Store) -> DataFrame:
+    table, score = "readmission_scores", "readmission_risk_score"
+    if not store.table("gold", table).exists():
+        return gate.skipped(store.spark, table, "score_range", score, "no model has been trained")
+    outside = F.count("*") - F.count_if(F.col(score).between(0, 1))
+    return run_checks(table, store.gold(table), [Check("score_range", score, outside)])
 
 
 def _patient_table_checks(rows: DataFrame) -> list[Check]:

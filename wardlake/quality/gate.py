@@ -7,7 +7,7 @@ import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.projection import named
@@ -16,10 +16,10 @@ from wardlake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
+PASS, SKIP, WARN, FAIL = "PASS", "SKIP", "WARN", "FAIL"
 WHOLE_TABLE = "*"
 
-_LOG_LEVELS = {PASS: logging.INFO, WARN: logging.WARNING, FAIL: logging.ERROR}
+_LOG_LEVELS = {PASS: logging.INFO, SKIP: logging.INFO, WARN: logging.WARNING, FAIL: logging.ERROR}
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,12 @@ def run_checks(table: str, rows: DataFrame, checks: Iterable[Check]) -> DataFram
     return rows.agg(results.alias("results")).select(F.inline("results"))
 
 
+def skipped(spark: SparkSession, table: str, name: str, column: str, reason: str) -> DataFrame:
+    """The result row of a check that could not be run."""
+    check = Check(name, column, F.lit(None), otherwise=SKIP, remark=F.lit(reason))
+    return spark.range(1, numPartitions=1).select(F.inline(check_results(F.lit(table), [check])))
+
+
 def record(store: Store, layer: str, results: DataFrame) -> int:
     """Log a gate's results and keep them in `quality.<layer>`; returns how many checks failed."""
     lines = [row.asDict() for row in results.collect()]

@@ -1,4 +1,4 @@
-"""The quality gates, run on an extract. Failed checks come back as rows."""
+"""The quality gates, run on an extract. Each check that was run comes back as a row."""
 
 from __future__ import annotations
 
@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from wardlake.gold.publish import GoldPublisher
 from wardlake.quality.checks import run_gate
+from wardlake.quality.gate import SKIP
 from wardlake.sources.extract import EXTRACT_CLOCK, Extract
 from wardlake.sources.store import Store
 
 
 def _results(store: Store, extract: Extract, layer: str) -> DataFrame:
     run_gate(store, extract, layer, EXTRACT_CLOCK)
-    return store.table("quality", layer).read().drop("remark")
+    return store.table("quality", layer).read().where(F.col("status") != SKIP).drop("remark")
 
 
 def check_bronze_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from wardlake.silver import parse
 from wardlake.silver.load import stamped
 from wardlake.sources.scratch import materialize
 from wardlake.sources.store import Store
-from wardlake.sources.table import MAX_CHANGE_SETS
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -23,7 +22,7 @@ def merge_patients(store: Store, bronze: DataFrame, clock: Clock) -> DataFrame:
     Only two columns of the stored table are read, and only changed patients are written.
     """
     table = store.table("silver", "patient")
-    table.compact(MAX_CHANGE_SETS)
+    table.compact_if_due()
     incoming = stamped(parse.current_patients(bronze).drop("version_count"), "patient", clock)
     stored = table.read_or_empty(incoming.schema).select(
         "patient_id", F.col("ingestion_timestamp").alias("stored_at")
@@ -47,7 +46,7 @@ def merge_encounters(store: Store, bronze: DataFrame, clock: Clock) -> DataFrame
     shuffled nor written.
     """
     table = store.table("silver", "encounter")
-    table.compact(MAX_CHANGE_SETS)
+    table.compact_if_due()
     incoming = materialize(stamped(parse.encounters(bronze), "encounter", clock))
     stored = table.read_or_empty(incoming.schema)
     no_id = is_blank("encounter_id")

@@ -114,15 +114,18 @@ class Table:
             staged.write_note(_COMPLETE)
             return self._apply(staged, rows.schema)
 
-    def compact(self, from_change_sets: int = 1) -> None:
-        """Fold upserts into the plain files, once there are at least that many change sets.
-
-        This replaces files, so call it before reading the table for the next change.
-        """
+    def compact(self) -> None:
+        """Fold any upserts into the plain files."""
         self._finish_stopped_rewrite()
-        if len(self._change_sets()) >= from_change_sets:
+        if self._change_sets():
             self.rewrite(self.read())
 
+    def compact_if_due(self) -> None:
+        """Keep reading cheap. This may replace files, so call it before reading for an upsert."""
+        self._finish_stopped_rewrite()
+        if len(self._change_sets()) >= MAX_CHANGE_SETS:
+            self.compact()
+
     def _scan(self, folders: Sequence[Folder], schema: StructType | None = None) -> DataFrame:
         paths = [folder.path for folder in folders]
         return self.spark.read.load(paths, "parquet", schema, **READ_OPTIONS)

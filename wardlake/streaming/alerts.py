@@ -10,7 +10,6 @@ from wardlake.gold.readmission import inpatient_stays, with_outcome
 from wardlake.operators.hot_keys import filter_by_keys
 from wardlake.operators.projection import named
 from wardlake.sources.store import Store
-from wardlake.sources.table import MAX_CHANGE_SETS
 from wardlake.streaming.runner import Runner, upsert
 
 ALERTS = "readmission_alerts"
@@ -44,7 +43,7 @@ def _revise(store: Store, changed_stays: DataFrame) -> None:
             "days_to_readmit",
         )
     )
-    alerts.compact(MAX_CHANGE_SETS)
+    alerts.compact_if_due()
     standing = theirs(alerts.read_or_empty(due.schema)).select(
         *alerts.key, F.col("previous_discharge").alias("_standing")
     )

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.session import is_local
 from wardlake.sources.store import Store
-from wardlake.sources.table import MAX_CHANGE_SETS, Table
+from wardlake.sources.table import Table
 
 # Clinical records can be months late, so state has no expiry and must not be bounded by the heap.
 _STATE_ON_DISK = {
@@ -62,7 +62,7 @@ class Runner:
 
 def upsert(table: Table, changed: DataFrame) -> DataFrame:
     """Upsert a micro-batch, and compact the table now and then so that reading stays cheap."""
-    table.compact(MAX_CHANGE_SETS)
+    table.compact_if_due()
     return table.upsert(changed)
 
 
