@@ -126,6 +126,14 @@ def test_a_real_folder_is_read_file_by_file(spark, store, tmp_path):
     assert reasons == [("latin.json", "invalid_json"), ("old/b.json", "not_scanned")]
 
 
+def test_a_resource_with_a_very_long_attachment_is_kept_whole(spark):
+    text = bundle(resource("DiagnosticReport", presentedForm=[{"data": "A" * 20_000_001}]))
+    opened = bundles.open_bundles(landed(spark, {"scan.json": text}))
+    stored = bundles.bronze_rows(opened, CLOCK.stamp, CLOCK.stamp)
+    ((length,),) = stored.selectExpr("length(raw_json)").collect()
+    assert length > 20_000_001
+
+
 def test_batches_add_up_but_a_repeated_batch_does_not(spark, store):
     for clock in (CLOCK, LATER, LATER):
         ingest(store, landed(spark, {"a.json": PATIENT}), clock)

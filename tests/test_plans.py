@@ -35,9 +35,12 @@ def test_parsing_reads_each_document_once_in_the_jvm_without_a_shuffle(source, p
     assert "Python" not in plan and not shuffles(rows)
 
 
-def test_ingestion_does_not_shuffle(source):
+def test_ingestion_neither_shuffles_nor_repeats_a_parsing_step(source):
     opened = bundles.open_bundles(source.bundle_files())
-    assert not shuffles(bundles.bronze_rows(opened, CLOCK.stamp, CLOCK.stamp))
+    rows = bundles.bronze_rows(opened, CLOCK.stamp, CLOCK.stamp)
+    # The bundle, each entry's head, its resource, and twice for a resource with private keys.
+    assert plan_of(rows).count("from_json(") == 5
+    assert not shuffles(rows)
 
 
 def test_only_a_table_with_too_few_row_groups_is_spread(source, monkeypatch):

@@ -38,8 +38,8 @@ def open_bundles(files: DataFrame) -> DataFrame:
 def _entries(bundles: DataFrame) -> DataFrame:
     """One row per `entry`, with the `resource_type` and `resource_id` of its resource, if any."""
     entries = bundles.select("file_path", F.explode("entries").alias("entry"))
-    head = F.from_json("entry", "resource struct<resourceType string, id string>")["resource"]
-    return with_column_once(entries, "head", head).select(
+    head = strict_json.from_json("entry", "resource struct<resourceType string, id string>")
+    return with_column_once(entries, "head", head["resource"]).select(
         "file_path",
         "entry",
         *named(resource_type=F.col("head.resourceType"), resource_id=F.col("head.id")),
@@ -52,7 +52,7 @@ def bronze_rows(bundles: DataFrame, ingestion_timestamp: Column, batch_id: Colum
     resources = (
         _entries(bundles)
         .where(F.col("resource_type").isin(*INGESTED_TYPES))
-        .withColumn("resource", F.json_tuple("entry", "resource"))
+        .withColumn("resource", strict_json.from_json("entry", "resource string")["resource"])
     )
     return resources.select(
         *named(

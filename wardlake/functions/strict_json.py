@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 _END_MARK = "wardlake:end-of-text"
 _END_OBJECT = f'{{"_end":"{_END_MARK}"}}'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # An embedded attachment can exceed the default limit of 20 million characters.
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -22,13 +27,18 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def from_json(text: Column | str, schema: str, **options: str) -> Column:
+    """Spark's `from_json` without its liberties, and for strings of any length."""
+    return F.from_json(text, schema, _OPTIONS | options)
+
+
 def _followed_by(text: Column, mark: str) -> Column:
     return F.concat(F.lit("["), text, F.lit(f",{mark}]"))
 
 
 def is_valid_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind. Never null."""
-    values = F.from_json(_followed_by(text, f'"{_END_MARK}"'), "array<string>", _STRICT)
+    values = from_json(_followed_by(text, f'"{_END_MARK}"'), "array<string>")
     return F.get(values, 1).eqNullSafe(_END_MARK)
 
 
@@ -48,7 +58,7 @@ def parse_fields(text: Column, fields: str) -> Column:
     `is_valid_json` where one comes back null.
     """
     schema = f"array<struct<{fields}, _end string>>"
-    return _using(F.from_json(_followed_by(text, _END_OBJECT), schema, _STRICT), _first_if_marked)
+    return _using(from_json(_followed_by(text, _END_OBJECT), schema), _first_if_marked)
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -59,10 +69,10 @@ def parse_object(text: Column, fields: str) -> Column:
     the documents in which it meets a fault are therefore read again, whole, as a variant.
     """
     pair, schema = _followed_by(text, _END_OBJECT), f"array<struct<{fields}, _end string>>"
-    by_schema = F.from_json(
+    by_schema = from_json(
         F.concat(F.lit('{"pair":'), pair, F.lit("}")),
         f"pair {schema}, fault string",
-        {**_STRICT, "columnNameOfCorruptRecord": "fault"},
+        columnNameOfCorruptRecord="fault",
     )
     by_variant = F.try_variant_get(F.try_parse_json(pair), "$", schema)
     parsed = _using(
@@ -84,8 +94,8 @@ def without_private_keys(text: Column) -> Column:
         return F.when(~entry["key"].startswith("_"), F.concat(key, F.lit(":"), value))
 
     members = F.zip_with(
-        F.map_entries(F.from_json(text, "map<string,string>")),
-        F.map_values(F.from_json(text, "map<string,variant>")),
+        F.map_entries(from_json(text, "map<string,string>")),
+        F.map_values(from_json(text, "map<string,variant>")),
         member,
     )
     rebuilt = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
