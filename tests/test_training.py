@@ -19,7 +19,7 @@ from wardlake.model.scoring import SCORE, score
 from wardlake.model.training import Trainer
 from wardlake.sources.extract import Extract
 from wardlake.sources.literal import literal_rows
-from wardlake.sources.schemas import COHORT_FEATURES
+from wardlake.sources.schemas import COHORT_FEATURES, MODEL_TREES
 
 # For tests of the steps around a fit, in which accuracy plays no part.
 FEW_TREES = Settings(rounds=4, max_depth=3)
@@ -35,10 +35,13 @@ def made_up_cohort(spark, rows):
     return literal_rows(spark, numbered, COHORT_FEATURES)
 
 
-def test_gaps_take_the_exact_median_but_raise_no_flag(spark):
+@pytest.mark.parametrize("listed_genders", [10, 2], ids=["codes_listed", "codes_joined"])
+def test_gaps_take_the_exact_median_but_raise_no_flag(spark, store, monkeypatch, listed_genders):
+    monkeypatch.setattr("wardlake.operators.codes.MAX_LISTED_VALUES", listed_genders)
     given = {7.0: "male", 8.0: "Male", 10.0: None, 99.0: "male", None: "ä", math.nan: "male"}
     rows = made_up_cohort(spark, ({"hba1c": value, "gender": sex} for value, sex in given.items()))
-    encoding = Encoding.fit(rows)
+    Registry(store).save("model", literal_rows(spark, [], MODEL_TREES), Encoding.fit(rows))
+    encoding = Registry(store).load("model").encoding
     matrix = encoding.apply(rows)
     assert matrix.columns == ["patient_id", *FEATURES]
     assert values(matrix, "hba1c", "is_diabetic", "gender_encoded", "bmi") == [

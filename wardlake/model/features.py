@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.clinical import KEY_LABS, RISK_FLAGS, risk_flags
 from wardlake.functions.values import nan_as_null
+from wardlake.operators.codes import Codes, fit_codes, with_code
 from wardlake.operators.projection import named
 from wardlake.operators.quantiles import quantile_neighbours
 from wardlake.session import run_in_parallel
@@ -36,8 +37,6 @@ FEATURES = (*NUMERIC_FEATURES, *FLAG_FEATURES, "gender_encoded")
 LABEL = "readmitted_30d"
 
 UNKNOWN_GENDER = "unknown"
-# Gender codes are part of the saved model. More values than this mean that the column is broken.
-MAX_GENDERS = 10_000
 
 # The rank of an estimated median is off by at most 1 / accuracy of the values.
 _MEDIAN_ACCURACY = 5_000
@@ -52,15 +51,14 @@ class Encoding:
     """What preparation learns from a cohort: the medians that fill gaps, and the gender codes."""
 
     medians: dict[str, float]
-    genders: list[str]
+    genders: Codes
 
     @classmethod
     def fit(cls, cohort: DataFrame) -> Encoding:
-        return cls(
-            *run_in_parallel(
-                cohort.sparkSession, lambda: _exact_medians(cohort), lambda: _genders(cohort)
-            )
+        medians, genders = run_in_parallel(
+            cohort.sparkSession, lambda: _exact_medians(cohort), lambda: fit_codes(cohort, gender())
         )
+        return cls(medians, genders)
 
     def apply(self, cohort: DataFrame, *carried: Column | str) -> DataFrame:
         """`patient_id`, the features without a null, and the `carried` columns.
@@ -70,15 +68,11 @@ class Encoding:
         """
         measured = cohort.withColumns({name: nan_as_null(name) for name in NUMERIC_FEATURES})
         flags = {"has_dialysis": F.col("has_dialysis"), **risk_flags(NUMERIC_FEATURES)}
-        known = F.lit(self.genders).cast("array<string>")
-        position = F.coalesce(
-            F.nullifzero(F.array_position(known, gender())), F.array_position(known, UNKNOWN_GENDER)
-        )
-        return measured.select(
+        return with_code(measured, "gender_encoded", gender(), self.genders, UNKNOWN_GENDER).select(
             "patient_id",
             *(F.coalesce(name, F.lit(self.medians[name])).alias(name) for name in NUMERIC_FEATURES),
             *(flags[name].eqNullSafe(True).cast("int").alias(name) for name in FLAG_FEATURES),
-            (position - 1).cast("int").alias("gender_encoded"),
+            "gender_encoded",
             *carried,
         )
 
@@ -106,14 +100,6 @@ def _exact_medians(cohort: DataFrame) -> dict[str, float]:
     return dict.fromkeys(NUMERIC_FEATURES, 0.0) | found
 
 
-def _genders(cohort: DataFrame) -> list[str]:
-    distinct = cohort.select(gender().alias("gender")).distinct()
-    genders = [name for (name,) in distinct.orderBy("gender").take(MAX_GENDERS + 1)]
-    if len(genders) > MAX_GENDERS:
-        raise ValueError(f"gender has more than {MAX_GENDERS} values, so it is not a category")
-    return genders
-
-
 def missing_feature_count() -> Column:
     """How many of a row's numeric features are null or NaN."""
     return sum(nan_as_null(name).isNull().cast("int") for name in NUMERIC_FEATURES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -69,8 +69,11 @@ class Registry:
         version = max(self._begun(name), default=0) + 1
         folder = self._folder(name, version)
         Table(folder / "trees").overwrite(trees)
+        note = dict(vars(encoding))
+        if isinstance(encoding.genders, DataFrame):
+            Table(folder / "genders").overwrite(note.pop("genders"))
         # Written last: a version counts only once it has its encoding.
-        folder.write_note(_ENCODING, json.dumps(asdict(encoding)))
+        folder.write_note(_ENCODING, json.dumps(note))
         return version
 
     def has(self, name: str) -> bool:
@@ -85,8 +88,9 @@ class Registry:
         if not self.has(name):
             raise FileNotFoundError(f"no model named {name!r} has been saved in {self._root.path}")
         folder = self._folder(name, version or max(self._versions(name)))
-        encoding = Encoding(**json.loads(folder.read_note(_ENCODING)))
-        return Table(folder / "trees").read(MODEL_TREES), encoding
+        note = json.loads(folder.read_note(_ENCODING))
+        genders = note["genders"] if "genders" in note else Table(folder / "genders").read()
+        return Table(folder / "trees").read(MODEL_TREES), Encoding(note["medians"], genders)
 
     def record(self, clock: Clock, *runs: Run, load: str | None = None) -> None:
         """Append the runs to the table `models.runs`; those of a named `load` only once."""
