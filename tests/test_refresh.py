@@ -1,5 +1,6 @@
 """The whole refreshes give the tables that the single jobs define, also when they are resumed."""
 
+from hashlib import sha256
 from unittest.mock import patch
 
 import pytest
@@ -7,15 +8,19 @@ import pytest
 from tests.support import (
     CLOCK,
     assert_matches_sql,
+    bundle,
     by_key,
     landed,
     records,
+    resource,
     run_sql,
     stopped_before_note,
     values,
     write_extract,
 )
+from wardlake.bronze.ingest import IncrementalIngest
 from wardlake.bronze.queries import ingest_bundles_to_bronze
+from wardlake.clock import Clock
 from wardlake.gold import sql as gold_sql
 from wardlake.gold.publish import BUILD_TIME, GOLD_TABLES
 from wardlake.governance.audit import AuditLog
@@ -24,7 +29,7 @@ from wardlake.model.features import FEATURES
 from wardlake.model.registry import Registry
 from wardlake.model.training import Trainer
 from wardlake.plans.queries import run_bundles_to_gold
-from wardlake.plans.refresh import refresh_model, refresh_tables
+from wardlake.plans.refresh import TableRefresh, refresh_model
 from wardlake.silver import sql as silver_sql
 from wardlake.sources.extract import Extract
 
@@ -58,8 +63,8 @@ def test_a_stop_in_every_layer_changes_nothing(spark, store, extract, silver_of_
     files = Extract(spark, extract).bundle_files()
     for step in ("bronze", "silver_patient", "gold"):
         with stopped_before_note(f"{step}.json"):
-            refresh_tables(store, files, CLOCK)
-    report = refresh_tables(store, files, CLOCK)
+            TableRefresh(store, CLOCK).run(files)
+    report = TableRefresh(store, CLOCK).run(files)
 
     features = store.gold("patient_features").drop(BUILD_TIME)
     assert_matches_sql(features, gold_sql.PATIENT_FEATURES, silver_of_the_bundles)
@@ -75,12 +80,22 @@ def test_a_stop_in_every_layer_changes_nothing(spark, store, extract, silver_of_
 
 
 def test_a_refresh_without_files_gives_empty_tables(spark, store):
-    report = refresh_tables(store, landed(spark, {}), CLOCK)
+    report = TableRefresh(store, CLOCK).run(landed(spark, {}))
     assert report["bronze"]["files_found"] == 0
     assert report["gold"]["patient_features"]["rows_written"] == 0
     assert all(store.gold(name).isEmpty() for name in GOLD_TABLES)
 
 
+def test_a_refresh_can_skip_loaded_files_and_salt_its_hashes(spark, store):
+    first = {"a.json": bundle(resource("Patient"), resource("Encounter"))}
+    IncrementalIngest(store).run(landed(spark, first), Clock.at("2024-12-31"))
+    files = landed(spark, first | {"b.json": bundle(resource("Encounter"))})
+    TableRefresh(store, CLOCK, new_only=True, salt="made up").run(files)
+    assert values(store.gold("patient_summary"), "total_encounters") == [(2,)]
+    masked = store.table("silver", "patient_masked").read()
+    assert values(masked, "given_name") == [(sha256(b"made up").hexdigest(),)]
+
+
 def test_a_resumed_model_refresh_does_not_train_again(spark, store, extract):
     source, settings = Extract(spark, extract), Settings(rounds=5)
     with stopped_before_note("assess.json"):

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
-    CLOCK,
     Stop,
     assert_matches_sql,
     at,
@@ -21,6 +20,7 @@ from tests.support import (
     write_rows,
 )
 from wardlake.bronze.queries import ingest_bundles_to_bronze
+from wardlake.clock import Clock
 from wardlake.gold import sql as gold_sql
 from wardlake.model import sql as model_sql
 from wardlake.model.features import Encoding
@@ -144,4 +144,4 @@ def test_files_of_a_real_folder_are_streamed_once(spark, store, tmp_path):
     stored = store.bronze()
     assert values(stored, "source_file", "resource_id") == [("a b.json", "a"), ("c.json", "c")]
     for time, batch in values(stored, "ingestion_timestamp", "batch_id"):
-        assert CLOCK.at(time).batch_id == batch
+        assert Clock.at(time).batch_id == batch

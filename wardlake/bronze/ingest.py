@@ -63,12 +63,15 @@ class IncrementalIngest:
         self.ledger = store.table("governance", "loaded_files")
 
     def run(self, files: DataFrame, clock: Clock) -> dict[str, dict | None]:
-        """Load the files that no run has loaded yet; returns a report per batch it worked on."""
+        """Load the files that no run has loaded yet.
+
+        Returns the reports of the clock's batch and of any stopped one that it completed.
+        """
         self.claim(files, clock)
         return {
             batch.run_id: batch.once("load", lambda: self.load(files, batch))
             for batch in self._claims()
-            if not batch.is_done("load")
+            if batch.run_id == clock.batch_id or not batch.is_done("load")
         }
 
     def claim(self, files: DataFrame, clock: Clock) -> Progress:

@@ -27,6 +27,16 @@ SHOWN_ROWS = 40
 
 _SILVER_TABLES = (*ENTITIES, "other_records")
 _LANDING = {"--source": {"required": True, "help": "the landing folder"}}
+_NEW_ONLY = {"--new-only": {"action": "store_true", "help": "skip files loaded by such runs"}}
+_SALT = {
+    "--salt-file": {
+        "dest": "salt",
+        "metavar": "FILE",
+        "type": lambda path: path and Path(path).read_text().strip(),
+        "default": "",
+        "help": "file with a secret that goes into the hashes of the masked tables",
+    }
+}
 _MODEL_SETTINGS = {
     "--rounds": {"type": int, "default": Settings.rounds, "help": "number of trees"},
     "--max-depth": {"type": int, "default": Settings.max_depth, "help": "depth of each tree"},
@@ -34,12 +44,9 @@ _MODEL_SETTINGS = {
 
 # Each command's own arguments, as `add_argument` takes them.
 _ARGUMENTS: dict[Callable, dict[str, dict]] = {
-    commands.refresh: _LANDING,
+    commands.refresh: _LANDING | _NEW_ONLY | _SALT,
     commands.refresh_model: _MODEL_SETTINGS,
-    commands.ingest: {
-        **_LANDING,
-        "--new-only": {"action": "store_true", "help": "skip files that such runs have loaded"},
-    },
+    commands.ingest: _LANDING | _NEW_ONLY,
     commands.census: _LANDING,
     commands.quarantine: _LANDING,
     commands.silver: {
@@ -52,7 +59,7 @@ _ARGUMENTS: dict[Callable, dict[str, dict]] = {
         "--incremental": {"action": "store_true", "help": "only update the patient summary"}
     },
     commands.check: {"layers": {"nargs": "+", "choices": LAYERS}},
-    commands.mask: {"--salt-file": {"type": Path, "help": "file with a secret to hash with"}},
+    commands.mask: _SALT,
     commands.register: {"--prefix": {"default": "", "help": "put before each schema's name"}},
     commands.audit: {"--source": {"required": True, "help": "Parquet table of access events"}},
     commands.purge: {

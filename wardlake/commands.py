@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -59,9 +58,10 @@ class ChecksFailed(Exception):
     """A quality gate found failures."""
 
 
-def refresh(store: Store, clock: Clock, source: str) -> dict:
+def refresh(store: Store, clock: Clock, source: str, new_only: bool, salt: str) -> dict:
     """Take landed bundles through all layers. The same run time resumes a stopped refresh."""
-    return refreshes.refresh_tables(store, read_landing(store.spark, source), clock)
+    files = read_landing(store.spark, source)
+    return refreshes.TableRefresh(store, clock, new_only, salt).run(files)
 
 
 def refresh_model(store: Store, clock: Clock, **settings: int) -> dict:
@@ -128,9 +128,8 @@ def check(store: Store, clock: Clock, layers: Sequence[str]) -> dict:
     return {"failed_checks": failed}
 
 
-def mask(store: Store, clock: Clock, salt_file: Path | None) -> dict:
+def mask(store: Store, clock: Clock, salt: str) -> dict:
     """Publish the masked patient and medication tables."""
-    salt = salt_file.read_text().strip() if salt_file else ""
     return {name: publish_masked(store, store, name, salt).count() for name in PERSONAL_COLUMNS}
 
 

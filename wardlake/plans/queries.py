@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.gold.publish import BUILD_TIME
 from wardlake.model.features import LABEL
-from wardlake.plans.refresh import refresh_model, refresh_tables
+from wardlake.plans.refresh import TableRefresh, refresh_model
 from wardlake.sources.extract import EXTRACT_CLOCK, Extract
 from wardlake.sources.store import Store
 
@@ -15,7 +15,7 @@ from wardlake.sources.store import Store
 def run_bundles_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the landed bundles through all three layers; returns the stored feature table."""
     store = Store.scratch(spark)
-    refresh_tables(store, Extract(spark, data_dir).bundle_files(), EXTRACT_CLOCK)
+    TableRefresh(store, EXTRACT_CLOCK).run(Extract(spark, data_dir).bundle_files())
     return store.gold("patient_features").drop(BUILD_TIME)
 
 

@@ -1,6 +1,6 @@
 """The two refreshes that a deployment runs on a schedule.
 
-To resume a stopped refresh, call it again with the same clock. Finished steps are skipped, and
+To resume a stopped refresh, run it again with the same clock. Finished steps are skipped, and
 the step that was under way is repeated, which every step allows.
 """
 
@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardlake.bronze.ingest import ingest
+from wardlake.bronze.ingest import IncrementalIngest, ingest
 from wardlake.clock import Clock
 from wardlake.gold.publish import GoldPublisher
 from wardlake.governance.audit import READ, SERVICE_USER, WRITE, AuditLog, access_event
@@ -31,26 +31,63 @@ from wardlake.sources.store import Store
 Access = tuple[str, str, str, int]
 
 
-def refresh_tables(store: Store, files: DataFrame, clock: Clock) -> dict:
-    """Take landed files through bronze and silver to the gold tables; returns the steps' reports.
+class TableRefresh:
+    """Takes landed files through bronze and silver to the gold tables.
 
-    Each layer's quality gate runs beside the building of the next layer. Failed checks are kept
-    in the store and counted in the report, but they do not stop the refresh.
+    With `new_only` it loads only the files that no such run has loaded, for a landing folder that
+    keeps its files. The `salt` goes into the hashes of the masked tables.
     """
-    run = Progress(store, "refresh_tables", clock.batch_id)
 
-    def gate(layer: str) -> int:
-        return run.once(f"check_{layer}", partial(run_gate, store, store, layer, clock))
+    def __init__(self, store: Store, clock: Clock, new_only: bool = False, salt: str = ""):
+        self.store = store
+        self.clock = clock
+        self.new_only = new_only
+        self.salt = salt
+        self._progress = Progress(store, "refresh_tables", clock.batch_id)
+
+    def run(self, files: DataFrame) -> dict:
+        """Returns the steps' reports.
+
+        Each layer's quality gate runs beside the building of the next layer. Failed checks are
+        kept in the store and counted in the report, but they do not stop the refresh.
+        """
+        spark, once = self.store.spark, self._progress.once
+        report, failed = {"bronze": once("bronze", partial(self._bronze, files))}, {}
+        report["silver"], failed["bronze"] = run_in_parallel(
+            spark, self._silver, partial(self._gate, "bronze")
+        )
+        report["gold"], failed["silver"] = run_in_parallel(
+            spark, partial(once, "gold", self._gold), partial(self._gate, "silver")
+        )
+        failed["gold"] = self._gate("gold")
+        self._progress.finish()
+        return {**report, "failed_checks": failed}
+
+    def _gate(self, layer: str) -> int:
+        check = partial(run_gate, self.store, self.store, layer, self.clock)
+        return self._progress.once(f"check_{layer}", check)
+
+    def _bronze(self, files: DataFrame) -> dict | None:
+        if self.new_only:
+            report = IncrementalIngest(self.store).run(files, self.clock)[self.clock.batch_id]
+        else:
+            report = ingest(self.store, files, self.clock)
+        if report:
+            self._audit("bronze", (WRITE, "bronze", "patient", report["rows"]["Patient"]))
+        return report
 
-    def load_silver(entity: str) -> dict:
-        report = SilverLoader(store, store, clock).load(entity)
+    def _silver(self) -> dict:
+        def load_once(entity: str) -> dict:
+            return self._progress.once(f"silver_{entity}", partial(self._silver_table, entity))
+
+        return dict(zip(ENTITIES, map_in_parallel(self.store.spark, load_once, ENTITIES)))
+
+    def _silver_table(self, entity: str) -> dict:
+        report = SilverLoader(self.store, self.store, self.clock).load(entity)
         if entity in PERSONAL_COLUMNS:
-            publish_masked(store, store, entity)
+            publish_masked(self.store, self.store, entity, self.salt)
         if entity == "patient":
-            _audit(
-                store,
-                run,
-                clock,
+            self._audit(
                 "silver",
                 (READ, "bronze", "patient", report["rows_read"]),
                 (WRITE, "silver", "patient", report["rows_written"]),
@@ -58,24 +95,10 @@ def refresh_tables(store: Store, files: DataFrame, clock: Clock) -> dict:
             )
         return report
 
-    def bronze() -> dict:
-        report = ingest(store, files, clock)
-        _audit(store, run, clock, "bronze", (WRITE, "bronze", "patient", report["rows"]["Patient"]))
-        return report
-
-    def silver() -> dict:
-        def load_once(entity: str) -> tuple[str, dict]:
-            return entity, run.once(f"silver_{entity}", partial(load_silver, entity))
-
-        return dict(map_in_parallel(store.spark, load_once, ENTITIES))
-
-    def gold() -> dict:
-        reports = GoldPublisher(store, store, clock).publish_all()
+    def _gold(self) -> dict:
+        reports = GoldPublisher(self.store, self.store, self.clock).publish_all()
         patients = reports["patient_summary"]["rows_written"]
-        _audit(
-            store,
-            run,
-            clock,
+        self._audit(
             "gold",
             (READ, "silver", "patient", patients),
             (WRITE, "gold", "patient_summary", patients),
@@ -84,16 +107,12 @@ def refresh_tables(store: Store, files: DataFrame, clock: Clock) -> dict:
         )
         return reports
 
-    report, failed = {"bronze": run.once("bronze", bronze)}, {}
-    report["silver"], failed["bronze"] = run_in_parallel(
-        store.spark, silver, partial(gate, "bronze")
-    )
-    report["gold"], failed["silver"] = run_in_parallel(
-        store.spark, partial(run.once, "gold", gold), partial(gate, "silver")
-    )
-    failed["gold"] = gate("gold")
-    run.finish()
-    return {**report, "failed_checks": failed}
+    def _audit(self, step: str, *accesses: Access) -> None:
+        """Log a step's accesses under a name of its own, so that repeating it logs them once."""
+        session = f"{self._progress.job}-{self._progress.run_id}"
+        event = partial(access_event, self.clock, SERVICE_USER, session_id=session)
+        events = (event(*what, row_count=rows) for *what, rows in accesses)
+        AuditLog(self.store).record(events, f"{session}-{step}")
 
 
 def refresh_model(
@@ -123,13 +142,3 @@ def explain_patients(store: Store, version: int | None = None) -> None:
     """Overwrite `gold.patient_risk_factors` from the stored features and a saved model."""
     model = Registry(store).load(READMISSION_MODEL, version)
     publish_risk_factors(store, model.encoding.apply(store.gold("patient_features")), model.forest)
-
-
-def _audit(store: Store, run: Progress, clock: Clock, step: str, *accesses: Access) -> None:
-    """Log a step's accesses under a name of its own, so that repeating it logs them once."""
-    session = f"{run.job}-{run.run_id}"
-    events = (
-        access_event(clock, SERVICE_USER, action, layer, table, row_count=rows, session_id=session)
-        for action, layer, table, rows in accesses
-    )
-    AuditLog(store).record(events, f"{session}-{step}")
