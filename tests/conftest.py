@@ -12,15 +12,13 @@ from wardlake.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
 
-# Thousands of tiny jobs run fastest with small buffers and without the optimising compiler.
+# Thousands of tiny jobs run fastest with small buffers and a small young generation.
 SMALL_JOBS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.broadcast.blockSize": "128k",
     "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "2g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
 }
 
 

@@ -34,6 +34,8 @@ def built(spark, landing, tmp_path_factory) -> Store:
 
 
 def test_the_layers_can_be_built_and_maintained_step_by_step(store, landing, built, capsys):
+    assert run(store, "census", "--source", landing) == 0
+    assert "Observation" in capsys.readouterr().out
     assert run(store, "ingest", "--source", landing, "--new-only") == 0
     assert json.loads(capsys.readouterr().out)["20250101_000000"]["bundles_loaded"] > 0
     for step in (["silver"], ["gold"], ["mask"], ["quarantine", "--source", landing]):
@@ -69,6 +71,19 @@ def test_a_report_is_saved_whole(spark, built, tmp_path):
     assert saved.count() == 26 * built.silver("patient").count()
 
 
+def test_models_can_be_fitted_and_explained_step_by_step(store, built):
+    store.table("gold", "patient_features").overwrite(built.gold("patient_features"))
+    for step in (["train", "--rounds", "1"], ["tune", "--depths", "1", "--rounds", "1", "2"]):
+        assert run(store, *step) == 0
+    assert run(store, "baseline") == run(store, "explain") == 0
+    assert values(store.table("models", "runs").read(), "run_name", "model_version") == [
+        ("train", 1),
+        ("tune", None),
+        ("tune", 2),
+    ]
+    assert store.gold("patient_risk_factors").count() == built.silver("patient").count()
+
+
 def test_an_imported_model_scores_evaluates_and_streams(store, built, extract):
     features = store.table("gold", "patient_features")
     features.overwrite(built.gold("patient_features"))

@@ -71,11 +71,16 @@ def test_a_tag_for_a_missing_column_is_reported_and_the_others_are_set(spark, ca
 
 def test_registering_again_changes_nothing_but_follows_the_stored_table(spark, store):
     table, catalog = store.table("silver", "patient"), Catalog(store, "again_")
-    table.overwrite(silver(spark, "patient", [ANNA]))
+    table.overwrite(tags.annotate(silver(spark, "patient", [ANNA]), "patient"))
     first = values(catalog.register_all())
     assert ("silver", "patient", "data_engineers", False, 1) in first
     assert ("bronze", "patient", "data_engineers", False, 0) in first
+    name = catalog.name("silver", "patient")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('steward' = 'kept')")
     assert values(catalog.register_all()) == first
+    properties = dict(values(spark.sql(f"SHOW TBLPROPERTIES {name}")))
+    assert properties["steward"] == "kept"
+    assert properties["pii_columns"] == "family_name,given_name,city,postal_code,mrn"
 
     table.upsert(silver(spark, "patient", [{"patient_id": "b"}]))
     assert catalog.register("silver", "patient").count() == 2

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.governance.audit import READ, UNKNOWN_SESSION, WRITE
 from wardlake.governance.masking import PERSONAL_COLUMNS
+from wardlake.operators.hot_keys import MAX_BROADCAST_KEYS
 from wardlake.operators.projection import named
 from wardlake.operators.tally import Tally
 from wardlake.sources.literal import literal_rows
@@ -33,9 +34,14 @@ def reach(entries: DataFrame, sources: Sequence[str] = PERSONAL_TABLES) -> DataF
         ({"full_name": name, "hops": 0, "nearest_source": name} for name in sources),
         "full_name string, hops int, nearest_source string",
     )
+    found = len(sources)
     for hop in count(1):
+        frontier = reached.where(F.col("hops") == hop - 1)
+        # Many sessions read the same table. Beyond this size, adaptive execution splits its rows.
+        if found <= MAX_BROADCAST_KEYS:
+            frontier = F.broadcast(frontier)
         exposed = (
-            reads.join(reached.where(F.col("hops") == hop - 1), "full_name")
+            reads.join(frontier, "full_name")
             .groupBy("session_id", "nearest_source")
             .agg(F.min("first_read").alias("exposed_since"))
         )
@@ -52,14 +58,15 @@ def reach(entries: DataFrame, sources: Sequence[str] = PERSONAL_TABLES) -> DataF
         )
         tally = Tally()
         reached = materialize(tally.watch(nearest, found=F.count_if(F.col("hops") == hop)))
-        if not tally.result()["found"]:
+        found = tally.result()["found"]
+        if not found:
             return reached
 
 
 def _table_uses(entries: DataFrame) -> DataFrame:
     """When each known session first read and last wrote each table."""
 
-    def time_of(action: str):
+    def time_of(action: str) -> Column:
         return F.when(F.col("action") == action, F.col("event_timestamp"))
 
     return (
