@@ -28,7 +28,7 @@ ROWS_PER_INDEX_ENTRY = 1000
 
 _DOCUMENTS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, start long"
-_ENCODING_BYTES = 2 << 20
+_ENCODING_BYTES = 6 << 20
 
 
 def write_token_shards(

@@ -6,19 +6,22 @@ import json
 import re
 import string
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wardlake.llm.batches import as_lists, unpack_ids
+from wardlake.llm.batches import as_lists, string_buffers, unpack_ids
 from wardlake.llm.words import spaced_words
 
 # The pattern by which word-level BPE files keep words, single digits and runs of other signs.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _LATIN_LETTERS_END = 0x250
-_MEMO_ENTRIES = 500_000
+_SIGNS = string.punctuation.encode()
+_MEMO_ENTRIES = 400_000
 _MEMO_WORD_LENGTH = 32
 
 
@@ -27,7 +30,8 @@ def batch_encoder(definition: str) -> TextEncoder | WordEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return (WordEncoder if _encodes_word_by_word(json.loads(definition)) else TextEncoder)(tokenizer)
+    by_word = _encodes_word_by_word(json.loads(definition))
+    return WordEncoder(tokenizer) if by_word else TextEncoder(tokenizer)
 
 
 def _encodes_word_by_word(config: dict) -> bool:
@@ -81,26 +85,40 @@ class WordEncoder(TextEncoder):
             pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normalise(f"a{letter}a"))
             if len(pieces) == 1 and (inner := re.fullmatch("a(.+)a", pieces[0][0])):
                 self._prepared[ord(letter)] = inner[1]
-        letters, signs = "".join(map(chr, self._prepared)), re.escape(string.punctuation)
-        self._split = re.compile(f"([{letters}]+)([{signs}].*)?" if letters else "(?!)").fullmatch
+        self._letters = "".join(map(chr, self._prepared))
+        self._ignores_case = normalise("A") == "a"
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = spaced_words(texts)
-        encoded, known = words.values.dictionary_encode(), self._memo.get
-        spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
-        ids = unpack_ids([known(word) or self._learn(word) for word in spellings])
-        ids = ids.take(encoded.indices)
-        return as_lists(np.asarray(ids.offsets)[words.offsets], ids.values)
-
-    def _learn(self, word: str) -> bytes:
-        parts = self._split(word)
-        if not parts:
-            ids = self._ids(word)
-        elif parts[2]:
-            ids = b"".join([self._memo.get(part) or self._learn(part) for part in parts.groups()])
-        else:
-            tokens = self._tokenize(word.translate(self._prepared))
-            ids = array("i", [token.id for token in tokens]).tobytes()
-        if len(word) <= _MEMO_WORD_LENGTH and len(self._memo) < _MEMO_ENTRIES:
-            self._memo[word] = ids
-        return ids
+        encoded = words.values.dictionary_encode()
+        runs, rests = self._split(encoded.dictionary)
+        runs = pc.ascii_lower(runs) if self._ignores_case else runs
+        packed = pc.binary_join_element_wise(
+            self._each_once(runs, self._ids_of_letters), self._each_once(rests, self._ids), b""
+        )
+        edges, data = string_buffers(packed.take(encoded.indices))
+        return as_lists(edges[words.offsets] // 4, data[: edges[-1]].view(np.int32))
+
+    def _split(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each word's leading letters, if nothing or an ASCII sign follows them, and its rest."""
+        edges, data = string_buffers(words)
+        cuts = edges[1:] - pc.binary_length(pc.utf8_ltrim(words, self._letters)).to_numpy()
+        separable = (cuts == edges[1:]) | np.isin(data.take(cuts, mode="clip"), list(_SIGNS))
+        halved = np.repeat(edges, 2)[:-1]
+        halved[1::2][separable] = cuts[separable]
+        halves = pa.StringArray.from_buffers(len(halved) - 1, *map(pa.py_buffer, (halved, data)))
+        return tuple(halves.take(np.arange(first, len(halves), 2)) for first in (0, 1))
+
+    def _each_once(self, parts: pa.Array, ids_of: Callable[[str], bytes]) -> pa.Array:
+        encoded, memo, packed = parts.dictionary_encode(), self._memo, []
+        for part in encoded.dictionary.to_numpy(zero_copy_only=False):
+            if (ids := memo.get(part)) is None:
+                ids = ids_of(part)
+                if len(part) <= _MEMO_WORD_LENGTH and len(memo) < _MEMO_ENTRIES:
+                    memo[part] = ids
+            packed.append(ids)
+        return pa.array(packed, pa.binary()).take(encoded.indices)
+
+    def _ids_of_letters(self, letters: str) -> bytes:
+        tokens = self._tokenize(letters.translate(self._prepared))
+        return array("i", [token.id for token in tokens]).tobytes()
