@@ -13,6 +13,8 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import regex
@@ -25,7 +27,7 @@ _PATTERN_CONTEXT = 2
 _WINDOW_STEP = 256
 _MEMO_ENTRIES = 400_000
 _MEMO_PIECE_LENGTH = 32
-_NO_RULE = 1 << 30
+_NO_RULE = 1 << 29
 
 Rule = tuple[int, int, int]
 
@@ -102,10 +104,12 @@ class Encoder:
 
     def __init__(self, merges: MergeList):
         self._merges = merges
-        self._ranks = {left << 32 | right: n for n, (left, right, _) in enumerate(merges.rules)}
+        self._ranks_after: list[dict[int, int]] = [{} for _ in range(max(merges.spellings) + 1)]
+        for rank, (left, right, _) in enumerate(merges.rules):
+            self._ranks_after[left][right] = rank
         self._merged = [merged for _, _, merged in merges.rules]
         self._byte_ids = {s[0]: token for token, s in merges.spellings.items() if len(s) == 1}
-        self._pieces = regex.compile(PIECE_PATTERN).findall
+        self._pieces = partial(regex.compile(PIECE_PATTERN).findall, concurrent=False)
         longest_first = sorted(merges.specials, key=len, reverse=True)
         specials = "|".join(map(regex.escape, longest_first)) or "(?!)"
         self._split_at_specials = regex.compile(f"({specials})").split
@@ -177,17 +181,19 @@ class Encoder:
 
     def _merge(self, window: bytes) -> list[int]:
         """Apply the rule of highest priority, leftmost first, until none applies."""
-        rank_of, merged = self._ranks.get, self._merged
-        tokens = list(map(self._byte_ids.__getitem__, window))
-        ranks = [rank_of(left << 32 | right, _NO_RULE) for left, right in zip(tokens, tokens[1:])]
-        while ranks and (rank := min(ranks)) != _NO_RULE:
+        after, merged, byte_ids = self._ranks_after, self._merged, self._byte_ids
+        tokens = [byte_ids[byte] for byte in window]
+        # The rule for each token and its right neighbour; the last token has none.
+        ranks = [after[left].get(right, _NO_RULE) for left, right in pairwise(tokens)]
+        ranks.append(_NO_RULE)
+        while (rank := min(ranks)) != _NO_RULE:
             at = ranks.index(rank)
+            del tokens[at], ranks[at]
             token = tokens[at] = merged[rank]
-            del tokens[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of(tokens[at - 1] << 32 | token, _NO_RULE)
-            if at < len(ranks):
-                ranks[at] = rank_of(token << 32 | tokens[at + 1], _NO_RULE)
+                ranks[at - 1] = after[tokens[at - 1]].get(token, _NO_RULE)
+            if at + 1 < len(tokens):
+                ranks[at] = after[token].get(tokens[at + 1], _NO_RULE)
         return tokens
 
 
