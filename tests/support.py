@@ -171,12 +171,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over an extract, whose tables are views under their names."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            # Parquet statistics leave NaN out, and DuckDB would conclude that there is none.
-            connection.sql(f"FROM read_parquet('{files}', can_have_nan = true)").create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        # Parquet statistics leave NaN out, and DuckDB would conclude that there is none.
+        connection.sql(f"FROM read_parquet('{files}', can_have_nan = true)").create_view(path.stem)
     return connection.sql(sql)
 
 
