@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import Batches, as_lists, map_slices, offsets_of, sliced
+from wardlake.llm.batches import Batches, as_lists, map_slices, offsets_of, sliced, string_buffers
 from wardlake.llm.documents import doc_id, text_or_empty
 from wardlake.llm.log_bilinear import Architecture, LogBilinear, Trainer
 from wardlake.llm.words import Words, chain_hashes, spaced_words
@@ -145,9 +145,8 @@ def _tokens(texts: pa.Array) -> Words:
 
 def _endings(tokens: pa.Array) -> np.ndarray:
     """A hash of each token's last bytes, which tell its language and its punctuation."""
-    _, offsets, data = tokens.buffers()
-    edges = np.frombuffer(offsets, np.int32)[tokens.offset : tokens.offset + len(tokens) + 1]
-    data, hashes = np.frombuffer(data or b"", np.uint8), np.zeros(len(tokens), np.uint64)
+    edges, data = string_buffers(tokens)
+    hashes = np.zeros(len(tokens), np.uint64)
     for back in range(1, _ENDING_BYTES + 1):
         hashes = chain_hashes(hashes + data[np.maximum(edges[1:] - back, edges[:-1])], np.uint64(1))
     return (hashes % ENDING_SYMBOLS).astype(np.int32)
@@ -214,4 +213,4 @@ def _train_stage(texts: DataFrame, vocabulary: Vocabulary, start: Trainer, stage
     if not len(sums):
         return start
     _, tokens, experience, *values = (column.to_numpy() for column in sums.columns)
-    return restored((np.array(values) / tokens).T.copy(), experience / tokens)
+    return restored((np.array(values) / tokens).T, experience / tokens)

@@ -52,30 +52,39 @@ class LogBilinear:
             contexts = parameters[: self._outputs]
             contexts[:] = np.random.default_rng(0).normal(0, 0.2, contexts.shape)
             parameters[self._distances :] = shape.context**-0.5
-        self.parameters = parameters.astype(np.float32)
+        self.parameters = parameters.astype(np.float32, order="C")
+        self._cells = np.arange(parameters.size).reshape(parameters.shape)
 
-    def padded(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The texts as one stream, with start symbols before each, and the symbols' places in it."""
+    def runs(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The texts, each after a context of start symbols, cut into columns of equal length.
+
+        Every column begins with the context of its first symbol.
+        """
         lengths, context = np.diff(offsets), self.shape.context
-        places = ranges(offsets_of(lengths + context)[:-1] + context, lengths)
-        size = offsets[-1] + context * len(lengths)
-        stream = np.full(context + -(-size // _RUN_LENGTH) * _RUN_LENGTH, self.symbols)
-        stream[places] = symbols
-        return stream, places
-
-    def predict(self, vectors: np.ndarray) -> np.ndarray:
-        """From context vectors along the first axis, the prediction after each full context."""
-        count, weights = len(vectors) - self.shape.context, self.parameters[self._distances :]
-        predicted = vectors[:count] * weights[0]
+        count = -(-(offsets[-1] + context * len(lengths)) // _RUN_LENGTH)
+        stream = np.full(context + count * _RUN_LENGTH, self.symbols)
+        stream[ranges(offsets_of(lengths + context)[:-1] + context, lengths)] = symbols
+        return stream[np.arange(context + _RUN_LENGTH)[:, None] + _RUN_LENGTH * np.arange(count)]
+
+    def _predict(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The predictions by (position, run), and the context vectors and weights behind them.
+
+        The last two have all runs side by side in a row, since numpy is slow on short rows.
+        """
+        vectors = self.parameters.take(runs, axis=0).reshape(len(runs), -1)
+        weights = np.tile(self.parameters[self._distances :], runs.shape[1])
+        predicted = vectors[:_RUN_LENGTH] * weights[0]
         for skip in range(1, self.shape.context):
-            predicted += vectors[skip : skip + count] * weights[skip]
-        return predicted
+            predicted += vectors[skip : skip + _RUN_LENGTH] * weights[skip]
+        return predicted.reshape(_RUN_LENGTH, runs.shape[1], -1), vectors, weights
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability after those before it in its text."""
-        stream, places = self.padded(symbols, offsets)
-        predicted = self.predict(self.parameters.take(stream, axis=0))
-        predicted = predicted.take(places - self.shape.context, axis=0)
+        runs = self.runs(symbols, offsets)
+        blocks = np.array_split(runs, runs.shape[1] // _MOST_RUNS + 1, axis=1)
+        predicted = np.concatenate([self._predict(block)[0].swapaxes(0, 1) for block in blocks])
+        is_text = (runs[self.shape.context :] < self.symbols).T.ravel()
+        predicted = predicted.reshape(len(is_text), -1).compress(is_text, axis=0)
         classes, members = np.divmod(symbols, self.class_size)
         class_vectors = self.parameters[self._classes : self._distances]
         result = _log_softmax_at(predicted, class_vectors, self.class_noise, classes)
@@ -92,19 +101,14 @@ class LogBilinear:
         return result
 
     def gradient(self, runs: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the contrastive objective.
-
-        Each column of `runs` is a piece of a padded stream, and has a row of symbols in `noise`.
-        """
+        """The gradient of the contrastive objective; each run has a row of symbols in `noise`."""
         context, dimensions = self.shape.context, self.shape.dimensions
         gradient = np.zeros_like(self.parameters)
 
         def add(rows: np.ndarray, values: np.ndarray) -> None:
-            cells = rows.reshape(-1, 1) * dimensions + np.arange(dimensions)
-            np.add.at(gradient.reshape(-1), cells.reshape(-1), values.reshape(-1))
+            np.add.at(gradient.ravel(), self._cells.take(rows, axis=0).ravel(), values.ravel())
 
-        vectors = self.parameters.take(runs, axis=0)
-        predicted = self.predict(vectors)
+        predicted, vectors, weights = self._predict(runs)
         is_text = (runs[context:] < self.symbols).astype(np.float32)[..., None]
         targets = runs[context:] % self.symbols
         by_run, odds = predicted.swapaxes(0, 1), np.float32(self.shape.noise_samples)
@@ -119,11 +123,12 @@ class LogBilinear:
             add(noise_rows, -(fooled.swapaxes(1, 2) @ by_run))
             pull += missed * true - (fooled @ false).swapaxes(0, 1)
 
-        pushed = np.zeros_like(vectors)
-        for skip, weight in enumerate(self.parameters[self._distances :]):
-            window = slice(skip, skip + len(pull))
+        pull, pushed = pull.reshape(_RUN_LENGTH, -1), np.zeros_like(vectors)
+        for skip, weight in enumerate(weights):
+            window = slice(skip, skip + _RUN_LENGTH)
             pushed[window] += pull * weight
-            gradient[self._distances + skip] = np.einsum("prd,prd->d", pull, vectors[window])
+            per_run = np.einsum("pc,pc->c", pull, vectors[window])
+            gradient[self._distances + skip] = per_run.reshape(-1, dimensions).sum(axis=0)
         add(runs, pushed)
         return gradient
 
@@ -141,15 +146,14 @@ class Trainer:
     def learn(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
         """One pass over the texts, their runs in random order."""
         model, shape = self.model, self.model.shape
-        stream, _ = model.padded(symbols, offsets)
-        starts = self._random.permutation(np.arange(0, len(stream) - shape.context, _RUN_LENGTH))
-        within = np.arange(shape.context + _RUN_LENGTH)[:, None]
-        while len(starts):
+        runs = model.runs(symbols, offsets)
+        waiting = self._random.permutation(runs.shape[1])
+        while len(waiting):
             count = min(_MOST_RUNS, _FEWEST_RUNS + self._steps // 4)
-            taken, starts = starts[:count], starts[count:]
+            taken, waiting = waiting[:count], waiting[count:]
             draws = self._random.random((len(taken), shape.noise_samples))
             noise = np.searchsorted(self._cumulative_noise, draws)
-            gradient = model.gradient(stream[within + taken], noise)
+            gradient = model.gradient(runs.take(taken, axis=1), noise)
             self.experience += np.einsum("rd,rd->r", gradient, gradient) / shape.dimensions
             gradient *= (shape.learning_rate / np.sqrt(self.experience))[:, None]
             model.parameters += gradient
@@ -165,11 +169,13 @@ def _log_softmax_at(
     predicted: np.ndarray, vectors: np.ndarray, priors: np.ndarray, chosen: np.ndarray
 ) -> np.ndarray:
     """For each prediction, the log share of its chosen row of `vectors` among all of them."""
-    result, weights = np.log(priors)[chosen], priors.astype(np.float32)
+    # Powers of two are cheaper than those of e.
+    bits, weights = np.log2(priors)[chosen], priors.astype(np.float32)
+    vectors = vectors / np.float32(math.log(2))
     for start in range(0, len(chosen), _SCORING_ROWS):
         rows = slice(start, start + _SCORING_ROWS)
         scores = vectors @ predicted[rows].T
         scores -= scores.max(axis=0)
-        result[rows] += scores[chosen[rows], np.arange(scores.shape[1])]
-        result[rows] -= np.log(weights @ np.exp(scores, out=scores))
-    return result
+        bits[rows] += scores[chosen[rows], np.arange(scores.shape[1])]
+        bits[rows] -= np.log2(weights @ np.exp2(scores, out=scores))
+    return bits * math.log(2)
