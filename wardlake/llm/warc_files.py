@@ -47,7 +47,7 @@ def parse_fields(head: bytes) -> dict[str, str]:
     fields, name = {}, ""
     for line in head.decode(errors="replace").split("\n")[1:]:
         if line.startswith((" ", "\t")) and name:
-            fields[name] += " " + line.strip()
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         elif ":" in line:
             name, _, value = line.partition(":")
             name = name.strip().lower()
