@@ -13,7 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 
 _STEPS = 30
-_SMOOTHING = 0.25
+
+# Imagined examples of each label, and how often a voter votes on them. They smooth the estimates,
+# and settle which label is which: a vote speaks for label 1.
+_PRIOR_EXAMPLES = np.array([20.0, 2.0])
+_PRIOR_VOTE_RATES = np.array([0.002, 0.2])
 
 
 @dataclass(frozen=True)
@@ -33,11 +37,13 @@ class LabelModel:
         """
         outcomes = np.eye(2)[votes].reshape(len(votes), 2 * votes.shape[1])
         shape = (votes.shape[1], 2) * 2
+        rates = np.tile(np.column_stack([1 - _PRIOR_VOTE_RATES, _PRIOR_VOTE_RATES]), shape[0])
+        prior = np.einsum("y,yi,yj->yij", _PRIOR_EXAMPLES, rates, rates)
         for _ in range(_STEPS):
             positive = np.where(np.isnan(labels), guesses, labels)
             weights = (counts * (1 - positive), counts * positive)
-            joint = np.array([((outcomes.T * w) @ outcomes).reshape(shape) for w in weights])
-            joint = (joint + _SMOOTHING) / (counts.sum() + 8 * _SMOOTHING)
+            seen = prior + [(outcomes.T * weight) @ outcomes for weight in weights]
+            joint = seen.reshape(2, *shape) / (counts.sum() + _PRIOR_EXAMPLES.sum())
             model = cls(joint, _strongest_tree(_conditional_information(joint)))
             guesses = model.posterior(votes)
         return model

@@ -95,8 +95,10 @@ def learn_terms(labelled: DataFrame, known: Sequence[str]) -> tuple[list[str], l
     prior = toxic / documents
     terms = list(dict.fromkeys([*known, *_candidates(labelled, prior)]))
     chosen = _cover(_support_table(labelled, terms), len(known), len(terms), prior)
-    hints = [term for n, term in enumerate(terms) if n >= len(known) and n not in chosen]
-    return [terms[n] for n in chosen], hints
+    learned = [terms[number] for number in chosen]
+    # The start of a lexicon's word, as "path" of "pathetic", owes its evidence to that word.
+    implied = {term[:end] for term in (*known, *learned) for end in range(len(term) + 1)}
+    return learned, [term for term in terms if term not in implied]
 
 
 def _gain(toxic, clean, prior: float, log):

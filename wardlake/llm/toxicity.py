@@ -31,6 +31,11 @@ _PRIOR_SUMMARY_WEIGHT = 0.6
 _PRIOR_STRENGTH = 1.0
 _FITTING_STEPS = 400
 
+# All unlabelled documents together weigh only this much against the labelled ones, or sheer
+# numbers would let the label model drift from what the labels mean (Nigam et al., 2000).
+_UNLABELLED_SHARE = 0.25
+_LEAST_UNLABELLED_WEIGHT = 500
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -71,7 +76,9 @@ def fit_toxicity(
     label_model = _fit_label_model(readings)
 
     examples = readings.orderBy("draw").limit(max_examples).toArrow()
-    targets = label_model.posterior(_unpack_votes(examples["votes"]))
+    seen = examples["toxic"].cast(pa.float64()).to_numpy()
+    inferred = label_model.posterior(_unpack_votes(examples["votes"]))
+    targets = np.where(np.isnan(seen), inferred, seen)
     return ToxicityModel(panel, label_model, _fit_weights(examples, targets, panel.feature_count))
 
 
@@ -123,8 +130,11 @@ def _fit_label_model(readings: DataFrame) -> LabelModel:
     patterns = readings.groupBy("votes", F.col("toxic").cast("double").alias("label")).count()
     table = patterns.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = _unpack_votes(table["votes"])
-    first_guess = np.minimum(1, votes.sum(axis=1) / 3)
-    return LabelModel.fit(votes, table["count"].to_numpy(), table["label"].to_numpy(), first_guess)
+    labels, counts = table["label"].to_numpy(), table["count"].to_numpy().astype(float)
+    unseen = np.isnan(labels)
+    allowance = max(_LEAST_UNLABELLED_WEIGHT, _UNLABELLED_SHARE * counts[~unseen].sum())
+    counts[unseen] *= allowance / max(allowance, counts[unseen].sum())
+    return LabelModel.fit(votes, counts, labels, guesses=np.minimum(1, votes.sum(axis=1) / 3))
 
 
 def _fit_weights(examples: pa.Table, targets: np.ndarray, feature_count: int) -> np.ndarray:
