@@ -174,7 +174,7 @@ def test_a_load_stamps_and_reports_its_rows(spark, store):
         items.append(resource("MedicationRequest", status="active", authoredOn=day))
     store.append_bronze(bronze(spark, *items, {"resourceType": "Procedure"}), "one")
     loader = SilverLoader(store, store, CLOCK)
-    by_status = [["done", 2], [None, 1]]
+    by_status = "reports.procedure_by_status"
     assert loader.load("procedure") == {"rows_read": 4, "rows_written": 3, "by_status": by_status}
     assert loader.load("medication").items() >= {"active": 2, "chronic": 1}.items()
     assert set(values(store.silver("procedure"), LOAD_TIME)) == {(CLOCK.now,)}
@@ -194,3 +194,19 @@ def test_a_load_without_any_usable_patient_still_reports_what_it_read(spark, sto
     store.append_bronze(bronze(spark, {"resourceType": "Patient"}), "one")
     report = SilverLoader(store, store, CLOCK).load("patient")
     assert report == {"rows_read": 1, "rows_written": 0, "rows_without_id": 1}
+
+
+def test_a_load_reports_every_status_largest_first(spark, store):
+    counts = [(f"status {number}", number) for number in range(60, 0, -1)]
+    rows = (resource("Procedure", status=status) for status, count in counts for _ in range(count))
+    store.append_bronze(bronze(spark, *rows), "one")
+    SilverLoader(store, store, CLOCK).load("procedure")
+    assert list(map(tuple, store.table("reports", "procedure_by_status").read().collect())) == counts
+
+
+def test_a_link_must_be_text_while_other_single_values_are_read_as_text(spark):
+    code = {"coding": [{"system": "snomed", "code": 38341003}]}
+    unlinked = [resource("Condition", subject={"reference": value}) for value in (True, 5)]
+    linked = resource("Condition", encounter={"reference": False}, code=code)
+    parsed = parse.conditions(bronze(spark, *unlinked, linked))
+    assert values(parsed, "patient_id", "encounter_id", "snomed_code") == [("p1", "", "38341003")]

@@ -42,13 +42,18 @@ def printed(node: Column, path: str) -> Column:
     return at(node, path).try_cast("string")
 
 
+def string(node: Column, path: str = "") -> Column:
+    """The JSON string at the path; null for anything else, as only strings cast to binary."""
+    return at(node, path).try_cast("binary").cast("string")
+
+
 def text(node: Column, path: str = "") -> Column:
-    """The single value at the path, as text; null for an object or a list."""
-    value = at(node, path)
-    # Only real strings cast to binary, which tells the text "[sic]" from a list.
-    string = value.try_cast("binary").cast("string")
-    other = value.try_cast("string")
-    return F.coalesce(string, F.when(other.rlike(r"^[^{\[]"), other))
+    """The single value at the path, as text, since senders often leave codes unquoted.
+
+    An object or a list gives null.
+    """
+    other = printed(node, path)
+    return F.coalesce(string(node, path), F.when(other.rlike(r"^[^{\[]"), other))
 
 
 def words(node: Column, path: str) -> Column:
@@ -82,8 +87,8 @@ def is_filled(node: Column, path: str) -> Column:
 
 
 def link(node: Column, path: str) -> Column:
-    """The id that a FHIR Reference points to, or '' if there is none."""
-    target = F.replace(text(node, f"{path}.reference"), F.lit(_LINK_PREFIX))
+    """The id that a FHIR Reference points to, or '' if there is none or it is no string."""
+    target = F.replace(string(node, f"{path}.reference"), F.lit(_LINK_PREFIX))
     return F.coalesce(target, F.lit(""))
 
 

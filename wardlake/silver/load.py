@@ -22,9 +22,6 @@ log = logging.getLogger(__name__)
 
 LOAD_TIME = "silver_timestamp"
 
-# A report lists at most this many values of a column; `breakdown` gives all of them.
-REPORTED_VALUES = 50
-
 
 def stamped(rows: DataFrame, entity: str, clock: Clock) -> DataFrame:
     """Rows as silver stores them: with their load time, column tags and comments."""
@@ -85,11 +82,11 @@ class SilverLoader:
     def _observation(self, tally: Tally) -> dict:
         rows = parse.observations(self._read(tally, "Observation"))
         stored = self._write(tally, "observation", rows)
-        return {**tally.result(), "by_category": _commonest(stored, "category")}
+        return tally.result() | self._breakdown(stored, "observation", "category")
 
     def _procedure(self, tally: Tally) -> dict:
         stored = self._write(tally, "procedure", parse.procedures(self._read(tally, "Procedure")))
-        return {**tally.result(), "by_status": _commonest(stored, "status")}
+        return tally.result() | self._breakdown(stored, "procedure", "status")
 
     def _other_records(self, tally: Tally) -> dict:
         self._write(tally, "other_records", parse.other_records(self._read(tally, *OTHER_TYPES)))
@@ -102,9 +99,11 @@ class SilverLoader:
         rows = tally.watch(stamped(rows, entity, self.clock), rows_written=F.count("*"), **figures)
         return self.store.table("silver", entity).overwrite(rows)
 
-
-def _commonest(rows: DataFrame, column: str) -> list[list]:
-    return [list(line) for line in breakdown(rows, column).take(REPORTED_VALUES)]
+    def _breakdown(self, stored: DataFrame, entity: str, column: str) -> dict:
+        """Store the rows per value, however many values there are, and name that table."""
+        name = f"{entity}_by_{column}"
+        self.store.table("reports", name).overwrite(breakdown(stored, column))
+        return {f"by_{column}": f"reports.{name}"}
 
 
 def quarantine_rows(store: Store, source: Source) -> DataFrame:
