@@ -13,11 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.projection import named
+from wardlake.operators.hot_keys import filter_by_keys
 from wardlake.sources.scratch import materialize
 
 _COUNTS = "item_a string, item_b string, together bigint"
 _ROWS_PER_BATCH = 100_000
+_LEADING_ITEMS = 64
 
 
 def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
@@ -26,25 +27,34 @@ def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
     `baskets` has a unique `basket` id and its distinct, non-null `items`. `support_a` and
     `support_b` count the baskets with either item.
 
-    The `min_support - 1` widest baskets cannot make a pair frequent by themselves. They are
-    therefore never multiplied out, but only looked up for the pairs that the others hold, so
-    that a catch-all basket with the whole vocabulary costs no more than its length.
+    Rare items are dropped before any pairing. The `min_support - 1` widest baskets cannot make a
+    pair frequent by themselves, so they are only looked up for the pairs that the others hold: a
+    catch-all basket costs no more than its length. Other wide baskets are shared among tasks by
+    the first item of the pair.
     """
-    baskets = materialize(baskets)
-    widest = baskets.orderBy(F.size("items").desc(), "basket").limit(min_support - 1)
-    flagged = baskets.join(
-        F.broadcast(widest.select("basket", *named(is_wide=F.lit(True)))), "basket", "left"
-    )
-    per_item = (
-        flagged.withColumn("item", F.explode("items"))
-        .groupBy("item")
-        .agg(F.count("*"), F.collect_list(F.when(F.col("is_wide"), F.col("basket"))))
-        .toDF("item", "support", "wide")
-        .where(F.col("support") >= min_support)
+    entries = materialize(baskets.select("basket", F.explode("items").alias("item")))
+    supports = entries.groupBy("item").agg(F.count("*").alias("support"))
+    frequent = materialize(supports.where(F.col("support") >= min_support))
+    pruned = materialize(
+        filter_by_keys(entries, frequent.select("item"), frequent.count(), keep=True)
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where(F.size("items") > 1)
     )
+
+    widest = pruned.orderBy(F.size("items").desc(), "basket").limit(min_support - 1)
+    wide_entries = widest.select("basket", F.explode("items").alias("item"))
+    in_widest = wide_entries.groupBy("item").agg(F.collect_list("basket").alias("wide"))
+    per_item = materialize(frequent.join(in_widest, "item", "left"))
+    per_item = per_item.withColumn("wide", F.coalesce("wide", F.array()))
+
+    starts = F.sequence(F.lit(1), F.size("items") - 1, F.lit(_LEADING_ITEMS))
     in_ordinary_baskets = (
-        flagged.where(F.col("is_wide").isNull() & (F.size("items") > 1))
-        .select(F.sort_array("items"))
+        pruned.join(F.broadcast(widest.select("basket")), "basket", "left_anti")
+        .withColumn("start", F.explode(starts))
+        .withColumn("items", F.slice("items", F.col("start"), F.size("items")))
+        .repartition("basket", "start")
+        .select("items")
         .mapInArrow(_count_together, _COUNTS)
         .groupBy("item_a", "item_b")
         .agg(F.sum("together").alias("together"))
@@ -59,14 +69,17 @@ def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
 
 
 def _count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-zero upper triangle of the item-by-item product of each batch of sorted baskets."""
+    """For each batch of sorted lists, how often a leading item is followed by another item."""
     for batch in batches:
         entries = batch.column(0).flatten()
         names = pc.unique(entries).sort()
         items = pc.index_in(entries, names).to_numpy()
         sizes = batch.column(0).value_lengths().to_numpy()
         basket_end = np.repeat(np.cumsum(sizes), sizes)
-        places = np.split(np.argsort(items, kind="stable"), np.cumsum(np.bincount(items))[:-1])
+        position = np.arange(len(items)) - basket_end + np.repeat(sizes, sizes)
+        leading = np.flatnonzero(position < _LEADING_ITEMS)
+        by_item = leading[np.argsort(items[leading], kind="stable")]
+        places = np.split(by_item, np.cumsum(np.bincount(items[leading]))[:-1])
 
         pending, pending_rows = [], 0
         for item, at in enumerate(places):
