@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, records, roc_area_by_ranks, settings
 from wardlake.operators import hot_keys
 from wardlake.operators.components import connected_components
 from wardlake.operators.cooccurrence import frequent_pairs
-from wardlake.operators.latest import latest_per_key, mark_repeats
+from wardlake.operators.latest import latest_per_key
 from wardlake.operators.quantiles import quantile_neighbours
 from wardlake.operators.roc import roc_area
 from wardlake.operators.tally import Tally
@@ -60,14 +60,6 @@ def test_latest_per_key_breaks_ties_by_the_whole_row(spark):
     assert_same_rows(values(latest), [("a", 2, 1.0, 3), ("b", 1, math.nan, 2), (None, 0, 1.0, 2)])
 
 
-@pytest.mark.parametrize("limit, unmarked", [(10, [("b",)]), (1, [])])
-def test_mark_repeats_clears_only_single_rows(spark, limit, unmarked):
-    rows = table(spark, "key string", [("a",), ("a",), ("b",), (None,), (None,)])
-    marked = mark_repeats(rows, "key", "repeats", max_broadcast_keys=limit)
-    assert marked.count() == 5
-    assert values(marked.where(~F.col("repeats")), "key") == unmarked
-
-
 @pytest.mark.parametrize("keep", [True, False])
 @pytest.mark.parametrize("limit", [0, 100], ids=["shuffled", "broadcast"])
 def test_filter_by_keys(spark, chance, monkeypatch, keep, limit):
@@ -179,6 +171,15 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, chance):
     )
 
 
+def test_frequent_pairs_of_many_wide_baskets_with_rare_items(spark, chance):
+    common = [f"c{number:03d}" for number in range(200)]
+    baskets = [[*chance.sample(common, 150), *(f"rare {n} {m}" for m in range(5000))] for n in range(14)]
+    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket[:150]), 2))
+    found = frequent_pairs(table(spark, "basket int, items array<string>", enumerate(baskets)), 10)
+    expected = sorted((*pair, count) for pair, count in pairs.items() if count >= 10)
+    assert values(found, "item_a", "item_b", "together") == expected != []
+
+
 def test_a_tally_counts_at_several_points_of_one_job(spark):
     tally = Tally()
     rows = tally.watch(spark.range(10), read=F.count("*")).where("id < 3")

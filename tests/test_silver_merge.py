@@ -1,6 +1,7 @@
 """Merges and de-duplication pick the right version, and change nothing when they are repeated."""
 
 import math
+from unittest.mock import patch
 
 from tests.support import (
     CLOCK,
@@ -84,6 +85,20 @@ def test_each_visit_is_stored_once_even_if_the_merge_is_stopped_and_repeated(spa
     assert values(set_aside, "status") == [("a",), ("a",), ("b",), ("sent",)]
 
 
+def test_once_visits_are_unique_a_merge_compares_only_those_that_come_in(spark, store):
+    def rows_compared() -> int:
+        with patch.object(merge, "latest_per_key", wraps=merge.latest_per_key) as compare:
+            merge.merge_encounters(store, bronze(spark, resource("Encounter", id="7")), CLOCK)
+        return compare.call_args.args[0].count()
+
+    table = store.table("silver", "encounter")
+    visits = silver(spark, "encounter", ({"encounter_id": str(number)} for number in range(100)))
+    table.overwrite(visits)
+    assert (rows_compared(), rows_compared()) == (101, 2)
+    table.overwrite(visits.union(visits))
+    assert (rows_compared(), table.read().count()) == (201, 100)
+
+
 def test_deduplication_accounts_for_every_row_and_can_be_repeated(spark, store):
     versions = [("a", OLDER, 9.0), ("a", NEWER, 1.0), ("a", NEWER, math.nan), ("b", OLDER, None)]
     versions += [(None, OLDER, 1.0), (None, OLDER, 1.0), ("", OLDER, 2.0), ("", NEWER, 3.0)]

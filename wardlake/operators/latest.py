@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.hot_keys import MAX_BROADCAST_KEYS
-from wardlake.sources.scratch import materialize
-
 
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **aggregates: Column
@@ -27,22 +24,3 @@ def latest_per_key(
     )
     columns = [name if name in key else f"_winner.{name}" for name in rows.columns]
     return winners.select(*columns, *aggregates)
-
-
-def mark_repeats(
-    rows: DataFrame, key: str, name: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """Add the flag `name`, which is false only for rows that are surely their key's only one.
-
-    Such rows have nothing to compete with, and can bypass the shuffle of `latest_per_key`. Only
-    8-byte hashes of the keys are shuffled to find them. If too many keys repeat for the list to
-    be broadcast, every row is flagged.
-    """
-    digest = F.xxhash64(key)
-    sizes = rows.groupBy(digest.alias("_repeated")).count()
-    repeated = materialize(sizes.where(F.col("count") > 1).select("_repeated"))
-    if repeated.count() > max_broadcast_keys:
-        return rows.withColumn(name, F.lit(True))
-    return rows.join(F.broadcast(repeated), digest == F.col("_repeated"), "left").select(
-        *rows.columns, F.col("_repeated").isNotNull().alias(name)
-    )

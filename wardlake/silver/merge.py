@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlake.clock import Clock
 from wardlake.functions.values import is_blank
-from wardlake.operators.latest import latest_per_key, mark_repeats
+from wardlake.operators.hot_keys import filter_by_keys
+from wardlake.operators.latest import latest_per_key
 from wardlake.silver import parse
 from wardlake.silver.load import stamped
 from wardlake.sources.scratch import materialize
@@ -15,6 +16,9 @@ from wardlake.sources.store import Store
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
+# Lies among a table's files while each id is stored once, and goes whenever they are replaced.
+_UNIQUE_IDS = "_UNIQUE_IDS"
+
 
 def merge_patients(store: Store, bronze: DataFrame, clock: Clock) -> DataFrame:
     """Add new patients and replace those with a later version; returns each one's `merge_action`.
@@ -42,8 +46,8 @@ def merge_encounters(store: Store, bronze: DataFrame, clock: Clock) -> DataFrame
     """Leave one row per visit, the last ingested; returns the `merge_action` of the rows written.
 
     On a tie the stored row stays. Rows without an id cannot be matched, and move to the table
-    `silver.encounter_without_id`. Visits that are stored once and not amended are neither
-    shuffled nor written.
+    `silver.encounter_without_id`. A rebuilt table may repeat ids, so its first merge compares all
+    of its rows. Later ones compare only the visits that come in.
     """
     table = store.table("silver", "encounter")
     table.compact_if_due()
@@ -57,13 +61,16 @@ def merge_encounters(store: Store, bronze: DataFrame, clock: Clock) -> DataFrame
     if not stored.where(no_id).isEmpty():
         side_table.append(stored.where(no_id), f"{clock.batch_id}-stored")
 
+    is_unique = table.folder.has_note(_UNIQUE_IDS)
+    if is_unique:
+        ids = incoming.select("encounter_id")
+        stored = filter_by_keys(stored, ids.distinct(), ids.count(), keep=True)
     is_stored, stored_rows = F.col("_is_stored"), F.col("_stored_rows")
     versions = stored.withColumn("_is_stored", F.lit(True)).unionByName(
         incoming.withColumn("_is_stored", F.lit(False)), allowMissingColumns=True
     )
-    marked = mark_repeats(versions, "encounter_id", "_repeats")
     winners = latest_per_key(
-        marked.where(F.col("_repeats") | ~is_stored | no_id).drop("_repeats"),
+        versions,
         ["encounter_id"],
         ["ingestion_timestamp", "_is_stored"],
         _stored_rows=F.count_if("_is_stored"),
@@ -71,6 +78,8 @@ def merge_encounters(store: Store, bronze: DataFrame, clock: Clock) -> DataFrame
     changed = F.when(no_id, stored_rows > 0).otherwise(~is_stored | (stored_rows > 1))
     action = F.when(is_stored, KEPT).when(stored_rows > 0, UPDATED).otherwise(INSERTED)
     written = table.upsert(winners.where(changed).withColumn("_action", action), no_id)
+    if not is_unique:
+        table.folder.write_note(_UNIQUE_IDS)
     return written.where(~no_id).select("encounter_id", F.col("_action").alias("merge_action"))
 
 
@@ -81,19 +90,15 @@ def latest_versions(rows: DataFrame, id_column: str) -> DataFrame:
     are carried on, which makes a second pass change nothing.
     """
     earlier = F.col("version_count") if "version_count" in rows.columns else F.lit(None)
-    weighted = rows.withColumn("_versions", F.coalesce(earlier, F.lit(1)).cast("bigint"))
-    marked = mark_repeats(weighted.drop("version_count"), id_column, "_repeats")
-    competes = F.col("_repeats") & ~is_blank(id_column)
+    counted = rows.withColumn("version_count", F.coalesce(earlier, F.lit(1)).cast("bigint"))
     winners = latest_per_key(
-        marked.where(competes), [id_column], ["ingestion_timestamp"], _total=F.sum("_versions")
-    )
-    return (
-        winners.withColumn("_versions", F.col("_total"))
-        .drop("_total")
-        .unionByName(marked.where(~competes))
-        .drop("_repeats")
-        .withColumnRenamed("_versions", "version_count")
+        counted.where(~is_blank(id_column)),
+        [id_column],
+        ["ingestion_timestamp"],
+        _total=F.sum("version_count"),
     )
+    winners = winners.withColumn("version_count", F.col("_total")).drop("_total")
+    return winners.unionByName(counted.where(is_blank(id_column)))
 
 
 def deduplicate(store: Store, entity: str) -> DataFrame:
