@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs rely at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -9,15 +10,14 @@ from wardlake.bronze import bundles
 from wardlake.gold import labs, population, readmission
 from wardlake.gold.patients import patient_features, patient_summary
 from wardlake.governance import audit
-from wardlake.silver import parse
-from wardlake.sources import extract as extracts
+from wardlake.silver import merge, parse
 from wardlake.sources.extract import Extract
 
 
-@pytest.fixture
-def source(spark, tiny_extract):
+@pytest.fixture(params=["sf0.001", "sf0.1"])
+def source(spark, extract, request):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield Extract(spark, tiny_extract)
+        yield Extract(spark, str(Path(extract).with_name(request.param)))
 
 
 def shuffles(rows) -> list[str]:
@@ -43,11 +43,10 @@ def test_ingestion_neither_shuffles_nor_repeats_a_parsing_step(source):
     assert not shuffles(rows)
 
 
-def test_only_a_table_with_too_few_row_groups_is_spread(source, monkeypatch):
-    monkeypatch.setattr(extracts, "_BYTES_PER_COSTLY_TASK", 100)
-    assert shuffles(source.bronze()) == ["RoundRobinPartitioning"]
-    monkeypatch.setattr(extracts, "_BYTES_PER_ROW_GROUP", 1000)
-    assert not shuffles(source.bronze())
+def test_removing_old_versions_takes_one_shuffle_after_a_partial_aggregate(source):
+    rows = merge.latest_versions(source.silver("observation"), "observation_id")
+    assert shuffles(rows) == ["hashpartitioning"]
+    assert "partial_max(" in plan_of(rows) and "Join" not in plan_of(rows)
 
 
 def test_patient_tables_join_aggregates_without_shuffling_them_again(source):

@@ -29,11 +29,6 @@ TABLES = {
     "group_members": schemas.GROUP_MEMBERS,
 }
 
-# Compressed bytes: the most that a Parquet row group usually holds, and the least that is worth
-# a task of its own when every row is parsed or scored.
-_BYTES_PER_ROW_GROUP = 128 * 1024 * 1024
-_BYTES_PER_COSTLY_TASK = 256 * 1024
-
 
 class Extract:
     """Reads like a `Store`, so that jobs take either one as their source."""
@@ -51,22 +46,11 @@ class Extract:
         # A file stream takes a single file only if it is named by a pattern.
         return stream_files(self.spark, f"{self.root.path}/{name}[.]parquet", TABLES[name])
 
-    def spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal out the rows of a small table to idle cores, ahead of costly work on each row.
-
-        A row group is read by one task, so a table of a few groups would keep only a few cores
-        busy. A table whose scan can occupy half of the cluster is never shuffled for this.
-        """
-        files, size = (self.root / f"{name}.parquet").files_and_bytes()
-        scan_tasks = max(1, files, size // _BYTES_PER_ROW_GROUP)
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_COSTLY_TASK)
-        return rows.repartition(tasks) if tasks > 2 * scan_tasks else rows
-
     def bundle_files(self) -> DataFrame:
-        return self.spread("bundle_files", self.read("bundle_files"))
+        return self.read("bundle_files")
 
     def bronze(self, *resource_types: str, as_stored: bool = False) -> DataFrame:
-        rows = self.spread("bronze_resources", self.read("bronze_resources", as_stored))
+        rows = self.read("bronze_resources", as_stored)
         return rows.where(F.col("resource_type").isin(*resource_types)) if resource_types else rows
 
     def silver(self, entity: str, as_stored: bool = False) -> DataFrame:

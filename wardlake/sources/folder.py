@@ -46,10 +46,6 @@ class Folder:
     def has_entries(self) -> bool:
         return self.exists() and len(self._system.listStatus(self._location)) > 0
 
-    def files_and_bytes(self) -> tuple[int, int]:
-        summary = self._system.getContentSummary(self._location)
-        return summary.getFileCount(), summary.getLength()
-
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
