@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 
 from wardlake.governance.audit import READ, UNKNOWN_SESSION, WRITE
 from wardlake.governance.masking import PERSONAL_COLUMNS
-from wardlake.operators.hot_keys import MAX_BROADCAST_KEYS
+from wardlake.operators.hot_keys import MAX_BROADCAST_KEYS, with_group_value
 from wardlake.operators.projection import named
 from wardlake.operators.tally import Tally
 from wardlake.sources.literal import literal_rows
-from wardlake.sources.scratch import materialize
+from wardlake.sources.scratch import checkpoint_folder, materialize
+from wardlake.sources.table import Table
 
 PERSONAL_TABLES = tuple(f"silver.{entity}" for entity in PERSONAL_COLUMNS)
 
+# The writes of a longer session are dealt into pieces of this size.
+WRITES_PER_PIECE = 100_000
+
+_REACHED = "full_name string, hops int, nearest_source string"
+
 
 def reach(entries: DataFrame, sources: Sequence[str] = PERSONAL_TABLES) -> DataFrame:
     """Every table that the sources feed, with the fewest `hops` and the `nearest_source`.
@@ -25,42 +31,58 @@ def reach(entries: DataFrame, sources: Sequence[str] = PERSONAL_TABLES) -> DataF
     One table feeds another if a session read the one no later than it wrote the other. The search
     is breadth-first and steps from tables to sessions to tables, so that a session's reads are
     never paired with its writes. Of equally near sources, the first by name is given.
+    A hop writes only the tables that it reaches for the first time.
     """
-    uses = materialize(_table_uses(entries))
-    reads = uses.select("session_id", "full_name", "first_read").dropna()
-    writes = uses.select("session_id", "full_name", "last_write").dropna()
-    reached = literal_rows(
-        entries.sparkSession,
-        ({"full_name": name, "hops": 0, "nearest_source": name} for name in sources),
-        "full_name string, hops int, nearest_source string",
+    spark = entries.sparkSession
+    starts = ({"full_name": name, "hops": 0, "nearest_source": name} for name in sources)
+    with checkpoint_folder(spark).workspace() as work:
+        uses = Table(work / "uses").overwrite(_in_pieces(_table_uses(entries)))
+        reached = Table(work / "reached")
+        frontier = reached.append(literal_rows(spark, starts, _REACHED))
+        found = total = len(sources)
+        for hop in count(1):
+            fed = _fed_by(_sized(frontier, found), uses, _sized(reached.read(_REACHED), total))
+            tally = Tally()
+            new = fed.select("full_name", F.lit(hop).alias("hops"), "nearest_source")
+            frontier = reached.append(tally.watch(new, found=F.count("*")))
+            if not (found := tally.result()["found"]):
+                return materialize(reached.read(_REACHED))
+            total += found
+
+
+def _sized(tables: DataFrame, size: int) -> DataFrame:
+    """Many sessions use the same table. Beyond this size, adaptive execution splits its rows."""
+    return F.broadcast(tables) if size <= MAX_BROADCAST_KEYS else tables
+
+
+def _fed_by(frontier: DataFrame, uses: DataFrame, reached: DataFrame) -> DataFrame:
+    """The tables, other than those reached already, that the frontier feeds directly."""
+    exposed = (
+        uses.dropna(subset="first_read")
+        .join(frontier, "full_name")
+        .groupBy("session_id", "pieces", "nearest_source")
+        .agg(F.min("first_read").alias("exposed_since"))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    )
+    return (
+        uses.dropna(subset="last_write")
+        .join(reached, "full_name", "left_anti")
+        .join(exposed, ["session_id", "piece"])
+        .where(F.col("last_write") >= F.col("exposed_since"))
+        .groupBy("full_name")
+        .agg(F.min("nearest_source").alias("nearest_source"))
+    )
+
+
+def _in_pieces(uses: DataFrame) -> DataFrame:
+    """The uses of the sessions that write at all, each with its `piece` of so many `pieces`."""
+    is_write = F.isnotnull("last_write").cast("int")
+    return (
+        with_group_value(uses, "session_id", "full_name", "writes", F.sum, is_write)
+        .where(F.col("writes") > 0)
+        .withColumn("pieces", F.ceil(F.col("writes") / WRITES_PER_PIECE))
+        .withColumn("piece", F.pmod(F.xxhash64("full_name"), F.col("pieces")))
     )
-    found = len(sources)
-    for hop in count(1):
-        frontier = reached.where(F.col("hops") == hop - 1)
-        # Many sessions read the same table. Beyond this size, adaptive execution splits its rows.
-        if found <= MAX_BROADCAST_KEYS:
-            frontier = F.broadcast(frontier)
-        exposed = (
-            reads.join(frontier, "full_name")
-            .groupBy("session_id", "nearest_source")
-            .agg(F.min("first_read").alias("exposed_since"))
-        )
-        fed = (
-            writes.join(exposed, "session_id")
-            .where(F.col("last_write") >= F.col("exposed_since"))
-            .select("full_name", F.lit(hop).alias("hops"), "nearest_source")
-        )
-        nearest = (
-            reached.unionByName(fed)
-            .groupBy("full_name")
-            .agg(F.min(F.struct("hops", "nearest_source")).alias("nearest"))
-            .select("full_name", "nearest.*")
-        )
-        tally = Tally()
-        reached = materialize(tally.watch(nearest, found=F.count_if(F.col("hops") == hop)))
-        found = tally.result()["found"]
-        if not found:
-            return reached
 
 
 def _table_uses(entries: DataFrame) -> DataFrame:
