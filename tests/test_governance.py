@@ -44,7 +44,21 @@ def test_masking_ignores_absent_columns_and_unknown_tables_and_takes_a_salt(spar
 def test_the_leak_scan_finds_whole_names_in_file_names(spark):
     files = ["anna_MÜLLER_1.json", "Müllers_Berne.json", "other.json", None]
     rows = silver(spark, "patient", (ANNA | {"source_file": file} for file in files))
-    assert values(masking.leaks(rows, "patient")) == [("family_name", "source_file", 1, 0.25)]
+    assert values(masking.leaks(rows, "patient")) == [("family_name", "source_file", 1, 0, 0.25)]
+
+
+def test_the_leak_scan_finds_short_names_and_prescribers(spark, store):
+    tables = {
+        "patient": {"family_name": "Wu", "given_name": "Li", "source_file": "Li_Wu_1.json"},
+        "medication": {"prescriber_id": "dr-17", "dosage_text": "as agreed with Dr 17"},
+    }
+    for entity, row in tables.items():
+        store.table("silver", entity).overwrite(silver(spark, entity, [row]))
+    assert values(masking.all_leaks(store)) == [
+        ("medication", "prescriber_id", "dosage_text", 1, 0, 1.0),
+        ("patient", "family_name", "source_file", 1, 1, 1.0),
+        ("patient", "given_name", "source_file", 1, 1, 1.0),
+    ]
 
 
 def test_tags_and_comments_are_read_back_from_the_catalog(spark, tiny_extract):
@@ -167,6 +181,21 @@ def test_lineage_follows_reads_that_come_before_writes(spark):
     ]
 
 
+def test_lineage_follows_a_long_chain_and_a_long_session(spark, monkeypatch):
+    def use(session: int, action: str, table: str) -> dict:
+        name = dict(zip(("schema_name", "table_name"), table.split(".")))
+        return {"session_id": str(session), "action": action, **name}
+
+    monkeypatch.setattr(lineage, "WRITES_PER_PIECE", 5)
+    chain = ["silver.patient", *(f"work.t{number:02d}" for number in range(12))]
+    rows = [use(0, "WRITE", f"wide.t{number}") for number in range(40)]
+    for session, (origin, target) in enumerate(zip(chain, chain[1:])):
+        rows += [use(session, "READ", origin), *(use(session, "WRITE", t) for t in (origin, target))]
+    hops = dict(values(lineage.reach(audit.as_log_entries(events(spark, *rows))), "full_name", "hops"))
+    assert [hops.pop(name) for name in ("silver.medication", *chain)] == [0, *range(13)]
+    assert list(hops.values()) == [1] * 40
+
+
 def test_identity_links_are_transitive_and_blanks_link_nothing(spark):
     people = [
         ("a", " X1", "Meier", "Jo", "1980"),

@@ -8,7 +8,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.projection import named, row_count
+from wardlake.operators.projection import named, row_count, stack_by_name
 from wardlake.sources.extract import Source
 from wardlake.sources.store import Store
 
@@ -32,8 +32,8 @@ PERSONAL_COLUMNS: Rules = {
     "medication": {"prescriber_id": Treatment.HASH},
 }
 
-# Shorter values, such as initials, turn up inside other texts by chance.
-MIN_LEAK_LENGTH = 3
+# Values up to this length, such as initials, also turn up inside other texts by chance.
+SHORT_VALUE_LENGTH = 2
 
 
 def mask(rows: DataFrame, table: str, rules: Rules = PERSONAL_COLUMNS, salt: str = "") -> DataFrame:
@@ -63,23 +63,32 @@ def leaks(rows: DataFrame, table: str, rules: Rules = PERSONAL_COLUMNS) -> DataF
     """How often a text column that masking leaves alone repeats a personal value of its row.
 
     The value must stand between characters that are neither letters nor digits, in any case.
-    File names are the usual culprit, since senders name bundles after their patient.
+    File names are the usual culprit, since senders name bundles after their patient. Every match
+    counts; `short_value_rows` tells how many of them are of short values.
     """
     personal = [name for name in rows.columns if name in rules[table]]
     released = [name for name, kind in rows.dtypes if kind == "string" and name not in personal]
     value = F.col("personal.words")
+    length = F.length(F.trim(value))
+    is_short = length <= SHORT_VALUE_LENGTH
     showing = F.filter("released", lambda column: column["words"].contains(value))["name"]
     return (
         rows.select(*named(personal=_as_words(personal), released=_as_words(released)))
         .withColumn("personal", F.explode("personal"))
-        .where(F.length(F.trim(value)) >= MIN_LEAK_LENGTH)
-        .select(*named(personal_column=F.col("personal.name"), released_column=F.explode(showing)))
-        .groupBy("personal_column", "released_column")
-        .agg(*named(leaking_rows=F.count("*")))
+        .where(length > 0)
+        .withColumn("released_column", F.explode(showing))
+        .groupBy(F.col("personal.name").alias("personal_column"), "released_column")
+        .agg(*named(leaking_rows=F.count("*"), short_value_rows=F.count_if(is_short)))
         .withColumn("leaking_share", F.col("leaking_rows") / row_count(rows))
     )
 
 
+def all_leaks(source: Source) -> DataFrame:
+    """The `leaks` of every silver table that has a masked copy."""
+    found = {table: leaks(source.silver(table), table) for table in PERSONAL_COLUMNS}
+    return stack_by_name(found, "table_name")
+
+
 def _as_words(columns: Sequence[str]) -> Column:
     """Each column's `name`, and its lower-case `words` with a space on either side of each."""
 

@@ -9,7 +9,7 @@ from wardlake.functions.fhir import CORE_TYPES
 from wardlake.gold.publish import GoldPublisher
 from wardlake.governance import audit, grants, identity, lineage, retention
 from wardlake.governance.catalog import Catalog
-from wardlake.governance.masking import PERSONAL_COLUMNS, leaks, publish_masked
+from wardlake.governance.masking import PERSONAL_COLUMNS, all_leaks, publish_masked
 from wardlake.governance.tags import annotate, describe_columns
 from wardlake.operators.projection import stack_by_name
 from wardlake.session import map_in_parallel, run_in_parallel
@@ -40,8 +40,8 @@ def mask_silver_medication(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def masking_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient columns through which names, record numbers or addresses survive masking."""
-    return leaks(Extract(spark, data_dir).silver("patient"), "patient")
+    """The columns through which names, numbers, addresses or prescribers survive masking."""
+    return all_leaks(Extract(spark, data_dir))
 
 
 def analyst_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,20 +15,28 @@ SELECT * REPLACE (sha256(prescriber_id) AS prescriber_id) FROM silver_medication
 
 _PERSONAL = ("family_name", "given_name", "mrn", "city", "postal_code")
 
-MASKING_LEAKS = rf"""
-WITH texts AS (
-    SELECT row_id, name, trim(regexp_replace(lower(value), '[^\pL\pM\pN]+', ' ', 'g')) AS words
-    FROM (
-        UNPIVOT (SELECT patient_id AS row_id, * EXCLUDE (deceased, multiple_birth, silver_timestamp)
-                 FROM silver_patient)
-        ON COLUMNS(* EXCLUDE (row_id))))
-SELECT personal.name AS personal_column, released.name AS released_column, count(*) AS leaking_rows,
-       count(*) / (SELECT count(*) FROM silver_patient) AS leaking_share
-FROM texts AS personal JOIN texts AS released USING (row_id)
-WHERE personal.name IN {_PERSONAL} AND released.name NOT IN {_PERSONAL}
-  AND length(personal.words) >= 3
-  AND contains(' ' || released.words || ' ', ' ' || personal.words || ' ')
-GROUP BY 1, 2
+
+def _leaks(table: str, personal: str, not_text: str) -> str:
+    return rf"""(
+    WITH texts AS (
+        SELECT row_id, name, trim(regexp_replace(lower(value), '[^\pL\pM\pN]+', ' ', 'g')) AS words
+        FROM (
+            UNPIVOT (SELECT row_number() OVER () AS row_id, * EXCLUDE ({not_text}, silver_timestamp)
+                     FROM silver_{table})
+            ON COLUMNS(* EXCLUDE (row_id))))
+    SELECT '{table}' AS table_name, personal.name AS personal_column,
+           released.name AS released_column, count(*) AS leaking_rows,
+           count(*) FILTER (length(personal.words) <= 2) AS short_value_rows,
+           count(*) / (SELECT count(*) FROM silver_{table}) AS leaking_share
+    FROM texts AS personal JOIN texts AS released USING (row_id)
+    WHERE personal.name IN {personal} AND released.name NOT IN {personal} AND personal.words <> ''
+      AND contains(' ' || released.words || ' ', ' ' || personal.words || ' ')
+    GROUP BY 2, 3)"""
+
+
+MASKING_LEAKS = f"""
+{_leaks("patient", _PERSONAL, "deceased, multiple_birth")}
+UNION ALL {_leaks("medication", "('prescriber_id')", "authored_on")}
 """
 
 ANALYST_SUMMARY = f"SELECT * EXCLUDE (birth_date, race, ethnicity) FROM ({gold.PATIENT_SUMMARY})"

@@ -107,7 +107,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
         data.audit_log(), data.other("each user_name and group_name")
     ),
     "personal_data_reach": lambda data: lineage.reach(data.audit_log()),
-    "masking_leaks": lambda data: masking.leaks(data.silver("patient"), "patient"),
+    "masking_leaks": lambda data: masking.all_leaks(data.store),
     "anonymity": lambda data: identity.anonymity_group_sizes(data.silver("patient")),
     "identity_clusters": lambda data: identity.identity_clusters(data.silver("patient")),
     # Model
