@@ -118,6 +118,28 @@ def test_an_incremental_refresh_equals_a_rebuild_and_survives_a_stop(spark, stor
     assert values(stored, "patient_id", "min_readmit_days") == [("a", 19), ("b", None)]
 
 
+def test_a_backfilled_or_grown_batch_is_applied(spark, store):
+    def refresh(*deliveries: tuple[str, str]) -> list[tuple]:
+        stays = (
+            stay(name, "2024-01-01", None, ingestion_timestamp=time, batch_id=time)
+            for name, time in deliveries
+        )
+        tables = {
+            "patient": patients(spark, "a", "b", "c"),
+            "condition": silver(spark, "condition", []),
+            "encounter": silver(spark, "encounter", stays),
+        }
+        touched = values(refresh_summary(store, tables, CLOCK))
+        stored = store.gold("patient_summary").drop(BUILD_TIME)
+        assert values(stored) == values(patient_summary(*tables.values(), CLOCK.today))
+        return touched
+
+    newest, backfill = ("a", "2024-12-20"), ("b", "2024-12-10")
+    refresh(newest)
+    assert refresh(newest, backfill) == [("b",)]
+    assert refresh(newest, backfill, ("c", "2024-12-10")) == [("b",), ("c",)]
+
+
 @pytest.fixture(scope="module")
 def crowded_extract(tmp_path_factory) -> str:
     """Few patients, days and codes, so that ties abound. One patient has a third of the rows."""

@@ -16,29 +16,38 @@ from wardlake.operators.projection import stack_by_name
 from wardlake.sources.progress import Progress
 from wardlake.sources.scratch import materialize
 from wardlake.sources.store import Store
+from wardlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 JOB = "refresh_summary"
 
+_BATCH = ["ingestion_timestamp", "batch_id"]
+
 
 def refresh_summary(store: Store, silver: Mapping[str, DataFrame], clock: Clock) -> DataFrame:
-    """Apply what silver has ingested since the last refresh; returns the patient ids it touched.
+    """Apply the silver batches that no refresh has applied yet; returns the patient ids touched.
 
     `silver` holds the whole patient, condition and encounter tables. The first call summarises
     everybody. A touched patient is rebuilt from all of their rows, so a late stay finds its place
     between older ones; the others, and so their ages, stay as of their own last build.
+
+    Each refresh records all batches with their sizes. A batch is thus applied even if it is older
+    than others that are, and once more if it has grown.
     """
     table = store.table("gold", "patient_summary")
     history = [run for run in Progress.history(store, JOB) if run.is_done("applied")]
-    newest = _newest_ingestion(silver)
+    run = Progress(store, JOB, f"{len(history):09d}")
+    sizes = {name: rows.groupBy(_BATCH).count() for name, rows in silver.items()}
+    batches = _batches_of(run).overwrite(stack_by_name(sizes, "entity"))
 
     def summarise(tables: Mapping[str, DataFrame]) -> DataFrame:
         summary = patient_summary(*(tables[name] for name in SUMMARY_INPUTS), clock.today)
         return summary.withColumn(BUILD_TIME, clock.stamp)
 
     if history:
-        touched = materialize(_patients_with_rows_after(silver, history[-1].result("applied")))
+        pending = materialize(batches.subtract(_batches_of(history[-1]).read(batches.schema)))
+        touched = materialize(_patients_in(pending, silver))
         count = touched.count()
         log.info("new silver rows touch %d patients", count)
         if count:
@@ -50,22 +59,19 @@ def refresh_summary(store: Store, silver: Mapping[str, DataFrame], clock: Clock)
             table.upsert(summarise(theirs))
     else:
         touched = table.overwrite(summarise(silver)).select("patient_id")
-    Progress(store, JOB, f"{len(history):09d}").once("applied", lambda: newest)
+    run.once("applied", lambda: {"last_batch": batches.agg(F.max("batch_id")).first()[0]})
     return touched
 
 
-def _newest_ingestion(silver: Mapping[str, DataFrame]) -> dict[str, str | None]:
-    newest = {name: rows.agg(F.max("ingestion_timestamp")) for name, rows in silver.items()}
-    return dict(stack_by_name(newest, "entity").collect())
-
+def _batches_of(run: Progress) -> Table:
+    return Table(run.folder / "batches")
 
-def _patients_with_rows_after(
-    silver: Mapping[str, DataFrame], applied: Mapping[str, str | None]
-) -> DataFrame:
-    def new_rows(name: str) -> DataFrame:
-        if applied[name] is None:
-            return silver[name]
-        return silver[name].where(F.col("ingestion_timestamp") > applied[name])
 
-    ids = {name: new_rows(name).select("patient_id") for name in silver}
-    return stack_by_name(ids, "entity").select("patient_id").distinct()
+def _patients_in(pending: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame:
+    """The patients with a row in a pending batch. Files of older batches are skipped unread."""
+    since, count = pending.agg(F.min("ingestion_timestamp"), F.count("*")).first()
+    lineage = {name: rows.select("patient_id", *_BATCH) for name, rows in silver.items()}
+    rows = stack_by_name(lineage, "entity")
+    batch = F.struct("entity", *_BATCH).alias("batch")
+    recent = rows.where(F.col("ingestion_timestamp") >= since).select("patient_id", batch)
+    return filter_by_keys(recent, pending.select(batch), count, keep=True).drop("batch").distinct()
