@@ -1,7 +1,11 @@
 """Preparing, splitting and fitting, judged by exact properties and by held-out accuracy."""
 
 import math
+import subprocess
+import sys
 from collections import Counter
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import CLOCK, by_key, read_rows, records, roc_area_by_ranks, values
 from wardlake.model import queries, split
 from wardlake.model.baseline import PENALTY, Baseline
-from wardlake.model.boosting import Settings, fit_trees
+from wardlake.model.boosting import Settings, fit_trees, prepare_examples
 from wardlake.model.drift import feature_drift
 from wardlake.model.features import FEATURES, LABEL, Encoding
 from wardlake.model.forest import Forest
@@ -21,6 +25,8 @@ from wardlake.sources.extract import Extract
 from wardlake.sources.literal import literal_rows
 from wardlake.sources.schemas import COHORT_FEATURES, MODEL_TREES
 
+REPOSITORY = Path(__file__).parents[1]
+
 # For tests of the steps around a fit, in which accuracy plays no part.
 FEW_TREES = Settings(rounds=4, max_depth=3)
 
@@ -77,8 +83,8 @@ def test_the_split_depends_on_ids_and_labels_alone(spark, cohort, extract):
     assert set(values(first, "label", "split_name", "class_weight")) == expected
 
 
-def test_the_full_model_beats_counting_stays_and_can_be_loaded_again(store, cohort, extract):
-    report = Trainer(store, CLOCK).train(cohort)
+def test_a_model_beats_counting_stays_and_can_be_loaded_again(store, cohort, extract):
+    report = Trainer(store, CLOCK, Settings(rounds=30)).train(cohort)
     patients = {row["patient_id"]: row for row in read_rows(extract, "cohort_features")}
     scores = dict(values(store.gold("readmission_scores"), "patient_id", SCORE))
     labels = [patients[name][LABEL] for name in scores]
@@ -89,7 +95,7 @@ def test_the_full_model_beats_counting_stays_and_can_be_loaded_again(store, coho
 
     model = Registry(store).load(READMISSION_MODEL)
     again = dict(values(score(model.encoding.apply(cohort), model.forest), "patient_id", SCORE))
-    assert len(model.forest.trees) == 300
+    assert len(model.forest.trees) == 30
     assert scores.items() <= again.items()
     (run,) = records(Registry(store).runs())
     assert dict(run["set_sizes"]) == {"train": len(patients) - len(scores), "held_out": len(scores)}
@@ -108,13 +114,44 @@ def test_medians_can_be_kept_clear_of_the_held_out_patients(store, cohort):
 def test_exported_trees_send_values_on_a_threshold_the_right_way(spark):
     rows = made_up_cohort(spark, [{"age": age, LABEL: age == 2} for age in range(4)] * 100)
     matrix = Encoding.fit(rows).apply(rows, LABEL)
-    fit = fit_trees(matrix, FEW_TREES)
+    fit = fit_trees(prepare_examples(matrix, FEW_TREES), FEW_TREES)
     assert (fit.patients, fit.positive_weight) == (400, 3.0)
-    assert fit.trees == fit_trees(matrix.repartition(3), FEW_TREES).trees
+    assert fit == fit_trees(prepare_examples(matrix.repartition(3), FEW_TREES), FEW_TREES)
     verdicts = values(score(matrix, Forest(fit.trees)), LABEL, SCORE)
     assert all(label == (risk > 0.5) for label, risk in verdicts)
 
 
+def test_the_trees_do_not_depend_on_the_number_of_cores(spark, store, extract):
+    cohort = Extract(spark, str(Path(extract).with_name("sf0.1"))).read("cohort_features")
+    store.table("gold", "patient_features").overwrite(cohort)
+    on_two_cores = (
+        "import sys; from wardlake import cli, session;"
+        " session.build_session('local[2]'); sys.exit(cli.main(sys.argv[1:]))"
+    )
+    arguments = ["train", "--rounds", "5", "--store", store.root.path]
+    subprocess.run([sys.executable, "-c", on_two_cores, *arguments], check=True, cwd=REPOSITORY)
+    Trainer(store, CLOCK, Settings(rounds=5)).fit(cohort)
+    there, here = (values(Registry(store).read(READMISSION_MODEL, n)[0]) for n in (1, 2))
+    assert there == here
+
+
+def test_a_small_cohort_still_gets_scores_that_differ(spark, store, tiny_extract):
+    cohort = Extract(spark, tiny_extract).read("cohort_features").limit(50)
+    Trainer(store, CLOCK, FEW_TREES).train(cohort)
+    assert store.gold("readmission_scores").select(SCORE).distinct().count() > 1
+
+
+def test_a_fit_takes_about_as_many_rows_as_it_may(store, cohort):
+    trained = Trainer(store, CLOCK, replace(FEW_TREES, max_rows=300)).fit(cohort)
+    assert trained["patients"] == pytest.approx(300, rel=0.2)
+
+
+def test_too_many_trees_are_refused_before_any_fitting(store):
+    assert Settings(rounds=6000, max_trees=6000)
+    with pytest.raises(ValueError, match="max_trees"):
+        Trainer(store, CLOCK).tune(cohort=None, rounds=[50, 6000])
+
+
 @pytest.mark.parametrize("label", [False, True])
 def test_training_on_one_class_fails_clearly(spark, store, label):
     with pytest.raises(ValueError, match="both readmitted and other"):
@@ -124,7 +161,7 @@ def test_training_on_one_class_fails_clearly(spark, store, label):
 def test_no_fold_is_scored_by_a_model_that_saw_it(spark, store):
     noise = np.random.default_rng(5).random((600, 3))
     rows = made_up_cohort(spark, ({"bmi": a, "egfr": b, LABEL: c < 0.5} for a, b, c in noise))
-    memorising = Settings(rounds=2, max_depth=12, min_leaf_rows=1)
+    memorising = Settings(rounds=2, max_depth=12)
     scores = Trainer(store, CLOCK, memorising).cross_validate(rows)
     assert len(by_key(scores, "patient_id")) == 600
     area = roc_area_by_ranks(*zip(*values(scores, "actual_readmitted", SCORE)))

@@ -15,6 +15,9 @@ from wardlake.model.features import FEATURES
 Split = tuple[int, float]
 SplitTest = Callable[[Split], np.ndarray]
 
+# A model goes to every task whole, so by default a larger one is neither fitted nor imported.
+MAX_TREES = 5_000
+
 
 class Tree(NamedTuple):
     """Position i of each list describes node i, and node 0 is the root. A leaf has no split."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from wardlake.clock import Clock
 from wardlake.model.features import FEATURES, Encoding
-from wardlake.model.forest import Forest
+from wardlake.model.forest import MAX_TREES, Forest
 from wardlake.sources.folder import Folder
 from wardlake.sources.literal import literal_rows
 from wardlake.sources.schemas import MODEL_TREES
@@ -20,20 +20,17 @@ from wardlake.sources.table import Table
 
 READMISSION_MODEL = "readmission"
 
-# A model goes to every task whole. Its size is set by its settings, not by the cohort.
-MAX_TREES = 5_000
-
 _ENCODING = "encoding.json"
 _RUNS = """
     run_time timestamp, run_name string, model_version int, parameters map<string,string>,
     set_sizes map<string,bigint>, features array<string>, metrics map<string,double>"""
 
 
-def collect_trees(trees: DataFrame) -> list[Row]:
-    """The rows of a tree table, in the order in which they were boosted."""
-    rows = trees.orderBy("tree_id").take(MAX_TREES + 1)
-    if len(rows) > MAX_TREES:
-        raise ValueError(f"a model may have at most {MAX_TREES} trees")
+def collect_trees(trees: DataFrame, max_trees: int = MAX_TREES) -> list[Row]:
+    """The rows of a tree table from elsewhere, in the order in which they were boosted."""
+    rows = trees.orderBy("tree_id").take(max_trees + 1)
+    if len(rows) > max_trees:
+        raise ValueError(f"the model has more than max_trees = {max_trees} trees")
     return rows
 
 
@@ -80,8 +77,9 @@ class Registry:
         return bool(self._versions(name))
 
     def load(self, name: str, version: int | None = None) -> Model:
+        """A version, by default the newest. Its size was accepted before it was saved."""
         trees, encoding = self.read(name, version)
-        return Model(Forest(collect_trees(trees)), encoding)
+        return Model(Forest(sorted(trees.collect())), encoding)
 
     def read(self, name: str, version: int | None = None) -> tuple[DataFrame, Encoding]:
         """A version, by default the newest, in the form in which it was saved."""

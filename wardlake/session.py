@@ -43,14 +43,17 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def map_in_parallel(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_PARALLEL_JOBS,
 ) -> list[Result]:
     """Run `job` for each item at the same time, so that one job's tail does not idle the cluster.
 
     The jobs inherit the caller's job group and scheduler pool. A failure is raised only after
     the other jobs have ended, so that nothing is still writing when the caller retries.
     """
-    with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(_inheriting(spark, job), item) for item in items]
     return [future.result() for future in futures]
 
