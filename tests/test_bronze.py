@@ -110,7 +110,8 @@ def test_skipped_files_are_reported_and_quarantined(spark, store, caplog):
     report = ingest(store, files, CLOCK)
     assert (report["files_found"], report["bundles_loaded"]) == (11, 2)
     assert {name: rows for name, rows in report["rows"].items() if rows} == {"Patient": 1}
-    assert "skipped 6 unparsable files" in caplog.text
+    for path, (_, reason) in SKIPPED.items():
+        assert (f"skipped {path!r}" in caplog.text) == (reason == "invalid_json")
     set_aside = values(quarantine_files(store, files), "file_path", "content", "reason")
     assert {path: (text, reason) for path, text, reason in set_aside} == SKIPPED
 
@@ -130,7 +131,8 @@ def test_a_resource_with_a_very_long_attachment_is_kept_whole(spark):
     text = bundle(resource("DiagnosticReport", presentedForm=[{"data": "A" * 20_000_001}]))
     opened = bundles.open_bundles(landed(spark, {"scan.json": text}))
     stored = bundles.bronze_rows(opened, CLOCK.stamp, CLOCK.stamp)
-    ((length,),) = stored.selectExpr("length(raw_json)").collect()
+    report = stored.where("resource_type = 'DiagnosticReport'")
+    ((length,),) = report.selectExpr("length(raw_json)").collect()
     assert length > 20_000_001
 
 

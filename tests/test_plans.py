@@ -38,8 +38,9 @@ def test_parsing_reads_each_document_once_in_the_jvm_without_a_shuffle(source, p
 def test_ingestion_neither_shuffles_nor_repeats_a_parsing_step(source):
     opened = bundles.open_bundles(source.bundle_files())
     rows = bundles.bronze_rows(opened, CLOCK.stamp, CLOCK.stamp)
-    # The bundle, each entry's head, its resource, and twice for a resource with private keys.
-    assert plan_of(rows).count("from_json(") == 5
+    # The file, again if it is no bundle to tell why, each entry's head, its resource, and twice
+    # for a resource with private keys.
+    assert plan_of(rows).count("from_json(") == 6
     assert not shuffles(rows)
 
 

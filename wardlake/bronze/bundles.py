@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 from wardlake.functions import strict_json
 from wardlake.functions.fhir import INGESTED_TYPES
 from wardlake.operators.projection import named, with_column_once
+from wardlake.sources.landing import BUNDLE_SUFFIX
+from wardlake.sources.store import RECEIPTS, Store
 
+LOADED = "loaded"
 NOT_SCANNED, INVALID_JSON, NOT_BUNDLE = "not_scanned", "invalid_json", "not_bundle"
 
+_RECEIPT = "outcome string, entry_count bigint, modified_micros bigint"
+
 
 def is_scanned() -> Column:
     """Ingestion looks only at `.json` files that lie directly in the landing folder."""
-    return ~F.col("file_path").contains("/") & F.col("file_path").endswith(".json")
+    return ~F.col("file_path").contains("/") & F.col("file_path").endswith(BUNDLE_SUFFIX)
 
 
 def open_bundles(files: DataFrame) -> DataFrame:
-    """Add each bundle's `entries`, as JSON texts, or else the `reason` why the file is skipped."""
+    """Add each bundle's `entries`, as guarded JSON texts, or the `reason` why it is skipped."""
     content = F.try_validate_utf8("content")
-    bundle = strict_json.parse_fields(content, "resourceType string, entry array<string>")
+    bundle = strict_json.parse_fields(
+        strict_json.guard_values(content), "resourceType string, entry array<string>"
+    )
     is_bundle = F.col("bundle.resourceType").eqNullSafe("Bundle")
     reason = (
         F.when(~is_scanned(), NOT_SCANNED)
@@ -35,30 +42,41 @@ def open_bundles(files: DataFrame) -> DataFrame:
     )
 
 
-def _entries(bundles: DataFrame) -> DataFrame:
-    """One row per `entry`, with the `resource_type` and `resource_id` of its resource, if any."""
-    entries = bundles.select("file_path", F.explode("entries").alias("entry"))
+def _with_heads(entries: DataFrame) -> DataFrame:
+    """Add the `resource_type` and `resource_id` of each `entry`'s resource, if it has one."""
     head = strict_json.from_json("entry", "resource struct<resourceType string, id string>")
-    return with_column_once(entries, "head", head["resource"]).select(
-        "file_path",
-        "entry",
-        *named(resource_type=F.col("head.resourceType"), resource_id=F.col("head.id")),
+    fields = {"resource_type": "head.resourceType", "resource_id": "head.id"}
+    return with_column_once(entries, "head", head["resource"]).withColumns(
+        {name: strict_json.unguard_string(F.col(field)) for name, field in fields.items()}
     )
 
 
 def bronze_rows(bundles: DataFrame, ingestion_timestamp: Column, batch_id: Column) -> DataFrame:
-    """One row with lineage for each resource of an ingested type in the opened bundles."""
-    strict_json.allow_repeated_keys(bundles.sparkSession)
+    """One row with lineage for each resource of an ingested type, and a receipt for each file.
+
+    Receipts are rows of the type `RECEIPTS`, so the pass that loads a file also accounts for it.
+    """
+    entries = F.coalesce("entries", F.array())
+    receipt = F.struct(
+        F.coalesce("reason", F.lit(LOADED)), F.size(entries), F.unix_micros("modified_at")
+    )
+    items = bundles.withColumn("receipt", F.to_json(receipt.cast(f"struct<{_RECEIPT}>"))).select(
+        "file_path",
+        "receipt",
+        F.posexplode(F.concat(F.array(F.lit(None)), entries)).alias("position", "entry"),
+    )
+    is_receipt = F.col("position") == 0
     resources = (
-        _entries(bundles)
-        .where(F.col("resource_type").isin(*INGESTED_TYPES))
+        _with_heads(items)
+        .where(is_receipt | F.col("resource_type").isin(*INGESTED_TYPES))
         .withColumn("resource", strict_json.from_json("entry", "resource string")["resource"])
     )
+    resource = strict_json.unguard_values(strict_json.without_private_keys(F.col("resource")))
     return resources.select(
         *named(
             resource_id=F.coalesce("resource_id", F.lit("")),
-            resource_type=F.col("resource_type"),
-            raw_json=strict_json.without_private_keys(F.col("resource")),
+            resource_type=F.when(is_receipt, RECEIPTS).otherwise(F.col("resource_type")),
+            raw_json=F.when(is_receipt, F.col("receipt")).otherwise(resource),
             ingestion_timestamp=ingestion_timestamp,
             source_file=F.col("file_path"),
             batch_id=batch_id,
@@ -66,6 +84,12 @@ def bronze_rows(bundles: DataFrame, ingestion_timestamp: Column, batch_id: Colum
     )
 
 
+def receipts(store: Store, load: str) -> DataFrame:
+    """Each file that a load scanned: file_path, outcome, entry_count and modified_micros."""
+    stored = store.bronze_load(load, RECEIPTS).withColumn("of", F.from_json("raw_json", _RECEIPT))
+    return stored.select(F.col("source_file").alias("file_path"), "of.*")
+
+
 def skipped_files(files: DataFrame) -> DataFrame:
     """The files that ingestion leaves out, with the reason and their content."""
     return (
@@ -78,8 +102,9 @@ def skipped_files(files: DataFrame) -> DataFrame:
 
 def entry_census(files: DataFrame) -> DataFrame:
     """Entries and files per resource type, and whether ingestion keeps that type."""
+    opened = open_bundles(files.where(is_scanned()))
     return (
-        _entries(open_bundles(files))
+        _with_heads(opened.select("file_path", F.explode("entries").alias("entry")))
         .groupBy("resource_type")
         .agg(*named(entry_count=F.count("*"), file_count=F.count_distinct("file_path")))
         .withColumn("ingested", F.col("resource_type").isin(*INGESTED_TYPES).eqNullSafe(True))

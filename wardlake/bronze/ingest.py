@@ -17,15 +17,21 @@ from wardlake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Up to this many claimed files are picked out of the folder's listing by name.
+MAX_NAMED_FILES = 50_000
+
 
 def ingest(store: Store, files: DataFrame, clock: Clock) -> dict:
     """Append the files' resources to bronze as the clock's batch, and report what was loaded.
 
-    Files that cannot be parsed are counted and left out. Repeating a batch stores it once.
+    Files that cannot be parsed are named in a warning and left out. Repeating a batch stores it
+    once; it is refused if that would drop or replace a file that the batch holds.
     """
+    files = files.where(bundles.is_scanned())
+    _refuse_other_delivery(store, files, clock.batch_id)
     tally = Tally()
     opened = tally.watch(
-        bundles.open_bundles(files.where(bundles.is_scanned())),
+        bundles.open_bundles(files),
         files_found=F.count("*"),
         bundles_loaded=F.count_if(F.col("reason").isNull()),
         files_unparsable=F.count_if(F.col("reason") == bundles.INVALID_JSON),
@@ -38,12 +44,29 @@ def ingest(store: Store, files: DataFrame, clock: Clock) -> dict:
 
     report = tally.result()
     report["rows"] = {name: report.pop(name) for name in INGESTED_TYPES}
-    if unparsable := report["files_unparsable"]:
-        log.warning("skipped %d unparsable files; the quarantine job lists them", unparsable)
+    if report["files_unparsable"]:
+        warn_of_unparsable_files(store, clock.batch_id)
     log.info("ingested batch %s: %s", clock.batch_id, report)
     return report
 
 
+def _refuse_other_delivery(store: Store, files: DataFrame, batch_id: str) -> None:
+    held = bundles.receipts(store, batch_id)
+    offered = files.select("file_path", F.unix_micros("modified_at").alias("modified_micros"))
+    if held.inputFiles() and (lost := held.select(offered.columns).subtract(offered).first()):
+        raise ValueError(
+            f"batch {batch_id} holds {lost.file_path!r}, which this delivery lacks or has changed;"
+            " give the delivery a run time of its own"
+        )
+
+
+def warn_of_unparsable_files(store: Store, load: str) -> None:
+    """Name each such file of a load, from the receipts that the load wrote."""
+    unparsable = bundles.receipts(store, load).where(F.col("outcome") == bundles.INVALID_JSON)
+    for file in unparsable.select("file_path").toLocalIterator():
+        log.warning("skipped %r, which cannot be read as JSON", file.file_path)
+
+
 def quarantine_files(store: Store, files: DataFrame) -> DataFrame:
     """Store the skipped files in `quarantine.bundle_files`, for their senders to repair."""
     return store.table("quarantine", "bundle_files").overwrite(bundles.skipped_files(files))
@@ -94,14 +117,21 @@ class IncrementalIngest:
         return batch
 
     def load(self, files: DataFrame, batch: Progress) -> dict | None:
-        """Write a batch's claimed files to bronze. Files that landed before them stay unopened."""
+        """Write a batch's claimed files to bronze.
+
+        Other files stay unopened; with too many claims to name, at least those that landed earlier.
+        """
         claim = batch.result("claim")
         if not claim["files"]:
             log.info("batch %s has no new files", batch.run_id)
             return None
-        recent = files.where(F.col("modified_at") >= F.timestamp_seconds(F.lit(claim["since"])))
         paths = self.ledger.read_loads([batch.run_id]).select("file_path")
-        claimed = filter_by_keys(recent, paths, claim["files"], keep=True)
+        if claim["files"] <= MAX_NAMED_FILES:
+            hashes = paths.agg(F.listagg(F.xxhash64("file_path").cast("string"), ",")).first()[0]
+            listed = F.expr(f"xxhash64(file_path) IN ({hashes})")
+        else:
+            listed = F.col("modified_at") >= F.timestamp_seconds(F.lit(claim["since"]))
+        claimed = filter_by_keys(files.where(listed), paths, claim["files"], keep=True)
         return ingest(self.store, claimed, Clock.at(claim["run_time"]))
 
     def _claims(self) -> list[Progress]:

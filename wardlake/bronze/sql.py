@@ -1,7 +1,7 @@
 """What the bronze queries return, stated plainly in DuckDB SQL. The tests compare the two."""
 
 CORE_TYPES = "'Patient', 'Condition', 'Observation', 'MedicationRequest', 'Encounter', 'Procedure'"
-_INGESTED = f"{CORE_TYPES}, 'DiagnosticReport', 'AllergyIntolerance', 'Immunization', 'CarePlan'"
+INGESTED_TYPES = f"{CORE_TYPES}, 'DiagnosticReport', 'AllergyIntolerance', 'Immunization', 'CarePlan'"
 
 _FILES = """
     SELECT *, CASE
@@ -25,7 +25,7 @@ SELECT file_path, reason, strlen(content) AS content_bytes FROM ({_FILES}) WHERE
 
 ENTRY_CENSUS = f"""
 SELECT resource_type, count(*) AS entry_count, count(DISTINCT file_path) AS file_count,
-       coalesce(resource_type IN ({_INGESTED}), false) AS ingested
+       coalesce(resource_type IN ({INGESTED_TYPES}), false) AS ingested
 FROM ({_ENTRIES})
 GROUP BY resource_type
 """
@@ -36,7 +36,7 @@ SELECT file_path AS source_file, resource_type,
             THEN '20241216_000000' ELSE '20250101_000000' END AS batch_id,
        count(*) AS row_count
 FROM ({_ENTRIES})
-WHERE resource_type IN ({_INGESTED})
+WHERE resource_type IN ({INGESTED_TYPES})
 GROUP BY ALL
 """
 

@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 
 _END_MARK = "wardlake:end-of-text"
 _END_OBJECT = f'{{"_end":"{_END_MARK}"}}'
-_OPTIONS = {
+OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     # An embedded attachment can exceed the default limit of 20 million characters.
     "maxStringLen": str(2**31 - 1),
 }
 
+_TEXT_MARK, _NUMBER_MARK = "wardlake:guarded-text:", "wardlake:guarded-number:"
+# In valid JSON, a quote that is followed by a brace cannot close a string.
+_QUOTE_BEFORE_BRACE = r'"(?=(?: |\\[tnr]|\\u00(?:20|0[9aAdD]))*+(?:\{|\\u007[bB]))'
+# Numbers with more digits, or a longer exponent, than a double is sure to hold.
+_TOO_EXACT = r"-?(?:[\d.]{17}|[\d.]++[eE][+-]?\d{3})"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+_UP_TO_TOO_EXACT = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_TOO_EXACT})[-\d][-+\d.eE]*+)*+'
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of two equal keys win, as JSON permits; variants reject them by default."""
@@ -29,7 +37,7 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 def from_json(text: Column | str, schema: str, **options: str) -> Column:
     """Spark's `from_json` without its liberties, and for strings of any length."""
-    return F.from_json(text, schema, _OPTIONS | options)
+    return F.from_json(text, schema, OPTIONS | options)
 
 
 def _followed_by(text: Column, mark: str) -> Column:
@@ -81,6 +89,27 @@ def parse_object(text: Column, fields: str) -> Column:
     return _using(parsed, _first_if_marked)
 
 
+def guard_values(text: Column) -> Column:
+    """Mark the values that reading parts of JSON as text would change; `unguard_values` undoes it.
+
+    Spark gives a string's content in the same form as an object's text, and passes numbers with a
+    fraction through a double. So strings that look like objects get a prefix, and numbers that a
+    double cannot hold become marked strings.
+    """
+    numbers = F.regexp_replace(text, rf"\G({_UP_TO_TOO_EXACT})({_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+    exact = F.when(text.rlike(rf"[:,\[]\s*+{_TOO_EXACT}"), numbers).otherwise(text)
+    return F.regexp_replace(exact, _QUOTE_BEFORE_BRACE, f'"{_TEXT_MARK}')
+
+
+def unguard_values(text: Column) -> Column:
+    return F.replace(F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1"), F.lit(_TEXT_MARK))
+
+
+def unguard_string(content: Column) -> Column:
+    """Like `unguard_values`, for a single value that was read out of guarded JSON."""
+    return F.replace(F.replace(content, F.lit(_TEXT_MARK)), F.lit(_NUMBER_MARK))
+
+
 def without_private_keys(text: Column) -> Column:
     """A JSON object's text without the top-level keys that start with an underscore.
 

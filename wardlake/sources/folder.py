@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import cached_property
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """How a task, which has no Hadoop, reaches a location such as `Folder.uri` through Arrow."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return FileSystem.from_uri("/" + rest.lstrip("/"))
+    return FileSystem.from_uri(uri if uri.startswith("/") else _as_arrow_uri(scheme, rest))
+
+
+def _as_arrow_uri(scheme: str, rest: str) -> str:
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
+
 class Folder:
     """A folder that need not exist yet, with the small notes that jobs keep beside their data."""
 
@@ -57,6 +73,20 @@ class Folder:
         names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
         return [self / name for name in names]
 
+    def files_matching(self, pattern: str) -> list[dict]:
+        """The name, modified_at and length of each file directly below that matches a glob."""
+        own = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        entries = self._system.globStatus(Folder(self.spark, f"{own}/{pattern}")._location)
+        return [
+            {
+                "name": entry.getPath().getName(),
+                "modified_at": datetime.fromtimestamp(entry.getModificationTime() / 1e3, UTC),
+                "length": entry.getLen(),
+            }
+            for entry in entries or ()
+            if entry.isFile()
+        ]
+
     def fresh(self, prefix: str = "") -> Folder:
         """A subfolder whose name has never been used."""
         return self / f"{prefix}{uuid4().hex}"

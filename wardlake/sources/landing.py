@@ -2,34 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.sources.folder import Folder
+from wardlake.operators.projection import stack
+from wardlake.sources.folder import Folder, arrow_location
+from wardlake.sources.literal import literal_rows
 from wardlake.sources.streams import stream_files
 
+BUNDLE_SUFFIX = ".json"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "name string, modified_at timestamp, length bigint"
+_COLUMNS = ("file_path", "modified_at", "content")
 
 
 def read_landing(spark: SparkSession, source: str) -> DataFrame:
     """One row per file below `source`: its `file_path`, `modified_at` and whole `content`.
 
-    Executors read the files, and only if the content is used. Spark lists neither empty files
-    nor names that start with a dot or an underscore.
+    Executors read the files, and only if the content is used. A filter on `file_path` applies to
+    the listing, so the files that it rules out are never opened. A file too large for Spark to
+    read has null content. Spark lists no empty files, and no hidden names inside subfolders.
     """
     files = spark.read.load(source, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-    return _relative_to(files, Folder(spark, source))
+    return stack([_relative_to(files, Folder(spark, source)), read_hidden(spark, source)])
 
 
 def stream_landing(spark: SparkSession, source: str) -> DataFrame:
-    """Like `read_landing`, as a stream that delivers each file once, however old it is."""
-    files = stream_files(spark, source, _FILE_SCHEMA, "binaryFile")
+    """Like `read_landing`, as a stream that delivers each `.json` file once, however old it is.
+
+    No stream of Spark's sees the files of `read_hidden`.
+    """
+    pattern = f"*{BUNDLE_SUFFIX}"
+    files = stream_files(spark, source, _FILE_SCHEMA, "binaryFile", pathGlobFilter=pattern)
     return _relative_to(files, Folder(spark, source))
 
 
+def read_hidden(spark: SparkSession, source: str) -> DataFrame:
+    """The files directly in `source` whose names start with a dot or an underscore.
+
+    Spark's readers refuse such names, so executors open these files through Arrow.
+    """
+    folder = Folder(spark, source)
+    uri, listing = folder.uri, folder.files_matching("[._]*")
+
+    def contents(names: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, path = arrow_location(uri)
+
+        def read(name: str) -> bytes:
+            with system.open_input_file(f"{path}/{name}") as file:
+                return file.read()
+
+        for batch in names:
+            yield pa.array([name and read(name) for name in batch.to_pylist()], pa.binary())
+
+    files, content = literal_rows(spark, listing, _LISTING), F.lit(None)
+    if listing:
+        files = files.repartition(len(listing))
+        content = F.arrow_udf(contents, "binary")(F.when(_is_readable(spark), F.col("name")))
+    return files.select("name", "modified_at", content.cast("string")).toDF(*_COLUMNS)
+
+
+def _is_readable(spark: SparkSession) -> Column:
+    return F.col("length") <= int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+
+
 def _relative_to(files: DataFrame, source: Folder) -> DataFrame:
-    return files.select(
-        F.substr("path", F.lit(len(source.uri) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
+    # Unlike `path`, the metadata column is known from the listing. It is percent-encoded.
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    listed = F.substr(location, F.lit(len(source.uri) + 2)), "modificationTime"
+    readable = _is_readable(source.spark)
+    whole = files.where(readable).select(*listed, F.col("content").cast("string"))
+    return whole.union(files.where(~readable).select(*listed, F.lit(None))).toDF(*_COLUMNS)

@@ -28,6 +28,12 @@ TABLE_KEYS = {
     "live.sensitive_access_hourly": ("hour_start", "user_name"),
 }
 
+# Tables that are looked up by time.
+TABLE_ORDERS = {"live.stays": "start_datetime", "live.readmission_alerts": "admitted_at"}
+
+# The bronze rows of this type are no resources, but say what became of each landed file.
+RECEIPTS = "_receipts"
+
 
 class Store:
     """The store below `root`, on any file system that Hadoop can reach."""
@@ -42,7 +48,8 @@ class Store:
         return cls(spark, checkpoint_folder(spark).fresh("store_").path)
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.root / layer / name, TABLE_KEYS.get(f"{layer}.{name}", ()))
+        key, order = TABLE_KEYS.get(f"{layer}.{name}", ()), TABLE_ORDERS.get(f"{layer}.{name}")
+        return Table(self.root / layer / name, key, order)
 
     def silver(self, entity: str, as_stored: bool = False) -> DataFrame:
         """A silver table's declared columns or, with `as_stored`, those that its files hold."""
@@ -77,10 +84,15 @@ class Store:
         folders = [self.bronze_folder(name) for name in resource_types] or [
             folder
             for folder in (self.root / "bronze").subfolders()
-            if folder.name.startswith("type=")
+            if folder.name.startswith("type=") and folder.name != f"type={RECEIPTS}"
         ]
         return self._read_bronze(folders, as_stored)
 
+    def bronze_load(self, load: str, *resource_types: str) -> DataFrame:
+        """The rows of these types that were appended under one name."""
+        folders = (self.bronze_folder(name) / f"load={load}" for name in resource_types)
+        return self._read_bronze(folders, as_stored=False)
+
     def bronze_since(self, resource_type: str, batch_id: str) -> DataFrame:
         """One type's rows from this batch on. The files of earlier batches are not even listed."""
 

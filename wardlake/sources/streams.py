@@ -12,7 +12,7 @@ _MAX_FILE_AGE = "36500d"
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """The rows of every file that is, or comes to be, below `path`, each file exactly once."""
     return spark.readStream.load(
@@ -22,4 +22,5 @@ def stream_files(
         recursiveFileLookup=True,
         maxFileAge=_MAX_FILE_AGE,
         maxBytesPerTrigger=BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism,
+        **options,
     )

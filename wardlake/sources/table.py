@@ -31,12 +31,16 @@ _APPLIED = "_APPLIED"
 
 
 class Table:
-    """The table in `folder`. Only a table with a `key` takes upserts."""
+    """The table in `folder`. Only a table with a `key` takes upserts.
 
-    def __init__(self, folder: Folder, key: Sequence[str] = ()):
+    Compaction sorts the rows by `sorted_by`, so that a filter on it skips most of the files.
+    """
+
+    def __init__(self, folder: Folder, key: Sequence[str] = (), sorted_by: str | None = None):
         self.spark = folder.spark
         self.folder = folder
         self.key = list(key)
+        self.sorted_by = sorted_by
         self._changes = folder / "_changes"
         self._staging = Folder(self.spark, f"{folder.path}.staged")
 
@@ -118,7 +122,7 @@ class Table:
         """Fold any upserts into the plain files."""
         self._finish_stopped_rewrite()
         if self._change_sets():
-            self.rewrite(self.read())
+            self.rewrite(self.read().orderBy(self.sorted_by) if self.sorted_by else self.read())
 
     def compact_if_due(self) -> None:
         """Keep reading cheap. This may replace files, so call it before reading for an upsert."""

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.bronze import bundles
+from wardlake.bronze.ingest import IncrementalIngest, warn_of_unparsable_files
+from wardlake.clock import Clock
 from wardlake.functions.clinical import KEY_LABS, risk_flags
 from wardlake.functions.times import iso_text, utc_hour, utc_month, utc_text
 from wardlake.gold.labs import latest_key_labs
@@ -22,21 +24,45 @@ from wardlake.model.scoring import DECISION_THRESHOLD, SCORE, score
 from wardlake.operators.projection import named
 from wardlake.silver import parse
 from wardlake.silver.load import LOAD_TIME
+from wardlake.sources.landing import read_hidden, stream_landing
 from wardlake.streaming.dedup import first_sightings
 from wardlake.streaming.runner import Runner
 
 WORKLIST = "risk_worklist"
+HIDDEN_FILES_POLL_SECONDS = 60
 
 
 def ingest_bundles(runner: Runner, files: DataFrame) -> StreamingQuery:
     """Append landing files to bronze, stamped with their micro-batch's time, which replays keep."""
     now = F.current_timestamp()
     rows = bundles.bronze_rows(
-        bundles.open_bundles(files),
+        bundles.open_bundles(files.where(bundles.is_scanned())),
         ingestion_timestamp=iso_text(now),
         batch_id=utc_text(now, "yyyyMMdd_HHmmss"),
     )
-    return runner.start("bronze", rows, runner.store.append_bronze)
+
+    def append(batch: DataFrame, load: str) -> None:
+        runner.store.append_bronze(batch, load)
+        warn_of_unparsable_files(runner.store, load)
+
+    return runner.start("bronze", rows, append)
+
+
+def follow_landing(runner: Runner, source: str) -> StreamingQuery:
+    """Run `ingest_bundles` on a landing folder until the stream ends.
+
+    Streams skip names that start with a dot or an underscore, so such bundles are looked for
+    beside it, and each is loaded once as a batch.
+    """
+    spark, seen = runner.store.spark, None
+    query, ended = ingest_bundles(runner, stream_landing(spark, source)), False
+    while not ended:
+        ended = query.awaitTermination(HIDDEN_FILES_POLL_SECONDS)
+        hidden = read_hidden(spark, source).where(bundles.is_scanned())
+        if (names := hidden.agg(F.bit_xor(F.xxhash64("file_path"))).first()[0]) != seen:
+            IncrementalIngest(runner.store).run(hidden, Clock.current())
+            seen = names
+    return query
 
 
 def silver_observations(runner: Runner, bronze: DataFrame) -> StreamingQuery:
