@@ -1,6 +1,7 @@
 """Streams end with the batch answer, whatever the order of arrival, and survive being stopped."""
 
 import random
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -15,8 +16,10 @@ from tests.support import (
     land,
     read_rows,
     resource,
+    settings,
     stay,
     values,
+    write_extract,
     write_rows,
 )
 from wardlake.bronze.queries import ingest_bundles_to_bronze
@@ -125,6 +128,38 @@ def test_late_records_correct_and_withdraw_alerts(store):
     assert standing() == [(at("2024-01-10"), 2)]
 
 
+def test_alerts_of_long_and_overlapping_stays_end_with_the_batch_answer(store, tmp_path):
+    chance, feed, stays = random.Random(4), Feed(store, "silver_encounter"), []
+    for _ in range(600):
+        start = at("2023-01-01") + timedelta(hours=60 * chance.randrange(200))
+        end = start + timedelta(days=chance.choice([-3, 0, 2, 9, 29, 200]))
+        stays.append(stay(f"p{chance.randrange(80)}", str(start), chance.choice([None, *[str(end)] * 5])))
+    for delivery in (stays[:450], stays[450:530], stays[530:], []):
+        feed.deliver(delivery, alerts.readmission_alerts)
+    whole = write_extract(tmp_path / "whole", silver_encounter=stays)
+    assert_matches_sql(store.table("live", alerts.ALERTS).read(), gold_sql.READMISSION_ALERTS, whole)
+
+
+def test_a_small_batch_leaves_the_old_stays_and_alerts_unread(spark, store):
+    deliver = partial(Feed(store, "silver_encounter").deliver, job=alerts.readmission_alerts)
+    days = [str(at("2005-01-01") + timedelta(days=20 * number)) for number in range(360)]
+    deliver([stay("p", day, day) for day in days[:-2]])
+    for name in ("stays", alerts.ALERTS):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            store.table("live", name).compact()
+        *older, _ = sorted(Path(store.table("live", name).folder.path).glob("*.parquet"))
+        assert len(older) == 3
+        # Their first page is ruined on purpose, so that only their footers can still be read.
+        for file in older:
+            file.write_bytes(b"PAR1" + b"\xff" * 40 + file.read_bytes()[44:])
+            file.with_name(f".{file.name}.crc").unlink()
+
+    for day in days[-2:]:
+        deliver([stay("p", day, day)])
+    recent = store.table("live", alerts.ALERTS).read().where(f"admitted_at >= '{days[-3]}'")
+    assert values(recent, "admitted_at", "days_to_readmit") == [(at(day), 20) for day in days[-3:]]
+
+
 def test_streamed_ingestion_equals_batch_ingestion(spark, tiny_extract):
     columns = ("resource_type", "resource_id", "raw_json", "source_file")
     streamed = queries.stream_ingest_bundles(spark, tiny_extract)

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.functions.clinical import READMISSION_DAYS
 from wardlake.gold.readmission import inpatient_stays, with_outcome
-from wardlake.operators.hot_keys import filter_by_keys
+from wardlake.operators.hot_keys import MAX_BROADCAST_KEYS
 from wardlake.operators.projection import named
+from wardlake.operators.tally import Tally
+from wardlake.sources.folder import Folder
+from wardlake.sources.scratch import checkpoint_folder
 from wardlake.sources.store import Store
+from wardlake.sources.table import Table
 from wardlake.streaming.runner import Runner, upsert
 
 ALERTS = "readmission_alerts"
 
+# Gaps count between dates, so no readmission begins this long after a discharge.
+_REACH = timedelta(days=READMISSION_DAYS + 1)
+
 
 def readmission_alerts(runner: Runner, encounters: DataFrame) -> StreamingQuery:
     """Keep one row in `live.readmission_alerts` for each stay that is a readmission.
@@ -26,28 +37,62 @@ def readmission_alerts(runner: Runner, encounters: DataFrame) -> StreamingQuery:
 
 
 def _revise(store: Store, changed_stays: DataFrame) -> None:
-    """Work out the alerts of the patients with a changed stay, and write those that differ."""
+    """Work out the alerts near the changed stays, and write those that differ.
+
+    A change matters to the stays that reach it and to what those reach. Only that stretch of each
+    patient's history is read, and both tables are sorted by time, so most of their files are not.
+    """
     stays, alerts = store.table("live", "stays"), store.table("live", ALERTS)
     changed = upsert(stays, changed_stays)
-    patients, at_most = changed.select("patient_id").distinct(), changed.count()
-
-    def theirs(rows: DataFrame) -> DataFrame:
-        return filter_by_keys(rows, patients, at_most, keep=True)
-
-    due = (
-        with_outcome(theirs(stays.read(changed_stays.schema)))
-        .where("readmitted_30d")
-        .select(
-            "patient_id",
-            *named(admitted_at=F.col("next_admit"), previous_discharge=F.col("end_datetime")),
-            "days_to_readmit",
-        )
-    )
+    stored = stays.read(changed_stays.schema)
+    start, end, admitted = map(F.col, ("start_datetime", "end_datetime", "admitted_at"))
     alerts.compact_if_due()
-    standing = theirs(alerts.read_or_empty(due.schema)).select(
-        *alerts.key, F.col("previous_discharge").alias("_standing")
-    )
-    differences = due.join(standing, alerts.key, "full").where(
-        ~F.col("previous_discharge").eqNullSafe(F.col("_standing"))
-    )
-    alerts.upsert(differences, delete_where=F.col("previous_discharge").isNull())
+
+    def reaches(since: Column, until: Column) -> Column:
+        return (start <= until) & ((start >= since) | (end >= since - _REACH))
+
+    with checkpoint_folder(store.spark).workspace() as work:
+        changes = _Periods(work / "changes", changed, since=start, until=start)
+        reaching = changes.pick(stored, reaches)
+        context = _Periods(work / "context", reaching, start, F.greatest(start, end + _REACH))
+        due = _alerts(context.pick(stored, start.between))
+        standing = context.pick(alerts.read_or_empty(due.schema), admitted.between)
+        # Admissions before the changes are as they were, and may follow a stay outside the context.
+        due, standing = (
+            changes.pick(rows, lambda since, _: admitted >= since) for rows in (due, standing)
+        )
+        alerts.upsert(_differences(due, standing, alerts.key), F.isnull("previous_discharge"))
+
+
+def _alerts(stays: DataFrame) -> DataFrame:
+    times = named(admitted_at=F.col("next_admit"), previous_discharge=F.col("end_datetime"))
+    followed = with_outcome(stays).where("readmitted_30d")
+    return followed.select("patient_id", *times, "days_to_readmit")
+
+
+def _differences(due: DataFrame, standing: DataFrame, key: list[str]) -> DataFrame:
+    """The alerts to write; those to withdraw have only their key."""
+    before = standing.select(*key, F.col("previous_discharge").alias("_standing"))
+    unchanged = F.col("previous_discharge").eqNullSafe(F.col("_standing"))
+    return due.join(before, key, "full").where(~unchanged)
+
+
+class _Periods:
+    """For each patient of some rows, the time from their least `since` to their greatest `until`."""
+
+    def __init__(self, folder: Folder, rows: DataFrame, since: Column, until: Column):
+        tally = Tally()
+        periods = tally.watch(
+            rows.groupBy("patient_id").agg(*named(since=F.min(since), until=F.max(until))),
+            patients=F.count("*"),
+            since=F.unix_micros(F.min("since")),
+            until=F.unix_micros(F.max("until")),
+        )
+        stored, overall = Table(folder).overwrite(periods), tally.result()
+        self._each = F.broadcast(stored) if overall["patients"] <= MAX_BROADCAST_KEYS else stored
+        self._overall = [F.timestamp_micros(F.lit(overall[end])) for end in ("since", "until")]
+
+    def pick(self, rows: DataFrame, within: Callable[[Column, Column], Column]) -> DataFrame:
+        """The rows `within` their patient's period. The span of all periods prunes the scan."""
+        paired = rows.where(within(*self._overall)).join(self._each, "patient_id")
+        return paired.where(within(F.col("since"), F.col("until"))).select(rows.columns)
