@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardlake.clock import Clock
 from wardlake.gold.patients import patient_summary
 from wardlake.gold.publish import BUILD_TIME, SUMMARY_INPUTS
+from wardlake.governance.audit import READ, WRITE, Trail
 from wardlake.operators.hot_keys import filter_by_keys
 from wardlake.operators.projection import stack_by_name
 from wardlake.sources.progress import Progress
@@ -40,6 +41,8 @@ def refresh_summary(store: Store, silver: Mapping[str, DataFrame], clock: Clock)
     run = Progress(store, JOB, f"{len(history):09d}")
     sizes = {name: rows.groupBy(_BATCH).count() for name, rows in silver.items()}
     batches = _batches_of(run).overwrite(stack_by_name(sizes, "entity"))
+    trail, read = Trail(store, clock, JOB), dict(batches.groupBy("entity").sum("count").collect())
+    trail.log(*((READ, "silver", name, read.get(name, 0)) for name in silver))
 
     def summarise(tables: Mapping[str, DataFrame]) -> DataFrame:
         summary = patient_summary(*(tables[name] for name in SUMMARY_INPUTS), clock.today)
@@ -59,6 +62,7 @@ def refresh_summary(store: Store, silver: Mapping[str, DataFrame], clock: Clock)
             table.upsert(summarise(theirs))
     else:
         touched = table.overwrite(summarise(silver)).select("patient_id")
+    trail.log((WRITE, "gold", "patient_summary", touched.count()))
     run.once("applied", lambda: {"last_batch": batches.agg(F.max("batch_id")).first()[0]})
     return touched
 

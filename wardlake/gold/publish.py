@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from wardlake.clock import Clock
 from wardlake.functions.values import ratio_or_zero
 from wardlake.gold import population
 from wardlake.gold.patients import patient_features, patient_summary
+from wardlake.governance.audit import READ, WRITE, Trail
+from wardlake.operators.projection import stack_by_name
 from wardlake.operators.tally import Tally
 from wardlake.session import run_in_parallel
 from wardlake.sources.extract import Source
@@ -35,12 +38,15 @@ class GoldPublisher:
 
     Each method writes the table of its name and returns it as stored; figures about the patient
     tables are kept in `reports`. Once the summary is written, later tables build on that copy.
+    Building a patient-level table logs its reads to the audit `trail` first, and its write once
+    that has succeeded.
     """
 
-    def __init__(self, store: Store, source: Source, clock: Clock):
+    def __init__(self, store: Store, source: Source, clock: Clock, trail: Trail | None = None):
         self.store = store
         self.silver = source.silver
         self.clock = clock
+        self.trail = trail or Trail(store, clock, "build_gold")
         self.reports: dict[str, dict] = {}
         self._stored_summary: DataFrame | None = None
 
@@ -58,10 +64,12 @@ class GoldPublisher:
         return self.reports
 
     def patient_summary(self) -> DataFrame:
+        self._log_reads(SUMMARY_INPUTS)
         self._stored_summary = self._write_patients("patient_summary", self._fresh_summary())
         return self._stored_summary
 
     def patient_features(self) -> DataFrame:
+        self._log_reads(FEATURE_INPUTS + (SUMMARY_INPUTS if self._stored_summary is None else ()))
         inputs = map(self.silver, FEATURE_INPUTS)
         return self._write_patients(
             "patient_features",
@@ -91,6 +99,11 @@ class GoldPublisher:
     def _summary(self) -> DataFrame:
         return self._fresh_summary() if self._stored_summary is None else self._stored_summary
 
+    def _log_reads(self, entities: Sequence[str]) -> None:
+        sizes = {entity: self.silver(entity).agg(F.count("*")) for entity in entities}
+        counted = dict(stack_by_name(sizes, "entity").collect())
+        self.trail.log(*((READ, "silver", entity, counted[entity]) for entity in entities))
+
     def _write_patients(self, name: str, rows: DataFrame, **figures: Column) -> DataFrame:
         tally = Tally()
         rows = tally.watch(
@@ -101,5 +114,6 @@ class GoldPublisher:
         )
         stored = self.store.table("gold", name).overwrite(rows)
         self.reports[name] = tally.result()
+        self.trail.log((WRITE, "gold", name, self.reports[name]["rows_written"]))
         log.info("gold %s: %s", name, self.reports[name])
         return stored

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 from typing import Any
 
@@ -14,6 +15,7 @@ from wardlake.operators.projection import named
 from wardlake.sources.literal import literal_rows
 from wardlake.sources.schemas import ACCESS_EVENTS
 from wardlake.sources.store import Store
+from wardlake.sources.table import Table
 
 READ, WRITE, DELETE = "READ", "WRITE", "DELETE"
 DEFAULT_CATALOG = "clinical"
@@ -27,6 +29,9 @@ REPORT_DAYS = 30
 _REQUIRED = ("event_timestamp", "user_name", "action")
 _FINGERPRINT_DIGITS = 16
 
+# An action, the layer and table that it concerned, and the number of rows.
+Access = tuple[str, str, str, int]
+
 
 def as_log_entries(events: DataFrame) -> DataFrame:
     """Reported accesses as the log keeps them. Query text can quote patients, so it is hashed."""
@@ -64,7 +69,7 @@ class AuditLog:
 
     def __init__(self, store: Store):
         self.spark = store.spark
-        self._table = store.table("governance", "audit_log")
+        self._table = _log_table(store)
         if not self._table.exists():
             self._table.append(as_log_entries(literal_rows(self.spark, [], ACCESS_EVENTS)))
 
@@ -89,6 +94,35 @@ class AuditLog:
         self.record([access_event(Clock.current(), user, action, layer, table, **details)])
 
 
+@dataclass(frozen=True)
+class Trail:
+    """Logs the accesses of one run of a job.
+
+    A `resumable` run has a session of its own, and logs the same accesses once, however often a
+    stop makes it repeat them.
+    """
+
+    store: Store
+    clock: Clock
+    job: str
+    user: str = SERVICE_USER
+    resumable: bool = False
+
+    def log(self, *accesses: Access) -> None:
+        session = f"{self.job}-{self.clock.batch_id}" if self.resumable else None
+        details = {"session_id": session, "notes": f"job {self.job}"}
+        events = (
+            access_event(self.clock, self.user, *what, row_count=rows, **details)
+            for *what, rows in accesses
+        )
+        entries = as_log_entries(literal_rows(self.store.spark, events, ACCESS_EVENTS))
+        _log_table(self.store).append(entries, session and "-".join([session, *accesses[0][:3]]))
+
+
+def _log_table(store: Store) -> Table:
+    return store.table("governance", "audit_log")
+
+
 def sensitive_accesses(entries: DataFrame, as_of: date, days: int = REPORT_DAYS) -> DataFrame:
     """Every access to bronze or silver since midnight `days` before `as_of`, newest first."""
     since = datetime.combine(as_of - timedelta(days), time.min, timezone.utc)

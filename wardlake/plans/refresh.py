@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from wardlake.bronze.ingest import IncrementalIngest, ingest
 from wardlake.clock import Clock
 from wardlake.gold.publish import GoldPublisher
-from wardlake.governance.audit import READ, SERVICE_USER, WRITE, AuditLog, access_event
+from wardlake.governance.audit import READ, WRITE, Trail
 from wardlake.governance.masking import PERSONAL_COLUMNS, publish_masked
 from wardlake.model.boosting import Settings
 from wardlake.model.explain import publish_risk_factors
@@ -27,9 +27,6 @@ from wardlake.sources.progress import Progress
 from wardlake.sources.schemas import ENTITIES
 from wardlake.sources.store import Store
 
-# An action, the layer and table that it concerned, and the number of rows.
-Access = tuple[str, str, str, int]
-
 
 class TableRefresh:
     """Takes landed files through bronze and silver to the gold tables.
@@ -44,6 +41,7 @@ class TableRefresh:
         self.new_only = new_only
         self.salt = salt
         self._progress = Progress(store, "refresh_tables", clock.batch_id)
+        self._trail = Trail(store, clock, self._progress.job, resumable=True)
 
     def run(self, files: DataFrame) -> dict:
         """Returns the steps' reports.
@@ -73,7 +71,7 @@ class TableRefresh:
         else:
             report = ingest(self.store, files, self.clock)
         if report:
-            self._audit("bronze", (WRITE, "bronze", "patient", report["rows"]["Patient"]))
+            self._trail.log((WRITE, "bronze", "patient", report["rows"]["Patient"]))
         return report
 
     def _silver(self) -> dict:
@@ -87,8 +85,7 @@ class TableRefresh:
         if entity in PERSONAL_COLUMNS:
             publish_masked(self.store, self.store, entity, self.salt)
         if entity == "patient":
-            self._audit(
-                "silver",
+            self._trail.log(
                 (READ, "bronze", "patient", report["rows_read"]),
                 (WRITE, "silver", "patient", report["rows_written"]),
                 (WRITE, "silver", "patient_masked", report["rows_written"]),
@@ -96,23 +93,7 @@ class TableRefresh:
         return report
 
     def _gold(self) -> dict:
-        reports = GoldPublisher(self.store, self.store, self.clock).publish_all()
-        patients = reports["patient_summary"]["rows_written"]
-        self._audit(
-            "gold",
-            (READ, "silver", "patient", patients),
-            (WRITE, "gold", "patient_summary", patients),
-            (READ, "gold", "patient_summary", patients),
-            (WRITE, "gold", "patient_features", patients),
-        )
-        return reports
-
-    def _audit(self, step: str, *accesses: Access) -> None:
-        """Log a step's accesses under a name of its own, so that repeating it logs them once."""
-        session = f"{self._progress.job}-{self._progress.run_id}"
-        event = partial(access_event, self.clock, SERVICE_USER, session_id=session)
-        events = (event(*what, row_count=rows) for *what, rows in accesses)
-        AuditLog(self.store).record(events, f"{session}-{step}")
+        return GoldPublisher(self.store, self.store, self.clock, self._trail).publish_all()
 
 
 def refresh_model(
@@ -125,7 +106,8 @@ def refresh_model(
     run = Progress(store, "refresh_model", clock.batch_id)
 
     def build_features() -> dict:
-        publisher = GoldPublisher(store, source, clock)
+        trail = Trail(store, clock, run.job, resumable=True)
+        publisher = GoldPublisher(store, source, clock, trail)
         publisher.patient_features()
         return publisher.reports
 
