@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.gold.publish import BUILD_TIME
 from wardlake.model.features import LABEL
+from wardlake.plans.reconcile import load_and_reconcile
 from wardlake.plans.refresh import TableRefresh, refresh_model
 from wardlake.sources.extract import EXTRACT_CLOCK, Extract
 from wardlake.sources.store import Store
@@ -19,6 +20,12 @@ def run_bundles_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.gold("patient_features").drop(BUILD_TIME)
 
 
+def reconcile_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed bundles into silver; returns what became of each file's entries."""
+    files = Extract(spark, data_dir).bundle_files()
+    return load_and_reconcile(Store.scratch(spark), files, EXTRACT_CLOCK)
+
+
 def run_silver_to_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model from silver; returns every patient's outcome, set, score and main factors."""
     store = Store.scratch(spark)
