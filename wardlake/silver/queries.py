@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.silver import merge, parse, profile
+from wardlake.silver.history import publish_patient_history
 from wardlake.silver.load import LOAD_TIME, SilverLoader, quarantine_rows
 from wardlake.sources.extract import EXTRACT_CLOCK, Extract
 from wardlake.sources.schemas import CLINICAL_ENTITIES, VISIT_ENTITIES
@@ -22,6 +23,11 @@ def build_silver_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "patient")
 
 
+def patient_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's demographics as periods, with the columns that changed between them."""
+    return publish_patient_history(Store.scratch(spark), Extract(spark, data_dir))
+
+
 def build_silver_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnoses with their SNOMED and ICD-10 codes."""
     return _load(spark, data_dir, "condition")

@@ -16,11 +16,15 @@ _LINKED_AS_PATIENT = ("AllergyIntolerance", "Immunization")
 _IDS = f"id variant, subject {REFERENCE}, patient {REFERENCE}, encounter {REFERENCE}"
 
 
+def patient_link(resource_type: str) -> str:
+    """The field in which a resource of this type refers to its patient."""
+    return "patient" if resource_type in _LINKED_AS_PATIENT else "subject"
+
+
 def _patient_id(resource: Column, resource_type: str) -> Column:
     if resource_type == "Patient":
         return fhir.text(resource, "id")
-    path = "patient" if resource_type in _LINKED_AS_PATIENT else "subject"
-    return F.nullif(fhir.link(resource, path), F.lit(""))
+    return F.nullif(fhir.link(resource, patient_link(resource_type)), F.lit(""))
 
 
 def by_type(choices: dict[str, Column]) -> Column:
