@@ -5,16 +5,29 @@ All names, record numbers, users and the salt are made up for these tests.
 
 from hashlib import sha256
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import CLOCK, at, records, silver, stay, stopped_before_note, values
+from tests.support import (
+    CLOCK,
+    at,
+    read_rows,
+    records,
+    silver,
+    stay,
+    stopped_before_note,
+    values,
+)
+from wardlake.gold.publish import GoldPublisher
 from wardlake.governance import audit, grants, identity, lineage, masking, queries, retention, tags
 from wardlake.governance.catalog import Catalog
 from wardlake.sources import schemas
+from wardlake.sources.extract import Extract
 from wardlake.sources.literal import literal_rows
 from wardlake.sources.store import Store
+from wardlake.sources.table import Table
 
 ANNA = {"patient_id": "a", "family_name": "Müller", "given_name": "", "city": "Bern", "race": "x"}
 
@@ -135,6 +148,41 @@ def test_guarded_access_follows_the_grants_and_logs_every_attempt(spark, store):
     assert violations == values(log.where("notes = 'refused'"), "user_name", "action")
 
 
+def test_each_user_gets_from_the_guard_what_their_groups_allow(spark, tiny_extract):
+    members = read_rows(tiny_extract, "group_members")
+    engineers, analysts = (
+        {row["user_name"] for row in members if row["group_name"] == group}
+        for group in (grants.OWNERS, grants.ANALYSTS)
+    )
+    outcomes = records(queries.enforce_group_grants(spark, tiny_extract))
+    assert len(outcomes) == 17 * len({row["user_name"] for row in members})
+    for row in outcomes:
+        user, name = row["user_name"], (row["schema_name"], row["table_name"])
+        is_granted = name[0] == "gold" and name[1] in grants.ANALYST_TABLES
+        assert row["allowed"] == (user in engineers or (user in analysts and is_granted))
+        assert "birth_date" not in row["columns"] or user in engineers
+        if name in (("bronze", "patient"), ("gold", "patient_summary")) or not row["allowed"]:
+            assert (row["row_count"] > 0) == row["allowed"]
+
+
+def test_a_feature_build_logs_each_table_once_with_its_size(spark, tiny_extract):
+    sizes = {name: str(len(read_rows(tiny_extract, f"silver_{name}"))) for name in schemas.ENTITIES}
+    log = queries.audit_feature_build(spark, tiny_extract)
+    assert values(log, "action", "schema_name", "table_name", "row_count") == [
+        *(("READ", "silver", *size) for size in sorted(sizes.items())),
+        *(("WRITE", "gold", f"patient_{name}", sizes["patient"]) for name in ("features", "summary")),
+    ]
+    details = log.select("user_name", "catalog_name", "session_id", "query_hash").distinct()
+    assert values(details) == [("pipeline_service_account", "clinical", "local", None)]
+
+
+def test_a_failed_build_logs_its_reads_but_no_write(spark, store, tiny_extract):
+    publisher = GoldPublisher(store, Extract(spark, tiny_extract), CLOCK)
+    with patch.object(Table, "overwrite", side_effect=OSError), pytest.raises(OSError):
+        publisher.patient_features()
+    assert values(audit.AuditLog(store).read(), "action") == [("READ",)] * 6
+
+
 def test_the_audit_log_only_grows_and_never_holds_query_text(spark, store):
     log = audit.AuditLog(store)
     assert log.read().isEmpty() and "query_hash" in log.read().columns

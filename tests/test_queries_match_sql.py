@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns the same rows as that SQL."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -13,6 +15,7 @@ from wardlake.model import queries as model
 from wardlake.model import sql as model_sql
 from wardlake.quality import queries as quality
 from wardlake.quality import sql as quality_sql
+from wardlake.session import map_in_parallel
 from wardlake.silver import queries as silver
 from wardlake.silver import sql as silver_sql
 from wardlake.streaming import queries as streaming
@@ -64,7 +67,7 @@ STATED_IN_SQL = {
     governance.masking_leak_scan: governance_sql.MASKING_LEAKS,
     governance.analyst_patient_summary: governance_sql.ANALYST_SUMMARY,
     governance.register_catalog_tables: governance_sql.CATALOG_INVENTORY,
-    governance.enforce_group_grants: governance_sql.ACCESS_DECISIONS,
+    governance.export_patient_bundles: governance_sql.PATIENT_BUNDLES,
     governance.append_audit_log: governance_sql.AUDIT_LOG,
     governance.audit_sensitive_access_report: governance_sql.SENSITIVE_ACCESSES,
     governance.audit_patient_access_summary: governance_sql.PATIENT_DATA_USERS,
@@ -94,3 +97,14 @@ STATED_IN_SQL = {
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, extract, query):
     assert_matches_sql(query(spark, extract), STATED_IN_SQL[query], extract)
+
+
+def test_the_queries_also_match_on_tables_with_nulls_and_repeats(spark, extract):
+    odd = Path(extract).with_name("odd")
+    if not odd.exists():
+        pytest.skip("the samples hold no folder of odd tables")
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, str(odd)), STATED_IN_SQL[query], str(odd))
+
+    map_in_parallel(spark, compare, (q for q in STATED_IN_SQL if q.__module__ != streaming.__name__))

@@ -8,12 +8,18 @@ themselves is the job of the file system's permissions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.governance.audit import READ, WRITE, AuditLog
-from wardlake.operators.projection import named
+from wardlake.clock import Clock
+from wardlake.functions.fhir import INGESTED_TYPES
+from wardlake.governance.audit import READ, WRITE, AuditLog, access_event
+from wardlake.operators.projection import named, stack_by_name
+from wardlake.session import map_in_parallel
+from wardlake.sources.extract import Source
 from wardlake.sources.literal import literal_rows
 from wardlake.sources.store import Store
 
@@ -30,6 +36,13 @@ ANALYST_TABLES = (
 HIDDEN_FROM_ANALYSTS = ("birth_date", "race", "ethnicity")
 
 _REQUEST = ("user_name", "action", "schema_name", "table_name")
+_RESOURCE_TYPES = {resource_type.lower(): resource_type for resource_type in INGESTED_TYPES}
+_OUTCOMES = """
+    groups string, schema_name string, table_name string, allowed boolean, row_count bigint,
+    columns string"""
+
+# A table's layer and its name there.
+Name = tuple[str, str]
 
 
 def reader_groups(layer: str, table: str) -> list[str]:
@@ -99,34 +112,99 @@ def violations(entries: DataFrame, members: DataFrame) -> DataFrame:
 
 
 class GuardedStore:
-    """The store as one user may use it. Every attempt is logged, whether allowed or refused."""
+    """The store as one user may use it. Every attempt is logged, whether allowed or refused.
+
+    Tables go by their catalog names. Bronze and silver come from `source`, if one is given.
+    """
 
-    def __init__(self, store: Store, members: DataFrame, user: str):
+    def __init__(self, store: Store, members: DataFrame, user: str, source: Source | None = None):
         self._store = store
-        self._members = members
+        self._source = source or store
+        self._members = members.where(F.col("user_name") == user)
         self._user = user
         self._audit = AuditLog(store)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The table, less the columns hidden from the user. Bronze tables go by resource type."""
-        group = self._authorise(READ, layer, table)
-        if layer == "bronze":
-            return self._store.bronze(table)
-        rows = self._store.table(layer, table).read()
-        return rows if group == OWNERS else rows.drop(*HIDDEN_FROM_ANALYSTS)
+        """The table, less the columns hidden from the user; without a grant, `PermissionError`."""
+        return self._open(layer, table, self._require(READ, layer, table))
+
+    def read_permitted(self, names: Sequence[Name]) -> dict[Name, DataFrame]:
+        """Ask for several tables at once; returns those that the user is given."""
+        granted = self._authorise(READ, names)
+        return {name: self._open(*name, granted[name]) for name in names if granted[name]}
 
     def overwrite(self, layer: str, table: str, rows: DataFrame) -> None:
         """Replace a silver or gold table; bronze is written by ingestion alone."""
-        self._authorise(WRITE, layer, table)
+        self._require(WRITE, layer, table)
         if layer == "bronze":
             raise ValueError("bronze tables are only ever appended to")
         self._store.table(layer, table).overwrite(rows)
 
-    def _authorise(self, action: str, layer: str, table: str) -> str:
-        request = _text_rows(self._store.spark, _REQUEST, [(self._user, action, layer, table)])
-        group = decide(request, self._members).first()["granted_to"]
-        outcome = f"granted to {group}" if group else "refused"
-        self._audit.record_one(self._user, action, layer, table.lower(), notes=outcome)
-        if not group:
+    def unguarded(self) -> Store:
+        """The store itself, to run jobs on, for a user who may write to every layer."""
+        if not all(self._authorise(WRITE, [(layer, "*") for layer in LAYERS]).values()):
+            raise PermissionError(f"{self._user} may not run jobs; only {OWNERS} may")
+        return self._store
+
+    def _open(self, layer: str, table: str, group: str) -> DataFrame:
+        if layer == "bronze":
+            if table.lower() not in _RESOURCE_TYPES:
+                raise ValueError(f"there is no table bronze.{table}")
+            return self._source.bronze(_RESOURCE_TYPES[table.lower()])
+        if layer == "silver":
+            return self._source.silver(table, as_stored=True)
+        rows = self._store.table(layer, table).read()
+        return rows if group == OWNERS else rows.drop(*HIDDEN_FROM_ANALYSTS)
+
+    def _require(self, action: str, layer: str, table: str) -> str:
+        if not (group := self._authorise(action, [(layer, table)])[layer, table]):
             raise PermissionError(f"{self._user} may not {action.lower()} {layer}.{table}")
         return group
+
+    def _authorise(self, action: str, names: Sequence[Name]) -> dict[Name, str | None]:
+        asked = [(self._user, action, *name) for name in names]
+        decided = decide(_text_rows(self._store.spark, _REQUEST, asked), self._members).collect()
+        granted = {(row.schema_name, row.table_name): row.granted_to for row in decided}
+        event = partial(access_event, Clock.current(), self._user, action)
+        self._audit.record(
+            event(layer, table.lower(), notes=f"granted to {group}" if group else "refused")
+            for (layer, table), group in granted.items()
+        )
+        return granted
+
+
+def effective_access(
+    store: Store, members: DataFrame, names: Sequence[Name], source: Source | None = None
+) -> DataFrame:
+    """What each user really gets of each table: `allowed`, and its `row_count` and `columns`.
+
+    Users in the same groups of the policy are treated alike, so one of each such kind asks a
+    `GuardedStore` for all tables, and the outcome holds for the rest. The attempts are logged.
+    """
+    in_policy = F.when(F.col("group_name").isin(OWNERS, ANALYSTS), F.col("group_name"))
+    groups = F.array_join(F.sort_array(F.collect_set(in_policy)), ",")
+    users = members.groupBy("user_name").agg(groups.alias("groups"))
+    guards = {
+        kind: GuardedStore(store, members, user, source)
+        for kind, user in users.groupBy("groups").agg(F.min("user_name")).collect()
+    }
+
+    def attempt(kind: str) -> list[dict]:
+        given = guards[kind].read_permitted(names)
+        sizes = {".".join(name): rows.agg(F.count("*")) for name, rows in given.items()}
+        counted = dict(stack_by_name(sizes, "name").collect()) if given else {}
+        return [
+            {
+                "groups": kind,
+                "schema_name": name[0],
+                "table_name": name[1],
+                "allowed": name in given,
+                "row_count": counted.get(".".join(name), 0),
+                "columns": ",".join(given[name].columns) if name in given else "",
+            }
+            for name in names
+        ]
+
+    outcomes = chain.from_iterable(map_in_parallel(store.spark, attempt, guards))
+    per_kind = literal_rows(store.spark, outcomes, _OUTCOMES)
+    return users.join(F.broadcast(per_kind), "groups").select("user_name", *per_kind.columns)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.clock import parse_instant
 from wardlake.functions.fhir import CORE_TYPES
-from wardlake.gold.publish import GoldPublisher
+from wardlake.gold.publish import GOLD_TABLES, GoldPublisher
 from wardlake.governance import audit, grants, identity, lineage, retention
 from wardlake.governance.catalog import Catalog
+from wardlake.governance.export import export_bundles
 from wardlake.governance.masking import PERSONAL_COLUMNS, all_leaks, publish_masked
 from wardlake.governance.tags import annotate, describe_columns
 from wardlake.operators.projection import stack_by_name
@@ -18,6 +19,7 @@ from wardlake.sources.schemas import ENTITIES
 from wardlake.sources.store import Store
 
 RETENTION_CUT_OFF = parse_instant("2020-01-01")
+PIPELINE_USER = "pipeline_service_account"
 
 
 def _log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +78,29 @@ def register_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_group_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide each requested access by the user's groups: `allowed`, and through which group."""
-    members = Extract(spark, data_dir).read("group_members")
-    return grants.access_decisions(_log_entries(spark, data_dir), members)
+    """Ask for every table of the three layers through the guard; returns what each user gets."""
+    store, extract = Store.scratch(spark), Extract(spark, data_dir)
+    GoldPublisher(store, extract, EXTRACT_CLOCK).publish_all()
+    layers = {"bronze": map(str.lower, CORE_TYPES), "silver": ENTITIES, "gold": GOLD_TABLES}
+    names = [(layer, table) for layer, tables in layers.items() for table in tables]
+    return grants.effective_access(store, extract.read("group_members"), names, extract)
+
+
+def audit_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the patient summary and the features alone; returns the audit log that this leaves."""
+    store = Store.scratch(spark)
+    trail = audit.Trail(store, EXTRACT_CLOCK, "build_features", PIPELINE_USER)
+    publisher = GoldPublisher(store, Extract(spark, data_dir), EXTRACT_CLOCK, trail)
+    publisher.patient_summary()
+    publisher.patient_features()
+    return audit.AuditLog(store).read()
+
+
+def export_patient_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each patient's current bronze records as pages of FHIR bundles."""
+    store = Store.scratch(spark)
+    target = (store.root / "export").path
+    return export_bundles(store, Extract(spark, data_dir), target, EXTRACT_CLOCK)
 
 
 def append_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:

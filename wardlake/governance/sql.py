@@ -1,6 +1,6 @@
 """What the governance queries return, stated plainly in DuckDB SQL. The tests compare the two."""
 
-from wardlake.bronze.sql import LANDING_FIGURES
+from wardlake.bronze.sql import DOCUMENTS, INGESTED_TYPES, LANDING_FIGURES
 from wardlake.gold import sql as gold
 
 MASKED_PATIENTS = """
@@ -107,13 +107,11 @@ FROM (
     GROUP BY ALL)
 """
 
-ACCESS_DECISIONS = f"SELECT *, granted_to IS NOT NULL AS allowed FROM ({_GRANTED})"
-
 GRANT_VIOLATIONS = f"""
 SELECT user_name, action, schema_name, table_name, request_count AS violation_count, first_access,
        last_access
-FROM ({ACCESS_DECISIONS})
-WHERE NOT allowed
+FROM ({_GRANTED})
+WHERE granted_to IS NULL
 """
 
 LINEAGE_REACH = f"""
@@ -177,3 +175,33 @@ SELECT patient_id, min(other) AS cluster_id, count(*) AS cluster_size
 FROM connected
 GROUP BY patient_id
 """
+
+
+def _string(path: str) -> str:
+    return f"nullif(if(json_type(doc, '$.{path}') = 'VARCHAR', doc ->> '$.{path}', NULL), '')"
+
+
+PATIENT_BUNDLES = f"""
+WITH named AS (
+    SELECT *, {_string("id")} AS id,
+           if(resource_type = 'Patient', id, regexp_replace(
+               if(resource_type IN ('AllergyIntolerance', 'Immunization'),
+                  {_string("patient.reference")}, {_string("subject.reference")}),
+               '^(urn:uuid:|Patient/)', '')) AS patient_id
+    FROM ({DOCUMENTS}) WHERE resource_type IN ({INGESTED_TYPES})),
+kept AS (
+    FROM named WHERE patient_id IN (SELECT id FROM named WHERE resource_type = 'Patient')
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY patient_id, resource_type, id, if(id IS NULL, raw_json, '')
+        ORDER BY ingestion_timestamp DESC, source_file DESC, raw_json DESC)),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY patient_id
+        ORDER BY resource_type <> 'Patient', resource_type, raw_json) AS number
+    FROM kept)
+SELECT patient_id, (number - 1) // 100 + 1 AS page, count(*) AS entry_count,
+       '{{"resourceType":"Bundle","type":"collection","entry":['
+           || string_agg('{{"resource":' || raw_json || '}}', ',' ORDER BY number)
+           || ']}}' AS bundle_json
+FROM numbered
+GROUP BY 1, 2
+"""
