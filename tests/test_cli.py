@@ -8,7 +8,7 @@ from tests.support import land, read_rows, values, write_rows
 from wardlake.cli import main
 from wardlake.clock import Clock
 from wardlake.reports import REPORTS, Inputs
-from wardlake.sources.schemas import ACCESS_EVENTS
+from wardlake.sources.schemas import ACCESS_EVENTS, GROUP_MEMBERS
 from wardlake.sources.store import Store
 
 RUN_TIME = "2025-01-01"
@@ -65,6 +65,26 @@ def test_every_report_can_be_drawn_from_a_store(built, extract, name):
     assert REPORTS[name](Inputs(built, Clock.at(RUN_TIME), f"{extract}/{other}.parquet")).columns
 
 
+def test_a_user_is_held_to_their_grants(built, tmp_path, capsys):
+    members = tmp_path / "members.parquet"
+    groups = {"eve": "data_engineers", "ana": "analysts"}
+    write_rows(members, ({"user_name": u, "group_name": g} for u, g in groups.items()), GROUP_MEMBERS)
+
+    def run_as(user: str, *arguments: str) -> tuple[int, str]:
+        return run(built, *arguments, "--as-user", user, str(members)), capsys.readouterr().out
+
+    assert run_as("ana", "read", "bronze.patient") == run_as("ana", "report", "grants") == (1, "")
+    _, summary = run_as("ana", "read", "gold.patient_summary")
+    assert "patient_id" in summary and "birth_date" not in summary
+    assert "resourceType" in run_as("eve", "read", "bronze.patient")[1]
+    assert run_as("eve", "history")[0] == run_as("eve", "export", "--target", f"{tmp_path}/out")[0] == 0
+
+
+def test_the_model_refresh_logs_its_feature_build(built):
+    log = built.table("governance", "audit_log").read().where("notes = 'job refresh_model'")
+    assert values(log.groupBy("action").count()) == [("READ", 6), ("WRITE", 1)]
+
+
 def test_a_report_is_saved_whole(spark, built, tmp_path):
     assert run(built, "report", "contributions", "--output", str(tmp_path / "report")) == 0
     saved = spark.read.parquet(str(tmp_path / "report"))

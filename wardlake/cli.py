@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from wardlake import commands
 from wardlake.clock import Clock, parse_instant
 from wardlake.governance.audit import SERVICE_USER
-from wardlake.governance.grants import LAYERS
+from wardlake.governance.export import PAGE_SIZE
+from wardlake.governance.grants import LAYERS, GuardedStore
 from wardlake.model.boosting import Settings
+from wardlake.model.forest import MAX_TREES
 from wardlake.model.training import TUNED_DEPTHS, TUNED_ROUNDS
 from wardlake.reports import REPORTS
 from wardlake.session import build_session
-from wardlake.sources.schemas import CLINICAL_ENTITIES, ENTITIES
+from wardlake.sources.schemas import CLINICAL_ENTITIES, ENTITIES, GROUP_MEMBERS
 from wardlake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -37,7 +39,9 @@ _SALT = {
         "help": "file with a secret that goes into the hashes of the masked tables",
     }
 }
-_MODEL_SETTINGS = {
+_USER = {"--user": {"default": SERVICE_USER, "help": "whom the audit log names"}}
+_MAX_TREES = {"--max-trees": {"type": int, "default": MAX_TREES, "help": "largest model to accept"}}
+_MODEL_SETTINGS = _MAX_TREES | {
     "--rounds": {"type": int, "default": Settings.rounds, "help": "number of trees"},
     "--max-depth": {"type": int, "default": Settings.max_depth, "help": "depth of each tree"},
 }
@@ -49,10 +53,12 @@ _ARGUMENTS: dict[Callable, dict[str, dict]] = {
     commands.ingest: _LANDING | _NEW_ONLY,
     commands.census: _LANDING,
     commands.quarantine: _LANDING,
+    commands.reconcile: _LANDING,
     commands.silver: {
         "--tables": {"nargs": "+", "choices": _SILVER_TABLES, "default": _SILVER_TABLES},
         "--strict": {"action": "store_true", "help": "fail on a Patient row without an id"},
     },
+    commands.history: {},
     commands.merge: {"--since-batch": {"default": "", "help": "first batch id to merge"}},
     commands.dedup: {"table": {"choices": CLINICAL_ENTITIES}},
     commands.gold: {
@@ -61,19 +67,29 @@ _ARGUMENTS: dict[Callable, dict[str, dict]] = {
     commands.check: {"layers": {"nargs": "+", "choices": LAYERS}},
     commands.mask: _SALT,
     commands.register: {"--prefix": {"default": "", "help": "put before each schema's name"}},
+    commands.read: {"table": {"help": "<layer>.<table>"}},
+    commands.export: {
+        "--target": {"required": True, "help": "new folder for the bundles"},
+        "--page-size": {"type": int, "default": PAGE_SIZE, "help": "most resources per bundle"},
+        **_USER,
+    },
     commands.audit: {"--source": {"required": True, "help": "Parquet table of access events"}},
     commands.purge: {
         "--cut-off": {"required": True, "type": parse_instant, "help": "ISO 8601 time"},
-        "--user": {"default": SERVICE_USER, "help": "whom the audit log names"},
+        **_USER,
     },
     commands.train: _MODEL_SETTINGS,
     commands.cross_validate: _MODEL_SETTINGS,
     commands.tune: {
         "--depths": {"type": int, "nargs": "+", "default": TUNED_DEPTHS},
         "--rounds": {"type": int, "nargs": "+", "default": TUNED_ROUNDS},
+        **_MAX_TREES,
     },
     commands.baseline: {},
-    commands.import_model: {"--source": {"required": True, "help": "Parquet table of trees"}},
+    commands.import_model: {
+        "--source": {"required": True, "help": "Parquet table of trees"},
+        **_MAX_TREES,
+    },
     commands.score: {},
     commands.evaluate: {},
     commands.explain: {},
@@ -101,6 +117,13 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument(flag, **settings)
         own.add_argument("--run-time", type=Clock.at, help="ISO 8601 time to run as; default: now")
         own.add_argument("--output", help="new folder in which to save a resulting table whole")
+        own.add_argument(
+            "--as-user",
+            nargs=2,
+            metavar=("USER", "MEMBERS"),
+            required=command is commands.read,
+            help="apply this user's grants; MEMBERS is a Parquet table of group members",
+        )
     return parser
 
 
@@ -115,8 +138,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     clock = options.pop("run_time") or Clock.current()
     log.info("running %s with run time %s", command.__name__, clock.ingestion_timestamp)
     try:
+        if as_user := options.pop("as_user"):
+            user, path = as_user
+            members = store.spark.read.schema(GROUP_MEMBERS).parquet(path)
+            guarded = GuardedStore(store, members, user)
+            store = guarded if command is commands.read else guarded.unguarded()
         result = command(store, clock, **options)
-    except commands.ChecksFailed as failure:
+    except (commands.ChecksFailed, PermissionError) as failure:
         log.error("%s", failure)
         return 1
 

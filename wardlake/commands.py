@@ -19,6 +19,8 @@ from wardlake.gold.publish import SUMMARY_INPUTS, GoldPublisher
 from wardlake.governance import retention
 from wardlake.governance.audit import AuditLog
 from wardlake.governance.catalog import Catalog
+from wardlake.governance.export import export_bundles
+from wardlake.governance.grants import GuardedStore
 from wardlake.governance.masking import PERSONAL_COLUMNS, publish_masked
 from wardlake.model.baseline import Baseline
 from wardlake.model.boosting import Settings
@@ -29,21 +31,23 @@ from wardlake.model.scoring import publish_scores
 from wardlake.model.training import Trainer, record_evaluation
 from wardlake.operators.projection import stack_by_name
 from wardlake.plans import refresh as refreshes
+from wardlake.plans.reconcile import load_and_reconcile
 from wardlake.quality.checks import run_gate
 from wardlake.reports import REPORTS, Inputs
 from wardlake.session import map_in_parallel
+from wardlake.silver.history import publish_patient_history
 from wardlake.silver.load import SilverLoader, quarantine_rows
 from wardlake.silver.merge import deduplicate, merge_encounters, merge_patients
 from wardlake.sources import schemas
-from wardlake.sources.landing import read_landing, stream_landing
+from wardlake.sources.landing import read_landing
 from wardlake.sources.store import Store
 from wardlake.sources.streams import stream_files
 from wardlake.streaming import alerts, jobs
 from wardlake.streaming.runner import Runner
 
-# Each stream's job, and the schema of the Parquet files that feed it; bundles come as JSON files.
+# Each stream's job, and the schema of the Parquet files that feed it; bundles need only a folder.
 STREAMS = {
-    "bundles": (jobs.ingest_bundles, None),
+    "bundles": (jobs.follow_landing, None),
     "observations": (jobs.silver_observations, schemas.BRONZE),
     "patients": (jobs.current_patients, schemas.BRONZE),
     "encounter-volume": (jobs.encounter_volume, schemas.SILVER["encounter"]),
@@ -91,12 +95,22 @@ def quarantine(store: Store, clock: Clock, source: str) -> DataFrame:
     return _count_by(set_aside, "reason")
 
 
+def reconcile(store: Store, clock: Clock, source: str) -> DataFrame:
+    """Load a delivery into bronze and silver, and account for each of its files and entries."""
+    return load_and_reconcile(store, read_landing(store.spark, source), clock)
+
+
 def silver(store: Store, clock: Clock, tables: Sequence[str], strict: bool) -> dict:
     """Rebuild silver tables from bronze."""
     loader = SilverLoader(store, store, clock, strict)
     return dict(zip(tables, map_in_parallel(store.spark, loader.load, tables)))
 
 
+def history(store: Store, clock: Clock) -> dict:
+    """Rebuild silver.patient_history: what was on record about each patient, and when."""
+    return {"periods": publish_patient_history(store, store).count()}
+
+
 def merge(store: Store, clock: Clock, since_batch: str) -> DataFrame:
     """Merge bronze patients and visits into their silver tables, without a rebuild."""
     actions = {
@@ -142,6 +156,17 @@ def register(store: Store, clock: Clock, prefix: str) -> DataFrame:
     return inventory
 
 
+def read(store: GuardedStore, clock: Clock, table: str) -> DataFrame:
+    """Read a table, such as gold.patient_summary, as far as a user's groups allow."""
+    layer, _, name = table.partition(".")
+    return store.read(layer, name)
+
+
+def export(store: Store, clock: Clock, target: str, page_size: int, user: str) -> dict:
+    """Export every patient's current records from bronze as FHIR bundles."""
+    return {"bundles": export_bundles(store, store, target, clock, page_size, user).count()}
+
+
 def audit(store: Store, clock: Clock, source: str) -> dict:
     """Append the access events of a Parquet table to the audit log."""
     log = AuditLog(store)
@@ -165,9 +190,12 @@ def cross_validate(store: Store, clock: Clock, **settings: int) -> DataFrame:
     return trainer.cross_validate(store.gold("patient_features"))
 
 
-def tune(store: Store, clock: Clock, depths: Sequence[int], rounds: Sequence[int]) -> DataFrame:
+def tune(
+    store: Store, clock: Clock, depths: Sequence[int], rounds: Sequence[int], max_trees: int
+) -> DataFrame:
     """Compare tree depths and numbers of rounds, and save the best model."""
-    return Trainer(store, clock).tune(store.gold("patient_features"), depths, rounds)
+    trainer = Trainer(store, clock, Settings(rounds=max(rounds), max_trees=max_trees))
+    return trainer.tune(store.gold("patient_features"), depths, rounds)
 
 
 def baseline(store: Store, clock: Clock) -> dict:
@@ -178,10 +206,10 @@ def baseline(store: Store, clock: Clock) -> dict:
     return {"intercept": fitted.intercept, "weights": dict(zip(FEATURES, fitted.weights))}
 
 
-def import_model(store: Store, clock: Clock, source: str) -> dict:
+def import_model(store: Store, clock: Clock, source: str, max_trees: int) -> dict:
     """Save a table of trees fitted elsewhere as the model, prepared on gold.patient_features."""
     trees = store.spark.read.schema(schemas.MODEL_TREES).parquet(source)
-    forest = Forest(collect_trees(trees))
+    forest = Forest(collect_trees(trees, max_trees))
     Registry(store).save(READMISSION_MODEL, trees, Encoding.fit(store.gold("patient_features")))
     return {"trees": len(forest.trees)}
 
@@ -213,9 +241,8 @@ def stream(store: Store, clock: Clock, name: str, source: str, interval: str | N
     if job is jobs.risk_worklist:
         trees, encoding = Registry(store).read(READMISSION_MODEL)
         job = partial(job, trees=trees, encoding=encoding)
-    spark = store.spark
-    rows = stream_files(spark, source, schema) if schema else stream_landing(spark, source)
-    query = job(Runner(store, interval), rows)
+    feed = stream_files(store.spark, source, schema) if schema else source
+    query = job(Runner(store, interval), feed)
     query.awaitTermination()
     return {"stream_id": query.id}
 
