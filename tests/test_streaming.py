@@ -5,6 +5,7 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -147,7 +148,8 @@ def test_a_small_batch_leaves_the_old_stays_and_alerts_unread(spark, store):
     for name in ("stays", alerts.ALERTS):
         with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             store.table("live", name).compact()
-        *older, _ = sorted(Path(store.table("live", name).folder.path).glob("*.parquet"))
+        files = Path(store.table("live", name).folder.path).glob("*.parquet")
+        *older, _ = sorted(files, key=lambda file: max(pq.read_table(file)[1].to_pylist()))
         assert len(older) == 3
         # Their first page is ruined on purpose, so that only their footers can still be read.
         for file in older:
