@@ -24,7 +24,7 @@ from wardlake.llm import warc_files
 from wardlake.llm.batches import map_row_stream
 from wardlake.llm.documents import broadcast_if_few, text_or_empty
 from wardlake.operators.projection import named
-from wardlake.sources.folder import Folder
+from wardlake.sources.folder import Folder, arrow_location
 from wardlake.sources.scratch import materialize
 
 MIN_REVISIT_BYTES = 100
@@ -148,7 +148,7 @@ def read_records(folder: Folder, index: DataFrame | None = None) -> DataFrame:
 
     def fetch(entries: Iterator[tuple]) -> Iterator[tuple]:
         for archive, members in groupby(entries, itemgetter(0)):
-            system, path = warc_files.locate(f"{uri}/{archive}")
+            system, path = arrow_location(f"{uri}/{archive}")
             with system.open_input_file(path) as file:
                 for _, offset, length in members:
                     yield warc_files.open_member(file.read_at(length, offset))

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import BinaryIO
 from uuid import uuid4
 
-from pyarrow.fs import FileSystem
+from wardlake.sources.folder import arrow_location
 
 RECORD_END = b"\r\n\r\n"
 INDEX_SUFFIX = ".index.jsonl"
@@ -26,16 +26,10 @@ _CHUNK_BYTES = 1 << 20
 _GZIP_FRAMING = 31
 
 
-def locate(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path of a location as Hadoop writes it, which escapes nothing."""
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri("/" + rest.lstrip("/") if scheme == "file" else uri)
-
-
 @contextmanager
 def published(uri: str) -> Iterator[BinaryIO]:
     """Write a file that appears whole or not at all, so that a task can safely run twice."""
-    system, path = locate(uri)
+    system, path = arrow_location(uri)
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES) as stream:
         yield stream
@@ -87,7 +81,7 @@ def normalise_file(source: str, target: str, level: int) -> int:
     The source is inflated once, as a stream, and may be split into members in any way or not be
     compressed at all. The index appears after the archive, so it never points at a missing file.
     """
-    system, path = locate(source)
+    system, path = arrow_location(source)
     offset = records = 0
     with (
         system.open_input_file(path) as raw,
