@@ -1,5 +1,6 @@
 """MinHash components equal those of comparing all pairs."""
 
+import random
 from itertools import combinations
 
 import numpy as np
@@ -7,8 +8,10 @@ import pytest
 
 from tests.llm.support import documents, edited, prose, table, words
 from tests.support import assert_same_rows, values
+from tests.support import settings as settings_of
 from wardlake.llm.groups import components_within_groups
 from wardlake.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicates
+from wardlake.llm.stars import star_components
 
 
 def components_of(nodes, linked) -> dict:
@@ -64,6 +67,17 @@ def test_tiles_find_the_rare_links_of_a_large_group(spark):
     assert len(set(roots.values())) == len(set(expected.values()))
 
 
+def test_star_steps_join_chains_and_a_hub_that_span_many_tasks(spark):
+    names = random.Random(0).sample(range(10_000), 600)
+    chain, spokes, pairs = names[:200], names[200:500], names[500:]
+    links = [*zip(chain, chain[1:]), *((spokes[0], spoke) for spoke in spokes)]
+    links += 2 * [*zip(pairs[::2], pairs[1::2])]
+    components = [chain, spokes, *zip(pairs[::2], pairs[1::2])]
+    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = star_components(table(spark, links, "a long, b long").select("a", "b"), 100)
+    assert values(found) == sorted((node, min(nodes)) for nodes in components for node in nodes)
+
+
 def test_odd_rows(spark):
     long = prose(60_000, 3)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "A b"), (5, "a\tB "), (6, "a"), (7, "É"), (8, "é")]

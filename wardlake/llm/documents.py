@@ -15,6 +15,8 @@ from wardlake.sources.scratch import materialize
 
 DOC = "struct<doc_id: long, text_hash: long>"
 
+_DOCUMENTS_PER_FILE = 50_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -43,6 +45,12 @@ def broadcast_if_few(side: DataFrame, entries: int) -> DataFrame:
     return F.broadcast(side) if entries <= MAX_BROADCAST_KEYS else side
 
 
+def store_compactly(rows: DataFrame, documents: int) -> DataFrame:
+    """Write narrow rows about so many documents, in no more files than keep the cluster busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.coalesce(max(cores, documents // _DOCUMENTS_PER_FILE)))
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Remove the rows of `docs` that `verdicts` (doc, kept) rejects; all columns stay.
 

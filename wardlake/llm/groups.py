@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.batches import map_row_stream
 from wardlake.llm.documents import broadcast_if_few
-from wardlake.operators.components import connected_components
+from wardlake.llm.stars import star_components
 from wardlake.operators.projection import named
 from wardlake.sources.scratch import materialize
 
@@ -31,16 +31,20 @@ _MEMBER_OVERHEAD_BYTES = 64
 
 
 def components_within_groups(
-    members: DataFrame, comparison: Comparison, block_bytes: int
+    members: DataFrame,
+    comparison: Comparison,
+    block_bytes: int,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Rows (node, root) for the linked nodes among `members` (group, node, payload).
 
-    Groups and nodes are longs, and a node may be in many groups. Roots have a row too.
+    Groups and nodes are longs, and a node may be in many groups. Roots have a row too. `store`
+    writes the intermediate tables.
     """
     size = F.octet_length("payload") + _MEMBER_OVERHEAD_BYTES
-    members = materialize(members.withColumn("size", size))
+    members = store(members.withColumn("size", size))
     sizes = members.groupBy("group").agg(_blocks_for(F.sum("size"), block_bytes).alias("blocks"))
-    large = materialize(sizes.where(F.col("blocks") > 1))
+    large = store(sizes.where(F.col("blocks") > 1))
     large_count = large.count()
     members = members.join(broadcast_if_few(large, large_count), "group", "left")
 
@@ -48,22 +52,26 @@ def components_within_groups(
     block = F.zeroifnull(F.pmod(F.xxhash64("group", "node", "first"), F.col("blocks")))
     dealt = members.withColumn("first", F.explode(draws))
     dealt = dealt.withColumns({"second": block, "root": F.col("node")})
-    roots = _components(_spanning_forests(dealt, comparison))
+    roots = star_components(store(_spanning_forests(dealt, comparison)))
     if not large_count:
         return roots
 
     placed = members.where(F.isnotnull("blocks")).join(roots, "node", "left")
-    placed = materialize(placed.withColumn("root", F.coalesce("root", "node")))
-    further = _spanning_forests(_remaining_tiles(placed, block_bytes), comparison)
-    return _components(roots.union(further))
+    placed = store(placed.withColumn("root", F.coalesce("root", "node")))
+    layout = store(_layout(placed, block_bytes))
+    if not (unsettled := layout.count()):
+        return roots
+    tiles = _remaining_tiles(placed.join(broadcast_if_few(layout, unsettled), "group"))
+    further = store(_spanning_forests(tiles, comparison))
+    return star_components(roots.union(further)) if further.count() else roots
 
 
 def _blocks_for(size: Column, block_bytes: int) -> Column:
     return F.ceil(size / block_bytes)
 
 
-def _remaining_tiles(placed: DataFrame, block_bytes: int) -> DataFrame:
-    """Pair each block of strays, the members outside the largest component, with every block."""
+def _layout(placed: DataFrame, block_bytes: int) -> DataFrame:
+    """The groups with strays, members outside their largest component, and the blocks of each."""
     parts = placed.groupBy("group", "root").agg(F.sum("size").alias("part_bytes"))
     core_bytes = F.max("part_bytes")
     layout = parts.groupBy("group").agg(
@@ -73,13 +81,16 @@ def _remaining_tiles(placed: DataFrame, block_bytes: int) -> DataFrame:
             stray_blocks=_blocks_for(F.sum("part_bytes") - core_bytes, block_bytes),
         )
     )
+    return layout.where(F.col("stray_blocks") > 0)
+
+
+def _remaining_tiles(placed: DataFrame) -> DataFrame:
+    """Pair each block of strays with every other block."""
     strays, cores, deal = F.col("stray_blocks"), F.col("core_blocks"), F.xxhash64("node")
     in_core = F.col("root") == F.col("core")
     block = F.when(in_core, strays + F.pmod(deal, cores)).otherwise(F.pmod(deal, strays))
     partners = F.sequence(F.lit(0), strays + F.when(in_core, 0).otherwise(cores) - 1)
-    paired = placed.join(materialize(layout.where(strays > 0)), "group").select(
-        "*", block.alias("block"), F.explode(partners).alias("partner")
-    )
+    paired = placed.select("*", block.alias("block"), F.explode(partners).alias("partner"))
     return paired.where(F.col("block") != F.col("partner")).withColumns(
         {"first": F.least("block", "partner"), "second": F.greatest("block", "partner")}
     )
@@ -96,7 +107,7 @@ def _spanning_forests(tiles: DataFrame, comparison: Comparison) -> DataFrame:
 
     name = ["group", "first", "second"]
     ordered = tiles.select(*name, "root", "payload").repartition(*name).sortWithinPartitions(*name)
-    return map_row_stream(ordered, forests, "node long, root long")
+    return map_row_stream(ordered, forests, "node long, root long").distinct()
 
 
 def _spanning_forest(
@@ -109,11 +120,3 @@ def _spanning_forest(
             for other in set(later[apart & linked_after(member)].tolist()):
                 roots[roots == other] = own
                 yield max(own, other), min(own, other)
-
-
-def _components(links: DataFrame) -> DataFrame:
-    def typed(ends: DataFrame, kind: str) -> DataFrame:
-        return ends.select(F.col("node").cast(kind), F.col("root").cast(kind))
-
-    stars = typed(connected_components(typed(links, "string")), "long")
-    return materialize(stars.union(stars.select("root", "root").distinct()))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -25,7 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import as_lists, map_slices, offsets_of
-from wardlake.llm.documents import DOC, broadcast_if_few, doc_key, keep_documents, text_or_empty
+from wardlake.llm.documents import (
+    DOC,
+    broadcast_if_few,
+    doc_key,
+    keep_documents,
+    store_compactly,
+    text_or_empty,
+)
 from wardlake.llm.groups import components_within_groups
 from wardlake.llm.words import (
     chain_hashes,
@@ -97,28 +105,28 @@ def _with_leaders(docs: DataFrame, settings: MinHash) -> DataFrame:
     signed = map_slices(texts, _signer(settings), schema)
     # Once written, the numbers stay the same whichever tasks are run again.
     rows = materialize(signed.withColumn("row", F.monotonically_increasing_id()))
-    nodes = materialize(
+    store = partial(store_compactly, documents=rows.count())
+    nodes = store(
         rows.where(F.col("n_shingles") > 0)
         .groupBy("set_digest")
         .agg(F.min(F.struct(F.col("row").alias("node"), "doc", "signature", "bands")).alias("one"))
         .select("set_digest", "one.*")
     )
 
-    near = components_within_groups(
-        _shared_buckets(nodes), _signature_test(settings.least_agreement), settings.block_bytes
-    )
-    wanted = materialize(near.join(nodes, "node").select("doc", "node", "root"))
+    components = partial(components_within_groups, block_bytes=settings.block_bytes, store=store)
+    near = components(_shared_buckets(nodes, store), _signature_test(settings.least_agreement))
+    wanted = store(near.join(nodes, "node").select("doc", "node", "root"))
     members = texts.join(broadcast_if_few(wanted, wanted.count()), "doc").select(
         "node", *named(group=F.col("root"), payload=F.col("text").cast("binary"))
     )
-    roots = components_within_groups(members, _full_set_test(settings), settings.block_bytes)
+    roots = components(members, _full_set_test(settings))
 
-    linked_sets = materialize(roots.join(nodes, "node").select("set_digest", "root"))
+    linked_sets = store(roots.join(nodes, "node").select("set_digest", "root"))
     placed = rows.join(linked_sets, "set_digest", "left").select(
         "doc", "row", "n_shingles", _component_key().alias("component")
     )
     claim = F.struct(F.isnull("doc.doc_id").alias("anonymous"), "doc", "row")
-    return with_group_value(materialize(placed), "component", "row", "leader", F.min, claim)
+    return with_group_value(store(placed), "component", "row", "leader", F.min, claim)
 
 
 def _component_key():
@@ -165,11 +173,12 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The members of the buckets that hold more than one node, each with its signature."""
     entries = nodes.select("node", F.explode("bands").alias("group"))
-    shared = materialize(entries.groupBy("group").count().where(F.col("count") > 1).select("group"))
-    members = entries.join(broadcast_if_few(shared, shared.count()), "group", "left_semi")
+    sizes = entries.groupBy("group").count()
+    shared = store(sizes.where(F.col("count") > 1).select("group"))
+    members = entries.join(shared, "group", "left_semi")
     return members.join(nodes.select("node", F.col("signature").alias("payload")), "node")
 
 
