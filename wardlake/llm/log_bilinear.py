@@ -19,11 +19,17 @@ from wardlake.llm.batches import offsets_of, ranges
 # and grow, which makes a large one cheap.
 _RUN_LENGTH = 64
 _FEWEST_RUNS, _MOST_RUNS = 8, 96
-_SCORING_ROWS = 1024
+_SCORING_ROWS = 512
+# Powers of two up to this size, and sums of them, fit into single precision.
+_SAFE_BITS = 80
+# Scattered additions cost per element, so they take two numbers at a time.
+_PAIR = np.complex64
 
 
 @dataclass(frozen=True)
 class Architecture:
+    """The number of `dimensions` must be even."""
+
     dimensions: int = 16
     context: int = 6
     noise_samples: int = 12
@@ -53,7 +59,7 @@ class LogBilinear:
             contexts[:] = np.random.default_rng(0).normal(0, 0.2, contexts.shape)
             parameters[self._distances :] = shape.context**-0.5
         self.parameters = parameters.astype(np.float32, order="C")
-        self._cells = np.arange(parameters.size).reshape(parameters.shape)
+        self._cells = np.arange(parameters.size // 2).reshape(rows, shape.dimensions // 2)
 
     def runs(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The texts, each after a context of start symbols, cut into columns of equal length.
@@ -106,22 +112,30 @@ class LogBilinear:
         gradient = np.zeros_like(self.parameters)
 
         def add(rows: np.ndarray, values: np.ndarray) -> None:
-            np.add.at(gradient.ravel(), self._cells.take(rows, axis=0).ravel(), values.ravel())
+            cells = self._cells.take(rows, axis=0).ravel()
+            np.add.at(gradient.ravel().view(_PAIR), cells, values.ravel().view(_PAIR))
 
         predicted, vectors, weights = self._predict(runs)
-        is_text = (runs[context:] < self.symbols).astype(np.float32)[..., None]
-        targets = runs[context:] % self.symbols
-        by_run, odds = predicted.swapaxes(0, 1), np.float32(self.shape.noise_samples)
-        pull = np.zeros_like(predicted)
+        # Start symbols are not predicted: with no prediction and no pull they teach nothing.
+        is_start = np.nonzero(runs[context:] == self.symbols)
+        targets = np.minimum(runs[context:], self.symbols - 1)
+        predicted[is_start] = 0
+        by_run, pull = predicted.swapaxes(0, 1), np.zeros_like(predicted)
+        noise_rows = []
         for first_row, size in ((self._outputs, 1), (self._classes, self.class_size)):
-            true_rows, noise_rows = first_row + targets // size, first_row + noise // size
-            true, false = (self.parameters.take(rows, axis=0) for rows in (true_rows, noise_rows))
-            true_scores = np.einsum("prd,prd->pr", predicted, true)[..., None]
-            missed = is_text * (1 - _chance_true(true_scores, odds))
-            fooled = is_text.swapaxes(0, 1) * _chance_true(by_run @ false.swapaxes(1, 2), odds)
+            true_rows = first_row + targets // size
+            true = self.parameters.take(true_rows, axis=0)
+            missed = 1 - self._chance_true(np.einsum("prd,prd->pr", predicted, true))
+            missed = missed.repeat(dimensions).reshape(true.shape)
             add(true_rows, missed * predicted)
-            add(noise_rows, -(fooled.swapaxes(1, 2) @ by_run))
-            pull += missed * true - (fooled @ false).swapaxes(0, 1)
+            pull += np.multiply(missed, true, out=true)
+            noise_rows.append(first_row + noise // size)
+
+        false = self.parameters.take(noise_rows := np.hstack(noise_rows), axis=0)
+        fooled = self._chance_true(by_run @ false.swapaxes(1, 2))
+        add(noise_rows, -(fooled.swapaxes(1, 2) @ by_run))
+        pull -= np.matmul(fooled, false, out=true.swapaxes(0, 1)).swapaxes(0, 1)
+        pull[is_start] = 0
 
         pull, pushed = pull.reshape(_RUN_LENGTH, -1), np.zeros_like(vectors)
         for skip, weight in enumerate(weights):
@@ -132,6 +146,14 @@ class LogBilinear:
         add(runs, pushed)
         return gradient
 
+    def _chance_true(self, scores: np.ndarray) -> np.ndarray:
+        """That a symbol is no noise, in place. Its fixed bias and its chance as noise cancel out."""
+        scores *= np.float32(-1 / math.log(2))
+        np.exp2(np.minimum(scores, _SAFE_BITS, out=scores), out=scores)
+        even = np.float32(1 / self.shape.noise_samples)
+        scores += even
+        return np.divide(even, scores, out=scores)
+
 
 class Trainer:
     """Improves a model in place by AdaGrad, with one step size per row."""
@@ -160,22 +182,18 @@ class Trainer:
             self._steps += 1
 
 
-def _chance_true(scores: np.ndarray, odds: np.float32) -> np.ndarray:
-    """That a symbol is no noise. The fixed bias and the symbol's chance as noise cancel out."""
-    return 0.5 + 0.5 * np.tanh((scores - np.log(odds)) * 0.5)
-
-
 def _log_softmax_at(
     predicted: np.ndarray, vectors: np.ndarray, priors: np.ndarray, chosen: np.ndarray
 ) -> np.ndarray:
     """For each prediction, the log share of its chosen row of `vectors` among all of them."""
     # Powers of two are cheaper than those of e.
     bits, weights = np.log2(priors)[chosen], priors.astype(np.float32)
-    vectors = vectors / np.float32(math.log(2))
+    columns = np.ascontiguousarray(vectors.T) / np.float32(math.log(2))
     for start in range(0, len(chosen), _SCORING_ROWS):
         rows = slice(start, start + _SCORING_ROWS)
-        scores = vectors @ predicted[rows].T
-        scores -= scores.max(axis=0)
-        bits[rows] += scores[chosen[rows], np.arange(scores.shape[1])]
-        bits[rows] -= np.log2(weights @ np.exp2(scores, out=scores))
+        scores = predicted[rows] @ columns
+        if max(scores.max(), -scores.min()) > _SAFE_BITS:
+            scores -= scores.max(axis=1, keepdims=True)
+        bits[rows] += scores.take(np.arange(0, scores.size, len(vectors)) + chosen[rows])
+        bits[rows] -= np.log2(np.exp2(scores, out=scores) @ weights)
     return bits * math.log(2)
