@@ -13,56 +13,60 @@ from wardlake.llm.batches import Batches, offsets_of, sliced, unpack_ids
 from wardlake.llm.documents import doc_id, text_or_empty
 from wardlake.llm.transducer import Decoder, Encoder, MergeList
 
-CHUNK_LENGTH = 8192
+_CHUNK_LENGTH = 8192
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 
-def encode(docs: DataFrame, merges: MergeList, chunk_length: int = CHUNK_LENGTH) -> DataFrame:
+def encode(docs: DataFrame, merges: MergeList) -> DataFrame:
     """For each row: doc_id and token_ids.
 
-    Nothing is added or cut off, and the string of a special token becomes that token. Null and
-    empty texts give no ids. Rows are independent, so repeated rows and null ids pass through.
+    Nothing is added or cut off, however long a text is, and the string of a special token becomes
+    that token. Null and empty texts give no ids. Rows are independent, so repeated rows and null
+    ids pass through, and an empty table gives no rows.
     """
+    texts = docs.select(doc_id(), text_or_empty())
+    return texts.mapInArrow(lambda batches: _encoded(batches, merges), _ENCODED)
 
-    def task(batches: Batches) -> Batches:
-        encoder = Encoder(merges)
-        for batch in sliced(batches):
-            packed = [
-                b"".join(encoder.feed(*chunk) for chunk in _chunks(text, chunk_length))
-                for text in batch["text"].to_pylist()
-            ]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": unpack_ids(packed)})
 
-    return docs.select(doc_id(), text_or_empty()).mapInArrow(
-        task, "doc_id long, token_ids array<int>"
-    )
-
-
-def decode(encoded: DataFrame, merges: MergeList, chunk_length: int = CHUNK_LENGTH) -> DataFrame:
+def decode(encoded: DataFrame, merges: MergeList) -> DataFrame:
     """For each row (doc_id, token_ids): both, and the `text` that the ids spell.
 
     A null list gives the empty text; null and unknown ids are skipped.
     """
+    ids = encoded.select(doc_id(), F.col("token_ids").cast("array<int>"))
+    return ids.mapInArrow(lambda batches: _decoded(batches, merges), _DECODED)
+
+
+def round_trip(docs: DataFrame, merges: MergeList) -> DataFrame:
+    """The `decode` of an `encode`, with one Python worker per task instead of two."""
+    texts = docs.select(doc_id(), text_or_empty())
+    return texts.mapInArrow(lambda batches: _decoded(_encoded(batches, merges), merges), _DECODED)
+
+
+def _encoded(batches: Batches, merges: MergeList) -> Batches:
+    encoder = Encoder(merges)
+    for batch in sliced(batches):
+        packed = [
+            b"".join(encoder.feed(chunk, final) for chunk, final in _chunks(text))
+            for text in batch["text"].to_pylist()
+        ]
+        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": unpack_ids(packed)})
+
+
+def _decoded(batches: Batches, merges: MergeList) -> Batches:
+    decoder = Decoder(merges)
+    for batch in batches:
+        ids = batch["token_ids"].flatten().fill_null(-1).to_numpy()
+        ends = offsets_of(pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy())
+        texts = [
+            "".join(decoder.feed(part.tolist(), final) for part, final in _chunks(ids[start:stop]))
+            for start, stop in zip(ends, ends[1:])
+        ]
+        yield batch.append_column("text", pa.array(texts, pa.string()))
+
 
-    def task(batches: Batches) -> Batches:
-        decoder = Decoder(merges)
-        for batch in batches:
-            ids = batch["token_ids"].flatten().fill_null(-1).to_numpy()
-            ends = offsets_of(pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy())
-            texts = [
-                "".join(
-                    decoder.feed(chunk.tolist(), final)
-                    for chunk, final in _chunks(ids[start:stop], chunk_length)
-                )
-                for start, stop in zip(ends, ends[1:])
-            ]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
-
-    return encoded.select(doc_id(), F.col("token_ids").cast("array<int>")).mapInArrow(
-        task, "doc_id long, token_ids array<int>, text string"
-    )
-
-
-def _chunks(values: Sequence, length: int) -> Iterator[tuple[Sequence, bool]]:
+def _chunks(values: Sequence) -> Iterator[tuple[Sequence, bool]]:
     """At least one chunk, each with whether it is the last."""
-    for start in range(0, max(1, len(values)), length):
-        yield values[start : start + length], start + length >= len(values)
+    for start in range(0, max(1, len(values)), _CHUNK_LENGTH):
+        yield values[start : start + _CHUNK_LENGTH], start + _CHUNK_LENGTH >= len(values)

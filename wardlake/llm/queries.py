@@ -50,7 +50,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     merges = MergeList.load(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
-    decoded = bpe.decode(bpe.encode(read_table(spark, sf_dir, "documents"), merges), merges)
+    decoded = bpe.round_trip(read_table(spark, sf_dir, "documents"), merges)
     return decoded.select(
         "doc_id",
         *named(
