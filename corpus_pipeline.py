@@ -46,8 +46,7 @@ def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each document: doc_id, token_ids, the text that they decode to, and n_tokens."""
     merges = MergeList.load(tokenizer_path(BYTE_TOKENIZER))
-    decoded = bpe.decode(bpe.encode(docs, merges), merges)
-    return decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return bpe.round_trip(docs, merges).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
