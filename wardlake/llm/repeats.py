@@ -53,9 +53,10 @@ def remove_repeats(
     runs = _repeated_windows(texts.withColumn("weight", F.lit(1)), length, choices, shard_bytes)
     covered = F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
     spans = runs.groupBy("piece").agg(F.sort_array(F.collect_set(covered)).alias("spans"))
-    spans = spans.select("piece", _maximal_runs(F.col("spans")).alias("removed"))
+    spans = materialize(spans.select("piece", _maximal_runs(F.col("spans")).alias("removed")))
+    entries = spans.agg(F.zeroifnull(F.sum(F.size("removed") + 1))).first()[0]
 
-    marked = texts.join(_sized_lists(spans, "removed"), "piece", "left")
+    marked = texts.join(broadcast_if_few(spans, entries), "piece", "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     return marked.select(
         "piece.doc_id",
@@ -65,11 +66,6 @@ def remove_repeats(
     )
 
 
-def _sized_lists(lists: DataFrame, column: str) -> DataFrame:
-    lists = materialize(lists)
-    return broadcast_if_few(lists, lists.agg(F.sum(F.size(column) + 1)).first()[0] or 0)
-
-
 def _maximal_runs(spans: Column) -> Column:
     """Join touching spans, whose starts and stops both ascend."""
     opening = F.filter(spans, lambda s, i: (i == 0) | (s.start > F.get(spans, i - 1).stop))
@@ -175,7 +171,7 @@ def _with_bytes(distinct: DataFrame, pieces: DataFrame, length: int) -> DataFram
     filled = F.transform(
         "orders", lambda o: o.withField("data", F.substring("data", o.start + 1, o["size"]))
     )
-    return pieces.join(_sized_lists(orders, "orders"), "piece").select(F.inline(filled))
+    return pieces.join(orders, "piece").select(F.inline(filled))
 
 
 def _search(segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
