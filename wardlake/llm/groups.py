@@ -41,7 +41,8 @@ def components_within_groups(
     Groups and nodes are longs, and a node may be in many groups. Roots have a row too. `store`
     writes the intermediate tables.
     """
-    size = F.octet_length("payload") + _MEMBER_OVERHEAD_BYTES
+    # Even a huge member counts as only part of a block, or most blocks would be empty.
+    size = F.least(F.octet_length("payload") + _MEMBER_OVERHEAD_BYTES, F.lit(block_bytes // 2))
     members = store(members.withColumn("size", size))
     sizes = members.groupBy("group").agg(_blocks_for(F.sum("size"), block_bytes).alias("blocks"))
     large = store(sizes.where(F.col("blocks") > 1))
@@ -106,7 +107,9 @@ def _spanning_forests(tiles: DataFrame, comparison: Comparison) -> DataFrame:
                 yield from _spanning_forest(np.array(roots), comparison(payloads))
 
     name = ["group", "first", "second"]
-    ordered = tiles.select(*name, "root", "payload").repartition(*name).sortWithinPartitions(*name)
+    # In a fixed order, a task that is run again gives the same forest and not another.
+    ordered = tiles.repartition(*name).sortWithinPartitions(*name, "node")
+    ordered = ordered.select(*name, "root", "payload")
     return map_row_stream(ordered, forests, "node long, root long").distinct()
 
 
