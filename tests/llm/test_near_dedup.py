@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
@@ -45,6 +46,16 @@ def test_a_large_group_around_the_threshold_and_a_chain(spark, settings):
     assert values(near_duplicates(documents(spark, texts.items()), settings)) == expected
 
 
+def test_documents_that_share_only_boilerplate_are_never_compared(spark):
+    texts = [f"{prose(60, 0)} {prose(90, n)}" for n in range(1, 600)]
+    docs = documents(spark, enumerate([*texts, edited(texts[7], 2, 1)]))
+    spy = Mock(wraps=components_within_groups)
+    with patch("wardlake.llm.near_dedup.components_within_groups", spy):
+        dropped = near_duplicates(docs).where("NOT kept")
+    assert values(dropped, "doc_id", "component_id") == [(599, 7)]
+    assert spy.call_args_list[0].args[0].select("node").distinct().count() < 10
+
+
 def test_the_threshold_itself_links(spark):
     first, second = words(102, 1), words(102, 2)
     texts = [" ".join(part) for part in (first, first[:87], second, second[:86])]

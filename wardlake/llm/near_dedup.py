@@ -2,8 +2,9 @@
 
 1. Each document gets the minima of its shingles under many universal hash functions. Documents
    with the same set of shingles become one node.
-2. Nodes that agree in a whole band of minima share a bucket. Within buckets, nodes whose
-   signatures agree closely enough are joined into neighbourhoods.
+2. Nodes that agree in a whole band of minima share a bucket. There are bands to spare, so each
+   node leaves its most crowded buckets, which are those of boilerplate. Within the others, nodes
+   whose signatures agree closely enough are joined into neighbourhoods.
 3. Within neighbourhoods, links are confirmed on the full sets of shingles.
 4. Alternating large-star and small-star steps turn the links into components.
 
@@ -57,22 +58,26 @@ class MinHash:
 
     shingle_words: int = 5
     percent: int = 80
-    hashes: int = 192
+    hashes: int = 384
+    spare_bands: int = 6
     miss_chance: float = 1e-6
     block_bytes: int = 256 << 10
 
     @property
     def band_rows(self) -> int:
-        """The longest bands, and so the fewest false candidates, that keep the promise."""
+        """The longest bands of which linked documents still share more than the spare ones."""
         for rows in range(self.hashes, 0, -1):
-            if (1 - (self.percent / 100) ** rows) ** (self.hashes // rows) <= self.miss_chance:
+            if self._assured(self.hashes // rows, (self.percent / 100) ** rows) > self.spare_bands:
                 return rows
         raise ValueError(f"{self.hashes} hashes are too few for a similarity of {self.percent}%")
 
     @property
     def least_agreement(self) -> int:
-        """How many minima of linked documents agree, but for the binomial lower tail."""
-        n, p = self.hashes, self.percent / 100
+        """How many minima of linked documents agree."""
+        return self._assured(self.hashes, self.percent / 100)
+
+    def _assured(self, n: int, p: float) -> int:
+        """The successes in `n` trials of chance `p` that fail to come only with `miss_chance`."""
         tail = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return sum(chance <= self.miss_chance for chance in tail)
 
@@ -114,7 +119,8 @@ def _with_leaders(docs: DataFrame, settings: MinHash) -> DataFrame:
     )
 
     components = partial(components_within_groups, block_bytes=settings.block_bytes, store=store)
-    near = components(_shared_buckets(nodes, store), _signature_test(settings.least_agreement))
+    buckets = _shared_buckets(nodes, settings.spare_bands, store)
+    near = components(buckets, _signature_test(settings.least_agreement))
     wanted = store(near.join(nodes, "node").select("doc", "node", "root"))
     members = texts.join(broadcast_if_few(wanted, wanted.count()), "doc").select(
         "node", *named(group=F.col("root"), payload=F.col("text").cast("binary"))
@@ -173,13 +179,21 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def _shared_buckets(nodes: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The members of the buckets that hold more than one node, each with its signature."""
+def _shared_buckets(nodes: DataFrame, spare: int, store: Callable) -> DataFrame:
+    """Each node with its signature, in all buckets that it shares but for the `spare` largest.
+
+    Of more than `spare` buckets that two nodes have in common, both stay in the smallest.
+    """
     entries = nodes.select("node", F.explode("bands").alias("group"))
-    sizes = entries.groupBy("group").count()
-    shared = store(sizes.where(F.col("count") > 1).select("group"))
-    members = entries.join(shared, "group", "left_semi")
-    return members.join(nodes.select("node", F.col("signature").alias("payload")), "node")
+    shared = store(entries.groupBy("group").count().where(F.col("count") > 1))
+    by_size = F.sort_array(F.collect_list(F.struct("count", "group")))["group"]
+    per_node = entries.join(shared, "group").groupBy("node").agg(by_size.alias("groups"))
+    staying = F.slice("groups", 1, F.size("groups") - spare)
+    return (
+        per_node.where(F.size("groups") > spare)
+        .join(nodes, "node")
+        .select("node", *named(group=F.explode(staying), payload=F.col("signature")))
+    )
 
 
 def _signature_test(least_agreement: int):
