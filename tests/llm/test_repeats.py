@@ -65,6 +65,12 @@ def test_odd_rows_overlaps_and_cuts_inside_characters(spark):
     assert_removes_like_counting(spark, [*rows, (None, prose(70, 6) + passage)], 400)
 
 
+def test_two_very_long_copies_lose_all_but_what_differs(spark):
+    long = prose(300_000, 1)
+    found = remove_repeats(documents(spark, [(1, f"{long}!"), (2, f"?{long}")]))
+    assert values(found, "doc_id", "kept") == [(1, b"!"), (2, b"?")]
+
+
 def test_a_passage_in_more_documents_than_a_shard_holds(spark):
     passage = prose(12, 0)
     rows = [(n, f"{prose(9, n // 2)} {passage} {prose(9, 1000 + n)}") for n in range(2, 200)]

@@ -20,6 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,13 +58,9 @@ def remove_repeats(
     entries = spans.agg(F.zeroifnull(F.sum(F.size("removed") + 1))).first()[0]
 
     marked = texts.join(broadcast_if_few(spans, entries), "piece", "left")
-    marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
-    return marked.select(
-        "piece.doc_id",
-        F.length("data").cast("long").alias("n_bytes"),
-        "removed",
-        _outside(F.col("data"), F.col("removed")).alias("kept"),
-    )
+    marked = marked.select("piece.doc_id", "data", F.nvl("removed", F.array()).alias("removed"))
+    schema = "doc_id long, n_bytes long, removed array<struct<start: int, stop: int>>, kept binary"
+    return map_slices(marked, _cut_out, schema, column="data")
 
 
 def _maximal_runs(spans: Column) -> Column:
@@ -73,11 +70,12 @@ def _maximal_runs(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda a, b: F.struct(*named(start=a.start, stop=b.stop)))
 
 
-def _outside(data: Column, spans: Column) -> Column:
-    starts = F.array_prepend(spans["stop"], 0)
-    stops = F.array_append(spans["start"], F.length(data))
-    gaps = F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
+def _cut_out(batch: pa.RecordBatch) -> list:
+    kept = []
+    for data, spans in zip(batch["data"].to_pylist(), batch["removed"].to_pylist()):
+        edges = [0, *(edge for span in spans for edge in span.values()), len(data)]
+        kept.append(b"".join(data[start:stop] for start, stop in zip(edges[::2], edges[1::2])))
+    return [batch["doc_id"], pc.binary_length(batch["data"]), batch["removed"], kept]
 
 
 def _repeated_windows(pieces: DataFrame, length: int, choices: int, shard_bytes: int) -> DataFrame:
@@ -120,7 +118,8 @@ def _cut(pieces: DataFrame, length: int, choices: int) -> DataFrame:
                 block = data[offset : offset + _WINDOWS_AT_ONCE + length - 1]
                 hashes = byte_hashes.take(np.frombuffer(block, np.uint8))
                 starts, windows, anchors, sightings = anchor_runs(hashes, length, choices)
-                parts.append([np.full(len(starts), row), starts + offset, windows, anchors, sightings])
+                rows = np.full(len(starts), row)
+                parts.append([rows, starts + offset, windows, anchors, sightings])
                 for start, stop in zip(starts.tolist(), (starts + windows + length - 1).tolist()):
                     digests.append(hashlib.sha256(block[start:stop]).digest()[:16])
         rows, *columns = np.concatenate(parts, axis=1)
@@ -168,14 +167,21 @@ def _with_bytes(distinct: DataFrame, pieces: DataFrame, length: int) -> DataFram
     orders = distinct.groupBy("first.piece").agg(
         F.collect_list(F.struct("anchor", "segment", "weight", "first.start", size)).alias("orders")
     )
-    filled = F.transform(
-        "orders", lambda o: o.withField("data", F.substring("data", o.start + 1, o["size"]))
-    )
-    return pieces.join(orders, "piece").select(F.inline(filled))
+
+    def fetch(batch: pa.RecordBatch) -> list:
+        *names, starts, sizes = batch["orders"].flatten().flatten()
+        texts = batch["data"].to_pylist()
+        rows = np.repeat(np.arange(len(texts)), batch["orders"].value_lengths())
+        places = zip(rows.tolist(), starts.to_numpy().tolist(), sizes.to_numpy().tolist())
+        return [*names, sizes, [texts[row][start : start + size] for row, start, size in places]]
+
+    schema = "anchor long, segment binary, weight long, size int, data binary"
+    ordered = pieces.join(orders, "piece").select("data", "orders")
+    return map_slices(ordered, fetch, schema, column="data")
 
 
 def _search(segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """Runs (segment, start, windows) of repeated windows; all segments of an anchor share a shard."""
+    """Runs (segment, start, windows) of repeated windows; an anchor's segments share a shard."""
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         shard, size = [], 0
