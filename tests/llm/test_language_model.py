@@ -29,7 +29,8 @@ def by_counting(rows, training):
 
 @pytest.fixture
 def network():
-    model = LogBilinear(np.arange(1.0, 12.0), Architecture(dimensions=4, context=3, noise_samples=2))
+    shape = Architecture(dimensions=4, context=3, noise_samples=2)
+    model = LogBilinear(np.arange(1.0, 12.0), shape)
     model.parameters[:] = np.random.default_rng(1).normal(0, 0.7, model.parameters.shape)
     return model
 
@@ -71,7 +72,7 @@ def test_training_learns_a_cycle():
 
 @pytest.mark.parametrize("shipped_tokens", [100_000, 3, 0])
 def test_counts_are_exact_on_odd_rows_however_few_are_shipped(spark, shipped_tokens):
-    training = [*enumerate(ODD_TEXTS), (7, "The the END end É é"), (8, "x" * 500), (9, prose(30_000, 1))]
+    training = list(enumerate([*ODD_TEXTS, "The the END end É é", "x" * 500, prose(200_000, 1)]))
     rows = [*training, (None, "unseen the"), (None, "unseen the"), (7, "x" * 500 + " y")]
     model = fit_language_model(documents(spark, training), shipped_tokens=shipped_tokens)
     scored = score_documents(documents(spark, rows), model)

@@ -3,7 +3,7 @@
 Tokens are words between ASCII white space, with A-Z in lower case, and one end per text. The
 most frequent tokens have a symbol each. All others share the symbol of their last bytes, and
 divide its probability by their counts, so that every token of the corpus has its own probability.
-Only the counts of frequent tokens are shipped to the tasks; the rest stay in a table and are joined.
+Only the counts of frequent tokens are shipped to the tasks; the rest are joined from a table.
 """
 
 from __future__ import annotations
@@ -121,8 +121,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = map_slices(docs.select(doc_id(), text_or_empty()), score, schema, _LOOKUP_BYTES)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = scored.select("row", F.explode("rare").alias("token")).join(model.counts, "token", "left")
-    rare_sums = rare.groupBy("row").agg(
+    rare = scored.select("row", F.explode("rare").alias("token"))
+    counted = rare.join(model.counts, "token", "left")
+    rare_sums = counted.groupBy("row").agg(
         F.count_if(F.isnull("count")).alias("unknown"),
         F.sum(F.log10(F.zeroifnull("count") + PSEUDO_COUNT)).alias("rare_log_counts"),
     )

@@ -19,6 +19,7 @@ from wardlake.llm.batches import offsets_of, ranges
 # and grow, which makes a large one cheap.
 _RUN_LENGTH = 64
 _FEWEST_RUNS, _MOST_RUNS = 8, 96
+_RUNS_SCORED_AT_ONCE = 2048
 _SCORING_ROWS = 512
 # Powers of two up to this size, and sums of them, fit into single precision.
 _SAFE_BITS = 80
@@ -86,12 +87,15 @@ class LogBilinear:
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability after those before it in its text."""
-        runs = self.runs(symbols, offsets)
-        blocks = np.array_split(runs, runs.shape[1] // _MOST_RUNS + 1, axis=1)
-        predicted = np.concatenate([self._predict(block)[0].swapaxes(0, 1) for block in blocks])
-        is_text = (runs[self.shape.context :] < self.symbols).T.ravel()
-        predicted = predicted.reshape(len(is_text), -1).compress(is_text, axis=0)
-        classes, members = np.divmod(symbols, self.class_size)
+        blocks = _in_blocks(self.runs(symbols, offsets), _RUNS_SCORED_AT_ONCE)
+        return np.concatenate([self._score(block) for block in blocks])
+
+    def _score(self, runs: np.ndarray) -> np.ndarray:
+        parts = [self._predict(block)[0].swapaxes(0, 1) for block in _in_blocks(runs, _MOST_RUNS)]
+        symbols = runs[self.shape.context :].T.ravel()
+        is_text = symbols < self.symbols
+        predicted = np.concatenate(parts).reshape(len(symbols), -1).compress(is_text, axis=0)
+        classes, members = np.divmod(symbols[is_text], self.class_size)
         class_vectors = self.parameters[self._classes : self._distances]
         result = _log_softmax_at(predicted, class_vectors, self.class_noise, classes)
 
@@ -147,7 +151,7 @@ class LogBilinear:
         return gradient
 
     def _chance_true(self, scores: np.ndarray) -> np.ndarray:
-        """That a symbol is no noise, in place. Its fixed bias and its chance as noise cancel out."""
+        """That a symbol is no noise, in place. Its fixed bias and its noise chance cancel out."""
         scores *= np.float32(-1 / math.log(2))
         np.exp2(np.minimum(scores, _SAFE_BITS, out=scores), out=scores)
         even = np.float32(1 / self.shape.noise_samples)
@@ -182,6 +186,10 @@ class Trainer:
             self._steps += 1
 
 
+def _in_blocks(runs: np.ndarray, most: int) -> list[np.ndarray]:
+    return np.array_split(runs, math.ceil(runs.shape[1] / most), axis=1)
+
+
 def _log_softmax_at(
     predicted: np.ndarray, vectors: np.ndarray, priors: np.ndarray, chosen: np.ndarray
 ) -> np.ndarray:
