@@ -18,11 +18,12 @@ def test_items_of_every_size_are_found_at_the_threshold_but_not_below(spark, blo
     rows = []
     for n, shingles in enumerate(sizes):
         for doc_id, taken in ((n, shingles * 4 // 5 + 4), (100 + n, shingles * 4 // 5 + 3)):
-            rows.append((doc_id, " ".join([prose(n * 200, 500), *quoted[n][:taken], prose(n, 501)])))
+            parts = [prose(n * 200, 500), *quoted[n][:taken], prose(n, 501)]
+            rows.append((doc_id, " ".join(parts)))
     benchmark = items(spark, [(n, " ".join(item)) for n, item in quoted.items()])
     found = contamination(documents(spark, rows), benchmark, block_bytes=block_bytes)
-    hits, misses = [(n, True, [n], 0.8) for n in quoted], [(100 + n, False, [], 0.0) for n in quoted]
-    assert values(found) == hits + misses
+    hits = [(n, True, [n], 0.8) for n in quoted]
+    assert values(found) == hits + [(100 + n, False, [], 0.0) for n in quoted]
 
 
 def test_case_punctuation_and_interruptions_do_not_hide_an_item(spark):

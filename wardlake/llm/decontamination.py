@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -163,8 +165,9 @@ class _SizePartition:
 
         # A window may span several texts; the hit belongs to the one that holds the minimum.
         least = (windows[:, window] * self.multipliers[function]).argmin(axis=0)
-        rows = np.searchsorted(offsets, window * self.window + least, "right") - 1
-        for row in np.unique(rows[rows < len(offsets) - 1]):
-            starts = np.unique(first[rows == row])
+        rows = np.searchsorted(offsets, (window * self.window + least) % len(hashes), "right") - 1
+        hits = sorted(set(zip(rows.tolist(), first.tolist())))
+        for row, own in groupby(hits, itemgetter(0)):
+            starts = np.array([start for _, start in own])
             stops = np.searchsorted(self.minima, self.minima[starts], "right")
-            yield int(row), np.unique(self.items[ranges(starts, stops - starts)]).tolist()
+            yield row, np.unique(self.items[ranges(starts, stops - starts)]).tolist()
