@@ -49,9 +49,10 @@ def test_an_insult_of_an_unknown_language_is_learned_with_its_unseen_forms(spark
         return " ".join(f"zorgl{ending}" for ending in chance.sample(endings, 3))
 
     rows = [(n, f"{prose(80, n)} {insults('aeiou') if n % 8 == 0 else ''}") for n in range(400)]
-    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 8 == 0)) for n in range(80)]))
-    fresh = [(1, f"{prose(80, 901)} {insults('xyz')}"), (2, prose(80, 902)), (3, "stupid, ugly scum")]
-    scores = values(toxicity_scores(documents(spark, fresh), model))
+    known = labels(spark, [(n, int(n % 8 == 0)) for n in range(400)])
+    model = fit_toxicity(documents(spark, rows), known, max_labels=100, max_examples=150)
+    fresh = [f"{prose(80, 901)} {insults('xyz')}", prose(80, 902), "stupid, ugly scum"]
+    scores = values(toxicity_scores(documents(spark, enumerate(fresh)), model))
     assert [score >= THRESHOLD for _, score in scores] == [True, False, True]
 
 
@@ -59,7 +60,8 @@ def test_odd_rows_and_odd_labels(spark):
     rude = "you are an idiot, a pathetic worthless loser"
     rows = [*enumerate(ODD_TEXTS), (7, rude), (7, rude), (7, "kind words"), (None, rude)]
     docs = documents(spark, [*rows, (8, f"{prose(100_000, 1)} {f'{rude} ' * 300}")])
-    model = fit_toxicity(docs, labels(spark, [(0, None), (None, 1), (7, 0), (7, 1), (99, 1), (3, 0)]))
+    odd_labels = labels(spark, [(0, None), (None, 1), (7, 0), (7, 1), (99, 1), (3, 0)])
+    model = fit_toxicity(docs, odd_labels)
     scores = values(toxicity_scores(docs, model))
     assert len(scores) == 11 and all(0 < score < 1 for _, score in scores)
     staying = drop_toxic(docs, model)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import as_lists, map_slices, offsets_of
@@ -67,7 +67,7 @@ def fit_toxicity(
     texts = docs.select(doc_id(), text_or_empty())
     known = labels.groupBy(doc_id()).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     known = known.dropna().join(texts, "doc_id", "left_semi")
-    known = materialize(known.orderBy(F.xxhash64("doc_id")).limit(max_labels))
+    known = materialize(_sample(materialize(known), F.xxhash64("doc_id"), max_labels))
     texts = texts.join(F.broadcast(known), "doc_id", "left")
 
     labelled = texts.dropna().groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
@@ -75,7 +75,7 @@ def fit_toxicity(
     readings = materialize(_readings(texts, panel))
     label_model = _fit_label_model(readings)
 
-    examples = readings.orderBy("draw").limit(max_examples).toArrow()
+    examples = _sample(readings, F.col("draw"), max_examples).toArrow()
     seen = examples["toxic"].cast(pa.float64()).to_numpy()
     inferred = label_model.posterior(_unpack_votes(examples["votes"]))
     targets = np.where(np.isnan(seen), inferred, seen)
@@ -105,6 +105,12 @@ def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
+def _sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """The rows with the least hashes. Only about twice as many are ever sorted together."""
+    share = 2 * size / max(1, rows.count())
+    return rows.where(draw.cast("double") <= 2.0**64 * (share - 0.5)).orderBy(draw).limit(size)
+
+
 def _readings(texts: DataFrame, panel: Panel) -> DataFrame:
     def read(batch: pa.RecordBatch) -> list:
         reading = panel.read(batch["text"])
