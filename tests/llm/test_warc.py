@@ -28,7 +28,8 @@ def round_trip(spark, tmp_path, rows, **options):
 
 
 def test_normalising_keeps_the_bytes_and_makes_each_record_a_member(spark, tmp_path):
-    originals = [record(0, b""), record(1, record(9, b"nested")), record(2, bytes(range(256)) * 9000)]
+    blocks = [b"", record(9, b"nested"), bytes(range(256)) * 9000]
+    originals = [record(number, block) for number, block in enumerate(blocks)]
     whole = b"".join(originals)
     source, target = tmp_path / "in", Folder(spark, str(tmp_path / "out"))
     source.mkdir()
@@ -60,7 +61,7 @@ def test_a_damaged_archive_leaves_no_output(tmp_path, content):
     (tmp_path / "bad").write_bytes(content)
     with pytest.raises(warc_files.DAMAGE):
         warc_files.normalise_file(str(tmp_path / "bad"), str(tmp_path / "out"), level=1)
-    assert not list(tmp_path.glob("out*"))
+    assert [file.name for file in tmp_path.iterdir()] == ["bad"]
 
 
 def test_a_failed_job_names_the_damaged_archive(spark, tmp_path):

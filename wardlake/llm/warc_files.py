@@ -31,8 +31,13 @@ def published(uri: str) -> Iterator[BinaryIO]:
     """Write a file that appears whole or not at all, so that a task can safely run twice."""
     system, path = arrow_location(uri)
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES) as stream:
-        yield stream
+    stream = system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        system.delete_file(draft)
+        raise
     system.move(draft, path)
 
 
