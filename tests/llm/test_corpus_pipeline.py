@@ -2,7 +2,7 @@
 
 import corpus_pipeline
 from tests.llm.support import documents, edited, prose, table
-from tests.support import values
+from tests.support import assert_same_rows, values
 from wardlake.sources.scratch import materialize
 
 ITEM = prose(30, 99)
@@ -35,7 +35,7 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         docs = materialize(stage(spark, docs, folder))
         for row in planted[name]:
             remaining.remove(row)
-        assert sorted(n or 0 for (n,) in values(docs, "doc_id")) == sorted(n or 0 for n, _ in remaining)
+        assert_same_rows(values(docs, "doc_id"), (row[:1] for row in remaining))
     assert dict(values(docs, "doc_id", "text")) == {n: text or "" for n, text in clean}
 
 

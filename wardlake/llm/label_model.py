@@ -22,7 +22,7 @@ _PRIOR_VOTE_RATES = np.array([0.002, 0.2])
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`joint[y, i, a, j, b]` is the chance of label y with voter i voting a and voter j voting b."""
+    """`joint[y, i, a, j, b]` is the chance of label y, with voter i voting a and j voting b."""
 
     joint: np.ndarray
     parents: np.ndarray

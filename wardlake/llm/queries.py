@@ -120,7 +120,8 @@ def token_shard_round_trip(
     """Write the tokenised corpus, and read back each document's place, size and checksum."""
     folder = checkpoint_folder(spark).fresh("tokens-")
     tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
-    write_token_shards(read_table(spark, sf_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT_ID)
+    docs = read_table(spark, sf_dir, "documents")
+    write_token_shards(docs, folder, tokenizer, END_OF_DOCUMENT_ID)
 
     def checksums(batches: Batches) -> Batches:
         for batch in batches:

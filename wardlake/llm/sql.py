@@ -7,9 +7,11 @@ WITH texts AS (
 words AS (SELECT *, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS w FROM texts),
 shingles AS (
     SELECT DISTINCT is_item, id,
-           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+           unnest([array_to_string(w[i:i + 4], ' ')
+                   FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
     FROM words WHERE len(w) > 0),
-items AS (SELECT id AS item_id, s, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item),
+items AS (
+    SELECT id AS item_id, s, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item),
 matches AS (
     SELECT id AS doc_id, item_id, count(*) / size AS containment
     FROM shingles JOIN items USING (s) WHERE NOT is_item
@@ -53,7 +55,8 @@ WITH RECURSIVE words AS (
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) AS s
+           unnest([array_to_string(w[i:i + 2], ' ')
+                   FOR i IN range(1, greatest(len(w) - 1, 2))]) AS s
     FROM words WHERE len(w) > 0),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (

@@ -62,7 +62,7 @@ class Reading:
 
 
 class Panel:
-    """All voters. The features add `hints`, terms that no voter knows, for a classifier to weigh."""
+    """All voters. Features add `hints`, terms unknown to voters, for a classifier to weigh."""
 
     def __init__(self, learned: Sequence[str] = (), hints: Sequence[str] = ()):
         written = [(n, word) for n, words in enumerate(LEXICONS.values()) for word in words.split()]
@@ -98,8 +98,8 @@ class Panel:
     def _lexicon_votes(self, forms: Forms, entries: np.ndarray, terms: np.ndarray) -> np.ndarray:
         spellings = forms.spellings.take(forms.words[entries]).to_pylist()
         dealt = np.array([zlib.crc32(word.encode()) % LEARNED_VOTERS for word in spellings], int)
-        is_written = terms < len(self._lexicon_of)
-        voters = np.where(is_written, self._lexicon_of.take(terms, mode="clip"), len(LEXICONS) + dealt)
+        written = self._lexicon_of.take(terms, mode="clip")
+        voters = np.where(terms < len(self._lexicon_of), written, len(LEXICONS) + dealt)
         votes = np.zeros((len(forms.lengths), len(LEXICONS) + LEARNED_VOTERS), bool)
         votes[forms.rows[entries], voters] = True
         return votes

@@ -81,5 +81,5 @@ def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def universal_multipliers(count: int, seed: int = 0) -> np.ndarray:
-    """Odd multipliers `a` of the multiply-shift family, which orders values by `a * x mod 2**64`."""
+    """Odd multipliers `a` of the multiply-shift family, which ranks by `a * x mod 2**64`."""
     return np.random.default_rng(seed).integers(0, 1 << 64, count, np.uint64) | np.uint64(1)
