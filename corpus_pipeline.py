@@ -23,7 +23,7 @@ from wardlake.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a toxicity model rejects; it learns from these documents, but for a held-out fold."""
+    """Drop what a toxicity model rejects, having fitted it on all but a held-out fold."""
     training = docs.where(~in_fold(*TOXICITY_HOLDOUT))
     return drop_toxic(docs, fit_toxicity(training, read_table(spark, sf_dir, "labels")))
 
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, writing each result as Parquet to the checkpoint folder."""
+    """Apply all stages to the documents, each result written to the checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
