@@ -68,7 +68,8 @@ def test_every_report_can_be_drawn_from_a_store(built, extract, name):
 def test_a_user_is_held_to_their_grants(built, tmp_path, capsys):
     members = tmp_path / "members.parquet"
     groups = {"eve": "data_engineers", "ana": "analysts"}
-    write_rows(members, ({"user_name": u, "group_name": g} for u, g in groups.items()), GROUP_MEMBERS)
+    rows = ({"user_name": user, "group_name": group} for user, group in groups.items())
+    write_rows(members, rows, GROUP_MEMBERS)
 
     def run_as(user: str, *arguments: str) -> tuple[int, str]:
         return run(built, *arguments, "--as-user", user, str(members)), capsys.readouterr().out
@@ -77,7 +78,8 @@ def test_a_user_is_held_to_their_grants(built, tmp_path, capsys):
     _, summary = run_as("ana", "read", "gold.patient_summary")
     assert "patient_id" in summary and "birth_date" not in summary
     assert "resourceType" in run_as("eve", "read", "bronze.patient")[1]
-    assert run_as("eve", "history")[0] == run_as("eve", "export", "--target", f"{tmp_path}/out")[0] == 0
+    for job in (["history"], ["export", "--target", f"{tmp_path}/out"]):
+        assert run_as("eve", *job)[0] == 0
 
 
 def test_the_model_refresh_logs_its_feature_build(built):

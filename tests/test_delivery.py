@@ -32,7 +32,7 @@ def spoil_checksum(file) -> None:
 
 
 @pytest.mark.parametrize("streamed", [False, True])
-def test_hidden_names_are_loaded_and_ignored_files_stay_shut(spark, store, tmp_path, caplog, streamed):
+def test_hidden_names_load_and_ignored_files_stay_shut(spark, store, tmp_path, caplog, streamed):
     folder = tmp_path / "in"
     contents = {name: patient_file(name) for name in ("a+b.json", "_b.json", "old/c.json", "d.txt")}
     source = land(folder, contents | {"old/archive.zip": "x" * 20_000, "huge.json": " " * 20_000})
@@ -56,7 +56,8 @@ def test_an_oversized_file_is_quarantined_without_its_content(spark, store, tmp_
     source = land(tmp_path / "in", {"old/archive.zip": "x" * 20_000, "_notes": "hello"})
     with settings(spark, SMALL_FILES_ONLY):
         set_aside = quarantine_files(store, read_landing(spark, source))
-    assert values(set_aside, "file_path", "content") == [("_notes", "hello"), ("old/archive.zip", None)]
+    contents = dict(values(set_aside, "file_path", "content"))
+    assert contents == {"_notes": "hello", "old/archive.zip": None}
 
 
 def test_a_new_file_with_an_old_time_reopens_no_loaded_file(spark, store, tmp_path):
@@ -83,7 +84,8 @@ def test_a_run_time_cannot_be_reused_to_erase_a_delivery(spark, store):
 def test_values_keep_their_json_type_and_all_their_digits(spark, store):
     numbers = "[1e999, -12345678901234567.5, 0.10000000000000000001, 7.0, 12, 1E-400]"
     texts = json.dumps(['{"a": 1}', " {", 'x", 1e999]', "\\", "3e1234"])
-    item = f'{{"resourceType": "Patient", "id": "{{p}}", "_x": 1, "n": 1e999, "v": {numbers}, "t": {texts}}}'
+    fields = f'"id": "{{p}}", "_x": 1, "n": 1e999, "v": {numbers}, "t": {texts}'
+    item = f'{{"resourceType": "Patient", {fields}}}'
     ghost = json.dumps({"resource": resource("Patient", "ghost")})
     entries = [json.dumps(ghost), json.dumps("\n " + ghost), f'{{"resource": {item}}}']
     content = f'{{"resourceType": "Bundle", "entry": [{", ".join(entries)}]}}'
@@ -128,7 +130,7 @@ def test_every_entry_is_counted_under_one_fate(spark, store, caplog):
 
 def test_the_sample_delivery_adds_up(spark, extract):
     lines = records(queries.reconcile_delivery(spark, extract))
-    skipped = {path: reason for path, reason, _ in run_sql(bronze_sql.SKIPPED_FILES, extract).fetchall()}
+    skipped = dict(row[:2] for row in run_sql(bronze_sql.SKIPPED_FILES, extract).fetchall())
     loaded = Counter()
     for path, _, _, rows in run_sql(bronze_sql.ROWS_PER_LOADED_FILE, extract).fetchall():
         loaded[path] += rows

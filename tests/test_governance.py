@@ -170,7 +170,8 @@ def test_a_feature_build_logs_each_table_once_with_its_size(spark, tiny_extract)
     log = queries.audit_feature_build(spark, tiny_extract)
     assert values(log, "action", "schema_name", "table_name", "row_count") == [
         *(("READ", "silver", *size) for size in sorted(sizes.items())),
-        *(("WRITE", "gold", f"patient_{name}", sizes["patient"]) for name in ("features", "summary")),
+        ("WRITE", "gold", "patient_features", sizes["patient"]),
+        ("WRITE", "gold", "patient_summary", sizes["patient"]),
     ]
     details = log.select("user_name", "catalog_name", "session_id", "query_hash").distinct()
     assert values(details) == [("pipeline_service_account", "clinical", "local", None)]
@@ -238,8 +239,10 @@ def test_lineage_follows_a_long_chain_and_a_long_session(spark, monkeypatch):
     chain = ["silver.patient", *(f"work.t{number:02d}" for number in range(12))]
     rows = [use(0, "WRITE", f"wide.t{number}") for number in range(40)]
     for session, (origin, target) in enumerate(zip(chain, chain[1:])):
-        rows += [use(session, "READ", origin), *(use(session, "WRITE", t) for t in (origin, target))]
-    hops = dict(values(lineage.reach(audit.as_log_entries(events(spark, *rows))), "full_name", "hops"))
+        rows.append(use(session, "READ", origin))
+        rows += [use(session, "WRITE", table) for table in (origin, target)]
+    reached = lineage.reach(audit.as_log_entries(events(spark, *rows)))
+    hops = dict(values(reached, "full_name", "hops"))
     assert [hops.pop(name) for name in ("silver.medication", *chain)] == [0, *range(13)]
     assert list(hops.values()) == [1] * 40
 

@@ -173,7 +173,8 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, chance):
 
 def test_frequent_pairs_of_many_wide_baskets_with_rare_items(spark, chance):
     common = [f"c{number:03d}" for number in range(200)]
-    baskets = [[*chance.sample(common, 150), *(f"rare {n} {m}" for m in range(5000))] for n in range(14)]
+    rare = [[f"rare {basket} {number}" for number in range(5000)] for basket in range(14)]
+    baskets = [chance.sample(common, 150) + own for own in rare]
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket[:150]), 2))
     found = frequent_pairs(table(spark, "basket int, items array<string>", enumerate(baskets)), 10)
     expected = sorted((*pair, count) for pair, count in pairs.items() if count >= 10)

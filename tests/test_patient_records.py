@@ -40,7 +40,8 @@ def test_an_export_holds_each_current_record_once_in_pages(spark, store, tmp_pat
     amended = resource("Encounter", status="amended") | {"subject": {"reference": "Patient/p1"}}
     allergy = {"resourceType": "AllergyIntolerance", "patient": {"reference": "p1"}}
     rows = [patient, allergy, allergy, resource("Encounter"), resource("Encounter", "stranger")]
-    store.append_bronze(bronze(spark, *rows, bronze_row(amended, ingestion_timestamp="2025")), "one")
+    rows.append(bronze_row(amended, ingestion_timestamp="2025"))
+    store.append_bronze(bronze(spark, *rows), "one")
 
     pages = values(export_bundles(store, store, str(tmp_path / "out"), CLOCK, page_size=2))
     assert [page[:3] for page in pages] == [("p1", 1, 2), ("p1", 2, 1)]

@@ -107,4 +107,5 @@ def test_the_queries_also_match_on_tables_with_nulls_and_repeats(spark, extract)
     def compare(query) -> None:
         assert_matches_sql(query(spark, str(odd)), STATED_IN_SQL[query], str(odd))
 
-    map_in_parallel(spark, compare, (q for q in STATED_IN_SQL if q.__module__ != streaming.__name__))
+    batch_queries = [query for query in STATED_IN_SQL if query.__module__ != streaming.__name__]
+    map_in_parallel(spark, compare, batch_queries)

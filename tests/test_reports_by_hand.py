@@ -23,15 +23,17 @@ STAYS = [
 
 
 def people(spark, columns: str, *rows: tuple):
-    named = ({"patient_id": str(n), **dict(zip(columns.split(), row))} for n, row in enumerate(rows))
-    return silver(spark, "patient", named)
+    names = ["patient_id", *columns.split()]
+    numbered = (dict(zip(names, (str(number), *row))) for number, row in enumerate(rows))
+    return silver(spark, "patient", numbered)
 
 
 def verdicts(spark):
     """Two hits, one false alarm, one miss and two right all-clears."""
     scores = [(1.0, True), (0.9, True), (0.5, False), (0.3, True), (0.05, False), (0.01, False)]
     rows = ({"gender": "f", SCORE: score, LABEL: label} for score, label in scores)
-    return with_verdict(literal_rows(spark, rows, f"gender string, {SCORE} double, {LABEL} boolean"))
+    schema = f"gender string, {SCORE} double, {LABEL} boolean"
+    return with_verdict(literal_rows(spark, rows, schema))
 
 
 def test_a_gap_of_31_days_ends_a_chain(spark):
@@ -71,7 +73,8 @@ def test_ages_fall_into_bands_and_implausible_ones_into_none(spark):
 def test_a_band_lists_its_ten_commonest_codes_with_ties_to_the_smaller(spark):
     patients = people(spark, "birth_date", *[("1980-06-01",)] * 4, (None,))
     diagnoses = [("0", code) for code in "abcdefghijkzz"] + [("1", "z"), ("4", "a")]
-    conditions = silver(spark, "condition", ({"patient_id": p, "snomed_code": c} for p, c in diagnoses))
+    rows = ({"patient_id": patient, "snomed_code": code} for patient, code in diagnoses)
+    conditions = silver(spark, "condition", rows)
     rest = [(40, rank, code, 1, 0.25) for rank, code in enumerate("abcdefghi", 2)]
     found = population.top_conditions(conditions, patients, CLOCK.today)
     assert values(found) == [(40, 1, "z", 2, 0.5), *rest]
@@ -85,7 +88,8 @@ def test_patients_hide_only_among_those_written_exactly_alike(spark):
 
 def test_a_flag_has_a_segment_for_each_of_its_three_values(spark):
     cases = [(6.5, True), (math.nan, False), (6.4, False), (None, True)]
-    cohort = literal_rows(spark, ({"hba1c": v, LABEL: label} for v, label in cases), COHORT_FEATURES)
+    rows = ({"hba1c": value, LABEL: label} for value, label in cases)
+    cohort = literal_rows(spark, rows, COHORT_FEATURES)
     found = segments.by_risk_flag(cohort).where("flag_name = 'is_diabetic'").drop("flag_name")
     assert values(found) == [(None, 1, 1, 1.0), (False, 1, 0, 0.0), (True, 2, 1, 0.5)]
 

@@ -201,7 +201,7 @@ def test_a_load_reports_every_status_largest_first(spark, store):
     rows = (resource("Procedure", status=status) for status, count in counts for _ in range(count))
     store.append_bronze(bronze(spark, *rows), "one")
     SilverLoader(store, store, CLOCK).load("procedure")
-    assert list(map(tuple, store.table("reports", "procedure_by_status").read().collect())) == counts
+    assert store.table("reports", "procedure_by_status").read().collect() == counts
 
 
 def test_a_link_must_be_text_while_other_single_values_are_read_as_text(spark):

@@ -134,11 +134,13 @@ def test_alerts_of_long_and_overlapping_stays_end_with_the_batch_answer(store, t
     for _ in range(600):
         start = at("2023-01-01") + timedelta(hours=60 * chance.randrange(200))
         end = start + timedelta(days=chance.choice([-3, 0, 2, 9, 29, 200]))
-        stays.append(stay(f"p{chance.randrange(80)}", str(start), chance.choice([None, *[str(end)] * 5])))
+        discharge = str(end) if chance.randrange(6) else None
+        stays.append(stay(f"p{chance.randrange(80)}", str(start), discharge))
     for delivery in (stays[:450], stays[450:530], stays[530:], []):
         feed.deliver(delivery, alerts.readmission_alerts)
     whole = write_extract(tmp_path / "whole", silver_encounter=stays)
-    assert_matches_sql(store.table("live", alerts.ALERTS).read(), gold_sql.READMISSION_ALERTS, whole)
+    standing = store.table("live", alerts.ALERTS).read()
+    assert_matches_sql(standing, gold_sql.READMISSION_ALERTS, whole)
 
 
 def test_a_small_batch_leaves_the_old_stays_and_alerts_unread(spark, store):

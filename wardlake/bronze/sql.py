@@ -1,7 +1,8 @@
 """What the bronze queries return, stated plainly in DuckDB SQL. The tests compare the two."""
 
 CORE_TYPES = "'Patient', 'Condition', 'Observation', 'MedicationRequest', 'Encounter', 'Procedure'"
-INGESTED_TYPES = f"{CORE_TYPES}, 'DiagnosticReport', 'AllergyIntolerance', 'Immunization', 'CarePlan'"
+_OTHER_TYPES = "'DiagnosticReport', 'AllergyIntolerance', 'Immunization', 'CarePlan'"
+INGESTED_TYPES = f"{CORE_TYPES}, {_OTHER_TYPES}"
 
 _FILES = """
     SELECT *, CASE

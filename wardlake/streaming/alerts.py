@@ -78,7 +78,7 @@ def _differences(due: DataFrame, standing: DataFrame, key: list[str]) -> DataFra
 
 
 class _Periods:
-    """For each patient of some rows, the time from their least `since` to their greatest `until`."""
+    """For each patient of some rows, the time from the least `since` to the greatest `until`."""
 
     def __init__(self, folder: Folder, rows: DataFrame, since: Column, until: Column):
         tally = Tally()
