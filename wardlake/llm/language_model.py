@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.batches import Batches, as_lists, map_slices, offsets_of, sliced, string_buffers
 from wardlake.llm.documents import doc_id, text_or_empty
 from wardlake.llm.log_bilinear import Architecture, LogBilinear, Trainer
-from wardlake.llm.words import Words, chain_hashes, spaced_words
+from wardlake.llm.words import Words, scramble, spaced_words
 from wardlake.operators.projection import named
 from wardlake.sources.scratch import materialize
 
@@ -149,7 +149,7 @@ def _endings(tokens: pa.Array) -> np.ndarray:
     edges, data = string_buffers(tokens)
     hashes = np.zeros(len(tokens), np.uint64)
     for back in range(1, _ENDING_BYTES + 1):
-        hashes = chain_hashes(hashes + data[np.maximum(edges[1:] - back, edges[:-1])], np.uint64(1))
+        hashes = scramble(hashes + data[np.maximum(edges[1:] - back, edges[:-1])])
     return (hashes % ENDING_SYMBOLS).astype(np.int32)
 
 

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import as_lists, map_slices, offsets_of
@@ -35,7 +35,7 @@ from wardlake.llm.documents import (
     store_compactly,
     text_or_empty,
 )
-from wardlake.llm.groups import components_within_groups
+from wardlake.llm.groups import Comparison, components_within_groups
 from wardlake.llm.words import (
     chain_hashes,
     shingle_hashes,
@@ -135,7 +135,7 @@ def _with_leaders(docs: DataFrame, settings: MinHash) -> DataFrame:
     return with_group_value(store(placed), "component", "row", "leader", F.min, claim)
 
 
-def _component_key():
+def _component_key() -> Column:
     """Linked sets go by their root, other sets by their digest, and empty ones stand alone."""
     return F.struct(
         "root",
@@ -196,7 +196,7 @@ def _shared_buckets(nodes: DataFrame, spare: int, store: Callable) -> DataFrame:
     )
 
 
-def _signature_test(least_agreement: int):
+def _signature_test(least_agreement: int) -> Comparison:
     def prepare(payloads: Sequence[bytes]) -> Callable[[int], np.ndarray]:
         signatures = np.frombuffer(b"".join(payloads), np.uint8).reshape(len(payloads), -1)
         return lambda i: (signatures[i + 1 :] == signatures[i]).sum(axis=1) >= least_agreement
@@ -204,7 +204,7 @@ def _signature_test(least_agreement: int):
     return prepare
 
 
-def _full_set_test(settings: MinHash):
+def _full_set_test(settings: MinHash) -> Comparison:
     def prepare(texts: Sequence[bytes]) -> Callable[[int], np.ndarray]:
         numbers: dict[tuple, int] = {}
         sets = []

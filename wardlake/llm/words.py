@@ -64,22 +64,26 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     slots = offsets_of(counts + size)
     padded = np.zeros(slots[-1] + size, np.uint64)
     padded[ranges(slots[:-1], counts)] = word_hashes[encoded.indices.to_numpy()]
-    hashes = padded[: slots[-1]]
-    for skip in range(1, size):
-        hashes = chain_hashes(hashes, padded[skip : skip + slots[-1]])
+    hashes = np.zeros(slots[-1], np.uint64)
+    for skip in range(size):
+        hashes = scramble(hashes + padded[skip : skip + slots[-1]])
 
     shingles = np.maximum(counts - size + 1, np.minimum(counts, 1))
     return hashes[ranges(slots[:-1], shingles)], offsets_of(shingles)
 
 
-def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Hashes of ordered pairs of hashes."""
-    mixed = first * _GOLDEN_RATIO
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mixing of 64-bit values, after which sums and differences mean nothing."""
+    mixed = values * _GOLDEN_RATIO
     mixed ^= mixed >> np.uint64(32)
-    mixed += second
     return mixed
 
 
+def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of ordered pairs of hashes."""
+    return scramble(first) + second
+
+
 def universal_multipliers(count: int, seed: int = 0) -> np.ndarray:
     """Odd multipliers `a` of the multiply-shift family, which ranks by `a * x mod 2**64`."""
     return np.random.default_rng(seed).integers(0, 1 << 64, count, np.uint64) | np.uint64(1)
