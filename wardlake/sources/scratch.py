@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_folder(spark: SparkSession) -> Folder:
     """The folder that the session names for checkpoints.
 
-    Only a local session that names none falls back to a temporary folder.
+    Only a local session that names none falls back to a temporary folder. It holds copies of
+    patient data, so it is removed when the process ends.
     """
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -23,6 +26,7 @@ def checkpoint_folder(spark: SparkSession) -> Folder:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="wardlake-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Folder(spark, path)
