@@ -43,12 +43,16 @@ def write_token_shards(
     A null or empty text is just the end id. Every row is written: those that share an id in the
     order of their texts' hashes, and those without an id last. An empty table gives an empty store.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value between tasks, and with it the encoder's memo of words.
+    shared = docs.sparkSession.sparkContext.broadcast(
+        {"definition": Path(tokenizer_path).read_text(encoding="utf-8")}
+    )
 
     def encode(batches: Batches) -> Batches:
-        encoder, shard, written = None, TaskContext.get().partitionId(), 0
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = batch_encoder(shared.value["definition"])
+        encoder, shard, written = shared.value["encoder"], TaskContext.get().partitionId(), 0
         for batch in sliced(batches, _ENCODING_BYTES):
-            encoder = encoder or batch_encoder(definition)
             ids = encoder.encode(batch["text"])
             ends = ids.offsets.to_numpy()
             offsets = ends + np.arange(len(ends))
