@@ -15,7 +15,26 @@ Batches = Iterator[pa.RecordBatch]
 
 # Working arrays are many times larger than their text; at this size they stay in the CPU cache.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+
 _ROWS_PER_BATCH = 4096
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` that is sparing with the memory outside an executor's heap.
+
+    Unless the session sets a size for Arrow batches, it is set to `BATCH_BYTES` from here on.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+
+    def then_release(batches: Batches) -> Batches:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(then_release, schema)
 
 
 def sliced(batches: Batches, size: int = SLICE_BYTES, column: str = "text") -> Batches:
@@ -41,7 +60,7 @@ def map_slices(
         for batch in sliced(batches, size, column):
             yield pa.record_batch(list(columns_of(batch)), schema=fields)
 
-    return rows.mapInArrow(task, schema)
+    return map_batches(rows, task, schema)
 
 
 def map_row_stream(
@@ -62,7 +81,7 @@ def map_row_stream(
         if held:
             yield pa.record_batch(list(zip(*held)), schema=fields)
 
-    return rows.mapInArrow(task, schema)
+    return map_batches(rows, task, schema)
 
 
 def _values(column: pa.Array) -> list:

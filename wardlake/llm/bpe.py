@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import Batches, offsets_of, sliced, unpack_ids
+from wardlake.llm.batches import Batches, map_batches, offsets_of, sliced, unpack_ids
 from wardlake.llm.documents import doc_id, text_or_empty
 from wardlake.llm.transducer import Decoder, Encoder, MergeList
 
@@ -26,7 +26,7 @@ def encode(docs: DataFrame, merges: MergeList) -> DataFrame:
     ids pass through, and an empty table gives no rows.
     """
     texts = docs.select(doc_id(), text_or_empty())
-    return texts.mapInArrow(lambda batches: _encoded(batches, merges), _ENCODED)
+    return map_batches(texts, lambda batches: _encoded(batches, merges), _ENCODED)
 
 
 def decode(encoded: DataFrame, merges: MergeList) -> DataFrame:
@@ -35,13 +35,13 @@ def decode(encoded: DataFrame, merges: MergeList) -> DataFrame:
     A null list gives the empty text; null and unknown ids are skipped.
     """
     ids = encoded.select(doc_id(), F.col("token_ids").cast("array<int>"))
-    return ids.mapInArrow(lambda batches: _decoded(batches, merges), _DECODED)
+    return map_batches(ids, lambda batches: _decoded(batches, merges), _DECODED)
 
 
 def round_trip(docs: DataFrame, merges: MergeList) -> DataFrame:
     """The `decode` of an `encode`, with one Python worker per task instead of two."""
     texts = docs.select(doc_id(), text_or_empty())
-    return texts.mapInArrow(lambda batches: _decoded(_encoded(batches, merges), merges), _DECODED)
+    return map_batches(texts, lambda batches: _decoded(_encoded(batches, merges), merges), _DECODED)
 
 
 def _encoded(batches: Batches, merges: MergeList) -> Batches:

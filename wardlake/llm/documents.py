@@ -15,7 +15,7 @@ from wardlake.sources.scratch import materialize
 
 DOC = "struct<doc_id: long, text_hash: long>"
 
-_DOCUMENTS_PER_FILE = 50_000
+_DOCUMENTS_PER_FILE = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -18,7 +18,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import Batches, as_lists, map_slices, offsets_of, sliced, string_buffers
+from wardlake.llm.batches import (
+    BATCH_BYTES,
+    Batches,
+    as_lists,
+    map_batches,
+    map_slices,
+    offsets_of,
+    sliced,
+    string_buffers,
+)
 from wardlake.llm.documents import doc_id, text_or_empty
 from wardlake.llm.log_bilinear import Architecture, LogBilinear, Trainer
 from wardlake.llm.words import Words, scramble, spaced_words
@@ -38,7 +47,6 @@ _ENDING_BYTES = 3
 _LONGEST_SHIPPED_TOKEN = 64
 _MIN_OWN_COUNT = 10
 _LOOKUP_BYTES = 2 << 20
-_COUNTING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -158,7 +166,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
         tokens, counts = pc.value_counts(_tokens(batch["text"]).values).flatten()
         return [tokens, _endings(tokens), counts]
 
-    partial = map_slices(texts, count, "token string, ending int, count long", _COUNTING_BYTES)
+    partial = map_slices(texts, count, "token string, ending int, count long", BATCH_BYTES)
     return partial.groupBy("token").agg(*named(ending=F.max("ending"), count=F.sum("count")))
 
 
@@ -209,8 +217,8 @@ def _train_stage(texts: DataFrame, vocabulary: Vocabulary, start: Trainer, stage
             state = np.vstack([np.ones(rows), trainer.experience, trainer.model.parameters.T])
             yield pa.record_batch([np.arange(rows), *(seen * state)], ["row", *columns])
 
-    weighted = texts.mapInArrow(train, ", ".join(["row long", *(f"{c} double" for c in columns)]))
-    sums = weighted.groupBy("row").sum(*columns).toArrow().sort_by("row")
+    schema = ", ".join(["row long", *(f"{column} double" for column in columns)])
+    sums = map_batches(texts, train, schema).groupBy("row").sum(*columns).toArrow().sort_by("row")
     if not len(sums):
         return start
     _, tokens, experience, *values = (column.to_numpy() for column in sums.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm import bpe, toxicity, warc
-from wardlake.llm.batches import Batches
+from wardlake.llm.batches import Batches, map_batches
 from wardlake.llm.decontamination import contamination
 from wardlake.llm.documents import in_fold, read_table
 from wardlake.llm.exact_dedup import exact_duplicates
@@ -133,7 +133,7 @@ def token_shard_round_trip(
             yield summary.append_column("ids_crc32", pa.array(sums, pa.int64()))
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return read_token_shards(folder).mapInArrow(checksums, schema)
+    return map_batches(read_token_shards(folder), checksums, schema)
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import Batches, as_lists, sliced
+from wardlake.llm.batches import BATCH_BYTES, Batches, as_lists, map_batches, sliced
 from wardlake.llm.documents import broadcast_if_few, doc_id, text_or_empty
 from wardlake.llm.tokenizing import batch_encoder
 from wardlake.sources.folder import Folder
@@ -28,7 +28,6 @@ ROWS_PER_INDEX_ENTRY = 1000
 
 _DOCUMENTS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, start long"
-_ENCODING_BYTES = 6 << 20
 
 
 def write_token_shards(
@@ -52,7 +51,7 @@ def write_token_shards(
         if "encoder" not in shared.value:
             shared.value["encoder"] = batch_encoder(shared.value["definition"])
         encoder, shard, written = shared.value["encoder"], TaskContext.get().partitionId(), 0
-        for batch in sliced(batches, _ENCODING_BYTES):
+        for batch in sliced(batches, BATCH_BYTES):
             ids = encoder.encode(batch["text"])
             ends = ids.offsets.to_numpy()
             offsets = ends + np.arange(len(ends))
@@ -78,7 +77,8 @@ def write_token_shards(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    shards.mapInArrow(encode, _DOCUMENTS).write.options(**layout).orc((folder / "documents").path)
+    encoded = map_batches(shards, encode, _DOCUMENTS)
+    encoded.write.options(**layout).orc((folder / "documents").path)
 
     sizes = _documents(folder).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     start = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
