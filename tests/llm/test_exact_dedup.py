@@ -4,7 +4,13 @@ import pytest
 
 from tests.llm.support import documents, prose, sha256, table
 from tests.support import assert_same_rows, plan_of, values
-from wardlake.llm.exact_dedup import build_directory, drop_exact_duplicates, exact_duplicates
+from wardlake.llm.exact_dedup import (
+    HashIndex,
+    build_directory,
+    drop_exact_duplicates,
+    exact_duplicates,
+)
+from wardlake.sources.folder import Folder
 
 
 def test_the_longest_then_first_of_equal_texts_stays(spark):
@@ -25,20 +31,28 @@ def test_the_longest_then_first_of_equal_texts_stays(spark):
 def test_colliding_keys_and_overflow_pages_change_nothing(spark, key_bits):
     texts = {n: "the hot text" if n % 3 == 0 else prose(6, n % 100) for n in range(450)}
     groups = {text: [n for n in texts if texts[n] == text] for text in texts.values()}
-    found = exact_duplicates(documents(spark, texts.items()), bucket_bytes=1500, key_bits=key_bits)
+    found = exact_duplicates(documents(spark, texts.items()), bucket_bytes=4500, key_bits=key_bits)
     expected = [(n, groups[t][0], len(groups[t]), n == groups[t][0]) for n, t in texts.items()]
     assert values(found, "doc_id", "keep_id", "group_size", "kept") == expected
 
 
 def test_a_doubling_splits_only_the_overfull_buckets(spark):
     keys = [0b0000] * 3 + [0b0100, 0b1000]
-    records = table(spark, [(key, "x" * 36) for key in keys], "key long, content string")
-    directory, depth = build_directory(records, bucket_bytes=200, key_bits=4)
+    records = table(spark, [(key, "x" * 44) for key in keys], "key long, content string")
+    directory, depth = build_directory(records, bucket_bytes=600, key_bits=4)
     assert depth == 4 and directory.count() == 16
     buckets = values(directory.drop("slot").distinct(), "bucket", "local_depth", "pages")
     assert buckets == [(0, 4, 2), (1, 4, 1), (2, 3, 1), (4, 2, 1), (8, 1, 1)]
 
 
+def test_a_stored_index_tells_which_new_documents_it_holds(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    corpus = documents(spark, enumerate(["rare", "other", *["hot"] * 50]))
+    HashIndex.build(corpus, folder, bucket_bytes=2000, key_bits=1)
+    arrivals = documents(spark, [(70, "h o t"), (71, "rare"), (72, "new"), (73, None)])
+    assert values(HashIndex(folder).look_up(arrivals)) == [(70, 2), (71, 0)]
+
+
 def test_one_row_stays_of_repeated_rows_and_shared_or_missing_ids(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "b"), (None, "c"), (None, "c"), (2, "d")]
     docs = documents(spark, rows)

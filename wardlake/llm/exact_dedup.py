@@ -9,59 +9,96 @@ a bucket that stays overfull gets overflow pages, each with an owner of its own.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.documents import broadcast_if_few, doc_key, keep_documents, text_or_empty
+from wardlake.llm.documents import doc_key, keep_documents, text_or_empty
 from wardlake.operators.projection import named
-from wardlake.sources.scratch import materialize
+from wardlake.sources.folder import Folder
+from wardlake.sources.scratch import checkpoint_folder, materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
 BUCKET_BYTES = 2 << 20
 KEY_BITS = 62
 
-_ENTRY_OVERHEAD_BYTES = 64
+_ENTRY_OVERHEAD_BYTES = 256
+# A larger corpus gets larger buckets, which keeps the directory small enough to broadcast.
+_MAX_INITIAL_DEPTH = 16
 # Hash keys spread evenly, so what is still overfull after this many splits is a group of copies.
 _MAX_DOUBLINGS = 3
 _PAGE = ["bucket", "page"]
+_LAYOUT = "layout.json"
 
 
-def exact_duplicates(
-    docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS
-) -> DataFrame:
+def exact_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """For each row: doc_id, keep_id, group_size, kept and text_sha256 (of the normalised text).
 
     Texts are equal if they differ only in ASCII white space, so null, empty and blank texts form
     one group. Exactly one row of a group is kept, even among repeated rows: that with the most
     code points, then the smallest id, with null ids last. A text of any length is compared whole,
-    and an empty table gives no rows. The two settings change the index but never the result.
+    and an empty table gives no rows. The settings of `HashIndex.build` never change the result.
     """
-    return _verdicts(docs, bucket_bytes, key_bits).select(
-        "doc.doc_id", "keep_id", "group_size", "kept", "text_sha256"
-    )
+    verdicts = _scratch_index(docs, **settings).verdicts()
+    return verdicts.select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns."""
-    return keep_documents(docs, _verdicts(docs, BUCKET_BYTES, KEY_BITS))
+    return keep_documents(docs, _scratch_index(docs).verdicts())
+
+
+def _scratch_index(docs: DataFrame, **settings: int) -> HashIndex:
+    return HashIndex.build(docs, checkpoint_folder(docs.sparkSession).fresh("index-"), **settings)
+
+
+class HashIndex:
+    """The index in a folder, which later jobs can open again."""
+
+    def __init__(self, folder: Folder):
+        self._layout = json.loads(folder.read_note(_LAYOUT))
+        self.directory = folder.spark.read.parquet((folder / "directory").path)
+        self.entries = folder.spark.read.parquet((folder / "entries").path)
+
+    @classmethod
+    def build(
+        cls,
+        docs: DataFrame,
+        folder: Folder,
+        bucket_bytes: int = BUCKET_BYTES,
+        key_bits: int = KEY_BITS,
+    ) -> HashIndex:
+        """Index the documents into a new folder, with one shuffle of their texts."""
+        records = _records(docs, key_bits)
+        directory, depth = build_directory(records, bucket_bytes, key_bits)
+        directory.write.parquet((folder / "directory").path)
+        page = F.pmod(F.xxhash64("claim", F.spark_partition_id()), F.col("pages"))
+        paged = _placed(records, directory, depth, key_bits).withColumn("page", page)
+        _entries(paged.repartition(*_PAGE)).write.parquet((folder / "entries").path)
+        folder.write_note(_LAYOUT, json.dumps({"depth": depth, "key_bits": key_bits}))
+        return cls(folder)
+
+    def verdicts(self) -> DataFrame:
+        """For each indexed row: doc, keep_id, group_size, kept and text_sha256."""
+        members = _with_whole_groups(self.entries).select(
+            "*", F.posexplode("members").alias("position", "member")
+        )
+        kept = (F.col("position") == 0) & (F.col("page") == F.col("winner.page"))
+        return members.select(
+            "member.doc", "keep_id", "group_size", kept.alias("kept"), "text_sha256"
+        )
 
+    def look_up(self, docs: DataFrame) -> DataFrame:
+        """Rows (doc_id, keep_id) for those of some other documents that the index already holds.
 
-def _verdicts(docs: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
-    records = _records(docs, key_bits)
-    directory, depth = build_directory(records, bucket_bytes, key_bits)
-    entries = materialize(_entries(_routed(records, directory, depth, key_bits)))
-    members = _with_whole_groups(entries).select(
-        "*", F.posexplode("members").alias("position", "member")
-    )
-    return members.select(
-        "member.doc",
-        "group_size",
-        "text_sha256",
-        *named(
-            keep_id=F.col("winner.claim.doc.doc_id"),
-            kept=(F.col("position") == 0) & (F.col("page") == F.col("winner.page")),
-        ),
-    )
+        The index keeps no texts, so the links of a chain are told apart by their SHA-256.
+        """
+        link = ["bucket", "key", "text_sha256"]
+        known = _with_whole_groups(self.entries).where(F.col("page") == F.col("winner.page"))
+        probes = _placed(_records(docs, self._layout["key_bits"]), self.directory, **self._layout)
+        found = probes.withColumn("text_sha256", F.sha2("content", 256)).join(known, link)
+        return found.select("claim.doc.doc_id", "keep_id")
 
 
 def _records(docs: DataFrame, key_bits: int) -> DataFrame:
@@ -87,6 +124,7 @@ def build_directory(records: DataFrame, bucket_bytes: int, key_bits: int) -> tup
     size = F.octet_length("content").cast("long") + _ENTRY_OVERHEAD_BYTES
     sizes = materialize(records.select("key", size.alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 0
+    bucket_bytes = max(bucket_bytes, total // 2 ** (_MAX_INITIAL_DEPTH + 1) + 1)
     depth = min(key_bits, max(1, total // bucket_bytes).bit_length() - 1)
     deepest = min(key_bits, depth + _MAX_DOUBLINGS)
     overfull = F.col("load") > bucket_bytes
@@ -118,12 +156,9 @@ def build_directory(records: DataFrame, bucket_bytes: int, key_bits: int) -> tup
     return directory.select("slot", "local_depth", *placement), depth
 
 
-def _routed(records: DataFrame, directory: DataFrame, depth: int, key_bits: int) -> DataFrame:
-    """Send each record to the owner of its bucket, or of one of the bucket's pages."""
-    slotted = records.select("*", _slot(depth, key_bits))
-    placed = slotted.join(broadcast_if_few(directory, 1 << depth), "slot", "left")
-    page = F.pmod(F.xxhash64("claim", F.spark_partition_id()), F.col("pages"))
-    return placed.withColumn("page", page).repartition(*_PAGE)
+def _placed(records: DataFrame, directory: DataFrame, depth: int, key_bits: int) -> DataFrame:
+    """Add each record's `bucket`, and that bucket's number of `pages`."""
+    return records.select("*", _slot(depth, key_bits)).join(F.broadcast(directory), "slot", "left")
 
 
 def _entries(owned: DataFrame) -> DataFrame:
@@ -144,7 +179,7 @@ def _entries(owned: DataFrame) -> DataFrame:
 
 
 def _with_whole_groups(entries: DataFrame) -> DataFrame:
-    """Add `group_size` and `winner`, merging the entries of a bucket's pages by their bytes."""
+    """Add `group_size`, `winner` and its `keep_id`, merging a bucket's pages by their bytes."""
     size = F.size("members").cast("long")
     best = F.struct(F.col("members")[0].alias("claim"), "page")
     whole = entries.where(F.isnull("content")).select("*", *named(group_size=size, winner=best))
@@ -155,4 +190,5 @@ def _with_whole_groups(entries: DataFrame) -> DataFrame:
         F.collect_list(F.struct("page", "link")).alias("places"),
     )
     per_entry = groups.select("bucket", "key", "group_size", "winner", F.inline("places"))
-    return whole.unionByName(paged.join(per_entry, [*_PAGE, "key", "link"]))
+    merged = whole.unionByName(paged.join(per_entry, [*_PAGE, "key", "link"]))
+    return merged.withColumn("keep_id", F.col("winner.claim.doc.doc_id"))
