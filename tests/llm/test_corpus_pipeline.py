@@ -1,4 +1,4 @@
-"""Each stage removes what it is there for, and nothing else."""
+"""Each stage removes what it is there for, and nothing else. The texts are made up."""
 
 import corpus_pipeline
 from tests.llm.support import documents, edited, prose, table

@@ -1,4 +1,7 @@
-"""The label model recovers what generated its votes, and the classifier holds up on unseen rows."""
+"""The label model recovers what generated its votes, and the classifier holds up on unseen rows.
+
+The insults are made up for these tests.
+"""
 
 import random
 from pathlib import Path

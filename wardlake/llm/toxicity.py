@@ -59,7 +59,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from documents, of which `labels` (doc_id, toxic) may cover some or none.
 
-    Two samples are drawn by hash, and bound what reaches the driver: `max_labels` labelled
+    Two samples are drawn by hash, and bound all that is collected: `max_labels` labelled
     documents to learn terms from, and `max_examples` weakly labelled ones to fit the classifier
     on. The label model counts the votes on all documents. Null labels, and labels without a
     document, are ignored; of conflicting labels, toxic wins.
