@@ -48,7 +48,7 @@ def refresh_summary(store: Store, silver: Mapping[str, DataFrame], clock: Clock)
         summary = patient_summary(*(tables[name] for name in SUMMARY_INPUTS), clock.today)
         return summary.withColumn(BUILD_TIME, clock.stamp)
 
-    if history:
+    if history and _batches_of(history[-1]).exists():
         pending = materialize(batches.subtract(_batches_of(history[-1]).read(batches.schema)))
         touched = materialize(_patients_in(pending, silver))
         count = touched.count()
