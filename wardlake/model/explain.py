@@ -33,6 +33,13 @@ def _top_factors() -> Column:
     return F.array_join(F.transform(strongest, _name), ", ").alias("top_risk_factors")
 
 
+def _dealt_out(matrix: DataFrame) -> DataFrame:
+    """Explaining a row costs far more than moving it, so files do not decide the tasks' sizes."""
+    spark = matrix.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return matrix.repartition(max(partitions, spark.sparkContext.defaultParallelism), "patient_id")
+
+
 def _explained(matrix: DataFrame, explainer: Explainer) -> DataFrame:
     """Replace the features by the lists `values` and `contributions`."""
     lists = {"values": lambda inputs: inputs, "contributions": explainer.contributions}
@@ -49,9 +56,8 @@ def _feature_at(position: Column) -> list[Column]:
 
 def risk_factors(matrix: DataFrame, forest: Forest) -> DataFrame:
     """Every patient's score, and the three features that move it most, up or down."""
-    explained = map_features(
-        matrix, {"margin": forest.margins}, {"contributions": Explainer(forest).contributions}
-    )
+    lists = {"contributions": Explainer(forest).contributions}
+    explained = map_features(_dealt_out(matrix), {"margin": forest.margins}, lists)
     return with_score(explained).select("patient_id", SCORE, _top_factors())
 
 
@@ -63,7 +69,7 @@ def contributions(matrix: DataFrame, forest: Forest) -> DataFrame:
     """One row per patient and feature, with its value and its share of the margin."""
     explainer = Explainer(forest)
     return (
-        _explained(matrix, explainer)
+        _explained(_dealt_out(matrix), explainer)
         .withColumn("position", F.explode(F.lit(list(range(len(FEATURES))))))
         .select(
             "patient_id",
@@ -104,7 +110,7 @@ def feature_importance(matrix: DataFrame, forest: Forest) -> DataFrame:
     )
     lists = {"contributions": Explainer(forest).contributions}
     return (
-        map_features(matrix.select(*FEATURES), per_feature=lists)
+        map_features(_dealt_out(matrix).select(*FEATURES), per_feature=lists)
         .agg(F.array(*means).alias("means"))
         .select("means", F.posexplode(_by_size(F.col("means"))).alias("place", "position"))
         .select(
