@@ -69,9 +69,9 @@ def test_tiles_find_the_rare_links_of_a_large_group(spark):
         return lambda i: abs(places[i + 1 :] - places[i]) <= 1
 
     places = {n: 0 if n < 150 else 3 * n - 2 * (n % 7 == 0) for n in range(400)}
-    rows = [(1, node, str(place).encode()) for node, place in places.items()]
-    members = table(spark, rows, "group long, node long, payload binary")
-    found = components_within_groups(members.select("group", "node", "payload"), neighbours, 2000)
+    rows = [(1, node, str(place).encode(), 400 * 68) for node, place in places.items()]
+    members = table(spark, rows, "group long, node long, payload binary, group_bytes long")
+    found = components_within_groups(members.drop("root"), neighbours, 2000)
     expected = components_of(places, lambda a, b: abs(places[a] - places[b]) <= 1)
     roots = {node: node for node in places} | dict(values(found))
     assert len({(roots[n], expected[n]) for n in places}) == len(set(expected.values()))

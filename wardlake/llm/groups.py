@@ -30,6 +30,11 @@ Comparison = Callable[[Sequence[bytes]], Callable[[int], np.ndarray]]
 _MEMBER_OVERHEAD_BYTES = 64
 
 
+def member_bytes(payload_bytes: Column, block_bytes: int) -> Column:
+    """What a member counts for. Even a huge one is part of a block, or most would be empty."""
+    return F.least(payload_bytes + _MEMBER_OVERHEAD_BYTES, F.lit(block_bytes // 2))
+
+
 def components_within_groups(
     members: DataFrame,
     comparison: Comparison,
@@ -38,26 +43,21 @@ def components_within_groups(
 ) -> DataFrame:
     """Rows (node, root) for the linked nodes among `members` (group, node, payload).
 
-    Groups and nodes are longs, and a node may be in many groups. Roots have a row too. `store`
-    writes the intermediate tables.
+    Groups and nodes are longs, and a node may be in many groups. Each member also has its group's
+    `group_bytes`, at least the sum of its `member_bytes`. Roots have a row too. `store` writes the
+    intermediate tables.
     """
-    # Even a huge member counts as only part of a block, or most blocks would be empty.
-    size = F.least(F.octet_length("payload") + _MEMBER_OVERHEAD_BYTES, F.lit(block_bytes // 2))
-    members = store(members.withColumn("size", size))
-    sizes = members.groupBy("group").agg(_blocks_for(F.sum("size"), block_bytes).alias("blocks"))
-    large = store(sizes.where(F.col("blocks") > 1))
-    large_count = large.count()
-    members = members.join(broadcast_if_few(large, large_count), "group", "left")
-
-    draws = F.sequence(F.lit(0), F.isnotnull("blocks").cast("int"))
-    block = F.zeroifnull(F.pmod(F.xxhash64("group", "node", "first"), F.col("blocks")))
+    members = store(members.withColumn("size", member_bytes(F.length("payload"), block_bytes)))
+    blocks = _blocks_for(F.col("group_bytes"), block_bytes)
+    draws = F.sequence(F.lit(0), (blocks > 1).cast("int"))
+    block = F.pmod(F.xxhash64("group", "node", "first"), blocks)
     dealt = members.withColumn("first", F.explode(draws))
     dealt = dealt.withColumns({"second": block, "root": F.col("node")})
     roots = star_components(store(_spanning_forests(dealt, comparison)))
-    if not large_count:
+    if (large := members.where(blocks > 1)).isEmpty():
         return roots
 
-    placed = members.where(F.isnotnull("blocks")).join(roots, "node", "left")
+    placed = large.join(roots, "node", "left")
     placed = store(placed.withColumn("root", F.coalesce("root", "node")))
     layout = store(_layout(placed, block_bytes))
     if not (unsettled := layout.count()):

@@ -35,7 +35,7 @@ from wardlake.llm.documents import (
     store_compactly,
     text_or_empty,
 )
-from wardlake.llm.groups import Comparison, components_within_groups
+from wardlake.llm.groups import Comparison, components_within_groups, member_bytes
 from wardlake.llm.words import (
     chain_hashes,
     shingle_hashes,
@@ -47,6 +47,10 @@ from wardlake.operators.hot_keys import with_group_value
 from wardlake.operators.projection import named
 from wardlake.sources.scratch import materialize
 
+_SIGNED = f"""
+    doc {DOC}, n_bytes long, n_shingles long, set_digest binary, signature binary,
+    bands array<long>"""
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -106,24 +110,26 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
 def _with_leaders(docs: DataFrame, settings: MinHash) -> DataFrame:
     texts = docs.select(doc_key(), text_or_empty())
-    schema = f"doc {DOC}, n_shingles long, set_digest binary, signature binary, bands array<long>"
-    signed = map_slices(texts, _signer(settings), schema)
+    signed = map_slices(texts, _signer(settings), _SIGNED)
     # Once written, the numbers stay the same whichever tasks are run again.
     rows = materialize(signed.withColumn("row", F.monotonically_increasing_id()))
     store = partial(store_compactly, documents=rows.count())
+    first = F.min(F.struct(F.col("row").alias("node"), "doc", "n_bytes", "signature", "bands"))
     nodes = store(
         rows.where(F.col("n_shingles") > 0)
         .groupBy("set_digest")
-        .agg(F.min(F.struct(F.col("row").alias("node"), "doc", "signature", "bands")).alias("one"))
-        .select("set_digest", "one.*")
+        .agg(first.alias("first"))
+        .select("set_digest", "first.*")
     )
 
     components = partial(components_within_groups, block_bytes=settings.block_bytes, store=store)
-    buckets = _shared_buckets(nodes, settings.spare_bands, store)
+    buckets = _shared_buckets(nodes, settings, store)
     near = components(buckets, _signature_test(settings.least_agreement))
-    wanted = store(near.join(nodes, "node").select("doc", "node", "root"))
+    neighbours = near.join(nodes, "node").select("doc", "node", "root", "n_bytes")
+    size = member_bytes(F.col("n_bytes"), settings.block_bytes)
+    wanted = store(with_group_value(neighbours, "root", "node", "group_bytes", F.sum, size))
     members = texts.join(broadcast_if_few(wanted, wanted.count()), "doc").select(
-        "node", *named(group=F.col("root"), payload=F.col("text").cast("binary"))
+        "node", "group_bytes", *named(group=F.col("root"), payload=F.col("text").cast("binary"))
     )
     roots = components(members, _full_set_test(settings))
 
@@ -165,6 +171,7 @@ def _signer(settings: MinHash) -> Callable[[pa.RecordBatch], list]:
         sets = [_distinct(hashes[start:stop]) for start, stop in zip(offsets, offsets[1:])]
         return [
             batch["doc"],
+            pc.binary_length(batch["text"]),
             [len(shingles) for shingles in sets],
             [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
             [signature.tobytes() for signature in signatures],
@@ -179,20 +186,22 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def _shared_buckets(nodes: DataFrame, spare: int, store: Callable) -> DataFrame:
-    """Each node with its signature, in all buckets that it shares but for the `spare` largest.
+def _shared_buckets(nodes: DataFrame, settings: MinHash, store: Callable) -> DataFrame:
+    """Each node with its signature, in all buckets that it shares but for its spare, largest ones.
 
-    Of more than `spare` buckets that two nodes have in common, both stay in the smallest.
+    Of more than so many buckets that two nodes have in common, both stay in the smallest.
     """
     entries = nodes.select("node", F.explode("bands").alias("group"))
     shared = store(entries.groupBy("group").count().where(F.col("count") > 1))
-    by_size = F.sort_array(F.collect_list(F.struct("count", "group")))["group"]
-    per_node = entries.join(shared, "group").groupBy("node").agg(by_size.alias("groups"))
-    staying = F.slice("groups", 1, F.size("groups") - spare)
+    by_size = F.sort_array(F.collect_list(F.struct("count", "group")))
+    per_node = entries.join(shared, "group").groupBy("node").agg(by_size.alias("buckets"))
+    staying = F.size("buckets") - settings.spare_bands
+    size = F.col("count") * member_bytes(F.lit(settings.hashes), settings.block_bytes)
     return (
-        per_node.where(F.size("groups") > spare)
+        per_node.where(staying > 0)
         .join(nodes, "node")
-        .select("node", *named(group=F.explode(staying), payload=F.col("signature")))
+        .select("node", "signature", F.inline(F.slice("buckets", 1, staying)))
+        .select("node", "group", *named(group_bytes=size, payload=F.col("signature")))
     )
 
 
