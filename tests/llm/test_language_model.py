@@ -42,6 +42,17 @@ def test_the_next_symbols_probabilities_sum_to_one(network):
     assert np.ptp(chances[:, :2], axis=0) == pytest.approx([0, 0], abs=1e-6)
 
 
+@pytest.mark.filterwarnings("error")
+def test_huge_vectors_give_finite_probabilities_and_gradients(network):
+    network.parameters *= 12
+    texts = np.array([[3, 7, following] for following in range(11)])
+    symbols, offsets = texts.ravel(), np.arange(12) * 3
+    logs = network.log_probabilities(symbols, offsets).reshape(11, 3)
+    assert np.isfinite(logs).all() and np.exp(logs[:, 2]).sum() == pytest.approx(1, abs=1e-4)
+    runs = network.runs(symbols, offsets)
+    assert np.isfinite(network.gradient(runs, np.array([[2, 7]] * runs.shape[1]))).all()
+
+
 def test_the_gradient_is_that_of_the_contrastive_objective(network):
     text, noise = [3, 7, 7, 10, 0], [2, 7]
 

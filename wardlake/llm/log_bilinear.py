@@ -21,8 +21,8 @@ _RUN_LENGTH = 64
 _FEWEST_RUNS, _MOST_RUNS = 8, 96
 _RUNS_SCORED_AT_ONCE = 2048
 _SCORING_ROWS = 512
-# Powers of two up to this size, and sums of them, fit into single precision.
-_SAFE_BITS = 80
+# Powers of e up to this size, and sums of them, fit into single precision.
+_SAFE_EXPONENT = 55
 # Scattered additions cost per element, so they take two numbers at a time.
 _PAIR = np.complex64
 
@@ -152,8 +152,9 @@ class LogBilinear:
 
     def _chance_true(self, scores: np.ndarray) -> np.ndarray:
         """That a symbol is no noise, in place. Its fixed bias and its noise chance cancel out."""
-        scores *= np.float32(-1 / math.log(2))
-        np.exp2(np.minimum(scores, _SAFE_BITS, out=scores), out=scores)
+        # Odds that overflow give the chance 0, which is right.
+        with np.errstate(over="ignore"):
+            np.exp(np.negative(scores, out=scores), out=scores)
         even = np.float32(1 / self.shape.noise_samples)
         scores += even
         return np.divide(even, scores, out=scores)
@@ -194,14 +195,15 @@ def _log_softmax_at(
     predicted: np.ndarray, vectors: np.ndarray, priors: np.ndarray, chosen: np.ndarray
 ) -> np.ndarray:
     """For each prediction, the log share of its chosen row of `vectors` among all of them."""
-    # Powers of two are cheaper than those of e.
-    bits, weights = np.log2(priors)[chosen], priors.astype(np.float32)
-    columns = np.ascontiguousarray(vectors.T) / np.float32(math.log(2))
+    columns, weights = np.ascontiguousarray(vectors.T), priors.astype(np.float32)
+    own, totals = np.empty((2, len(chosen)), np.float32)
+    row_starts = np.arange(_SCORING_ROWS) * len(vectors)
     for start in range(0, len(chosen), _SCORING_ROWS):
         rows = slice(start, start + _SCORING_ROWS)
         scores = predicted[rows] @ columns
-        if max(scores.max(), -scores.min()) > _SAFE_BITS:
+        if max(scores.max(), -scores.min()) > _SAFE_EXPONENT:
             scores -= scores.max(axis=1, keepdims=True)
-        bits[rows] += scores.take(np.arange(0, scores.size, len(vectors)) + chosen[rows])
-        bits[rows] -= np.log2(np.exp2(scores, out=scores) @ weights)
-    return bits * math.log(2)
+        own[rows] = scores.take(row_starts[: len(scores)] + chosen[rows])
+        # numpy vectorises `exp` on more processors than `exp2`.
+        np.matmul(np.exp(scores, out=scores), weights, out=totals[rows])
+    return np.log(priors)[chosen] + own - np.log(totals)
