@@ -76,3 +76,15 @@ def test_a_long_conversation_is_formatted_in_parts(spark):
     log = chat.log_of_turns(table(spark, rows, TURNS))
     assert chat.format_conversations(log, turns_per_part=10).count() == 100
     assert digests(spark, rows, turns_per_part=10) == [digest_of(1, turns)]
+
+
+def test_only_a_row_that_holds_all_of_its_conversation_is_whole(spark):
+    turns_of = {1: [0, 9], 2: [0, 10], 3: [-1, 0], 4: [0, None], 5: [10], None: [0, 25]}
+    rows = [(conv, turn, "user", str(turn)) for conv, turns in turns_of.items() for turn in turns]
+    formatted = chat.format_conversations(chat.log_of_turns(table(spark, rows, TURNS)), 10)
+    assert values(formatted.where("whole"), "conv_id") == [(1,)]
+    assert values(formatted.where("conv_id = 5"), "part") == [(1,)]
+    assert_same_rows(
+        digests(spark, rows, turns_per_part=10),
+        [digest_of(conv, [("user", str(n)) for n in turns]) for conv, turns in turns_of.items()],
+    )

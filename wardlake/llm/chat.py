@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.batches import map_row_stream
 from wardlake.llm.documents import text_or_empty
 from wardlake.operators.projection import named
+from wardlake.sources.scratch import materialize
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 TRAINED_ROLE = "assistant"
@@ -37,6 +38,11 @@ _MAX_ROW_LENGTH = 1 << 20
 _TO_ESCAPE = re.compile(r"\\|<(?=/?turn>|text>)")
 _ESCAPED = re.compile(r"\\(.)")
 _TURN = re.compile(f"{TURN_START}(.*?){TEXT_START}(.*?){TURN_END}", re.DOTALL)
+_PIECES = """
+    conv_id long, part long, piece int, text string,
+    loss_spans array<struct<start: long, stop: long>>"""
+_DIGESTS = """
+    n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"""
 
 
 def escape(text: str) -> str:
@@ -60,10 +66,12 @@ def log_of_turns(turns: DataFrame) -> DataFrame:
 
 
 def format_conversations(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Rows (conv_id, part, piece, text, loss_spans), by one shuffle of the log.
+    """Rows (conv_id, part, piece, text, loss_spans, whole), by one shuffle of the log.
 
-    A part that outgrows one row continues in further pieces. The spans (start, stop) count code
-    points of `text`, and cover exactly the assistant's escaped texts.
+    A part that outgrows one row continues in further pieces. A row is `whole` if it is known to
+    hold all of its conversation: it is the only piece of part 0, and no event lies in another
+    part. The spans (start, stop) count code points of `text`, and cover exactly the assistant's
+    escaped texts.
 
     Null texts and roles are empty. Null turns come last, in a null part, and null conversation
     ids form one conversation. Messages that share a turn are ordered by role, then text. An event
@@ -73,24 +81,25 @@ def format_conversations(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -
     keys = [F.col(name).cast("long") for name in ("conv_id", "turn", "message_id", "seq")]
     events = log.select(*keys, "kind", text_or_empty("role"), text_or_empty())
     events = events.select(F.floor(F.col("turn") / turns_per_part).alias("part"), "*")
+    # A row without text tells part 0 that its conversation has other parts. It sorts first there.
+    divided = events.where(~F.col("part").eqNullSafe(0)).select("conv_id").distinct()
+    events = events.unionByName(divided.withColumn("part", F.lit(0)), allowMissingColumns=True)
     ordered = events.repartition("conv_id", "part").sortWithinPartitions(*events.columns)
 
     messages = map_row_stream(
         ordered, _fold, "part long, conv_id long, turn long, role string, text string"
     )
-    return map_row_stream(
-        messages.sortWithinPartitions(*messages.columns),
-        _render,
-        "conv_id long, part long, piece int, text string,"
-        " loss_spans array<struct<start: long, stop: long>>",
-    )
+    messages = messages.sortWithinPartitions(*messages.columns)
+    return map_row_stream(messages, _render, f"{_PIECES}, whole boolean")
 
 
 def _fold(events: Iterator[tuple]) -> Iterator[tuple]:
     for (*place, _), history in groupby(events, itemgetter(0, 1, 2, 3)):
         role, chunks, deleted = "", [], False
         for (*_, kind, new_role, text), _ in groupby(history):
-            if kind in ("message", "edit", "regenerate"):
+            if text is None:
+                yield *place, None, None
+            elif kind in ("message", "edit", "regenerate"):
                 chunks, deleted = [text], False
             elif kind == "delta":
                 chunks.append(text)
@@ -105,8 +114,11 @@ def _fold(events: Iterator[tuple]) -> Iterator[tuple]:
 
 def _render(messages: Iterator[tuple]) -> Iterator[tuple]:
     for (part, conv_id), turns in groupby(messages, itemgetter(0, 1)):
-        for piece, rendered in enumerate(_pieces(turns)):
-            yield conv_id, part, piece, *rendered
+        first = next(turns)
+        divided = first[-1] is None
+        for piece, (text, spans) in enumerate(_pieces(turns if divided else chain([first], turns))):
+            whole = part == piece == 0 and not divided and len(text) < _MAX_ROW_LENGTH
+            yield conv_id, part, piece, text, spans, whole
 
 
 def _pieces(turns: Iterable[tuple]) -> Iterator[tuple[str, list]]:
@@ -128,29 +140,40 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, as sizes and SHA-256 digests to compare with a source.
 
     `turns_sha256` covers role, line break, text and line break of each turn, and `loss_sha256` the
-    unescaped text under the mask. A digest is sequential, so one task streams all rows of a
-    conversation, holding one at a time.
+    unescaped text under the mask. Whole conversations are read where they lie. Only the others
+    are shuffled: a digest is sequential, so one task streams their rows, holding one at a time.
     """
 
-    def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def read_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *place, text, spans, whole in rows:
+            if whole:
+                yield *place, None, None, _digests([(text, spans)])
+            else:
+                yield *place, text, spans, None
+
+    def read_divided(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, pieces in groupby(rows, itemgetter(0)):
-            whole, masked = hashlib.sha256(), hashlib.sha256()
-            turns = loss_chars = chars = 0
-            for _, text, spans in pieces:
-                parsed = parse_turns(text)
-                trained = "".join(unescape(text[span["start"] : span["stop"]]) for span in spans)
-                whole.update("".join(f"{role}\n{said}\n" for role, said in parsed).encode())
-                masked.update(trained.encode())
-                turns += len(parsed)
-                loss_chars += len(trained)
-                chars += len(text)
-            yield conv_id, turns, whole.hexdigest(), loss_chars, masked.hexdigest(), chars
+            yield conv_id, *_digests(piece[1:] for piece in pieces)
+
+    rows = formatted.select("conv_id", "part", "piece", "text", "loss_spans", "whole")
+    read = materialize(map_row_stream(rows, read_whole, f"{_PIECES}, digests struct<{_DIGESTS}>"))
 
     order = ["conv_id", F.asc_nulls_last("part"), "piece"]
-    ordered = formatted.repartition("conv_id").sortWithinPartitions(*order)
-    return map_row_stream(
-        ordered.select("conv_id", "text", "loss_spans"),
-        digests,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
-        " formatted_chars long",
-    )
+    divided = read.where(F.isnotnull("text")).repartition("conv_id").sortWithinPartitions(*order)
+    divided = divided.select("conv_id", "text", "loss_spans")
+    whole = read.where(F.isnull("text")).select("conv_id", "digests.*")
+    return whole.union(map_row_stream(divided, read_divided, f"conv_id long, {_DIGESTS}"))
+
+
+def _digests(pieces: Iterable[tuple[str, list]]) -> tuple:
+    whole, masked = hashlib.sha256(), hashlib.sha256()
+    turns = loss_chars = chars = 0
+    for text, spans in pieces:
+        parsed = parse_turns(text)
+        trained = "".join(unescape(text[span["start"] : span["stop"]]) for span in spans)
+        whole.update("".join(f"{role}\n{said}\n" for role, said in parsed).encode())
+        masked.update(trained.encode())
+        turns += len(parsed)
+        loss_chars += len(trained)
+        chars += len(text)
+    return turns, whole.hexdigest(), loss_chars, masked.hexdigest(), chars
