@@ -34,6 +34,23 @@ def test_case_punctuation_and_interruptions_do_not_hide_an_item(spark):
     assert values(found, "doc_id", "containment") == [(1, 1.0), (2, 42 / 46), (3, 0.0)]
 
 
+@pytest.mark.parametrize("length", [5, 8, 21])
+def test_each_of_adjacent_copies_of_an_item_is_found(spark, length):
+    item = prose(length, 14)
+    docs = documents(spark, [(n, item) for n in range(64)]).coalesce(1)
+    # The longer item makes the windows for 21 words wider than one copy.
+    found = contamination(docs, items(spark, [(7, item), (8, prose(36, 2))]))
+    assert values(found) == [(n, True, [7], 1.0) for n in range(64)]
+
+
+def test_a_text_of_just_enough_of_an_item_is_found_between_shorter_ones(spark):
+    item = words(24, 1)
+    rows = [(n, " ".join(item[:taken])) for n, taken in enumerate([20, 0, 20, 19, 1] * 8)]
+    docs = documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
+    found = contamination(docs, items(spark, [(7, " ".join(item))]))
+    assert values(found, "doc_id", "containment") == list(enumerate([0.8, 0, 0.8, 0, 0] * 8))
+
+
 def test_odd_rows(spark):
     item = prose(12, 1)
     rows = [(1, None), (2, "?!"), (3, item), (3, item), (3, "clean"), (None, item), (4, "Yes sir.")]

@@ -12,8 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -133,6 +131,7 @@ class _SizePartition:
     def __init__(self, sets: dict[int, np.ndarray], min_containment: float):
         sizes = [len(shingles) for shingles in sets.values()]
         self.window = max(_SMALLEST_WINDOW, *sizes)
+        self.fewest_shared = math.floor(min_containment * min(sizes))
         # Each shared shingle is the least of both the item and its window with a chance of at
         # least 1 / (size + window), wherever in the document it stands.
         agreement = min_containment * min(sizes) / (min(sizes) + self.window)
@@ -149,10 +148,22 @@ class _SizePartition:
     def _slots(self, minima: np.ndarray) -> np.ndarray:
         return minima.view(np.int64) & self.mask
 
+    def _windows(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A column of hashes for each window, and the number of the one text that it lies in.
+
+        A text's last window is filled up with its last shingle. A text with fewer shingles than
+        any match must share gets no window, so short texts are not padded to a long item's size.
+        """
+        lengths = np.diff(offsets)
+        counts = np.where(lengths >= self.fewest_shared, -(-lengths // self.window), 0)
+        rows = np.repeat(np.arange(len(counts)), counts)
+        starts = offsets[rows] + ranges(np.zeros_like(counts), counts) * self.window
+        places = np.minimum(starts + np.arange(self.window)[:, None], offsets[rows + 1] - 1)
+        return hashes[places], rows
+
     def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, list]]:
         """Each text, with the items that share a minimum with one of its windows."""
-        count = -(-len(hashes) // self.window)
-        windows = np.resize(hashes, (count, self.window)).T.copy()
+        windows, rows = self._windows(hashes, offsets)
         permuted = np.empty_like(windows)
         signatures = np.array(
             [np.multiply(windows, a, out=permuted).min(axis=0) for a in self.multipliers]
@@ -161,13 +172,10 @@ class _SizePartition:
         minima = signatures[function, window]
         first = np.searchsorted(self.minima, minima)
         hit = self.minima.take(first, mode="clip") == minima
-        function, window, first = function[hit], window[hit], first[hit]
-
-        # A window may span several texts; the hit belongs to the one that holds the minimum.
-        least = (windows[:, window] * self.multipliers[function]).argmin(axis=0)
-        rows = np.searchsorted(offsets, (window * self.window + least) % len(hashes), "right") - 1
-        hits = sorted(set(zip(rows.tolist(), first.tolist())))
-        for row, own in groupby(hits, itemgetter(0)):
-            starts = np.array([start for _, start in own])
+
+        hits = np.unique(rows[window[hit]] * len(self.minima) + first[hit])
+        rows, first = np.divmod(hits, len(self.minima))
+        rows, edges = np.unique(rows, return_index=True)
+        for row, starts in zip(rows.tolist(), np.split(first, edges[1:])):
             stops = np.searchsorted(self.minima, self.minima[starts], "right")
             yield row, np.unique(self.items[ranges(starts, stops - starts)]).tolist()
