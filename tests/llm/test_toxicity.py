@@ -13,6 +13,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, documents, prose, table
 from tests.support import read_rows, records, values
 from wardlake.llm.label_model import LabelModel
+from wardlake.llm.lexicon import learn_terms
 from wardlake.llm.queries import document_toxicity
 from wardlake.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, toxicity_scores
 from wardlake.llm.voters import VOTERS, Panel
@@ -59,6 +60,17 @@ def test_an_insult_of_an_unknown_language_is_learned_with_its_unseen_forms(spark
     assert [score >= THRESHOLD for _, score in scores] == [True, False, True]
 
 
+def test_rare_insults_are_learned_beside_hundreds_of_common_ones(spark):
+    # Made-up insults, each of which gives six terms: itself and five stems.
+    insults = [f"{n:04}zorgl" for n in range(420)]
+    toxic = insults[:400] * 10 + insults[400:] * 8
+    texts = toxic + ["kind words"] * 3 * len(toxic)
+    labelled = pa.table({"text": texts, "toxic": np.arange(len(texts)) < len(toxic)})
+    learned, hints = learn_terms(spark.createDataFrame(labelled), [])
+    assert len(learned) == len(insults)
+    assert (sorted(learned), hints) == ([f"{word} " for word in insults], [])
+
+
 def test_odd_rows_and_odd_labels(spark):
     rude = "you are an idiot, a pathetic worthless loser"
     rows = [*enumerate(ODD_TEXTS), (7, rude), (7, rude), (7, "kind words"), (None, rude)]

@@ -21,7 +21,6 @@ from wardlake.llm.words import plain_words
 from wardlake.sources.scratch import materialize
 
 STEM_LENGTHS = range(4, 9)
-MAX_CANDIDATES = 2000
 
 _LONGEST_WORD = 64
 # A document supports a term once per distinct word form, up to a cap. Any word may turn up in a
@@ -108,6 +107,8 @@ def _gain(toxic, clean, prior: float, log):
 
 
 def _candidates(labelled: DataFrame, prior: float) -> list[str]:
+    """All terms of the sample that pass the precision and gain tests, the most telling first."""
+
     def tally(batch: pa.RecordBatch) -> list:
         forms, is_toxic = Forms.of(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
         parts = []
@@ -130,8 +131,8 @@ def _candidates(labelled: DataFrame, prior: float) -> list[str]:
         & (toxic >= _MIN_PRECISION * (toxic + clean))
         & (gain >= _MIN_CANDIDATE_GAIN)
     )
-    best = telling.orderBy(gain.desc(), F.length("term").desc(), "term").limit(MAX_CANDIDATES)
-    return [row.term for row in best.select("term").collect()]
+    ranked = telling.orderBy(gain.desc(), F.length("term").desc(), "term")
+    return [row.term for row in ranked.select("term").collect()]
 
 
 def _support_table(labelled: DataFrame, terms: Sequence[str]) -> pa.Table:
