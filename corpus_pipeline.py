@@ -13,19 +13,18 @@ from pyspark.sql import functions as F
 
 from wardlake.llm import bpe
 from wardlake.llm.decontamination import drop_contaminated
-from wardlake.llm.documents import in_fold, read_table
+from wardlake.llm.documents import read_table
 from wardlake.llm.exact_dedup import drop_exact_duplicates
 from wardlake.llm.near_dedup import drop_near_duplicates
-from wardlake.llm.queries import BYTE_TOKENIZER, TOXICITY_HOLDOUT, tokenizer_path
+from wardlake.llm.queries import BYTE_TOKENIZER, tokenizer_path
 from wardlake.llm.toxicity import drop_toxic, fit_toxicity
 from wardlake.llm.transducer import MergeList
 from wardlake.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a toxicity model rejects, having fitted it on all but a held-out fold."""
-    training = docs.where(~in_fold(*TOXICITY_HOLDOUT))
-    return drop_toxic(docs, fit_toxicity(training, read_table(spark, sf_dir, "labels")))
+    """Drop what a toxicity model rejects, having fitted it on these same documents."""
+    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

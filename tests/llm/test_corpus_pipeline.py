@@ -1,8 +1,11 @@
 """Each stage removes what it is there for, and nothing else. The texts are made up."""
 
+import zlib
+
 import corpus_pipeline
 from tests.llm.support import documents, edited, prose, table
 from tests.support import assert_same_rows, values
+from wardlake.llm.queries import TOXICITY_HOLDOUT
 from wardlake.sources.scratch import materialize
 
 ITEM = prose(30, 99)
@@ -39,5 +42,16 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert dict(values(docs, "doc_id", "text")) == {n: text or "" for n, text in clean}
 
 
+def test_the_toxicity_stage_learns_from_every_fold(spark, tmp_path):
+    folds, fold = TOXICITY_HOLDOUT
+    toxic = {n: int(zlib.crc32(str(n).encode()) % folds == fold) for n in range(200)}
+    # A made-up insult, which only the documents of one fold hold.
+    rows = [(n, f"{prose(80, n)} {'zorgla zorgle zorgli' * toxic[n]}") for n in toxic]
+    labels = table(spark, toxic.items(), "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    staying = corpus_pipeline.remove_toxic(spark, documents(spark, rows), str(tmp_path))
+    assert values(staying, "doc_id") == [(n,) for n in toxic if not toxic[n]]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
