@@ -30,6 +30,9 @@ REPOSITORY = Path(__file__).parents[1]
 # For tests of the steps around a fit, in which accuracy plays no part.
 FEW_TREES = Settings(rounds=4, max_depth=3)
 
+# A few hundred patients fill as many of these partitions as a million do by default.
+TINY_PARTITIONS = Settings(rounds=1, max_depth=1, rows_per_partition=10)
+
 
 @pytest.fixture
 def cohort(spark, extract):
@@ -41,6 +44,24 @@ def made_up_cohort(spark, rows):
     return literal_rows(spark, numbered, COHORT_FEATURES)
 
 
+def cohort_of_size(spark, size):
+    return made_up_cohort(spark, ({"age": n % 90, LABEL: n % 4 == 0} for n in range(size)))
+
+
+@pytest.fixture
+def layouts(monkeypatch):
+    """The partitions and the patients of every fit that a trainer makes."""
+    seen = []
+
+    def fit_and_note(examples, settings):
+        fit = fit_trees(examples, settings)
+        seen.append((examples.rdd.getNumPartitions(), fit.patients))
+        return fit
+
+    monkeypatch.setattr("wardlake.model.training.fit_trees", fit_and_note)
+    return seen
+
+
 @pytest.mark.parametrize("listed_genders", [10, 2], ids=["codes_listed", "codes_joined"])
 def test_gaps_take_the_exact_median_but_raise_no_flag(spark, store, monkeypatch, listed_genders):
     monkeypatch.setattr("wardlake.operators.codes.MAX_LISTED_VALUES", listed_genders)
@@ -169,6 +190,12 @@ def test_no_fold_is_scored_by_a_model_that_saw_it(spark, store):
     assert values(Registry(store).runs(), "run_name") == [(f"fold {fold}",) for fold in range(5)]
 
 
+def test_folds_are_fitted_whole_in_a_bounded_number_of_tasks(spark, store, layouts):
+    scores = Trainer(store, CLOCK, TINY_PARTITIONS).cross_validate(cohort_of_size(spark, 400))
+    assert layouts == [(8, 320)] * 5
+    assert len(by_key(scores, "patient_id")) == 400
+
+
 def test_tuning_records_every_setting_and_saves_the_best(store, cohort):
     lines = records(Trainer(store, CLOCK).tune(cohort, depths=(1, 3), rounds=(2, 6)))
     (best,) = (line for line in lines if line["is_best"])

@@ -41,7 +41,14 @@ _SALT = {
 }
 _USER = {"--user": {"default": SERVICE_USER, "help": "whom the audit log names"}}
 _MAX_TREES = {"--max-trees": {"type": int, "default": MAX_TREES, "help": "largest model to accept"}}
-_MODEL_SETTINGS = _MAX_TREES | {
+_FIT_LIMITS = _MAX_TREES | {
+    "--max-partitions": {
+        "type": int,
+        "default": Settings.max_partitions,
+        "help": "most tasks that a fit runs at once",
+    }
+}
+_MODEL_SETTINGS = _FIT_LIMITS | {
     "--rounds": {"type": int, "default": Settings.rounds, "help": "number of trees"},
     "--max-depth": {"type": int, "default": Settings.max_depth, "help": "depth of each tree"},
 }
