@@ -208,6 +208,11 @@ def test_tuning_records_every_setting_and_saves_the_best(store, cohort):
     assert (len(model.forest.trees), area) == (best["rounds"], pytest.approx(best["holdout_auc"]))
 
 
+def test_every_depth_is_fitted_whole_in_a_bounded_number_of_tasks(spark, store, layouts):
+    Trainer(store, CLOCK, TINY_PARTITIONS).tune(cohort_of_size(spark, 400), (1, 2), rounds=[1])
+    assert layouts == [(12, 320)] * 2
+
+
 def test_the_baseline_reaches_the_optimum_that_newton_steps_find(spark, extract):
     matrix = queries.prepare_feature_matrix(spark, extract).toArrow().to_pandas()
     found = by_key(queries.logistic_readmission_baseline(spark, extract), "patient_id")

@@ -90,7 +90,7 @@ _ARGUMENTS: dict[Callable, dict[str, dict]] = {
     commands.tune: {
         "--depths": {"type": int, "nargs": "+", "default": TUNED_DEPTHS},
         "--rounds": {"type": int, "nargs": "+", "default": TUNED_ROUNDS},
-        **_MAX_TREES,
+        **_FIT_LIMITS,
     },
     commands.baseline: {},
     commands.import_model: {

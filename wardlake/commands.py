@@ -191,10 +191,10 @@ def cross_validate(store: Store, clock: Clock, **settings: int) -> DataFrame:
 
 
 def tune(
-    store: Store, clock: Clock, depths: Sequence[int], rounds: Sequence[int], max_trees: int
+    store: Store, clock: Clock, depths: Sequence[int], rounds: Sequence[int], **limits: int
 ) -> DataFrame:
     """Compare tree depths and numbers of rounds, and save the best model."""
-    trainer = Trainer(store, clock, Settings(rounds=max(rounds), max_trees=max_trees))
+    trainer = Trainer(store, clock, Settings(rounds=max(rounds), **limits))
     return trainer.tune(store.gold("patient_features"), depths, rounds)
 
 
