@@ -167,6 +167,12 @@ def test_a_fit_takes_about_as_many_rows_as_it_may(store, cohort):
     assert trained["patients"] == pytest.approx(300, rel=0.2)
 
 
+@pytest.mark.parametrize(("size", "layout"), [(60, (5, 48)), (2000, (12, 1600))])
+def test_a_large_cohort_makes_larger_tasks_and_not_more(spark, store, layouts, size, layout):
+    Trainer(store, CLOCK, TINY_PARTITIONS).fit(cohort_of_size(spark, size))
+    assert layouts == [layout]
+
+
 def test_too_many_trees_are_refused_before_any_fitting(store):
     assert Settings(rounds=6000, max_trees=6000)
     with pytest.raises(ValueError, match="max_trees"):
