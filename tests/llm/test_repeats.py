@@ -57,6 +57,14 @@ def test_a_repeat_needs_the_full_length_within_one_document(spark):
     ]
 
 
+def test_a_shared_passage_goes_by_its_bytes_and_not_by_its_words(spark):
+    brief, full = (" ".join(f"{stem}{n:02}" for n in range(60)) for stem in ("ab", "cdefg"))
+    texts = [f"1{brief}2", f"3{brief}4", f"5{full}6", f"7{full}8", full.upper()]
+    found = remove_repeats(documents(spark, enumerate(texts)))
+    sizes = [(size, len(kept)) for _, size, kept in values(found, "doc_id", "n_bytes", "kept")]
+    assert sizes == [(301, 301), (301, 301), (481, 2), (481, 2), (479, 479)]
+
+
 def test_odd_rows_overlaps_and_cuts_inside_characters(spark):
     passage, long = prose(90, 1), prose(30_000, 2)
     texts = [*ODD_TEXTS, "a" * 400, "b" * 401, "cd" * 40_000, f"{passage} | {passage}"]
